@@ -20,6 +20,6 @@ def difference(minuend: Column, subtrahend: Column) -> Column:
     return minuend.cast("bigint") - subtrahend
 
 
-def log_scale(amount: Column | str) -> Column:
-    """ln(1 + amount), with negative amounts counting as 0."""
-    return F.log1p(F.greatest(amount, F.lit(0)))
+def log_scale(amount: Column) -> Column:
+    """ln(1 + amount), with negative amounts counting as 0. Null stays null."""
+    return F.log1p(F.when(amount < 0, 0).otherwise(amount))

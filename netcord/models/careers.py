@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +15,8 @@ from netcord.workspace import materialize_and_measure, new_folder
 
 CAREER_FEATURES = ["dates_ranked", "mean_log_points", "mean_played"]
 SEGMENT_TABLE = "career_segments"
+# Training ends once no centre moves by more than this many standard deviations.
+CENTRE_TOLERANCE = 0.02
 # A smaller spread than this is floating-point noise in a constant feature.
 _LEAST_SPREAD = 1e-9
 
@@ -31,7 +34,7 @@ def cluster_careers(
         .groupBy("competitor_id")
         .agg(
             F.count("*").alias("dates_ranked"),
-            F.avg(log_scale("points")).alias("mean_log_points"),
+            F.avg(log_scale(F.col("points"))).alias("mean_log_points"),
             F.avg("competitions_played").alias("mean_played"),
         )
     )
@@ -58,6 +61,6 @@ def _assign_segments(careers: DataFrame, segments: int) -> DataFrame:
     ]
     if not standardized:
         return careers.withColumn("segment", F.lit(0))
-    points = careers.withColumn("features", F.array(standardized))
-    k_means = KMeans(k=segments, predictionCol="segment", seed=1, maxIter=100, tol=5e-3)
+    points = careers.withColumn("features", array_to_vector(F.array(standardized)))
+    k_means = KMeans(k=segments, predictionCol="segment", seed=1, maxIter=100, tol=CENTRE_TOLERANCE)
     return k_means.fit(points).transform(points).drop("features")

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer
+from pyspark.ml.feature import CountVectorizer, IndexToString, RegexTokenizer, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netcord.functions.text import tidy
 from netcord.sources.tables import Source, open_tables
 
-# Words are hashed, so the model's size does not grow with the vocabulary.
-WORD_BUCKETS = 2**16
+# The model knows this many of the commonest words, so its size does not grow with the catalogue.
+VOCABULARY = 2**18
+# Opens every name, so that there is a vocabulary even if all names are empty.
+_START_WORD = "_"
 
 
 def infer_competition_type(spark: SparkSession, source: Source) -> DataFrame:
@@ -25,7 +27,8 @@ def infer_competition_type(spark: SparkSession, source: Source) -> DataFrame:
         "competition_id",
         F.nullif(tidy("type"), F.lit("")).alias("known_type"),
         F.expr("right(competition_id, 1) IN ('0', '5') AS held_out"),
-        F.upper("competition_name").alias("name"),
+        # The tokenizer lower-cases; going through upper case first also unites "ß" with "SS".
+        F.concat(F.lit(f"{_START_WORD} "), F.upper("competition_name")).alias("name"),
     )
     training = competitions.where("known_type IS NOT NULL AND NOT held_out")
     if training.isEmpty():
@@ -34,7 +37,7 @@ def infer_competition_type(spark: SparkSession, source: Source) -> DataFrame:
         labels = StringIndexer(inputCol="known_type", outputCol="label").fit(training)
         stages = [
             RegexTokenizer(inputCol="name", outputCol="words", pattern=r"(?U)\W+"),
-            HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_BUCKETS, binary=True),
+            CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY),
             NaiveBayes(),
             IndexToString(inputCol="prediction", outputCol="predicted_type", labels=labels.labels),
         ]

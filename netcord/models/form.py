@@ -88,7 +88,7 @@ def _with_past(observed: DataFrame) -> DataFrame:
     def until(weeks_ago: int) -> WindowSpec:
         return career().rangeBetween(Window.unboundedPreceding, -7 * weeks_ago)
 
-    raw = log_scale("points")
+    raw = log_scale(F.col("points"))
     previous, before_that = (log_scale(F.lag("points", n).over(career())) for n in (1, 2))
     is_spike = raw - F.greatest(previous, before_that) > SPIKE_LOG_RATIO
     gained = F.coalesce(F.col("points") > F.lag("points").over(career()), F.lit(True))

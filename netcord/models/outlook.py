@@ -13,6 +13,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from netcord.functions.numbers import log_scale
 from netcord.models.form import HORIZON_DAYS, ranking_history
 from netcord.operators.observations import OBSERVATION_KEY
 from netcord.sources.tables import Source, open_tables
@@ -24,9 +25,8 @@ RIDGE = 1e-3
 def forecast_points(spark: SparkSession, source: Source) -> DataFrame:
     """Forecast each competitor's points 84 days ahead. With nothing to learn from, no change."""
     history = ranking_history(open_tables(spark, source)["competitor_rankings"])
-    training = history.training.where("points_ahead IS NOT NULL").selectExpr(
-        "features", "ln(1D + greatest(points_ahead, 0)) - level AS label"
-    )
+    change = log_scale(F.col("points_ahead")) - F.col("level")
+    training = history.training.withColumn("label", change).where("points_ahead IS NOT NULL")
     if training.isEmpty():
         scored = history.held_out.withColumn("prediction", F.lit(0.0))
     else:

@@ -163,3 +163,8 @@ ORIGIN_SCHEMA = T.StructType(
 )
 SOURCE_ORDER = ORIGIN_SCHEMA.fieldNames()
 DOCUMENT_ORDER = SOURCE_ORDER[:2]
+
+
+def schema_of(name: str) -> T.StructType:
+    """The declared schema of a stored table, or that of a feed for any other name."""
+    return STORED_TABLES[name].schema if name in STORED_TABLES else FEED_SCHEMA

@@ -18,6 +18,6 @@ RECOMMENDED_SETTINGS = {
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or create a session; `settings` override the recommended ones."""
-    merged = {**RECOMMENDED_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName("netcord").config(map=merged).getOrCreate()
+    """Get or create a session with `settings`. Only a new session gets the recommended ones."""
+    recommended = {} if SparkSession.getActiveSession() else RECOMMENDED_SETTINGS
+    return SparkSession.builder.config(map={**recommended, **(settings or {})}).getOrCreate()

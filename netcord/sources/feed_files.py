@@ -29,7 +29,8 @@ def read_bundles(spark: SparkSession, folder: str) -> DataFrame:
 def read_responses(spark: SparkSession, folder: str) -> DataFrame:
     """Read a feed from files named `<doc_id>.json` at any depth, each holding one raw response.
 
-    A file's modification time is its fetched_at. Spark does not read files of zero bytes.
+    A file's modification time is its fetched_at, and content that is not UTF-8 gives a null body.
+    Spark does not read files of zero bytes.
     """
     files = (
         spark.read.format("binaryFile")
@@ -41,5 +42,5 @@ def read_responses(spark: SparkSession, folder: str) -> DataFrame:
     return files.select(
         F.coalesce(number, misnamed).alias("doc_id"),
         F.col("modificationTime").alias("fetched_at"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
+        F.try_validate_utf8(F.col("content").cast("string")).alias("body"),
     )

@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netcord.schema import FEED_SCHEMA, STORED_TABLES, TableSpec
+from netcord.schema import STORED_TABLES, TableSpec, schema_of
 from netcord.sources.store import Snapshot, Store
 from netcord.workspace import new_folder
 
@@ -68,8 +68,7 @@ def open_tables(spark: SparkSession, source: Source) -> Tables:
         return [f"{source}/{name}.parquet"]
 
     def read(name: str) -> DataFrame:
-        schema = STORED_TABLES[name].schema if name in STORED_TABLES else FEED_SCHEMA
-        return spark.read.schema(schema).parquet(*locate(name))
+        return spark.read.schema(schema_of(name)).parquet(*locate(name))
 
     return Tables(read, locate)
 

@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from netcord.sources.filesystem import FileSystem
 
@@ -49,10 +49,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 def materialize_and_measure(
     rows: DataFrame, /, **metrics: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
-    """Like `materialize`, also computing the aggregates in `metrics` during the same pass."""
-    observation = Observation()
-    named = [metric.alias(name) for name, metric in metrics.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
+    """Like `materialize`, also returning the aggregates in `metrics` over the written rows.
+
+    `DataFrame.observe` would save a small job, but in Spark 4.1 it leaves the session
+    unserializable, which breaks MLlib models that are fitted in it afterwards.
+    """
+    written = materialize(rows)
+    return written, dict(zip(metrics, written.agg(*metrics.values()).first()))
 
 
 @contextmanager
