@@ -10,6 +10,7 @@ from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from netcord.catalog import JOBS
 from netcord.feeds.mapping import COMPLEX_FEED, FEEDS, RANKING_FEED
@@ -17,6 +18,7 @@ from netcord.plans.loads import FeedLoadError, load_feeds
 from netcord.schema import RANKINGS, schema_of
 from netcord.session import build_session
 from netcord.sources.feed_files import read_bundles, read_responses
+from netcord.sources.store import Store
 from netcord.sources.tables import Source, Tables, open_tables, run_sql
 from netcord.streaming import feeds, rankings
 from netcord.streaming.landing import read_landing
@@ -24,7 +26,7 @@ from netcord.streaming.landing import read_landing
 FEED_READERS = {"bundles": read_bundles, "responses": read_responses}
 
 
-def _track_country_figures(stream: DataFrame, root: str):
+def _track_country_figures(stream: DataFrame, root: str) -> DataStreamWriter:
     competitors = open_tables(stream.sparkSession, root)["competitors"]
     return rankings.track_country_figures(stream, root, competitors)
 
@@ -99,6 +101,11 @@ def _stream(options: argparse.Namespace) -> None:
     job(stream, options.store).trigger(**trigger).start().awaitTermination()
 
 
+def _obsolete(options: argparse.Namespace) -> None:
+    for folder in Store(_session(options), options.store).snapshot().obsolete_folders():
+        print(folder)
+
+
 def _defaults(job: Callable[..., DataFrame]) -> dict[str, Any]:
     parameters = inspect.signature(job).parameters.values()
     return {p.name: p.default for p in parameters if p.default is not p.empty}
@@ -150,8 +157,12 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     add("list", _list, "list the reports and jobs with their parameters")
-    add("run", _run, "run a report or job", query).add_argument("name", choices=JOBS, metavar="NAME")
-    add("sql", _sql, "answer a statement over the six tables", query).add_argument("statement")
+
+    run = add("run", _run, "run a report or job", query)
+    run.add_argument("name", choices=JOBS, metavar="NAME")
+
+    sql = add("sql", _sql, "answer a statement over the six tables", query)
+    sql.add_argument("statement")
 
     load = add("load", _load, "load new feed documents into a store", result)
     load.add_argument("--feeds", help="holds one entry per feed", **location)
@@ -165,4 +176,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--store", help="holds the output and the progress", **location)
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, such as '1 minute'")
     stream.add_argument("--batch-bytes", type=int, metavar="N", help="input size of one batch")
+
+    obsolete = add("obsolete", _obsolete, "list the folders that a store no longer reads", session)
+    obsolete.add_argument("--store", **location)
     return parser

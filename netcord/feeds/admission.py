@@ -3,7 +3,7 @@
 The rule is that of applying documents one by one in source order, parent table first: a batch is
 rejected whole if a row is invalid, or points at a key that would not exist right after the batch.
 Keys are never deleted, so it is enough to know when each key first appears, and all documents can
-be judged at once.
+be assessed at once.
 """
 
 from __future__ import annotations
@@ -46,7 +46,7 @@ def batch_rows(documents: DataFrame, mapping: TableMapping) -> DataFrame:
 
 
 def feed_batches(documents: DataFrame, feed: Feed) -> DataFrame:
-    """The `batch_rows` of both tables of a feed. Materialize them before judging."""
+    """The `batch_rows` of both tables of a feed. Materialize them before assessing."""
     parent, child = (batch_rows(documents, mapping) for mapping in feed.mappings)
     return parent.unionByName(child, allowMissingColumns=True)
 
@@ -56,17 +56,17 @@ def sound_rows(batches: DataFrame, mapping: TableMapping) -> DataFrame:
     return _rows_of(batches, mapping).where("invalid_rows = 0")
 
 
-def judge_batches(batches: DataFrame, unknown: DataFrame | None = None) -> DataFrame:
-    """One verdict per batch, given (table_name, doc_id, unknown_references) if those are checked.
+def assess_batches(batches: DataFrame, unknown: DataFrame | None = None) -> DataFrame:
+    """One outcome per batch, given (table_name, doc_id, unknown_references) if those are checked.
 
     Columns: table_name, doc_id, fetched_at, row_count, invalid_rows, unknown_references, status.
     """
-    verdicts = batches.where("coalesce(pos, 0) = 0")
+    outcomes = batches.where("coalesce(pos, 0) = 0")
     if unknown is None:
-        verdicts = verdicts.selectExpr("*", "0L AS unknown_references")
+        outcomes = outcomes.selectExpr("*", "0L AS unknown_references")
     else:
-        verdicts = verdicts.join(unknown, ["table_name", "doc_id"], "left")
-    return verdicts.fillna({"unknown_references": 0}).selectExpr(
+        outcomes = outcomes.join(unknown, ["table_name", "doc_id"], "left")
+    return outcomes.fillna({"unknown_references": 0}).selectExpr(
         "table_name",
         "doc_id",
         "fetched_at",
@@ -77,8 +77,8 @@ def judge_batches(batches: DataFrame, unknown: DataFrame | None = None) -> DataF
     )
 
 
-def judge_feed(batches: DataFrame, feed: Feed, stored: Tables) -> DataFrame:
-    """The verdicts on `feed_batches`, with foreign keys checked against the `stored` tables."""
+def assess_feed(batches: DataFrame, feed: Feed, stored: Tables) -> DataFrame:
+    """The outcomes of `feed_batches`, with foreign keys checked against the `stored` tables."""
     parent, child = feed.mappings
     rows = _rows_of(batches, child)
     foreign_keys = {column.parent_table: column.name for column in child.table.foreign_keys}
@@ -102,7 +102,7 @@ def judge_feed(batches: DataFrame, feed: Feed, stored: Tables) -> DataFrame:
         .groupBy("doc_id")
         .agg(F.lit(child.name).alias("table_name"), F.sum("uses").alias("unknown_references"))
     )
-    return judge_batches(batches, unknown)
+    return assess_batches(batches, unknown)
 
 
 def _rows_of(batches: DataFrame, mapping: TableMapping) -> DataFrame:

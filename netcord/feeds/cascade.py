@@ -17,9 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from netcord.operators.joins import splittable
 from netcord.operators.ordered import split_into_blocks
 from netcord.schema import DOCUMENT_ORDER
-from netcord.workspace import materialize, materialize_and_measure
+from netcord.workspace import materialize
 
 
 def unmet_needs(needs: DataFrame, supplies: DataFrame) -> DataFrame:
@@ -28,26 +29,24 @@ def unmet_needs(needs: DataFrame, supplies: DataFrame) -> DataFrame:
     `needs` holds (fetched_at, doc_id, key, uses) and `supplies` (fetched_at, doc_id, key). A
     document is accepted, and its supplies count, only if all its needs are met.
     """
-    wanted = supplies.join(needs.select("key").distinct(), "key", "left_semi")
-    events, blocks = split_into_blocks(
-        needs.unionByName(wanted.withColumn("uses", F.lit(0))), DOCUMENT_ORDER
-    )
+    wanted = supplies.join(splittable(needs.select("key").distinct()), "key", "semi")
+    events = materialize(needs.unionByName(wanted.withColumn("uses", F.lit(0))))
+    events, blocks = split_into_blocks(events, DOCUMENT_ORDER)
     if blocks <= 1:
         return _replay_blocks(events)
 
     needs, supplies = events.where("uses > 0"), events.where("uses = 0")
-    accepted, rejected_before = supplies, 0
+    supplied_earlier = F.expr("key = supplied_key AND first_block < block")
+    accepted, rejected = supplies, 0
     while True:
-        first_blocks = materialize(accepted.groupBy("key").agg(F.min("block").alias("since")))
-        supplied_earlier = F.expr("key = supplied_key AND since < block")
-        still_open = needs.join(first_blocks.toDF("supplied_key", "since"), supplied_earlier, "anti")
-        unmet, measured = materialize_and_measure(
-            _replay_blocks(still_open.unionByName(supplies)), rejected=F.count("*")
-        )
+        firsts = accepted.groupBy("key").min("block").toDF("supplied_key", "first_block")
+        still_open = needs.join(splittable(firsts), supplied_earlier, "anti")
+        unmet = materialize(_replay_blocks(still_open.unionByName(supplies)))
+        rejected_before, rejected = rejected, unmet.count()
         # Rejections only ever grow from pass to pass, so an equal count means an equal set.
-        if measured["rejected"] == rejected_before:
+        if rejected == rejected_before:
             return unmet
-        accepted, rejected_before = supplies.join(unmet, "doc_id", "anti"), measured["rejected"]
+        accepted = supplies.join(unmet, "doc_id", "anti")
 
 
 def _replay_blocks(events: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from netcord.feeds.admission import feed_batches, judge_feed, sound_rows
+from netcord.feeds.admission import feed_batches, assess_feed, sound_rows
 from netcord.feeds.items import distinct_documents
 from netcord.feeds.mapping import Feed
 from netcord.operators.ordered import split_into_blocks, with_sum_before
@@ -17,7 +17,7 @@ from netcord.operators.selection import latest_per_key
 from netcord.schema import DOCUMENT_ORDER, SOURCE_ORDER, TableSpec
 from netcord.sources.store import Snapshot, Store, Transaction
 from netcord.sources.tables import Tables
-from netcord.workspace import materialize_and_measure
+from netcord.workspace import materialize
 
 LEDGER_COLUMNS = """
     table_name string, doc_id bigint, fetched_at timestamp, row_count bigint, invalid_rows bigint,
@@ -25,7 +25,7 @@ LEDGER_COLUMNS = """
 
 
 def ledger_name(feed: Feed) -> str:
-    """The store table that holds the verdict on every batch of a feed seen so far."""
+    """The store table that holds the outcome of every batch of a feed seen so far."""
     return f"{feed.name}_ledger"
 
 
@@ -38,16 +38,20 @@ def create_tables(transaction: Transaction, feeds: Iterable[Feed]) -> None:
 
 
 def new_documents(snapshot: Snapshot, ledger: str, documents: DataFrame) -> DataFrame:
-    """The documents that a ledger does not list yet."""
+    """The documents that a ledger does not list yet.
+
+    Documents are numbered as they arrive, so the least id lets Parquet skip most of a long ledger.
+    """
     if not snapshot.paths(ledger):
         return documents
-    return distinct_documents(documents).join(snapshot.read(ledger), "doc_id", "anti")
+    done = snapshot.read(ledger).where(F.col("doc_id") >= documents.agg(F.min("doc_id")).scalar())
+    return distinct_documents(documents).join(done, "doc_id", "anti")
 
 
 def upsert_rows(transaction: Transaction, table: TableSpec, rows: DataFrame) -> None:
     """Replace or add whole rows by key. The last row in source order wins, whenever it arrives."""
     resolve = partial(latest_per_key, key=[table.key], order=SOURCE_ORDER)
-    changes = rows.select(table.schema_with_origin.fieldNames())
+    changes = rows.select(table.schema_with_origin.names)
     transaction.merge(table.name, changes, [table.key], resolve)
 
 
@@ -60,14 +64,26 @@ def append_numbered(
     `index` from 0 within their document. Only the per-document counts are ever put in order.
     Returns the rows as written.
     """
+    # The greatest key is remembered with the write that it is in. The table is only scanned for it
+    # if that is no longer the latest write.
+    mark = f"greatest {table.key}"
+    latest_write, greatest = transaction.marks.get(mark, (None, None))
+    if latest_write != transaction.paths(table.name)[-1:]:
+        greatest = _greatest(transaction.read(table.name), table.key, default=0)
+
     blocks, _ = split_into_blocks(documents.select(*DOCUMENT_ORDER, "row_count"), DOCUMENT_ORDER)
     offsets = with_sum_before(blocks, "rows_before", "row_count", DOCUMENT_ORDER)
-    stored = transaction.read(table.name)
-    greatest = stored.select(F.coalesce(F.max(table.key), F.lit(0))).scalar()
     numbered = rows.join(offsets.select("doc_id", "rows_before"), "doc_id").withColumn(
-        table.key, greatest + F.col("rows_before") + F.col("index") + 1
+        table.key, F.col("rows_before") + F.col("index") + (greatest + 1)
     )
-    return transaction.append(table.name, numbered.select(table.schema_with_origin.fieldNames()))
+    written = transaction.append(table.name, numbered.select(table.schema_with_origin.names))
+    greatest = _greatest(written, table.key, default=greatest)
+    transaction.marks[mark] = [transaction.paths(table.name)[-1:], greatest]
+    return written
+
+
+def _greatest(rows: DataFrame, column: str, default: int) -> int:
+    return rows.agg(F.coalesce(F.max(column), F.lit(default))).first()[0]
 
 
 class FeedLoad:
@@ -83,27 +99,29 @@ class FeedLoad:
         self.transaction = store.transaction()
         create_tables(self.transaction, [feed])
         self._batches: DataFrame | None = None
-        self._verdicts: DataFrame | None = None
+        self._outcomes: DataFrame | None = None
 
     def run(self) -> DataFrame | None:
-        """Load the new documents and return the verdicts on them, or None if there were none."""
+        """Load the new documents and return the outcomes of them, or None if there were none."""
         if self.check():
             self.write_parent()
             self.write_child()
         self.transaction.commit()
-        return self._verdicts
+        return self._outcomes
 
     def check(self) -> bool:
-        """Judge every new batch before any table is written; say whether there are any."""
+        """Assess every new batch before any table is written; say whether there are any."""
         ledger = ledger_name(self.feed)
-        documents = new_documents(self.transaction, ledger, self.documents)
-        self._batches, measured = materialize_and_measure(
-            feed_batches(documents, self.feed), rows=F.count("*")
-        )
-        if measured["rows"]:
-            verdicts = judge_feed(self._batches, self.feed, Tables.in_snapshot(self.transaction))
-            self._verdicts = self.transaction.append(ledger, verdicts)
-        return self._verdicts is not None
+        unseen = new_documents(self.transaction, ledger, self.documents)
+        # Looking at the ids alone first saves reading the bodies of earlier runs again.
+        first_id = unseen.agg(F.min("doc_id")).first()[0]
+        if first_id is None:
+            return False
+        documents = unseen.where(F.col("doc_id") >= first_id)
+        self._batches = materialize(feed_batches(documents, self.feed))
+        outcomes = assess_feed(self._batches, self.feed, Tables.in_snapshot(self.transaction))
+        self._outcomes = self.transaction.append(ledger, outcomes)
+        return True
 
     def write_parent(self) -> None:
         parent = self.feed.parent
@@ -112,10 +130,11 @@ class FeedLoad:
     def write_child(self) -> None:
         child = self.feed.child
         rows = sound_rows(self._batches, child)
-        verdicts = self._verdicts.where(F.col("table_name") == child.name)
+        outcomes = self._outcomes.where(F.col("table_name") == child.name)
         if child.has_key:
-            refused = verdicts.where("unknown_references > 0")
+            refused = outcomes.where("unknown_references > 0")
             upsert_rows(self.transaction, child.table, rows.join(refused, "doc_id", "anti"))
         else:
-            rows = rows.withColumn("index", F.col("pos"))
-            append_numbered(self.transaction, child.table, rows, verdicts.where("status = 'loaded'"))
+            indexed = rows.withColumn("index", F.col("pos"))
+            loaded = outcomes.where("status = 'loaded'")
+            append_numbered(self.transaction, child.table, indexed, loaded)

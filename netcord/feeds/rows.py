@@ -18,13 +18,13 @@ def normalize_items(items: DataFrame, mapping: TableMapping) -> DataFrame:
     `problems` lists a struct(column_name, rule) for each value that is 'unreadable' (no int or date
     as required), 'missing' (null in a required column) or 'too_long'.
     """
-    columns = [(column, mapping.spellings[column.name]) for column in mapping.columns]
-    paths = [path for _, spellings in columns for path in spellings.paths]
+    spellings = mapping.spellings
+    paths = [path for choices in spellings.values() for path in choices.paths]
     field_names = ", ".join(dict.fromkeys(_text_at(path.split(".")[0]) for path in paths))
     fields = json_values.text_fields("item", paths)
-    texts = [f"{_chosen_text(spellings)} AS raw_{column.name}" for column, spellings in columns]
-    values = [f"{_typed_value(column, spellings)} AS {column.name}" for column, spellings in columns]
-    rules = {column.name: _broken_rule(column) for column, _ in columns}
+    texts = [f"{_chosen_text(spellings[c.name])} AS raw_{c.name}" for c in mapping.columns]
+    values = [f"{_typed_value(c, spellings[c.name])} AS {c.name}" for c in mapping.columns]
+    rules = {column.name: _broken_rule(column) for column in mapping.columns}
     findings = [f"struct('{name}' AS column_name, {rule} AS rule)" for name, rule in rules.items()]
     problems = f"filter(array({', '.join(findings)}), finding -> finding.rule IS NOT NULL)"
 
@@ -44,7 +44,9 @@ def normalize_items(items: DataFrame, mapping: TableMapping) -> DataFrame:
     )
 
 
-def feed_rows(documents: DataFrame, mapping: TableMapping, *, keep_empty: bool = False) -> DataFrame:
+def feed_rows(
+    documents: DataFrame, mapping: TableMapping, *, keep_empty: bool = False
+) -> DataFrame:
     """Every row, valid or not, that a feed holds for one table. Repeated documents count once."""
     return normalize_items(extract_items(documents, mapping, keep_empty=keep_empty), mapping)
 

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from netcord.functions.numbers import log_scale
@@ -16,14 +16,26 @@ HORIZON_DAYS = 12 * 7
 # A competitor has left if it is on no list in these last days of the horizon.
 ABSENCE_DAYS = 4 * 7
 HELD_OUT_DAYS = 26 * 7
-LOOKBACK_WEEKS = (4, 12, 26, 52)
 # Points that leap more than about twelvefold above both rows before are taken for a typing error.
 SPIKE_LOG_RATIO = 2.5
 
+# Points add up a year of results, so newcomers rise and competitors who stop gaining decay.
+FEATURES = {
+    "level": "level",
+    "trend": "greatest(-2, least(2, level - earlier_level))",
+    "gain_rate": "(gains - earlier_gains) / (lists - earlier_lists)",
+    "activity": "ln(1 + played)",
+    "seniority": "least(days_ranked, 364) / 364",
+    "novelty": "exp(-days_ranked / 56)",
+    "headroom": "(1 - least(days_ranked, 364) / 364) / (1 + played)",
+    "short_lull": "least(days_idle, 56) / 56",
+    "long_lull": "least(days_idle, 182) / 182",
+}
+
 
 @dataclass(frozen=True)
 class History:
-    """Examples split in time, so that nothing learned was unknown at the cutoff."""
+    """Examples split in time, so that everything learned was known at the cutoff."""
 
     examples: DataFrame
     latest_day: int
@@ -34,24 +46,24 @@ class History:
 
     @property
     def training(self) -> DataFrame:
-        """The examples whose horizon had passed by the cutoff."""
+        """The examples whose horizon had passed by the cutoff, with a `features` vector."""
         return self._assembled(F.col("day") <= self.cutoff_day - HORIZON_DAYS)
 
     @property
     def held_out(self) -> DataFrame:
-        """The examples after the cutoff."""
+        """The examples after the cutoff, with a `features` vector."""
         return self._assembled(F.col("day") > self.cutoff_day)
 
     def _assembled(self, condition: Column) -> DataFrame:
-        assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-        return assembler.transform(self.examples.where(condition))
+        features = array_to_vector(F.array(*FEATURES))
+        return self.examples.where(condition).withColumn("features", features)
 
 
 def ranking_history(rankings: DataFrame) -> History:
     """One example per observation, written once for the passes that training makes over them.
 
-    Besides its FEATURES, an example has the key, points, level (log points without spikes), day
-    (since 1970), and the outcomes points_ahead and exited.
+    Besides its FEATURES, of which `level` is log points without spikes, an example has the key,
+    day, points, and the outcomes points_ahead and exited.
     """
     end_of_horizon = career().rangeBetween(HORIZON_DAYS - ABSENCE_DAYS + 1, HORIZON_DAYS)
     outcomes = {
@@ -59,54 +71,34 @@ def ranking_history(rankings: DataFrame) -> History:
         "exited": F.count("*").over(end_of_horizon) == 0,
     }
     features = [f"CAST({formula} AS DOUBLE) AS {name}" for name, formula in FEATURES.items()]
-    examples = _with_past(observations(rankings).withColumns(outcomes)).selectExpr(
-        *OBSERVATION_KEY, "day", "points", *outcomes, *features
+    examples, measured = materialize_and_measure(
+        _with_past(observations(rankings).withColumns(outcomes)).selectExpr(
+            *OBSERVATION_KEY, "day", "points", *outcomes, *features
+        ),
+        latest=F.max("day"),
     )
-    examples, measured = materialize_and_measure(examples, latest=F.max("day"))
     return History(examples, measured["latest"] or 0)
 
 
-# Points are the sum of a year's results, so newcomers rise and idle competitors decay.
-FEATURES = {
-    "level": "level",
-    "activity": "ln(1 + played)",
-    "scarcity": "1 / (1 + played)",
-    "seniority": "least(tenure, 364) / 364",
-    "novelty": "exp(-tenure / 56)",
-    "is_veteran": "IF(tenure >= 364, 1, 0)",
-    "headroom": "(1 - least(tenure, 364) / 364) / (1 + played)",
-    "idle_briefly": "least(idle, 56) / 56",
-    "idle_long": "least(idle, 182) / 182",
-    **{f"trend_{w}": f"greatest(-2, least(2, level - level_{w}))" for w in LOOKBACK_WEEKS},
-    **{f"gain_rate_{w}": f"(gains - gains_{w}) / (lists - lists_{w})" for w in LOOKBACK_WEEKS},
-}
-
-
 def _with_past(observed: DataFrame) -> DataFrame:
     """Add the running figures that FEATURES are made of. No frame reaches past the row's date."""
-
-    def until(weeks_ago: int) -> WindowSpec:
-        return career().rangeBetween(Window.unboundedPreceding, -7 * weeks_ago)
-
-    raw = log_scale(F.col("points"))
-    previous, before_that = (log_scale(F.lag("points", n).over(career())) for n in (1, 2))
-    is_spike = raw - F.greatest(previous, before_that) > SPIKE_LOG_RATIO
-    gained = F.coalesce(F.col("points") > F.lag("points").over(career()), F.lit(True))
+    so_far = career().rangeBetween(Window.unboundedPreceding, 0)
+    earlier = career().rangeBetween(Window.unboundedPreceding, -HORIZON_DAYS)
+    now, previous, before_that = (log_scale(F.lag("points", n).over(career())) for n in range(3))
+    is_spike = now - F.greatest(previous, before_that) > SPIKE_LOG_RATIO
+    has_gained = previous.isNull() | (now > previous)
+    steps = {
+        "level": F.when(is_spike, previous).otherwise(now),
+        "gain_day": F.when(has_gained, F.col("day")),
+    }
     running = {
         "played": F.greatest("competitions_played", F.lit(0.0)),
-        "tenure": F.datediff("ranking_date", F.min("ranking_date").over(until(0))),
-        "idle": F.datediff("ranking_date", F.max("gained_on").over(until(0))),
-        "gains": F.count("gained_on").over(until(0)),
-        "lists": F.count("*").over(until(0)),
+        "days_ranked": F.col("day") - F.min("day").over(so_far),
+        "days_idle": F.col("day") - F.max("gain_day").over(so_far),
+        "gains": F.count("gain_day").over(so_far),
+        "lists": F.count("*").over(so_far),
+        "earlier_level": F.coalesce(F.last("level").over(earlier), F.first("level").over(so_far)),
+        "earlier_gains": F.count("gain_day").over(earlier),
+        "earlier_lists": F.count("*").over(earlier),
     }
-    first_level = F.first("level").over(until(0))
-    for weeks in LOOKBACK_WEEKS:
-        running[f"level_{weeks}"] = F.coalesce(F.last("level").over(until(weeks)), first_level)
-        running[f"gains_{weeks}"] = F.count("gained_on").over(until(weeks))
-        running[f"lists_{weeks}"] = F.count("*").over(until(weeks))
-    return observed.withColumns(
-        {
-            "level": F.when(is_spike, previous).otherwise(raw),
-            "gained_on": F.when(gained, F.col("ranking_date")),
-        }
-    ).withColumns(running)
+    return observed.withColumns(steps).withColumns(running)

@@ -20,6 +20,7 @@ from netcord.sources.tables import Source, open_tables
 
 # Just enough regularization to keep a short history, with constant features, solvable.
 RIDGE = 1e-3
+MAX_POINTS = 2**31 - 1
 
 
 def forecast_points(spark: SparkSession, source: Source) -> DataFrame:
@@ -36,12 +37,12 @@ def forecast_points(spark: SparkSession, source: Source) -> DataFrame:
         *OBSERVATION_KEY,
         "points",
         "points_ahead AS actual_points",
-        "expm1(greatest(level + prediction, 0)) AS predicted_points",
+        f"least(expm1(greatest(level + prediction, 0)), {MAX_POINTS}) AS predicted_points",
     )
 
 
 def predict_ranking_exit(spark: SparkSession, source: Source) -> DataFrame:
-    """The chance that a competitor is on no list 57 to 84 days later; 0.5 with nothing to learn from."""
+    """The chance of being on no list 57 to 84 days later. With nothing to learn from, 0.5."""
     history = ranking_history(open_tables(spark, source)["competitor_rankings"])
     training = history.training.selectExpr("features", "CAST(exited AS DOUBLE) AS label")
     if training.isEmpty():

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from netcord.operators.hierarchy import find_roots
-from netcord.workspace import materialize, materialize_and_measure
+from netcord.workspace import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -15,10 +15,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     A component is named by its least id. In each pass every node hooks onto its least neighbour,
     and the trees so formed shrink to their roots. Two passes at least halve the linked nodes.
     """
-    edges, remaining = _distinct_edges(edges)
-    labels = edges.selectExpr("left AS id", "left AS component").limit(0)
+    edges = _distinct_edges(edges)
+    labels = edges.toDF("id", "component").limit(0)
     contractions = []
-    while remaining:
+    while not edges.isEmpty():
         hooks = (
             edges.selectExpr("stack(2, left, NULL, right, left) AS (id, parent)")
             .groupBy("id")
@@ -26,7 +26,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         roots = find_roots(materialize(hooks)).select("id", "root")
         contractions.append(roots)
-        edges, remaining = _distinct_edges(
+        edges = _distinct_edges(
             edges.join(roots.toDF("left", "left_root"), "left")
             .join(roots.toDF("right", "right_root"), "right")
             .selectExpr("left_root AS left", "right_root AS right")
@@ -38,10 +38,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _distinct_edges(edges: DataFrame) -> tuple[DataFrame, int]:
-    """Each edge once, with the lesser id on the left and without loops; and their number."""
+def _distinct_edges(edges: DataFrame) -> DataFrame:
+    """Each edge once, with the lesser id on the left and without loops."""
     ordered = edges.where("left != right").selectExpr(
         "least(left, right) AS left", "greatest(left, right) AS right"
     )
-    distinct, measured = materialize_and_measure(ordered.distinct(), count=F.count("*"))
-    return distinct, measured["count"]
+    return materialize(ordered.distinct())

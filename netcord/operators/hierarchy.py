@@ -13,9 +13,10 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from netcord.operators.ordered import DEFAULT_ROWS_PER_BLOCK, with_max_before
+from netcord.operators.joins import splittable
+from netcord.operators.ordered import rows_per_block, with_max_before
 from netcord.operators.selection import union_all
-from netcord.workspace import materialize_and_measure
+from netcord.workspace import materialize, materialize_and_measure
 
 # Walks grow by this factor per pass. The joins of one pass share one shuffle of their right side.
 GROWTH = 4
@@ -94,17 +95,16 @@ def _all_on_cycles(endless: DataFrame) -> bool:
 
 def ancestor_pairs(links: DataFrame) -> DataFrame:
     """(id, ancestor, distance) for every other row that a row's chain reaches, by fewest steps."""
-    direct = (
+    direct = materialize(
         links.where("parent != id")
-        .join(links.selectExpr("id AS parent"), "parent", "left_semi")
+        .join(links.selectExpr("id AS parent"), "parent", "semi")
         .selectExpr("id", "parent AS ancestor", "1 AS distance")
     )
     found, reach = [direct], 1
     while True:
         pairs = union_all(found)
         above = pairs.toDF("via", "ancestor", "further")
-        furthest = found[-1].where(F.col("distance") == reach)
-        stretches, frontier = [], furthest
+        stretches, frontier = [], found[-1].where(F.col("distance") == reach)
         for stretch in range(2, GROWTH + 1):
             stretches.append(
                 frontier.toDF("id", "via", "distance")
@@ -119,7 +119,7 @@ def ancestor_pairs(links: DataFrame) -> DataFrame:
             .where("id != ancestor")
             .groupBy("id", "ancestor")
             .agg(F.min("distance").alias("distance"))
-            .join(pairs, ["id", "ancestor"], "left_anti")
+            .join(pairs, ["id", "ancestor"], "anti")
         )
         new, measured = materialize_and_measure(new, longest=F.max("distance"))
         found.append(new)
@@ -220,7 +220,7 @@ def _cycle_totals(members: DataFrame, trees: DataFrame) -> DataFrame:
             "1 + coalesce(size, 0) AS own_size",
             "weight + coalesce(total, 0) AS own_total",
             "place + coalesce(height + 1, 0) AS deepest",
-            f"place DIV {DEFAULT_ROWS_PER_BLOCK} AS block",
+            f"place DIV {rows_per_block(members.sparkSession)} AS block",
         )
     )
     cycles = members.groupBy("cycle").agg(
@@ -233,6 +233,6 @@ def _cycle_totals(members: DataFrame, trees: DataFrame) -> DataFrame:
     height = "greatest(deepest_of_all, deepest_ahead + length) - place AS height"
     return (
         with_max_before(members, "deepest_ahead", "deepest", order=["place"], within=["cycle"])
-        .join(cycles, "cycle")
+        .join(splittable(cycles), "cycle")
         .selectExpr("id", "weight", "size", "total", height)
     )

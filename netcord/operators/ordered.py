@@ -9,24 +9,27 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from math import ceil
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from netcord.workspace import materialize, materialize_and_measure
+from netcord.workspace import materialize
 
 ROWS_PER_BLOCK_SETTING = "spark.netcord.rowsPerBlock"
 DEFAULT_ROWS_PER_BLOCK = 250_000
 
 
+def rows_per_block(spark: SparkSession) -> int:
+    return int(spark.conf.get(ROWS_PER_BLOCK_SETTING, str(DEFAULT_ROWS_PER_BLOCK)))
+
+
 def split_into_blocks(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
     """Add `block`, which rises with `order`; return the rows and how many blocks there can be.
 
     Blocks are of about equal size whatever the distribution, and rows that tie in `order` share
-    one. The result is materialized, because range boundaries are sampled anew by every action.
+    one. `rows` are read several times, so they should come from a written table. The result is
+    materialized, because range boundaries are sampled anew by every action.
     """
-    size = int(rows.sparkSession.conf.get(ROWS_PER_BLOCK_SETTING, str(DEFAULT_ROWS_PER_BLOCK)))
-    rows, measured = materialize_and_measure(rows, count=F.count("*"))
-    blocks = ceil(measured["count"] / size)
+    blocks = ceil(rows.count() / rows_per_block(rows.sparkSession))
     if blocks <= 1:
         return rows.withColumn("block", F.lit(0)), blocks
     spread = rows.repartitionByRange(blocks, *order).withColumn("block", F.spark_partition_id())

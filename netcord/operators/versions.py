@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from netcord.operators.ordered import split_into_blocks
+from netcord.workspace import materialize
 
 
 def version_history(
@@ -19,7 +20,7 @@ def version_history(
     `order`), valid_to (the next version's valid_from) and is_current. `order` must be unique within
     a key. A key's sightings may span many blocks, so no task has to sort them all.
     """
-    rows, _ = split_into_blocks(sightings, [key, *order])
+    rows, _ = split_into_blocks(materialize(sightings), [key, *order])
     in_block = Window.partitionBy(key, "block").orderBy(*order)
     changes = (
         rows.withColumn("values", F.struct(*tracked))

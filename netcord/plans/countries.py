@@ -60,7 +60,10 @@ def country_profile(spark: SparkSession, source: Source) -> DataFrame:
     places = (
         tables["venues"]
         .groupBy(code)
-        .agg(F.count("*").alias("venue_count"), F.count_distinct("complex_id").alias("complex_count"))
+        .agg(
+            F.count("*").alias("venue_count"),
+            F.count_distinct("complex_id").alias("complex_count"),
+        )
     )
     people = (
         tables["competitors"]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from netcord.functions.text import fold
 from netcord.operators.components import connected_components
+from netcord.operators.joins import splittable
 from netcord.operators.near_matches import one_edit_links
 from netcord.sources.tables import Source, open_tables
 from netcord.workspace import materialize
@@ -36,5 +37,5 @@ def duplicate_competitor_groups(spark: SparkSession, source: Source) -> DataFram
         .withColumn("group_id", F.coalesce("component", "id"))
     )
     sizes = repeated.groupBy("group_id").agg(F.sum("bearers").alias("group_size"))
-    members = people.join(repeated.join(sizes, "group_id"), ["scope", "text"])
+    members = people.join(repeated.join(splittable(sizes), "group_id"), ["scope", "text"])
     return members.select("competitor_id", "name", "group_id", "group_size")

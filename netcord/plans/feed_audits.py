@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netcord.concurrency import map_concurrently
-from netcord.feeds.admission import feed_batches, judge_feed
+from netcord.feeds.admission import feed_batches, assess_feed
 from netcord.feeds.items import count_items, distinct_documents
 from netcord.feeds.mapping import COMPETITION_FEED, COMPLEX_FEED, FEEDS, VENUE_ROWS, Feed
 from netcord.feeds.rows import feed_rows, valid_rows
@@ -48,7 +48,7 @@ def describe_documents(documents: DataFrame, feed: Feed) -> DataFrame:
 
 
 def feed_field_profile(spark: SparkSession, source: Source) -> DataFrame:
-    """Which fields the items have, in which JSON types and on which days, to catch a feed's drift."""
+    """Which fields the items have, in which JSON types and on which days, to catch drift."""
     return (
         all_items(open_tables(spark, source))
         .selectExpr("table_name", "fetched_at", f"explode({members('item')}) AS (field, value)")
@@ -77,11 +77,11 @@ def batch_load_report(spark: SparkSession, source: Source) -> DataFrame:
     """A dry run of the load: for each document and table, whether it would load, and why not."""
     tables = open_tables(spark, source)
 
-    def judge(feed: Feed) -> DataFrame:
+    def assess(feed: Feed) -> DataFrame:
         batches = materialize(feed_batches(tables[feed.name], feed))
-        return judge_feed(batches, feed, tables).drop("fetched_at")
+        return assess_feed(batches, feed, tables).drop("fetched_at")
 
-    return union_all(map_concurrently(spark, judge, FEEDS))
+    return union_all(map_concurrently(spark, assess, FEEDS))
 
 
 def recover_nested_references(spark: SparkSession, source: Source) -> DataFrame:

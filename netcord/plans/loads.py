@@ -1,7 +1,7 @@
 """Jobs that load feeds batch by batch: one document's rows for one table, whole or not at all.
 
 `load_feeds` updates a store in place. The other jobs leave their source alone: they load its feeds
-into a copy of its tables, kept in the store at `output`. The verdict on every batch is written to
+into a copy of its tables, kept in the store at `output`. The outcome of every batch is written to
 that store's `<feed>_ledger` table.
 """
 
@@ -100,7 +100,9 @@ def load_competitions_feed(
     return _child_table(loaded, COMPETITION_FEED, "category_name", "doc_id AS source_doc_id")
 
 
-def load_complexes_feed(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def load_complexes_feed(
+    spark: SparkSession, source: Source, output: str | None = None
+) -> DataFrame:
     """Load complexes and venues; return each venue with its complex and source document."""
     loaded = _load_into_copy(spark, source, COMPLEX_FEED, output)
     return _child_table(loaded, COMPLEX_FEED, "complex_name", "doc_id AS source_doc_id")
@@ -165,7 +167,9 @@ def _copy_for(
     return working_copy(spark, tables, specs, output)
 
 
-def _load_into_copy(spark: SparkSession, source: Source, feed: Feed, output: str | None) -> Snapshot:
+def _load_into_copy(
+    spark: SparkSession, source: Source, feed: Feed, output: str | None
+) -> Snapshot:
     tables = open_tables(spark, source)
     store = _copy_for(spark, tables, [feed], output)
     FeedLoad(store, feed, tables[feed.name]).run()

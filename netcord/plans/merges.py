@@ -72,27 +72,16 @@ def append_rankings(spark: SparkSession, source: Source, output: str | None = No
 def merge_rankings_by_date(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
-    """Write `rankings_by_date`, with one row per competitor and date, so that reruns add nothing.
+    """Merge the feed into `rankings_by_date`, which has one row per competitor and date.
 
-    The last feed row wins, else the stored row loaded last; `action` is 'inserted', 'replaced' or
-    'kept'. Invalid rows, and rows without a competitor or date, go to `rankings_set_aside`.
+    The table starts from the stored rows loaded last. The last feed row in source order wins, so a
+    rerun changes no figure; `action` says whether this run 'inserted', 'replaced' or 'kept' a row.
+    Invalid rows, and rows without a competitor or date, go to `rankings_set_aside`.
     """
     tables = open_tables(spark, source)
     stored = tables["competitor_rankings"]
     lines = _ranking_lines(tables["ranking_feed"])
     is_usable = F.expr(f"is_valid AND {IS_KEYED}")
-    incoming = latest_per_key(lines.where(is_usable), OBSERVATION_KEY, SOURCE_ORDER)
-    figures = F.struct(RANKING_FIGURES)
-    merged = (
-        observations(stored)
-        .select(*OBSERVATION_KEY, figures.alias("old"))
-        .join(incoming.select(*OBSERVATION_KEY, figures.alias("new")), OBSERVATION_KEY, "full")
-        .selectExpr(
-            *OBSERVATION_KEY,
-            *(f"coalesce(new, old).{name} AS {name}" for name in RANKING_FIGURES),
-            "IF(new IS NULL, 'kept', IF(old IS NULL, 'inserted', 'replaced')) AS action",
-        )
-    )
     set_aside = (
         lines.where(~is_usable)
         .unionByName(stored.where(f"NOT ({IS_KEYED})"), allowMissingColumns=True)
@@ -101,9 +90,11 @@ def merge_rankings_by_date(
     )
     store = Store(spark, output or new_folder(spark, "store"))
     with store.transaction() as transaction:
-        transaction.replace(RANKINGS_BY_DATE, merged)
+        is_rerun = RANKINGS_BY_DATE in transaction.tables
+        current = transaction.read(RANKINGS_BY_DATE) if is_rerun else observations(stored)
+        transaction.replace(RANKINGS_BY_DATE, _merge_by_date(current, lines.where(is_usable)))
         transaction.replace(SET_ASIDE, set_aside)
-    return store.read(RANKINGS_BY_DATE)
+    return store.read(RANKINGS_BY_DATE).drop(*SOURCE_ORDER)
 
 
 def competitor_history(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -123,6 +114,18 @@ def competitor_history(spark: SparkSession, source: Source, output: str | None =
     return store.read(COMPETITOR_HISTORY)
 
 
+def _merge_by_date(current: DataFrame, lines: DataFrame) -> DataFrame:
+    lines = lines.select(*OBSERVATION_KEY, *SOURCE_ORDER, *RANKING_FIGURES)
+    incoming = latest_per_key(lines, OBSERVATION_KEY, SOURCE_ORDER)
+    # With its origin in front, the greater of two versions is the later one.
+    version = F.struct(*SOURCE_ORDER, *RANKING_FIGURES)
+    old = current.to(incoming.schema.toNullable()).select(*OBSERVATION_KEY, version.alias("old"))
+    new = incoming.select(*OBSERVATION_KEY, version.alias("new"))
+    action = F.expr("IF(new IS NULL, 'kept', IF(old IS NULL, 'inserted', 'replaced')) AS action")
+    merged = old.join(new, OBSERVATION_KEY, "full").withColumn("winner", F.greatest("old", "new"))
+    return merged.select(*OBSERVATION_KEY, "winner.*", action)
+
+
 def _ranking_lines(documents: DataFrame) -> DataFrame:
     """All ranking lines with is_valid and a reason, parsed once for the outputs that share them."""
     columns = [*SOURCE_ORDER, *RANKINGS.value_names, "is_valid", f"{_REASON} AS reason"]

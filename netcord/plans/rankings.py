@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netcord.functions.text import fold
+from netcord.operators.joins import first_matches
 from netcord.operators.observations import current_standings, current_week
 from netcord.sources.tables import Source, Tables, open_tables
 
@@ -52,7 +53,9 @@ def latest_top_points(spark: SparkSession, source: Source, k: int = 10) -> DataF
 
 def ranking_leaderboard(spark: SparkSession, source: Source, k: int = 50) -> DataFrame:
     """The first `k` ranking rows by rank; ties go to the row loaded first."""
-    first = _named_rankings(open_tables(spark, source)).orderBy(_BY_RANK).limit(k)
+    tables = open_tables(spark, source)
+    rankings, competitors = tables["competitor_rankings"], tables["competitors"]
+    first = first_matches(rankings, competitors, "competitor_id", _BY_RANK, k)
     return first.select("name", "country", *_FIGURES)
 
 

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from netcord.operators.observations import IS_KEYED, OBSERVATION_KEY
 from netcord.operators.profile import profile_columns, rows_where
 from netcord.operators.selection import union_all
-from netcord.schema import RANKING_FIGURES, RANKINGS, STORED_TABLES, ColumnSpec, TableSpec
+from netcord.schema import (
+    RANKING_FIGURES,
+    RANKINGS,
+    STORED_TABLES,
+    UNKNOWN_COUNTRY_CODE,
+    ColumnSpec,
+    TableSpec,
+)
 from netcord.sources.tables import Source, open_tables
 
 
@@ -37,13 +44,11 @@ def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def store_quality_profile(spark: SparkSession, source: Source) -> DataFrame:
-    """Per column of the five text tables: nulls, placeholders, padded values, variety and length."""
+    """Per column of all tables but the rankings: nulls, placeholders, padding, variety, length."""
     tables = open_tables(spark, source)
     specs = [table for table in STORED_TABLES.values() if table is not RANKINGS]
-    placeholders = {c.name: c.placeholder for table in specs for c in table.columns if c.placeholder}
-    by_column = F.map_from_arrays(F.lit(list(placeholders)), F.lit(list(placeholders.values())))
-    value = F.col("value")
-    is_default = value == F.coalesce(by_column[F.col("column_name")], F.lit(""))
+    value, is_code = F.col("value"), F.col("column_name") == "country_code"
+    is_default = value == F.when(is_code, UNKNOWN_COUNTRY_CODE).otherwise("")
     measures = [
         rows_where(is_default).alias("default_count"),
         rows_where(value != F.trim(value)).alias("padded_count"),

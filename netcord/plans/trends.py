@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from netcord.functions.dates import week_start
 from netcord.functions.numbers import difference
+from netcord.operators.joins import prefilter
 from netcord.operators.observations import IS_KEYED, OBSERVATION_KEY, career, observations
 from netcord.operators.selection import top_per_group
 from netcord.sources.tables import Source, Tables, open_tables
@@ -116,14 +117,19 @@ def career_summary(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def top_five_streaks(spark: SparkSession, source: Source, max_rank: int = 5) -> DataFrame:
-    """Every unbroken run of weeks that a competitor ended at or above a rank."""
+    """Every unbroken run of weeks that a competitor ended at or above a rank.
+
+    Only a week with some row that high can count, which spares most rows the shuffle.
+    """
+    rankings = open_tables(spark, source)["competitor_rankings"]
+    rows = rankings.where(IS_KEYED).withColumn("week", week_start("ranking_date"))
+    key = ["competitor_id", "week"]
+    contenders = prefilter(rows, rows.where(F.col("rank_pos") <= max_rank).select(key))
     in_order = Window.partitionBy("competitor_id").orderBy("week")
     # Consecutive weeks give the same date once each is moved back by its position.
     streak = F.date_sub("week", 7 * F.row_number().over(in_order))
     return (
-        open_tables(spark, source)["competitor_rankings"]
-        .where(IS_KEYED)
-        .groupBy("competitor_id", week_start("ranking_date").alias("week"))
+        contenders.groupBy(key)
         .agg(F.expr(f"max_by(rank_pos, {_RECENCY}) AS rank_pos"))
         .where(F.col("rank_pos") <= max_rank)
         .withColumn("streak", streak)
@@ -159,14 +165,15 @@ def weekly_entries_and_exits(spark: SparkSession, source: Source) -> DataFrame:
     calendar = listings.selectExpr(
         "sequence(unix_date(min(week_start)), unix_date(max(week_start)), 7) AS days"
     ).selectExpr("explode(transform(days, day -> date_from_unix_date(day))) AS week_start")
-    # The one unpartitioned window holds a single row per calendar week.
-    listed_before = F.lag("listed", 1, 0).over(Window.orderBy("week_start"))
-    return (
-        calendar.join(weekly, "week_start", "left")
-        .fillna(0)
-        .withColumn("returned", F.expr("listed - debuts - stayed"))
-        .withColumn("exits", listed_before - F.col("stayed"))
+    # Everyone listed counts as an exit of the next week, except those who stay.
+    moves = weekly.selectExpr(
+        """stack(2,
+            week_start, listed, debuts, stayed, listed - debuts - stayed, -stayed,
+            date_add(week_start, 7), 0L, 0L, 0L, 0L, listed
+        ) AS (week_start, listed, debuts, stayed, returned, exits)"""
     )
+    totals = [F.sum(name).alias(name) for name in moves.columns[1:]]
+    return calendar.join(moves, "week_start", "left").groupBy("week_start").agg(*totals).fillna(0)
 
 
 def yearly_top_climbers(spark: SparkSession, source: Source, k: int = 10) -> DataFrame:

@@ -20,7 +20,7 @@ def venue_directory(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def venues_with_complex(spark: SparkSession, source: Source) -> DataFrame:
-    """Every venue with its place and its complex's name, null if the complex is unset or unknown."""
+    """Every venue with its place and its complex's name, null if that is unset or unknown."""
     return venue_directory(spark, source).drop("timezone")
 
 

@@ -30,6 +30,10 @@ class FileSystem:
     def make_folder(self, path: str) -> None:
         self._hadoop.mkdirs(self._path(path))
 
+    def list_paths(self, folder: str) -> list[str]:
+        entries = self._hadoop.listStatus(self._path(folder)) if self.exists(folder) else []
+        return [entry.getPath().toString() for entry in entries]
+
     def read_text(self, path: str) -> str:
         stream = self._hadoop.open(self._path(path))
         try:

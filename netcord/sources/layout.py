@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-
 from netcord.schema import COMPETITIONS, RANKINGS, VENUES, TableSpec
+from netcord.sources.tables import Tables
 
 
 @dataclass(frozen=True)
@@ -29,13 +28,14 @@ LOOKUP_LAYOUTS = (
 )
 
 
-def write_layout(rows: DataFrame, layout: Layout, folder: str) -> None:
+def write_layout(tables: Tables, layout: Layout, folder: str) -> None:
     """Write `<folder>/<table>.parquet`, which must not exist yet.
 
     Text columns are sorted, which lets Parquet's min/max statistics skip data; as folder names they
     would lose the difference between null and ''. The table's key ends the range partitioning, so
     a hot value is spread over several files.
     """
+    rows = tables[layout.table.name]
     arranged = rows.repartitionByRange(*layout.lookup_columns, layout.table.key)
     arranged.sortWithinPartitions(layout.lookup_columns).write.parquet(
         f"{folder}/{layout.table.name}.parquet", partitionBy=layout.partition_by

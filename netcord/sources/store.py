@@ -101,6 +101,17 @@ class Snapshot:
         """Read a table. Columns of `schema` that a file lacks are null."""
         return self._scan(self.paths(name), schema or self.schema(name))
 
+    def obsolete_folders(self) -> list[str]:
+        """The tables' write folders that this state does not read: replaced or never committed.
+
+        They can be deleted while no job is writing and no reader holds an earlier state.
+        """
+        used = {path for name in self.tables for path in self.paths(name)}
+        used |= {path.rpartition("/")[0] for path in used}
+        files, root = self.store.files, self.store.root
+        written = {path for name in self.tables for path in files.list_paths(f"{root}/{name}")}
+        return sorted(written - used)
+
     def _entry(self, name: str) -> dict:
         if name not in self.tables:
             raise KeyError(f"No table {name!r} in the store at {self.store.root}")
@@ -172,9 +183,11 @@ class Transaction(Snapshot):
                 folder = self._write(name, resolve(rows.repartitionByRange(*key)))
         self._point(name, schema, [*sorted(files - touched), folder])
 
-    def compact(self, name: str) -> None:
-        """Rewrite a table that many small appends have scattered into evenly sized files."""
-        self._point(name, self.schema(name), [self._write(name, self.read(name).hint("rebalance"))])
+    def compact(self, name: str, last: int) -> None:
+        """Rewrite a table's last so many appends as one, in evenly sized files."""
+        paths, schema = self.paths(name), self.schema(name)
+        folder = self._write(name, self._scan(paths[-last:], schema).hint("rebalance"))
+        self._point(name, schema, [*paths[:-last], folder])
 
     def commit(self) -> None:
         """Publish all writes at once, on top of whatever was committed to other tables."""
@@ -215,5 +228,5 @@ def _changed(before: dict, after: dict) -> dict:
 
 def _files_holding(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> set[str]:
     """The files of `stored` that share a key with `changes`. Only file names are collected."""
-    hits = stored.select(*key, "_metadata.file_path").join(changes, list(key), "left_semi")
+    hits = stored.select(*key, "_metadata.file_path").join(changes, list(key), "semi")
     return {path_from_uri(row.file_path) for row in hits.select("file_path").distinct().collect()}

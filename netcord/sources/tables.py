@@ -41,7 +41,7 @@ class Tables:
         """A store's tables, the six declared ones without the columns that record their origin."""
 
         def read(name: str) -> DataFrame:
-            return snapshot.read(name, STORED_TABLES[name].schema if name in STORED_TABLES else None)
+            return snapshot.read(name, schema_of(name) if name in STORED_TABLES else None)
 
         return cls(read, snapshot.paths)
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from netcord.feeds.admission import batch_rows, feed_batches, judge_batches, sound_rows
+from netcord.feeds.admission import batch_rows, feed_batches, assess_batches, sound_rows
 from netcord.feeds.loader import LEDGER_COLUMNS, new_documents, upsert_rows
 from netcord.feeds.mapping import RANKING_ROWS, VENUE_ROWS, Feed
 from netcord.feeds.rows import valid_rows
@@ -42,18 +42,19 @@ _LEADER_COLUMNS = "ranking_date date, place int, competitor_id string, points in
 def append_ranking_lines(documents: DataFrame, root: str) -> DataStreamWriter:
     """Append each document's lines to `ranking_lines` once, provided that all of them are valid.
 
-    The verdict on every document, corrupt and rejected ones too, goes to `ranking_lines_ledger`.
+    The outcome of every document, corrupt and rejected ones too, goes to `ranking_lines_ledger`.
     """
 
     def handle(transaction: Transaction, batch: DataFrame) -> None:
         unseen = new_documents(transaction, RANKING_LINES_LEDGER, batch)
         with cached(batch_rows(unseen, RANKING_ROWS)) as rows:
-            lines = sound_rows(rows, RANKING_ROWS).select("doc_id", "pos", *RANKING_ROWS.column_names)
-            transaction.append(RANKING_LINES, lines)
-            transaction.append(RANKING_LINES_LEDGER, judge_batches(rows))
+            columns = transaction.schema(RANKING_LINES).names
+            transaction.append(RANKING_LINES, sound_rows(rows, RANKING_ROWS).select(columns))
+            transaction.append(RANKING_LINES_LEDGER, assess_batches(rows))
 
     tables = {RANKING_LINES: _LINE_COLUMNS, RANKING_LINES_LEDGER: LEDGER_COLUMNS}
-    return StoreSink(root, RANKING_LINES, handle).writer(documents, tables)
+    sink = StoreSink(root, RANKING_LINES, handle, appends_to=list(tables))
+    return sink.writer(documents, tables)
 
 
 def upsert_venues(documents: DataFrame, root: str) -> DataStreamWriter:
@@ -76,19 +77,19 @@ def monitor_health(documents: DataFrame, root: str, feed: Feed) -> DataStreamWri
 
     def handle(transaction: Transaction, batch: DataFrame) -> None:
         unseen = new_documents(transaction, ledger, batch)
-        verdicts = transaction.append(ledger, judge_batches(feed_batches(unseen, feed)))
-        figures = transaction.read(health).unionByName(_document_health(verdicts, feed))
+        outcomes = transaction.append(ledger, assess_batches(feed_batches(unseen, feed)))
+        figures = transaction.read(health).unionByName(_document_health(outcomes, feed))
         counts = [F.sum(name).alias(name) for name in figures.columns[2:]]
         transaction.replace(health, figures.groupBy("feed", "fetch_day").agg(*counts))
 
     tables = {health: _HEALTH_COLUMNS, ledger: LEDGER_COLUMNS}
-    return StoreSink(root, health, handle).writer(documents, tables)
+    return StoreSink(root, health, handle, appends_to=[ledger]).writer(documents, tables)
 
 
-def _document_health(verdicts: DataFrame, feed: Feed) -> DataFrame:
-    """One row of health figures per document, from the verdicts on its two batches."""
+def _document_health(outcomes: DataFrame, feed: Feed) -> DataFrame:
+    """One row of health figures per document, from the outcomes of its two batches."""
     return (
-        verdicts.groupBy("doc_id", utc_day("fetched_at").alias("fetch_day"))
+        outcomes.groupBy("doc_id", utc_day("fetched_at").alias("fetch_day"))
         .agg(
             F.lit(feed.name).alias("feed"),
             F.lit(1).alias("document_count"),
@@ -114,10 +115,13 @@ def track_weekly_leaders(documents: DataFrame, root: str, k: int = 10) -> DataSt
         lines = valid_rows(batch, RANKING_ROWS).where(IS_KEYED)
         with cached(lines.select(*key, "points", "rank_pos", *SOURCE_ORDER)) as changes:
             transaction.merge(WEEKLY_STANDINGS, changes, key, resolve)
-            dates = changes.select("ranking_date").distinct()
-            standings = transaction.read(WEEKLY_STANDINGS).join(dates, "ranking_date", "semi")
-            revised = top_per_group(standings, key[:1], [F.desc("points"), "competitor_id"], k)
-            others = transaction.read(WEEKLY_LEADERS).join(dates, "ranking_date", "anti")
-            transaction.replace(WEEKLY_LEADERS, others.unionByName(revised.select(others.columns)))
-
-    return StoreSink(root, WEEKLY_LEADERS, handle).writer(documents, {WEEKLY_LEADERS: _LEADER_COLUMNS})
+            # The calendar bounds this list, and as literals the dates let Parquet skip the others.
+            days = changes.agg(F.collect_set(F.unix_date("ranking_date"))).first()[0]
+        is_revised = F.col("ranking_date").isin([F.date_from_unix_date(F.lit(day)) for day in days])
+        standings = transaction.read(WEEKLY_STANDINGS).where(is_revised)
+        revised = top_per_group(standings, ["ranking_date"], [F.desc("points"), "competitor_id"], k)
+        others = transaction.read(WEEKLY_LEADERS).where(~is_revised)
+        transaction.replace(WEEKLY_LEADERS, others.unionByName(revised.select(others.columns)))
+
+    sink = StoreSink(root, WEEKLY_LEADERS, handle)
+    return sink.writer(documents, {WEEKLY_LEADERS: _LEADER_COLUMNS})

@@ -46,7 +46,7 @@ def track_country_figures(
     def handle(transaction: Transaction, totals: DataFrame) -> None:
         figures = add_up_totals(totals.join(competitors, "competitor_id"), ["country"])
         figures = figures.withColumn("avg_points", F.expr("total_points / ranking_rows"))
-        transaction.replace(COUNTRY_FIGURES, figures.select(transaction.schema(COUNTRY_FIGURES).names))
+        transaction.replace(COUNTRY_FIGURES, figures.to(transaction.schema(COUNTRY_FIGURES)))
 
     sink = StoreSink(root, COUNTRY_FIGURES, handle)
     writer = sink.writer(totals_per_competitor(rankings), {COUNTRY_FIGURES: _COUNTRY_COLUMNS})
@@ -61,9 +61,8 @@ def track_current_standings(rankings: DataFrame, root: str) -> DataStreamWriter:
     """
 
     def handle(transaction: Transaction, batch: DataFrame) -> None:
-        blank = transaction.read(CURRENT_STANDINGS).limit(0)
-        rows = batch.where(IS_KEYED).select([name for name in blank.columns if name in batch.columns])
-        changes = blank.unionByName(rows, allowMissingColumns=True)
+        # Each row counts as a standing that has no previous observation.
+        changes = batch.where(IS_KEYED).to(transaction.schema(CURRENT_STANDINGS))
         transaction.merge(CURRENT_STANDINGS, changes, ["competitor_id"], _combine_standings)
 
     sink = StoreSink(root, CURRENT_STANDINGS, handle)
@@ -80,9 +79,10 @@ def _combine_standings(standings: DataFrame) -> DataFrame:
         ) AS (ranking_date, rank_pos, points, rank_id)""",
     )
     newest_first = Window.partitionBy("competitor_id").orderBy(F.desc("ranking_date"))
+    previous = {name: F.lead(column).over(newest_first) for name, column in _PREVIOUS.items()}
     return (
         observations(rows, ["rank_pos", "points"])
-        .withColumns({name: F.lead(column).over(newest_first) for name, column in _PREVIOUS.items()})
+        .withColumns(previous)
         .withColumn("recency", F.row_number().over(newest_first))
         .where("recency = 1")
         .withColumn("places_gained", difference(F.col("previous_rank"), F.col("rank_pos")))

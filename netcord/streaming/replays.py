@@ -21,20 +21,23 @@ from netcord.sources.store import Store
 from netcord.sources.tables import Source, open_tables, working_copy
 from netcord.streaming import feeds, rankings
 from netcord.streaming.landing import deliver
+from netcord.streaming.sink import last_batch
 from netcord.workspace import new_folder
 
 INSTALMENTS = 3
 
+StreamingJob = Callable[[DataFrame, str], DataStreamWriter]
 
-def replay(
-    rows: DataFrame, job: Callable[[DataFrame, str], DataStreamWriter], root: str | None = None
-) -> Store:
-    """Stream all `rows` through `job(stream, root)` and return the store that it wrote."""
+
+def replay(rows: DataFrame, job: StreamingJob, table: str, root: str | None = None) -> DataFrame:
+    """Stream all `rows` through `job(stream, root)`, and return the `table` that it maintains."""
     spark = rows.sparkSession
     store = Store(spark, root or new_folder(spark, "store"))
+    if last_batch(store.snapshot(), table) >= 0:
+        raise ValueError(f"A stream has already written {table} in {store.root}")
     for stream in deliver(rows, INSTALMENTS):
         job(stream, store.root).trigger(availableNow=True).start().awaitTermination()
-    return store
+    return store.read(table)
 
 
 def stream_append_rankings(
@@ -42,14 +45,16 @@ def stream_append_rankings(
 ) -> DataFrame:
     """The lines of every wholly valid ranking document, appended once despite redeliveries."""
     documents = open_tables(spark, source)["ranking_feed"]
-    return replay(documents, feeds.append_ranking_lines, output).read(feeds.RANKING_LINES)
+    return replay(documents, feeds.append_ranking_lines, feeds.RANKING_LINES, output)
 
 
-def stream_upsert_venues(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def stream_upsert_venues(
+    spark: SparkSession, source: Source, output: str | None = None
+) -> DataFrame:
     """A copy of the venues kept current by the complexes feed, with each row's source document."""
     tables = open_tables(spark, source)
     store = working_copy(spark, tables, [VENUES], output)
-    replay(tables["complex_feed"], feeds.upsert_venues, store.root)
+    replay(tables["complex_feed"], feeds.upsert_venues, VENUES.name, store.root)
     venues = store.read(VENUES.name, VENUES.schema_with_origin)
     return venues.selectExpr(*VENUES.column_names, "doc_id AS source_doc_id")
 
@@ -60,8 +65,8 @@ def stream_feed_health(spark: SparkSession, source: Source, output: str | None =
     root = output or new_folder(spark, "store")
 
     def monitor(feed: Feed) -> DataFrame:
-        store = replay(tables[feed.name], partial(feeds.monitor_health, feed=feed), root)
-        return store.read(feeds.health_table(feed))
+        job = partial(feeds.monitor_health, feed=feed)
+        return replay(tables[feed.name], job, feeds.health_table(feed), root)
 
     return union_all(map_concurrently(spark, monitor, FEEDS))
 
@@ -71,7 +76,7 @@ def stream_weekly_leaders(
 ) -> DataFrame:
     """The ten highest scores of each date in the rankings feed, revised as corrections arrive."""
     documents = open_tables(spark, source)["ranking_feed"]
-    return replay(documents, feeds.track_weekly_leaders, output).read(feeds.WEEKLY_LEADERS)
+    return replay(documents, feeds.track_weekly_leaders, feeds.WEEKLY_LEADERS, output)
 
 
 def stream_country_analysis(
@@ -80,7 +85,7 @@ def stream_country_analysis(
     """Each country's ranking rows, total, mean and greatest points, and latest ranking date."""
     tables = open_tables(spark, source)
     job = partial(rankings.track_country_figures, competitors=tables["competitors"])
-    return replay(tables["competitor_rankings"], job, output).read(rankings.COUNTRY_FIGURES)
+    return replay(tables["competitor_rankings"], job, rankings.COUNTRY_FIGURES, output)
 
 
 def stream_current_standings(
@@ -88,5 +93,5 @@ def stream_current_standings(
 ) -> DataFrame:
     """Each competitor's latest standing and last move, despite late rows and corrections."""
     rows = open_tables(spark, source)["competitor_rankings"]
-    store = replay(rows, rankings.track_current_standings, output)
-    return store.read(rankings.CURRENT_STANDINGS).drop("rank_id", "previous_rank_id")
+    standings = replay(rows, rankings.track_current_standings, rankings.CURRENT_STANDINGS, output)
+    return standings.drop("rank_id", "previous_rank_id")

@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from netcord.sources.store import Store, Transaction
+from netcord.sources.store import Snapshot, Store, Transaction
+
+BATCHES_PER_COMPACTION = 100
+
+
+def last_batch(snapshot: Snapshot, name: str) -> int:
+    """The number of the last batch that the stream of this name committed, or -1."""
+    return snapshot.marks.get(_mark(name), -1)
 
 
 @dataclass(frozen=True)
@@ -18,14 +25,16 @@ class StoreSink:
 
     A batch that Spark replays after a restart is therefore recognised and changes nothing. The
     stream's checkpoint lies inside the store, under `name`, so the two cannot drift apart.
+    `appends_to` names the tables that every batch appends to, whose small files are compacted.
     """
 
     root: str
     name: str
     handle: Callable[[Transaction, DataFrame], None]
+    appends_to: Sequence[str] = ()
 
     def writer(self, stream: DataFrame, tables: Mapping[str, StructType | str]) -> DataStreamWriter:
-        """Create the given tables if they are absent, and return a writer that is ready to start."""
+        """Create the given tables if they are absent, and return a writer to start."""
         with Store(stream.sparkSession, self.root).transaction() as transaction:
             for table, schema in tables.items():
                 is_ddl = isinstance(schema, str)
@@ -34,11 +43,17 @@ class StoreSink:
         return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(self.apply)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        mark = f"last batch of {self.name}"
         with Store(batch.sparkSession, self.root).transaction() as transaction:
-            if number > transaction.marks.get(mark, -1):
-                self.handle(transaction, batch)
-                transaction.marks[mark] = number
-            else:
+            if number <= last_batch(transaction, self.name):
                 # Stateful operators only save their state once the batch has been read to its end.
                 batch.write.format("noop").mode("append").save()
+                return
+            self.handle(transaction, batch)
+            transaction.marks[_mark(self.name)] = number
+            if (number + 1) % BATCHES_PER_COMPACTION == 0:
+                for table in self.appends_to:
+                    transaction.compact(table, last=BATCHES_PER_COMPACTION)
+
+
+def _mark(name: str) -> str:
+    return f"last batch of {name}"

@@ -12,6 +12,7 @@ from tests.support import at
 INT_MAX = 2**31 - 1
 COUNTRIES = ["Chile", "CHILE", "Chile ", "Chilé", "Chilé", "Croatia", "Hrvatska", ""]
 CODES = ["CHL", "chl", "HRV", "hr", "UNK", ""]
+COMPLEX_NAMES = ["Nacional", "Nacional", "NACIÓNAL", "", "Nacional "]
 NAMES = [
     *("Rojas, Ana", "ROJAS, ANA", "Rójas, Ana", "Rojas, Anna", "Rojas, Hanna", "Rojas, Ana "),
     *("Rós, Bo", "Ross, Bo", "\U00020f71 Li", "\U00020f72 Li", "Йовић", "иовић"),
@@ -25,7 +26,7 @@ CORRUPT_BODIES = [
 ]
 EMPTY_BODIES = ["{}", ' \n{"message": "Too Many Requests"}\r\n', '{"items": {"id": "x"}}']
 BLANKS = [None, "", 0, 0.0, -0.0, False, [], {}]
-ODD_TEXTS = ["0", "false", "[]", "{}", "null", " ", 12, -2.5, True, [1, "é"], {"a": None}, "x" * 101]
+ODD_TEXTS = ["0", "false", "[]", "{}", "null", " ", 12, -2.5, True, [1, "é"], {"a": 1}, "x" * 101]
 ODD_NUMBERS = [
     *("0", "7", "-3.5", "+2", "007", 2.5, -0.5, 0.4, 1e-7, 1e22, INT_MAX, INT_MAX + 0.5),
     *(-INT_MAX - 1, 2**64, "1e2", " 5", "5\n", "1,200", "n/a", "٣", True, [3], {"n": 1}),
@@ -63,9 +64,7 @@ def _stored_tables(rng):
             )
             for key, parent in parents.items()
         ],
-        "complexes": list(
-            zip(["x0", "x1", "x2", "x3", "x4"], ["Nacional", "Nacional", "NACIÓNAL", "", "Nacional "])
-        ),
+        "complexes": [(f"x{n}", name) for n, name in enumerate(COMPLEX_NAMES)],
         "venues": [
             (
                 f"v{n}",
@@ -78,7 +77,7 @@ def _stored_tables(rng):
             )
             for n in range(40)
         ],
-        "competitors": [(key, pick(NAMES), pick(COUNTRIES), pick(CODES[2:5]), "") for key in players],
+        "competitors": [(p, pick(NAMES), pick(COUNTRIES), pick(CODES[2:5]), "") for p in players],
         "competitor_rankings": [
             (
                 rank_id,
@@ -191,7 +190,8 @@ class _Feeds:
         competitor = self.with_country(self.keyed(players, "name", "full_name"))
         self.spell(competitor, ["abbreviation", "abbr"], ["ABC", None, None])
         same_again = {"id": "p5", "name": "Placeholder"}
-        item = {"competitor": self.rng.choice([competitor] * 6 + [same_again] * 3 + [{}, None, "p5"])}
+        embedded = [competitor] * 6 + [same_again] * 3 + [{}, None, "p5"]
+        item = {"competitor": self.rng.choice(embedded)}
         self.spell(item, ["competitor_id"], players + [None])
         for paths in (["rank"], ["movement"], ["points"], ["competitions_played", "competitions"]):
             self.spell(item, paths, [0, 1, 2, 3, 40], ODD_NUMBERS, oddness=0.1)

@@ -57,10 +57,8 @@ def follow(value, path):
 def as_text(value):
     if value is None or isinstance(value, str):
         return value
-    return json.dumps(0 if value == 0.0 and value is not False else value, **_COMPACT)
-
-
-_COMPACT = {"ensure_ascii": False, "separators": (",", ":")}
+    is_whole = isinstance(value, float) and value.is_integer()
+    return json.dumps(int(value) if is_whole else value, ensure_ascii=False, separators=(",", ":"))
 
 
 def as_int(value):
@@ -171,12 +169,12 @@ def _read_batch(header):
         header | typed_row(item, table) | dict(pos=pos, source_list=top, container=box, item=item)
         for pos, (top, box, item) in enumerate(items_of(content, table))
     ]
-    invalid = sum(bool(row["problems"]) for row in rows)
-    return header | dict(corrupt=content is None, rows=rows, row_count=len(rows), invalid_rows=invalid)
+    counts = {"row_count": len(rows), "invalid_rows": sum(bool(row["problems"]) for row in rows)}
+    return header | counts | {"corrupt": content is None, "rows": rows}
 
 
 def _apply(batch, tables):
-    """Load one batch into `tables` if it is acceptable, and return the verdict."""
+    """Load one batch into `tables` if it is acceptable, and return the outcome."""
     table, rows = STORED_TABLES[batch["table_name"]], batch["rows"]
     own_keys = {(table.name, row.get(table.key)) for row in rows}
     unknown = sum(

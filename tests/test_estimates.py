@@ -13,7 +13,7 @@ from tests.support import read_table, records, write_export
 
 @pytest.fixture(scope="module")
 def crowded(tmp_path_factory):
-    """Enough competitors for the sketches to leave their exact mode, on dates around a year apart."""
+    """Enough competitors for the sketches to leave their exact mode, on dates a year apart."""
     days = [date(2022, 1, 3) + timedelta(days=n) for n in (0, 1, 363, 364, 365, 900)]
     rankings = [
         (n, 1, 0, n * n % 99_991, 0, f"p{n * 7 % 90_001}", days[n % len(days)])
@@ -78,7 +78,7 @@ def test_rolling_competitors(spark, source, tmp_path):
     assert sorted(row["ranking_date"] for row in found) == sorted(by_date)
     for row in found:
         today = row["ranking_date"]
-        year = [key for day, keys in by_date.items() if 0 <= (today - day).days < 364 for key in keys]
+        year = [key for day in by_date if 0 <= (today - day).days < 364 for key in by_date[day]]
         assert row["ranking_rows"] == len(by_date[today])
         assert is_close(row["date_estimate"], by_date[today])
         assert is_close(row["year_estimate"], year)

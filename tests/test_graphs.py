@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 
 from netcord.operators.components import connected_components
+from netcord.operators.ordered import ROWS_PER_BLOCK_SETTING
 from netcord.plans import hierarchy
 from netcord.plans.duplicates import duplicate_competitor_groups
 from tests.support import assert_rows, records
@@ -83,7 +84,8 @@ def test_ancestors(spark, tree):
     assert_rows(hierarchy.competition_ancestors(spark, source), expected)
 
 
-def test_subtree_totals(spark, tree):
+def test_subtree_totals(spark, tree, settings):
+    settings({ROWS_PER_BLOCK_SETTING: 5})
     source, _, walks = tree
     below = defaultdict(dict)
     for key, walk in walks.items():
@@ -154,7 +156,8 @@ def test_duplicate_groups_miss_no_link(spark, export):
 
 
 def test_a_name_shared_by_thousands_is_one_group(spark, export):
-    people = [(f"p{n:05}", "TBD" if n % 2 else f"TB{chr(0x4E00 + n)}", "", "UNK", "") for n in range(20_000)]
+    names = ["TBD" if n % 2 else f"TB{chr(0x4E00 + n)}" for n in range(20_000)]
+    people = [(f"p{n:05}", name, "", "UNK", "") for n, name in enumerate(names)]
     found = records(duplicate_competitor_groups(spark, export(competitors=people)))
     assert len(found) == len(people)
     assert {(row["group_id"], row["group_size"]) for row in found} == {("p00000", len(people))}

@@ -17,7 +17,8 @@ from tests.slow_feeds import read_feeds
 from tests.support import assert_rows, at, records, tuples
 
 
-def with_parent(feeds, table, parent_table, key, *columns):
+def with_parent(folder, table, parent_table, key, *columns):
+    feeds = read_feeds(folder)
     parents = feeds.tables[parent_table]
     return [
         row
@@ -29,14 +30,14 @@ def with_parent(feeds, table, parent_table, key, *columns):
 
 def named_rankings(folder):
     names = ("competitor_rankings", "competitors", "competitor_id", "name", "country")
-    return with_parent(read_feeds(folder), *names)
+    return with_parent(folder, *names)
 
 
 def document(doc_id, *items, day=1):
     return doc_id, at(day), json.dumps({"items": items})
 
 
-def test_dry_run_verdicts(spark, folder):
+def test_dry_run_outcomes(spark, folder):
     assert_rows(batch_load_report(spark, folder), read_feeds(folder).batches)
 
 
@@ -56,12 +57,12 @@ def test_all_feeds(spark, folder, tmp_path):
 
 def test_competitions_feed(spark, folder):
     names = ("competitions", "categories", "category_id", "category_name")
-    assert_rows(loads.load_competitions_feed(spark, folder), with_parent(read_feeds(folder), *names))
+    assert_rows(loads.load_competitions_feed(spark, folder), with_parent(folder, *names))
 
 
 def test_complexes_feed(spark, folder):
     names = ("venues", "complexes", "complex_id", "complex_name")
-    assert_rows(loads.load_complexes_feed(spark, folder), with_parent(read_feeds(folder), *names))
+    assert_rows(loads.load_complexes_feed(spark, folder), with_parent(folder, *names))
 
 
 def test_rankings_feed(spark, folder):
@@ -115,7 +116,7 @@ def test_a_resumed_load_equals_an_uninterrupted_one(spark, folder, tmp_path):
     assert_rows(result, expected)
 
 
-def test_a_stopped_run_is_invisible_and_cannot_lend_its_keys_to_the_restart(spark, export, tmp_path):
+def test_a_stopped_run_is_invisible_and_lends_no_keys_to_the_restart(spark, export, tmp_path):
     too_early = document(1, {"rank": 1, "competitor_id": "p1"})
     introduction = document(2, {"rank": 2, "competitor": {"id": "p1"}})
     documents = open_tables(spark, export(ranking_feed=[too_early, introduction]))["ranking_feed"]

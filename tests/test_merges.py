@@ -70,6 +70,14 @@ def test_merge_by_date(spark, folder, tmp_path):
     assert set_aside.count() == len(stored) + len(feeds.rows(RANKINGS.name)) - len(old) - len(new)
 
 
+def test_merging_by_date_again_changes_no_figure(spark, odd, empty, tmp_path):
+    first = tuples(merges.merge_rankings_by_date(spark, odd, str(tmp_path)).drop("action"))
+    for source, actions in ((odd, {"kept", "replaced"}), (empty, {"kept"})):
+        again = merges.merge_rankings_by_date(spark, source, str(tmp_path))
+        assert_rows(again.drop("action"), first)
+        assert {action for (action,) in tuples(again.select("action"))} == actions
+
+
 def expected_history(folder):
     feeds = read_feeds(folder)
     sightings = defaultdict(list)

@@ -39,7 +39,7 @@ def test_a_created_store_describes_itself(spark, folder, tmp_path):
             expected.append((name, column.name, ordinal, *rules, *counts))
     assert len(expected) == 29
     assert_rows(described, expected)
-    assert ("venues", "complex_id", 7, "string", False, 50, "complexes") in [r[:7] for r in expected]
+    assert expected[16][:7] == ("venues", "complex_id", 7, "string", False, 50, "complexes")
 
 
 def test_lookup_layouts_keep_all_rows_in_lookup_order(spark, odd, tmp_path):
@@ -97,8 +97,8 @@ def test_bundles_keep_bodies_and_times(spark, odd, export, tmp_path):
 
 
 def test_one_response_per_file(spark, tmp_path):
-    # Made up for the test: a response over several lines, an error page and one in a wrong encoding.
-    files = {"1.json": b'{\n"items": [{}]\n}', "later/20.json": b"<html>", "3.json": b'{"a": "\xe9"}'}
+    # Made up for the test: a response over several lines, an error page and a wrong encoding.
+    files = {"1.json": b'{\n"items": [{}]\n}', "later/20.json": b"<html>", "3.json": b'{"\xe9": 1}'}
     for name, content in files.items():
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_bytes(content)

@@ -82,20 +82,25 @@ def test_a_merge_rewrites_only_the_files_with_changed_keys(spark, store):
         transaction.replace("t", spark.range(0, 10 * files, 1, files).selectExpr("id", "5 AS turn"))
     before = set(store.read("t").inputFiles())
     changes = spark.sql("SELECT * FROM VALUES (3L, 6), (3L, 7), (25L, 4), (999L, 1) AS (id, turn)")
+    resolve = partial(latest_per_key, key=["id"], order=["turn"])
     for batch in (changes, changes.where("id > 5000")):
         with store.transaction() as transaction:
-            transaction.merge("t", batch, ["id"], partial(latest_per_key, key=["id"], order=["turn"]))
+            transaction.merge("t", batch, ["id"], resolve)
     assert_rows(store.read("t"), (dict.fromkeys(range(10 * files), 5) | {3: 7, 999: 1}).items())
     assert len(before - set(store.read("t").inputFiles())) == 2
+    assert store.snapshot().obsolete_folders() == []
 
 
 def test_compaction_keeps_rows_and_added_columns(spark, store):
     with store.transaction() as transaction:
         transaction.append("t", numbers(spark, 1))
-        transaction.append("t", numbers(spark, 1, 2).selectExpr("id", "'new' AS note"))
-        transaction.compact("t")
-    assert_rows(store.read("t"), [(0, None), (1, "new")])
-    assert len(store.read("t").inputFiles()) == 1
+        transaction.append("t", numbers(spark, 1, 2))
+        transaction.append("t", numbers(spark, 2, 3).selectExpr("id", "'new' AS note"))
+        kept, *replaced = transaction.paths("t")
+        transaction.compact("t", last=2)
+    assert_rows(store.read("t"), [(0, None), (1, None), (2, "new")])
+    assert store.snapshot().paths("t")[:-1] == [kept]
+    assert store.snapshot().obsolete_folders() == sorted(replaced)
 
 
 def test_a_store_can_be_moved(spark, tmp_path):

@@ -10,7 +10,7 @@ import pytest
 from netcord import Store, open_tables
 from netcord.feeds.mapping import RANKING_FEED
 from netcord.schema import schema_of
-from netcord.streaming import feeds, rankings, replays
+from netcord.streaming import feeds, rankings, replays, sink
 from netcord.streaming.landing import read_landing
 from tests.slow_feeds import read_feeds
 from tests.support import assert_rows, at, tuples, write_table
@@ -136,10 +136,25 @@ def test_a_replayed_batch_changes_nothing(spark, tmp_path, start):
 
 
 def test_state_survives_a_replayed_batch(spark, export, tmp_path):
-    competitors = open_tables(spark, export(competitors=[("a", "", "Chile", "", "")]))["competitors"]
-    start = partial(rankings.track_country_figures, competitors=competitors)
+    tables = open_tables(spark, export(competitors=[("a", "", "Chile", "", "")]))
+    start = partial(rankings.track_country_figures, competitors=tables["competitors"])
     job = Deliveries(spark, tmp_path, "competitor_rankings", start)
     job.land((1, 1, 0, 10, 0, "a", WEEK_2))
     job.forget_last_batch()
     job.land((2, 1, 0, 5, 0, "a", WEEK_1))
     assert tuples(job.store.read(rankings.COUNTRY_FIGURES)) == [("Chile", 2, 15, 7.5, 10, WEEK_2)]
+
+
+def test_a_redelivery_is_recognised_after_compaction(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sink, "BATCHES_PER_COMPACTION", 2)
+    job = Deliveries(spark, tmp_path, "ranking_feed", feeds.append_ranking_lines)
+    for doc_id in (1, 2, 1):
+        job.land(ranking_document(doc_id, day=5, a=900))
+    assert_rows(job.store.read(feeds.RANKING_LINES).select("doc_id"), [(1,), (2,)])
+    assert len(job.store.snapshot().paths(feeds.RANKING_LINES_LEDGER)) == 2
+
+
+def test_a_second_replay_into_the_same_store_is_refused(spark, odd, tmp_path):
+    replays.stream_country_analysis(spark, odd, str(tmp_path))
+    with pytest.raises(ValueError, match="already written country_figures"):
+        replays.stream_country_analysis(spark, odd, str(tmp_path))
