@@ -14,7 +14,7 @@ from netcord.functions.dates import utc_day
 from netcord.functions.json_values import json_type, members
 from netcord.operators.selection import latest_per_key, union_all
 from netcord.plans.normalized import all_items
-from netcord.schema import SOURCE_ORDER, VENUES
+from netcord.schema import DOCUMENT_ORDER, SOURCE_ORDER, VENUES
 from netcord.sources.feed_files import read_bundles, write_bundles
 from netcord.sources.tables import Source, open_tables
 from netcord.workspace import materialize, new_folder
@@ -47,6 +47,32 @@ def describe_documents(documents: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
+def refetched_documents(spark: SparkSession, source: Source) -> DataFrame:
+    """Bodies that a feed holds under several doc_ids, each of which a load would apply anew.
+
+    Bodies are compared by their SHA-256 digest, so that only digests are shuffled.
+    """
+    tables = open_tables(spark, source)
+    fetches = union_all(
+        tables[feed.name]
+        .where("body IS NOT NULL")
+        .selectExpr(f"'{feed.name}' AS feed", *DOCUMENT_ORDER, "unhex(sha2(body, 256)) AS digest")
+        for feed in FEEDS
+    )
+    return (
+        fetches.distinct()
+        .groupBy("feed", "digest")
+        .agg(
+            F.min("doc_id").alias("first_doc_id"),
+            F.count("*").alias("fetches"),
+            utc_day(F.min("fetched_at")).alias("first_day"),
+            utc_day(F.max("fetched_at")).alias("last_day"),
+        )
+        .where("fetches > 1")
+        .drop("digest")
+    )
+
+
 def feed_field_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Which fields the items have, in which JSON types and on which days, to catch drift."""
     return (

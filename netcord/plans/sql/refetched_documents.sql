@@ -1,0 +1,9 @@
+SELECT feed, min(doc_id) AS first_doc_id, count(DISTINCT doc_id) AS fetches,
+       min(fetched_at AT TIME ZONE 'UTC')::DATE AS first_day,
+       max(fetched_at AT TIME ZONE 'UTC')::DATE AS last_day
+FROM (SELECT 'competition_feed' AS feed, * FROM competition_feed
+      UNION ALL SELECT 'complex_feed', * FROM complex_feed
+      UNION ALL SELECT 'ranking_feed', * FROM ranking_feed)
+WHERE body IS NOT NULL
+GROUP BY feed, body
+HAVING fetches > 1

@@ -1,6 +1,6 @@
 SELECT competitor_id, ranking_date, points,
        count(*) OVER recent AS window_count,
-       avg(points) OVER recent AS mean_points,
+       (sum(points) OVER recent)::DOUBLE / window_count AS mean_points,
        min(rank_pos) OVER recent AS best_rank,
        coalesce(points > max(points) OVER earlier, true) AS career_high
 FROM observations

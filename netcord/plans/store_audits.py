@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netcord.operators.observations import IS_KEYED, OBSERVATION_KEY
+from netcord.operators.observations import IS_KEYED, OBSERVATION_KEY, career, observations
 from netcord.operators.profile import profile_columns, rows_where
 from netcord.operators.selection import union_all
 from netcord.schema import (
@@ -81,3 +81,43 @@ def repeated_ranking_audit(spark: SparkSession, source: Source) -> DataFrame:
         F.expr("sum(all_rows - current_copies) AS superseded_rows"),
         F.sum("surplus_points").alias("surplus_points"),
     )
+
+
+def points_spikes(spark: SparkSession, source: Source, factor: int = 10) -> DataFrame:
+    """Observations with over `factor` times the points of both the one before and the one after.
+
+    Such rows are almost certainly typing errors, yet they top every list by points.
+    """
+    return (
+        observations(open_tables(spark, source)["competitor_rankings"])
+        .select(
+            "rank_id",
+            *OBSERVATION_KEY,
+            "points",
+            F.lag("points").over(career()).alias("points_before"),
+            F.lead("points").over(career()).alias("points_after"),
+        )
+        .dropna()
+        .where(F.col("points") / factor > F.greatest("points_before", "points_after", F.lit(1)))
+    )
+
+
+def country_code_conflicts(spark: SparkSession, source: Source) -> DataFrame:
+    """Country codes of venues and competitors that differ from the commonest one for their country.
+
+    'UNK' is listed like any other code but is never the usual one, so the result doubles as a list
+    of repairs. Rows without a country name are left out.
+    """
+    tables = open_tables(spark, source)
+    pairs = (
+        tables["competitors"]
+        .select("country", "country_code")
+        .union(tables["venues"].select("country_name", "country_code"))
+        .where("country != ''")
+        .groupBy("country", "country_code")
+        .agg(F.count("*").alias("row_count"))
+    )
+    known = pairs.where(F.col("country_code") != UNKNOWN_COUNTRY_CODE)
+    commonest = F.min_by("country_code", F.struct(-F.col("row_count"), "country_code"))
+    usual = known.groupBy("country").agg(commonest.alias("usual_code"))
+    return pairs.join(usual, "country").where("country_code != usual_code")

@@ -12,6 +12,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A megabyte of compressed JSON is seconds of parsing, so small shuffles still need many tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A load compiles more classes than the default 100, and each later load needs the same ones.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Capturing a Python call site for every Column call slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

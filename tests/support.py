@@ -55,11 +55,10 @@ def tuples(result):
 
 def assert_rows(result, expected):
     """Compare in any order. Expected rows are tuples, or dicts that hold the result's columns."""
-
-    def comparable(row):
-        values = [row[name] for name in result.columns] if isinstance(row, dict) else row
-        return tuple(float(f"{v:.13g}") if isinstance(v, float) else v for v in values)
-
-    found, wanted = Counter(map(comparable, tuples(result))), Counter(map(comparable, expected))
+    columns = result.columns
+    found = Counter(tuples(result))
+    wanted = Counter(
+        tuple(row[name] for name in columns) if isinstance(row, dict) else row for row in expected
+    )
     surplus, lacking = list(found - wanted), list(wanted - found)
     assert not surplus and not lacking, f"unexpected: {surplus[:5]}\nmissing: {lacking[:5]}"
