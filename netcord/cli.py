@@ -15,11 +15,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from netcord.catalog import JOBS
 from netcord.feeds.mapping import COMPLEX_FEED, FEEDS, RANKING_FEED
 from netcord.plans.loads import FeedLoadError, load_feeds
-from netcord.schema import RANKINGS, schema_of
+from netcord.schema import FEED_NAMES, RANKINGS, schema_of
 from netcord.session import build_session
 from netcord.sources.feed_files import read_bundles, read_responses
-from netcord.sources.store import Store
-from netcord.sources.tables import Source, Tables, open_tables, run_sql
+from netcord.sources.store import MissingTableError, Store
+from netcord.sources.tables import Tables, open_tables, run_sql
 from netcord.streaming import feeds, rankings
 from netcord.streaming.landing import read_landing
 
@@ -49,11 +49,12 @@ class UsageError(Exception):
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    logging.getLogger("netcord").setLevel(logging.INFO)
     parser = _parser()
     options = parser.parse_args(arguments)
     try:
         options.command(options)
-    except UsageError as error:
+    except (UsageError, MissingTableError) as error:
         parser.error(str(error))
     except FeedLoadError as error:
         _emit(error.report, options)
@@ -69,11 +70,8 @@ def _list(options: argparse.Namespace) -> None:
 
 def _load(options: argparse.Namespace) -> None:
     spark = _session(options)
-    source: Source = options.feeds
-    if options.format in FEED_READERS:
-        source = Tables(lambda name: FEED_READERS[options.format](spark, f"{options.feeds}/{name}"))
     wanted = [feed for feed in FEEDS if not options.only or feed.name in options.only]
-    _emit(load_feeds(spark, source, options.store, wanted), options)
+    _emit(load_feeds(spark, _feeds(spark, options), options.store, wanted), options)
 
 
 def _run(options: argparse.Namespace) -> None:
@@ -86,12 +84,14 @@ def _run(options: argparse.Namespace) -> None:
             parameters[name] = int(text) if isinstance(defaults[name], int) else text
         except ValueError:
             raise UsageError(f"{name} must be a whole number, not {text!r}") from None
-    _emit(job(_session(options), options.source, **parameters), options)
+    spark = _session(options)
+    _emit(job(spark, _source(spark, options), **parameters), options)
 
 
 def _sql(options: argparse.Namespace) -> None:
     spark = _session(options)
-    _emit(run_sql(spark, options.source, options.statement, dict(options.parameters)), options)
+    parameters = dict(options.parameters)
+    _emit(run_sql(spark, _source(spark, options), options.statement, parameters), options)
 
 
 def _stream(options: argparse.Namespace) -> None:
@@ -115,6 +115,18 @@ def _session(options: argparse.Namespace) -> SparkSession:
     return build_session(dict(options.conf))
 
 
+def _source(spark: SparkSession, options: argparse.Namespace) -> Tables:
+    tables = open_tables(spark, options.source)
+    return tables.overlaid(_feeds(spark, options)) if options.feeds else tables
+
+
+def _feeds(spark: SparkSession, options: argparse.Namespace) -> Tables:
+    if options.format == "parquet":
+        return Tables(FEED_NAMES, open_tables(spark, options.feeds).__getitem__)
+    read = FEED_READERS[options.format]
+    return Tables(FEED_NAMES, lambda name: read(spark, f"{options.feeds}/{name}"))
+
+
 def _emit(result: DataFrame, options: argparse.Namespace) -> None:
     if options.save:
         result.write.parquet(options.save)
@@ -138,6 +150,7 @@ def _location(text: str) -> str:
 def _parser() -> argparse.ArgumentParser:
     assignments = {"type": _assignment, "action": "append", "default": [], "metavar": "NAME=VALUE"}
     location = {"type": _location, "required": True, "metavar": "FOLDER"}
+    feed_format = {"choices": ["parquet", *FEED_READERS], "default": "parquet", "help": "of feeds"}
 
     session = argparse.ArgumentParser(add_help=False)
     session.add_argument("--conf", help="a Spark setting", **assignments)
@@ -146,6 +159,8 @@ def _parser() -> argparse.ArgumentParser:
     result.add_argument("--show", type=int, default=50, metavar="N", help="rows to print otherwise")
     query = argparse.ArgumentParser(add_help=False, parents=[result])
     query.add_argument("--source", help="a store, or a folder of <table>.parquet", **location)
+    query.add_argument("--feeds", metavar="FOLDER", help="take the feeds from here instead")
+    query.add_argument("--format", **feed_format)
     query.add_argument("--set", dest="parameters", help="a parameter", **assignments)
 
     parser = argparse.ArgumentParser(prog="netcord", description=__doc__)
@@ -167,8 +182,8 @@ def _parser() -> argparse.ArgumentParser:
     load = add("load", _load, "load new feed documents into a store", result)
     load.add_argument("--feeds", help="holds one entry per feed", **location)
     load.add_argument("--store", help="created if it does not exist", **location)
-    load.add_argument("--format", choices=["parquet", *FEED_READERS], default="parquet")
-    load.add_argument("--only", action="append", choices=[feed.name for feed in FEEDS])
+    load.add_argument("--format", **feed_format)
+    load.add_argument("--only", action="append", choices=FEED_NAMES)
 
     stream = add("stream", _stream, "keep a store's table current from landing files", session)
     stream.add_argument("name", choices=STREAMS)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from netcord.feeds.admission import feed_batches, assess_feed, sound_rows
+from netcord.feeds.admission import assess_feed, feed_batches, sound_rows
 from netcord.feeds.items import distinct_documents
 from netcord.feeds.mapping import Feed
 from netcord.operators.ordered import split_into_blocks, with_sum_before
@@ -101,13 +101,14 @@ class FeedLoad:
         self._batches: DataFrame | None = None
         self._outcomes: DataFrame | None = None
 
-    def run(self) -> DataFrame | None:
-        """Load the new documents and return the outcomes of them, or None if there were none."""
-        if self.check():
+    def run(self) -> bool:
+        """Load the new documents; say whether there were any."""
+        found_new = self.check()
+        if found_new:
             self.write_parent()
             self.write_child()
         self.transaction.commit()
-        return self._outcomes
+        return found_new
 
     def check(self) -> bool:
         """Assess every new batch before any table is written; say whether there are any."""

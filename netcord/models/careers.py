@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from netcord.functions.numbers import log_scale
 from netcord.operators.observations import observations
-from netcord.sources.store import Store
-from netcord.sources.tables import Source, open_tables
-from netcord.workspace import materialize_and_measure, new_folder
+from netcord.sources.tables import Source, open_tables, output_store
+from netcord.workspace import materialize_and_measure
 
 CAREER_FEATURES = ["dates_ranked", "mean_log_points", "mean_played"]
 SEGMENT_TABLE = "career_segments"
@@ -42,7 +41,7 @@ def cluster_careers(
     centres = assigned.groupBy("segment").agg(
         F.count("*").alias("size"), *(F.avg(name).alias(name) for name in CAREER_FEATURES)
     )
-    with Store(spark, output or new_folder(spark, "segments")).transaction() as transaction:
+    with output_store(spark, output).transaction() as transaction:
         transaction.replace(SEGMENT_TABLE, centres)
     return assigned
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from netcord.workspace import materialize
 
-SHORTLIST_FACTOR = 20
+SHORTLIST_FACTOR = 4
 # Ids are at most 50 characters long, so this many keys take some tens of megabytes.
 MAX_BROADCAST_KEYS = 500_000
 

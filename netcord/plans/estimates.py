@@ -6,9 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from netcord.operators.observations import IS_KEYED
-from netcord.sources.store import Store
-from netcord.sources.tables import Source, open_tables
-from netcord.workspace import new_folder
+from netcord.sources.tables import Source, open_tables, output_store
 
 # 2^14 registers: at most 16 KiB per sketch, with a standard error of about 0.8%.
 SKETCH_BITS = 14
@@ -63,7 +61,7 @@ def approx_rolling_competitors(
     One sketch per date is written to the table `date_summaries` in the store at `output`, and the
     answer is computed from those alone.
     """
-    store = Store(spark, output or new_folder(spark, "summaries"))
+    store = output_store(spark, output)
     with store.transaction() as transaction:
         rankings = open_tables(spark, source)["competitor_rankings"]
         transaction.replace("date_summaries", summarize_dates(rankings))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netcord.concurrency import map_concurrently
-from netcord.feeds.admission import feed_batches, assess_feed
+from netcord.feeds.admission import assess_feed, feed_batches
 from netcord.feeds.items import count_items, distinct_documents
 from netcord.feeds.mapping import COMPETITION_FEED, COMPLEX_FEED, FEEDS, VENUE_ROWS, Feed
 from netcord.feeds.rows import feed_rows, valid_rows

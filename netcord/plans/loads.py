@@ -22,7 +22,7 @@ from netcord.operators.selection import union_all
 from netcord.plans.rankings import current_leaders
 from netcord.schema import RANKINGS
 from netcord.sources.store import Snapshot, Store
-from netcord.sources.tables import Source, Tables, open_tables, working_copy
+from netcord.sources.tables import Source, Tables, open_tables, output_store, working_copy
 
 logger = logging.getLogger(__name__)
 
@@ -53,10 +53,11 @@ def load_feeds(
 
     def attempt(feed: Feed) -> Exception | None:
         try:
-            FeedLoad(store, feed, documents[feed.name]).run()
+            found_new = FeedLoad(store, feed, documents[feed.name]).run()
         except Exception as error:
             logger.exception("Loading %s failed; its tables are unchanged", feed.name)
             return error
+        logger.info("%s: %s", feed.name, "loaded new documents" if found_new else "nothing new")
         return None
 
     outcomes = zip(feeds, map_concurrently(spark, attempt, feeds))
@@ -83,6 +84,7 @@ def load_report(snapshot: Snapshot, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
             F.expr("sum(IF(status = 'loaded', row_count, 0)) AS rows_loaded"),
             F.max("size").alias("rows_after"),
         )
+        .orderBy("table_name")
     )
 
 
@@ -163,8 +165,9 @@ def resume_stopped_load(
 def _copy_for(
     spark: SparkSession, tables: Tables, feeds: Sequence[Feed], output: str | None
 ) -> Store:
-    specs = [mapping.table for feed in feeds for mapping in feed.mappings]
-    return working_copy(spark, tables, specs, output)
+    """A copy of the feeds' tables. Those that the source lacks are left for the load to create."""
+    specs = [m.table for feed in feeds for m in feed.mappings if m.name in tables.names]
+    return working_copy(tables, specs, output_store(spark, output))
 
 
 def _load_into_copy(

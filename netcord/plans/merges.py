@@ -15,9 +15,8 @@ from netcord.operators.observations import IS_KEYED, OBSERVATION_KEY, observatio
 from netcord.operators.selection import latest_per_key
 from netcord.operators.versions import version_history
 from netcord.schema import COMPETITORS, DOCUMENT_ORDER, RANKING_FIGURES, RANKINGS, SOURCE_ORDER
-from netcord.sources.store import Store
-from netcord.sources.tables import Source, open_tables, working_copy
-from netcord.workspace import materialize, new_folder
+from netcord.sources.tables import Source, open_tables, output_store, working_copy
+from netcord.workspace import materialize
 
 QUARANTINE = "ranking_quarantine"
 RANKINGS_BY_DATE = "rankings_by_date"
@@ -33,7 +32,7 @@ def upsert_competitors(spark: SparkSession, source: Source, output: str | None =
     `action` is 'inserted', 'updated', 'unchanged' (the feed agrees) or 'untouched' (not in it).
     """
     tables = open_tables(spark, source)
-    store = working_copy(spark, tables, [COMPETITORS], output)
+    store = working_copy(tables, [COMPETITORS], output_store(spark, output))
     before = store.read(COMPETITORS.name)
     with store.transaction() as transaction:
         upsert_rows(transaction, COMPETITORS, valid_rows(tables["ranking_feed"], COMPETITOR_ROWS))
@@ -58,7 +57,7 @@ def append_rankings(spark: SparkSession, source: Source, output: str | None = No
     Invalid lines go to the table `ranking_quarantine`, each with its reason, in the same commit.
     """
     tables = open_tables(spark, source)
-    store = working_copy(spark, tables, [RANKINGS], output)
+    store = working_copy(tables, [RANKINGS], output_store(spark, output))
     lines = _ranking_lines(tables["ranking_feed"])
     valid = lines.where("is_valid")
     documents = valid.groupBy(DOCUMENT_ORDER).agg(F.count("*").alias("row_count"))
@@ -88,7 +87,7 @@ def merge_rankings_by_date(
         .withColumn("reason", F.expr("IF(NOT is_valid, reason, 'no competitor or no date')"))
         .drop("is_valid")
     )
-    store = Store(spark, output or new_folder(spark, "store"))
+    store = output_store(spark, output)
     with store.transaction() as transaction:
         is_rerun = RANKINGS_BY_DATE in transaction.tables
         current = transaction.read(RANKINGS_BY_DATE) if is_rerun else observations(stored)
@@ -108,7 +107,7 @@ def competitor_history(spark: SparkSession, source: Source, output: str | None =
         tables["competitors"], allowMissingColumns=True
     )
     history = version_history(sightings, COMPETITORS.key, COMPETITORS.value_names, SOURCE_ORDER)
-    store = Store(spark, output or new_folder(spark, "store"))
+    store = output_store(spark, output)
     with store.transaction() as transaction:
         transaction.replace(COMPETITOR_HISTORY, history)
     return store.read(COMPETITOR_HISTORY)

@@ -11,8 +11,7 @@ from netcord.concurrency import map_concurrently
 from netcord.operators.selection import union_all
 from netcord.plans import competitions, countries, dashboard, rankings, venues
 from netcord.sources.store import Snapshot, Store
-from netcord.sources.tables import Source, Tables, open_tables
-from netcord.workspace import new_folder
+from netcord.sources.tables import Source, Tables, open_tables, output_store
 
 Report = Callable[[SparkSession, Source], DataFrame]
 
@@ -75,7 +74,7 @@ def publish_analysis_reports(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
     """Write the twenty standard reports to the store at `output`; list their sizes and columns."""
-    store = Store(spark, output or new_folder(spark, "reports"))
+    store = output_store(spark, output)
     published = publish(open_tables(spark, source), ANALYSIS_REPORTS, store)
     return union_all(
         published.read(name).agg(
@@ -93,7 +92,7 @@ def refresh_dashboard(spark: SparkSession, source: Source, output: str | None =
     Returns (dataset, label, value) as read back: each tile's figure, each chart's bars and each
     list's row count.
     """
-    store = Store(spark, output or new_folder(spark, "dashboard"))
+    store = output_store(spark, output)
     datasets = DASHBOARD_TILES | DASHBOARD_CHARTS | DASHBOARD_LISTS
     published = publish(open_tables(spark, source), datasets, store)
 

@@ -145,6 +145,7 @@ STORED_TABLES = {
 RANKING_FIGURES = ["rank_pos", "movement", "points", "competitions_played"]
 
 # A feed holds one row per fetched response, called a document.
+FEED_NAMES = ("competition_feed", "complex_feed", "ranking_feed")
 FEED_SCHEMA = T.StructType(
     [
         T.StructField("doc_id", T.LongType()),
@@ -166,5 +167,5 @@ DOCUMENT_ORDER = SOURCE_ORDER[:2]
 
 
 def schema_of(name: str) -> T.StructType:
-    """The declared schema of a stored table, or that of a feed for any other name."""
-    return STORED_TABLES[name].schema if name in STORED_TABLES else FEED_SCHEMA
+    """The declared schema of a feed or stored table."""
+    return FEED_SCHEMA if name in FEED_NAMES else STORED_TABLES[name].schema

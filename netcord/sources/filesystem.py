@@ -56,5 +56,8 @@ class FileSystem:
         if not self._hadoop.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not rename {source} to {target}")
 
+    def remove(self, path: str) -> None:
+        self._hadoop.delete(self._path(path), True)
+
     def remove_at_exit(self, path: str) -> None:
         self._hadoop.deleteOnExit(self._path(path))

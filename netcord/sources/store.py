@@ -17,6 +17,7 @@ import json
 import threading
 from bisect import bisect_left
 from collections.abc import Callable, Sequence
+from os import PathLike, fspath
 from typing import Any
 from uuid import uuid4
 
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from netcord.sources.filesystem import FileSystem, path_from_uri
-from netcord.workspace import cached
+from netcord.workspace import temporary_table
 
 # With no more files than this, rewriting them all is cheaper than finding those that change.
 FEW_FILES = 16
@@ -33,6 +34,10 @@ FEW_FILES = 16
 _COMMIT_LOCK = threading.Lock()
 
 
+class MissingTableError(LookupError):
+    """A store or source does not hold a table that was asked for."""
+
+
 class ConcurrentWriteError(RuntimeError):
     """Another transaction changed one of this transaction's tables first."""
 
@@ -40,12 +45,12 @@ class ConcurrentWriteError(RuntimeError):
 class Store:
     """The tables kept under `root`."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str | PathLike):
         if not root:
             raise ValueError("The store location is not set")
         self.spark = spark
-        self.files = FileSystem(spark, root)
-        self.root = self.files.qualify(root)
+        self.files = FileSystem(spark, fspath(root))
+        self.root = self.files.qualify(fspath(root))
 
     def exists(self) -> bool:
         return self.files.exists(self.manifest_path(1))
@@ -114,7 +119,7 @@ class Snapshot:
 
     def _entry(self, name: str) -> dict:
         if name not in self.tables:
-            raise KeyError(f"No table {name!r} in the store at {self.store.root}")
+            raise MissingTableError(f"No table {name!r} in the store at {self.store.root}")
         return self.tables[name]
 
     def _scan(self, paths: Sequence[str], schema: StructType) -> DataFrame:
@@ -177,7 +182,7 @@ class Transaction(Snapshot):
             touched = files
             folder = self._write(name, resolve(stored.unionByName(changes)))
         else:
-            with cached(resolve(changes)) as winners:
+            with temporary_table(resolve(changes)) as winners:
                 touched = _files_holding(stored, winners, key)
                 rows = self._scan(sorted(touched), schema).unionByName(winners)
                 folder = self._write(name, resolve(rows.repartitionByRange(*key)))

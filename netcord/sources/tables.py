@@ -2,39 +2,43 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import cache
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netcord.schema import STORED_TABLES, TableSpec, schema_of
-from netcord.sources.store import Snapshot, Store
+from netcord.schema import FEED_NAMES, STORED_TABLES, TableSpec, schema_of
+from netcord.sources.store import MissingTableError, Snapshot, Store
 from netcord.workspace import new_folder
 
 
 class Tables:
     """DataFrames by table name, each opened on first use: `tables["venues"]`.
 
-    `locate` gives the Parquet paths that hold exactly a table's rows, or None if there are none.
+    `paths` says, where that is known, which Parquet data holds exactly a table's rows.
     """
 
     def __init__(
         self,
+        names: Iterable[str],
         read: Callable[[str], DataFrame],
-        locate: Callable[[str], list[str] | None] = lambda name: None,
+        paths: Mapping[str, Sequence[str]] | None = None,
     ):
+        self.names = frozenset(names)
+        self.paths = paths or {}
         self._read = cache(read)
-        self.locate = locate
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name not in self.names:
+            raise MissingTableError(f"No table {name!r} in the source, only {sorted(self.names)}")
         return self._read(name)
 
     @classmethod
     def of(cls, **frames: DataFrame) -> Tables:
-        """Bundle DataFrames from anywhere, such as a catalog or a database."""
-        return cls(frames.__getitem__)
+        """Bundle DataFrames from anywhere, such as a catalog."""
+        return cls(frames, frames.__getitem__)
 
     @classmethod
     def in_snapshot(cls, snapshot: Snapshot) -> Tables:
@@ -43,13 +47,19 @@ class Tables:
         def read(name: str) -> DataFrame:
             return snapshot.read(name, schema_of(name) if name in STORED_TABLES else None)
 
-        return cls(read, snapshot.paths)
+        return cls(snapshot.tables, read, {name: snapshot.paths(name) for name in snapshot.tables})
 
     def replacing(self, **frames: DataFrame) -> Tables:
-        """The same bundle with some tables swapped, for example for one week of the rankings."""
+        """The same bundle with some tables swapped or added, such as one year of the rankings."""
+        return self.overlaid(Tables.of(**frames))
+
+    def overlaid(self, other: Tables) -> Tables:
+        """The tables of both bundles; where both have one, that of `other`."""
+        paths = {name: paths for name, paths in self.paths.items() if name not in other.names}
         return Tables(
-            lambda name: frames[name] if name in frames else self[name],
-            lambda name: None if name in frames else self.locate(name),
+            self.names | other.names,
+            lambda name: other[name] if name in other.names else self[name],
+            {**paths, **other.paths},
         )
 
 
@@ -64,35 +74,49 @@ def open_tables(spark: SparkSession, source: Source) -> Tables:
     if store.exists():
         return Tables.in_snapshot(store.snapshot())
 
-    def locate(name: str) -> list[str]:
-        return [f"{source}/{name}.parquet"]
+    candidates = {name: f"{store.root}/{name}.parquet" for name in (*STORED_TABLES, *FEED_NAMES)}
+    paths = {name: [path] for name, path in candidates.items() if store.files.exists(path)}
+    if not paths:
+        raise MissingTableError(f"Found neither a store nor any table at {source}")
 
     def read(name: str) -> DataFrame:
-        return spark.read.schema(schema_of(name)).parquet(*locate(name))
+        # Spark puts the columns that an export is partitioned by last.
+        schema = schema_of(name)
+        return spark.read.schema(schema).parquet(*paths[name]).selectExpr(schema.names)
+
+    return Tables(paths, read, paths)
+
 
-    return Tables(read, locate)
+def output_store(spark: SparkSession, root: str | None) -> Store:
+    """The store at `root`, or else a new one in the shared folder."""
+    return Store(spark, new_folder(spark, "store") if root is None else root)
 
 
-def working_copy(
-    spark: SparkSession, tables: Tables, specs: Iterable[TableSpec], root: str | None = None
-) -> Store:
-    """The store at `root`, by default a new one, after giving it a copy of each table it lacks.
+def working_copy(tables: Tables, specs: Iterable[TableSpec], store: Store) -> Store:
+    """Give `store` a copy of each of the tables that it lacks, and return it.
 
     A store never changes a file, so the copy of a table on disk shares its files and costs nothing.
     It stays readable for as long as those files exist.
     """
-    store = Store(spark, root or new_folder(spark, "store"))
     with store.transaction() as transaction:
         for spec in specs:
             if spec.name in transaction.tables:
                 continue
-            paths = tables.locate(spec.name)
-            transaction.create(spec.name, spec.schema, paths or ())
-            if paths is None:
-                transaction.append(spec.name, tables[spec.name].select(spec.column_names))
+            rows = tables[spec.name].selectExpr(spec.column_names)
+            if spec.name in tables.paths and not _is_partitioned(rows):
+                transaction.create(spec.name, spec.schema, tables.paths[spec.name])
+            else:
+                transaction.create(spec.name, spec.schema)
+                transaction.append(spec.name, rows)
     return store
 
 
+def _is_partitioned(rows: DataFrame) -> bool:
+    """Whether a column lives in folder names, which Spark cannot read along with plain files."""
+    columns = rows.columns
+    return any(f"/{column}=" in uri for uri in rows.inputFiles() for column in columns)
+
+
 def with_name_collation(tables: Tables, collation: str = "UNICODE_CI_AI") -> Tables:
     """Make names compare, group and sort under a collation; by default ignoring case and accents.
 
@@ -104,17 +128,17 @@ def with_name_collation(tables: Tables, collation: str = "UNICODE_CI_AI") -> Tab
         names = [c.name for c in columns if c.data_type == "string" and not c.parent_table]
         return tables[name].withColumns({column: F.collate(column, collation) for column in names})
 
-    return Tables(read)
+    return Tables(tables.names, read)
 
 
 def run_sql(
     spark: SparkSession, source: Source, statement: str, parameters: Mapping[str, Any] | None = None
 ) -> DataFrame:
-    """Answer a statement over the six tables, which become temporary views under their names.
+    """Answer a statement over a source's tables, which become temporary views under their names.
 
     `:name` markers are bound as values, so quotes or SQL words in a parameter are only data.
     """
     tables = open_tables(spark, source)
-    for name in STORED_TABLES:
+    for name in tables.names:
         tables[name].createOrReplaceTempView(name)
     return spark.sql(statement, args=dict(parameters or {}))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from netcord.feeds.admission import batch_rows, feed_batches, assess_batches, sound_rows
+from netcord.feeds.admission import assess_batches, batch_rows, feed_batches, sound_rows
 from netcord.feeds.loader import LEDGER_COLUMNS, new_documents, upsert_rows
 from netcord.feeds.mapping import RANKING_ROWS, VENUE_ROWS, Feed
 from netcord.feeds.rows import valid_rows
@@ -23,7 +23,7 @@ from netcord.operators.selection import latest_per_key, top_per_group
 from netcord.schema import SOURCE_ORDER, VENUES
 from netcord.sources.store import Transaction
 from netcord.streaming.sink import StoreSink
-from netcord.workspace import cached
+from netcord.workspace import temporary_table
 
 RANKING_LINES = "ranking_lines"
 RANKING_LINES_LEDGER = "ranking_lines_ledger"
@@ -47,7 +47,7 @@ def append_ranking_lines(documents: DataFrame, root: str) -> DataStreamWriter:
 
     def handle(transaction: Transaction, batch: DataFrame) -> None:
         unseen = new_documents(transaction, RANKING_LINES_LEDGER, batch)
-        with cached(batch_rows(unseen, RANKING_ROWS)) as rows:
+        with temporary_table(batch_rows(unseen, RANKING_ROWS)) as rows:
             columns = transaction.schema(RANKING_LINES).names
             transaction.append(RANKING_LINES, sound_rows(rows, RANKING_ROWS).select(columns))
             transaction.append(RANKING_LINES_LEDGER, assess_batches(rows))
@@ -113,7 +113,7 @@ def track_weekly_leaders(documents: DataFrame, root: str, k: int = 10) -> DataSt
 
     def handle(transaction: Transaction, batch: DataFrame) -> None:
         lines = valid_rows(batch, RANKING_ROWS).where(IS_KEYED)
-        with cached(lines.select(*key, "points", "rank_pos", *SOURCE_ORDER)) as changes:
+        with temporary_table(lines.select(*key, "points", "rank_pos", *SOURCE_ORDER)) as changes:
             transaction.merge(WEEKLY_STANDINGS, changes, key, resolve)
             # The calendar bounds this list, and as literals the dates let Parquet skip the others.
             days = changes.agg(F.collect_set(F.unix_date("ranking_date"))).first()[0]

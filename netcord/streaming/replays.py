@@ -17,12 +17,10 @@ from netcord.concurrency import map_concurrently
 from netcord.feeds.mapping import FEEDS, Feed
 from netcord.operators.selection import union_all
 from netcord.schema import VENUES
-from netcord.sources.store import Store
-from netcord.sources.tables import Source, open_tables, working_copy
+from netcord.sources.tables import Source, open_tables, output_store, working_copy
 from netcord.streaming import feeds, rankings
 from netcord.streaming.landing import deliver
 from netcord.streaming.sink import last_batch
-from netcord.workspace import new_folder
 
 INSTALMENTS = 3
 
@@ -32,7 +30,7 @@ StreamingJob = Callable[[DataFrame, str], DataStreamWriter]
 def replay(rows: DataFrame, job: StreamingJob, table: str, root: str | None = None) -> DataFrame:
     """Stream all `rows` through `job(stream, root)`, and return the `table` that it maintains."""
     spark = rows.sparkSession
-    store = Store(spark, root or new_folder(spark, "store"))
+    store = output_store(spark, root)
     if last_batch(store.snapshot(), table) >= 0:
         raise ValueError(f"A stream has already written {table} in {store.root}")
     for stream in deliver(rows, INSTALMENTS):
@@ -53,7 +51,7 @@ def stream_upsert_venues(
 ) -> DataFrame:
     """A copy of the venues kept current by the complexes feed, with each row's source document."""
     tables = open_tables(spark, source)
-    store = working_copy(spark, tables, [VENUES], output)
+    store = working_copy(tables, [VENUES], output_store(spark, output))
     replay(tables["complex_feed"], feeds.upsert_venues, VENUES.name, store.root)
     venues = store.read(VENUES.name, VENUES.schema_with_origin)
     return venues.selectExpr(*VENUES.column_names, "doc_id AS source_doc_id")
@@ -62,7 +60,7 @@ def stream_upsert_venues(
 def stream_feed_health(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Documents, failures and bad rows per feed and fetch day, from one stream per feed."""
     tables = open_tables(spark, source)
-    root = output or new_folder(spark, "store")
+    root = output_store(spark, output).root
 
     def monitor(feed: Feed) -> DataFrame:
         job = partial(feeds.monitor_health, feed=feed)

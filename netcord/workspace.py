@@ -41,9 +41,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
-    rows.write.parquet(folder)
+    written = _write_and_read(rows, folder)
     FileSystem(spark, folder).remove_at_exit(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return written
 
 
 def materialize_and_measure(
@@ -59,9 +59,16 @@ def materialize_and_measure(
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors while several actions use them. Lost blocks are recomputed."""
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, but removing its folder after the block, as a long-lived stream must."""
+    spark = rows.sparkSession
+    folder = new_folder(spark, "step")
     try:
-        yield rows.persist()
+        yield _write_and_read(rows, folder)
     finally:
-        rows.unpersist()
+        FileSystem(spark, folder).remove(folder)
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

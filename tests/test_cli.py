@@ -43,6 +43,10 @@ def test_load_raw_responses_then_ask_in_sql(tmp_path, capsys):
     assert main(load) == 1, "two of the three feeds are missing"
     assert main([*load, "--only", "complex_feed"]) == 0
 
+    feeds = ["--feeds", str(tmp_path), "--format", "responses"]
+    assert main(["run", "normalize_complexes", "--source", store, *feeds]) == 0
+    assert "Parque" in capsys.readouterr().out
+
     statement = "SELECT upper(complex_name) FROM complexes WHERE complex_id = :id"
     assert main(["sql", statement, "--source", store, "--set", "id=x1"]) == 0
     assert "PARQUE" in capsys.readouterr().out

@@ -12,9 +12,9 @@ from netcord.feeds.mapping import RANKING_FEED
 from netcord.operators.ordered import ROWS_PER_BLOCK_SETTING
 from netcord.plans import loads
 from netcord.plans.feed_audits import batch_load_report
-from netcord.schema import STORED_TABLES
+from netcord.schema import FEED_NAMES, STORED_TABLES
 from tests.slow_feeds import read_feeds
-from tests.support import assert_rows, at, records, tuples
+from tests.support import assert_rows, at, records, tuples, write_table
 
 
 def with_parent(folder, table, parent_table, key, *columns):
@@ -134,7 +134,7 @@ def test_a_stopped_run_is_invisible_and_lends_no_keys_to_the_restart(spark, expo
     assert tuples(rejected.select("table_name", "doc_id")) == [("competitor_rankings", 1)]
 
     version = store.version()
-    assert FeedLoad(store, RANKING_FEED, documents).run() is None
+    assert not FeedLoad(store, RANKING_FEED, documents).run()
     assert store.version() == version
 
 
@@ -159,6 +159,15 @@ def test_a_failing_feed_does_not_stop_the_others(spark, export, tmp_path):
     assert sizes == dict.fromkeys(STORED_TABLES, 0) | {"complexes": 1}
 
 
+def test_tables_that_the_source_lacks_are_created(spark, tmp_path):
+    for name in FEED_NAMES:
+        write_table(tmp_path / f"{name}.parquet", name, [document(1, {"id": "a", "rank": 1})])
+    report = loads.load_all_feeds(spark, str(tmp_path))
+    filled = dict.fromkeys(["competitions", "complexes", "competitor_rankings"], 1)
+    expected = dict.fromkeys(STORED_TABLES, 0) | filled
+    assert_rows(report.select("table_name", "rows_after"), expected.items())
+
+
 def test_both_locations_must_be_set(spark, empty, tmp_path):
     with pytest.raises(ValueError, match="feed location"):
         loads.load_feeds(spark, "", str(tmp_path))

@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from netcord import Store, Tables, open_tables
 from netcord.operators.selection import latest_per_key
 from netcord.schema import CATEGORIES, VENUES
-from netcord.sources.store import FEW_FILES, ConcurrentWriteError
+from netcord.sources.store import FEW_FILES, ConcurrentWriteError, MissingTableError
 from netcord.sources.tables import working_copy
 from tests.support import assert_rows, read_table, tuples
 
@@ -29,7 +29,7 @@ def test_a_new_table_is_readable_with_its_schema(store):
     assert store.snapshot().schema(VENUES.name) == VENUES.schema
     assert store.read(VENUES.name).dtypes == [(c.name, c.data_type) for c in VENUES.columns]
     assert store.read(VENUES.name).isEmpty()
-    with pytest.raises(KeyError, match="No table 'courts'"):
+    with pytest.raises(MissingTableError, match="No table 'courts'"):
         store.read("courts")
 
 
@@ -113,9 +113,19 @@ def test_a_store_can_be_moved(spark, tmp_path):
 def test_a_working_copy_shares_files_on_disk_and_writes_other_frames(spark, odd, tmp_path):
     on_disk = open_tables(spark, odd)
     tables = on_disk.replacing(categories=on_disk["categories"].where("category_id = 'k3'"))
-    store = working_copy(spark, tables, [VENUES, CATEGORIES], str(tmp_path))
+    store = working_copy(tables, [VENUES, CATEGORIES], Store(spark, str(tmp_path)))
     assert_rows(store.read("venues"), read_table(odd, "venues"))
     assert not (tmp_path / "venues").exists()
 
-    working_copy(spark, Tables.of(categories=on_disk["categories"]), [CATEGORIES], str(tmp_path))
+    working_copy(Tables.of(categories=on_disk["categories"]), [CATEGORIES], store)
     assert tuples(store.read("categories")) == [("k3", "")]
+
+
+def test_a_copy_of_a_partitioned_export_can_be_appended_to(spark, odd, store, tmp_path):
+    venues = open_tables(spark, odd)["venues"].where("country_code != ''")
+    venues.write.partitionBy("country_code").parquet(str(tmp_path / "venues.parquet"))
+    partitioned = open_tables(spark, str(tmp_path))
+    assert partitioned["venues"].columns == VENUES.column_names
+    with working_copy(partitioned, [VENUES], store).transaction() as transaction:
+        transaction.append("venues", venues)
+    assert_rows(store.read("venues"), tuples(venues) * 2)
