@@ -46,7 +46,11 @@ def batch_rows(documents: DataFrame, mapping: TableMapping) -> DataFrame:
 
 
 def feed_batches(documents: DataFrame, feed: Feed) -> DataFrame:
-    """The `batch_rows` of both tables of a feed. Materialize them before assessing."""
+    """The `batch_rows` of both tables of a feed. Materialize them before assessing.
+
+    The tables share one shuffle of the documents, but each parses them itself. One projection for
+    both is no faster, as it compiles to a method too large for the JVM to optimize.
+    """
     parent, child = (batch_rows(documents, mapping) for mapping in feed.mappings)
     return parent.unionByName(child, allowMissingColumns=True)
 

@@ -7,14 +7,12 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import odd_data
-from tests.support import write_export
+from tests.support import Runs, write_export
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
-    # Tests run many tiny jobs, on which the JVM's optimizing compiler costs more than it saves.
-    java_options = f"-Dderby.system.home={scratch} -XX:TieredStopAtLevel=1"
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
@@ -24,7 +22,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.log.level", "ERROR")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", f"{java_options} -XX:ReservedCodeCacheSize=512m")
+        .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={scratch}")
         .config("spark.checkpoint.dir", str(scratch / "shared"))
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
         # Far from UTC, so that a result that depends on the session's zone is caught.
@@ -78,3 +76,10 @@ def empty(tmp_path_factory):
 def folder(request):
     """Each of the three sets of tables in turn."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark, folder, tmp_path_factory):
+    """The jobs that a test module lists in JOBS_UNDER_TEST, run on `folder`."""
+    jobs = request.module.JOBS_UNDER_TEST
+    return Runs(spark, jobs, folder, tmp_path_factory.mktemp("outputs"))

@@ -1,6 +1,8 @@
-"""Helpers to write small tables and to compare results."""
+"""Helpers to write small tables, to run jobs on them and to compare results."""
 
+import inspect
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 import duckdb
@@ -9,12 +11,32 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from netcord.feeds.mapping import FEEDS
-from netcord.schema import FEED_SCHEMA, STORED_TABLES
+from netcord.schema import FEED_NAMES, STORED_TABLES, schema_of
 
-SCHEMAS = {name: table.schema for name, table in STORED_TABLES.items()} | {
-    feed.name: FEED_SCHEMA for feed in FEEDS
-}
+SCHEMAS = {name: schema_of(name) for name in (*STORED_TABLES, *FEED_NAMES)}
+
+
+class Runs:
+    """Runs jobs side by side, as on small tables their time goes into planning on one core.
+
+    `runs[job]` is the job's result as an Arrow table, or raises its error.
+    """
+
+    def __init__(self, spark, jobs, source, outputs):
+        self._outputs = outputs
+        with ThreadPoolExecutor(6) as pool:
+            self._results = {job: pool.submit(self._run, spark, job, source) for job in jobs}
+
+    def __getitem__(self, job):
+        return self._results[job].result()
+
+    def output(self, job):
+        """The folder that a job was given to write to."""
+        return str(self._outputs / job.__name__)
+
+    def _run(self, spark, job, source):
+        writes = "output" in inspect.signature(job).parameters
+        return job(spark, source, **({"output": self.output(job)} if writes else {})).toArrow()
 
 
 def write_table(path, name, rows):
@@ -55,7 +77,7 @@ def tuples(result):
 
 def assert_rows(result, expected):
     """Compare in any order. Expected rows are tuples, or dicts that hold the result's columns."""
-    columns = result.columns
+    columns = result.schema.names
     found = Counter(tuples(result))
     wanted = Counter(
         tuple(row[name] for name in columns) if isinstance(row, dict) else row for row in expected

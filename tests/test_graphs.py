@@ -12,7 +12,14 @@ from netcord.operators.components import connected_components
 from netcord.operators.ordered import ROWS_PER_BLOCK_SETTING
 from netcord.plans import hierarchy
 from netcord.plans.duplicates import duplicate_competitor_groups
-from tests.support import assert_rows, records
+from tests.support import Runs, assert_rows, records, write_export
+
+HIERARCHY_JOBS = [
+    hierarchy.competition_roots,
+    hierarchy.competition_ancestors,
+    hierarchy.competition_subtree_totals,
+    hierarchy.inherit_competition_category,
+]
 
 
 def chain(name, length, top):
@@ -42,9 +49,9 @@ SHAPES = {
 }
 
 
-@pytest.fixture(params=SHAPES)
-def tree(request, export):
-    """The folder, the parents, and each competition's walk upwards starting with itself."""
+@pytest.fixture(scope="module", params=SHAPES)
+def tree(request, spark, tmp_path_factory):
+    """The four results, the parents, and each competition's walk upwards starting with itself."""
     parents = SHAPES[request.param]
     rows = [
         (key, key.upper(), parent, "Doubles" if is_doubles(key) else "", "", category_of(key))
@@ -54,7 +61,12 @@ def tree(request, export):
     for walk in walks.values():
         while parents[walk[-1]] in parents and parents[walk[-1]] not in walk:
             walk.append(parents[walk[-1]])
-    return export(competitions=rows, categories=[("k", "Tour")]), parents, walks
+    folder = tmp_path_factory.mktemp("tree")
+    source = write_export(folder, {"competitions": rows, "categories": [("k", "Tour")]})
+    # Small blocks make even these cycles span several.
+    session = spark.newSession()
+    session.conf.set(ROWS_PER_BLOCK_SETTING, 5)
+    return Runs(session, HIERARCHY_JOBS, source, folder), parents, walks
 
 
 def is_doubles(key):
@@ -65,8 +77,8 @@ def category_of(key):
     return "k" if key in ("a0", "ring20", "d9", "line3") else "unknown"
 
 
-def test_roots(spark, tree):
-    source, parents, walks = tree
+def test_roots(tree):
+    runs, parents, walks = tree
     expected = []
     for key, walk in walks.items():
         beyond = parents[walk[-1]]
@@ -75,18 +87,17 @@ def test_roots(spark, tree):
         else:
             status = "cyclic" if beyond == key else "below_cycle" if beyond in walk else "orphaned"
             expected.append((key, status, None, None))
-    assert_rows(hierarchy.competition_roots(spark, source), expected)
+    assert_rows(runs[hierarchy.competition_roots], expected)
 
 
-def test_ancestors(spark, tree):
-    source, _, walks = tree
+def test_ancestors(tree):
+    runs, _, walks = tree
     expected = [(key, up, n) for key, walk in walks.items() for n, up in enumerate(walk) if n]
-    assert_rows(hierarchy.competition_ancestors(spark, source), expected)
+    assert_rows(runs[hierarchy.competition_ancestors], expected)
 
 
-def test_subtree_totals(spark, tree, settings):
-    settings({ROWS_PER_BLOCK_SETTING: 5})
-    source, _, walks = tree
+def test_subtree_totals(tree):
+    runs, _, walks = tree
     below = defaultdict(dict)
     for key, walk in walks.items():
         for steps, ancestor in enumerate(walk[1:], start=1):
@@ -95,16 +106,16 @@ def test_subtree_totals(spark, tree, settings):
     for key, descendants in below.items():
         steps, doubles = list(descendants.values()), sum(map(is_doubles, descendants))
         expected.append((key, key.upper(), steps.count(1), len(steps), doubles, max(steps)))
-    assert_rows(hierarchy.competition_subtree_totals(spark, source), expected)
+    assert_rows(runs[hierarchy.competition_subtree_totals], expected)
 
 
-def test_inherited_categories(spark, tree):
-    source, _, walks = tree
+def test_inherited_categories(tree):
+    runs, _, walks = tree
     expected = []
     for key, walk in walks.items():
         found = (("k", "Tour", up, n) for n, up in enumerate(walk) if category_of(up) == "k")
         expected.append((key, *next(found, [None] * 4)))
-    assert_rows(hierarchy.inherit_competition_category(spark, source), expected)
+    assert_rows(runs[hierarchy.inherit_competition_category], expected)
 
 
 def test_a_chain_too_deep_to_list_its_pairs(spark, export):

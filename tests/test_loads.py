@@ -16,6 +16,16 @@ from netcord.schema import FEED_NAMES, STORED_TABLES
 from tests.slow_feeds import read_feeds
 from tests.support import assert_rows, at, records, tuples, write_table
 
+JOBS_UNDER_TEST = [
+    batch_load_report,
+    loads.load_all_feeds,
+    loads.load_competitions_feed,
+    loads.load_complexes_feed,
+    loads.load_rankings_feed,
+    loads.feed_to_leaderboard,
+    loads.resume_stopped_load,
+]
+
 
 def with_parent(folder, table, parent_table, key, *columns):
     feeds = read_feeds(folder)
@@ -37,13 +47,14 @@ def document(doc_id, *items, day=1):
     return doc_id, at(day), json.dumps({"items": items})
 
 
-def test_dry_run_outcomes(spark, folder):
-    assert_rows(batch_load_report(spark, folder), read_feeds(folder).batches)
+def test_dry_run_outcomes(folder, runs):
+    assert_rows(runs[batch_load_report], read_feeds(folder).batches)
 
 
-def test_all_feeds(spark, folder, tmp_path):
+def test_all_feeds(spark, folder, runs):
     feeds = read_feeds(folder)
-    report = loads.load_all_feeds(spark, folder, str(tmp_path))
+    report = runs[loads.load_all_feeds]
+    written = open_tables(spark, runs.output(loads.load_all_feeds))
     expected = []
     for name in STORED_TABLES:
         batches = [batch for batch in feeds.batches if batch["table_name"] == name]
@@ -51,22 +62,22 @@ def test_all_feeds(spark, folder, tmp_path):
         loaded = sum(batch["row_count"] for batch in batches if batch["status"] == "loaded")
         statuses = [counts[status] for status in ("loaded", "rejected", "skipped", "failed")]
         expected.append((name, *statuses, loaded, len(feeds.tables[name])))
-        assert_rows(open_tables(spark, str(tmp_path))[name], feeds.tables[name].values())
+        assert_rows(written[name], feeds.tables[name].values())
     assert_rows(report, expected)
 
 
-def test_competitions_feed(spark, folder):
+def test_competitions_feed(folder, runs):
     names = ("competitions", "categories", "category_id", "category_name")
-    assert_rows(loads.load_competitions_feed(spark, folder), with_parent(folder, *names))
+    assert_rows(runs[loads.load_competitions_feed], with_parent(folder, *names))
 
 
-def test_complexes_feed(spark, folder):
+def test_complexes_feed(folder, runs):
     names = ("venues", "complexes", "complex_id", "complex_name")
-    assert_rows(loads.load_complexes_feed(spark, folder), with_parent(folder, *names))
+    assert_rows(runs[loads.load_complexes_feed], with_parent(folder, *names))
 
 
-def test_rankings_feed(spark, folder):
-    assert_rows(loads.load_rankings_feed(spark, folder), named_rankings(folder))
+def test_rankings_feed(folder, runs):
+    assert_rows(runs[loads.load_rankings_feed], named_rankings(folder))
 
 
 def test_results_do_not_depend_on_the_block_size(spark, odd, settings):
@@ -85,20 +96,21 @@ def test_a_long_cascade_of_rejections(spark, export, settings, rows_per_block):
     assert_rows(loaded, [(n,) for n in range(900, 1000)])
 
 
-def test_leaderboard_after_loading(spark, folder):
+def test_leaderboard_after_loading(folder, runs):
     rows = named_rankings(folder)
     latest = max((row["ranking_date"] for row in rows if row["ranking_date"]), default="never")
     week = [row for row in rows if row["ranking_date"] == latest and row["name"] is not None]
     week.sort(key=lambda row: (-row["points"], row["rank_id"]))
     expected = [row | {"place": place} for place, row in enumerate(week[:10], start=1)]
-    assert_rows(loads.feed_to_leaderboard(spark, folder), expected)
+    assert_rows(runs[loads.feed_to_leaderboard], expected)
 
 
-def test_a_resumed_load_equals_an_uninterrupted_one(spark, folder, tmp_path):
+def test_a_resumed_load_equals_an_uninterrupted_one(spark, folder, runs):
     tables = read_feeds(folder).tables
-    result = loads.resume_stopped_load(spark, folder, str(tmp_path))
+    result = runs[loads.resume_stopped_load]
+    written = open_tables(spark, runs.output(loads.resume_stopped_load))
     for name in ("competitors", "competitor_rankings"):
-        assert_rows(open_tables(spark, str(tmp_path))[name], tables[name].values())
+        assert_rows(written[name], tables[name].values())
 
     by_date = defaultdict(list)
     for row in tables["competitor_rankings"].values():

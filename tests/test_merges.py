@@ -16,8 +16,15 @@ from tests.support import assert_rows, tuples
 competitor_values = itemgetter(*COMPETITORS.column_names)
 competitor_and_date = itemgetter("competitor_id", "ranking_date")
 
+JOBS_UNDER_TEST = [
+    merges.upsert_competitors,
+    merges.append_rankings,
+    merges.merge_rankings_by_date,
+    merges.competitor_history,
+]
 
-def test_upsert(spark, folder):
+
+def test_upsert(folder, runs):
     feeds = read_feeds(folder)
     stored = feeds.stored["competitors"]
     expected = {key: row | {"action": "untouched"} for key, row in stored.items()}
@@ -27,7 +34,7 @@ def test_upsert(spark, folder):
             same = competitor_values(row) == competitor_values(stored[key])
             action = "unchanged" if same else "updated"
         expected[key] = row | {"action": action}
-    assert_rows(merges.upsert_competitors(spark, folder), expected.values())
+    assert_rows(runs[merges.upsert_competitors], expected.values())
 
 
 def test_upserting_again_changes_nothing(spark, odd, tmp_path):
@@ -37,14 +44,14 @@ def test_upserting_again_changes_nothing(spark, odd, tmp_path):
     assert set(tuples(second.select("action"))) == {("unchanged",), ("untouched",)}
 
 
-def test_append_and_quarantine(spark, folder, tmp_path):
+def test_append_and_quarantine(spark, folder, runs):
     feeds = read_feeds(folder)
     stored = feeds.stored[RANKINGS.name]
     numbered = enumerate(feeds.valid_rows(RANKINGS.name), start=max(stored, default=0) + 1)
     appended = [row | {"rank_id": rank_id} for rank_id, row in numbered]
-    assert_rows(merges.append_rankings(spark, folder, str(tmp_path)), appended)
+    assert_rows(runs[merges.append_rankings], appended)
 
-    store = Store(spark, str(tmp_path))
+    store = Store(spark, runs.output(merges.append_rankings))
     assert_rows(store.read(RANKINGS.name, RANKINGS.schema), [*stored.values(), *appended])
     quarantined = [
         row | {"reason": ", ".join(f"{name}: {rule}" for name, rule in row["problems"].items())}
@@ -54,7 +61,7 @@ def test_append_and_quarantine(spark, folder, tmp_path):
     assert_rows(store.read(merges.QUARANTINE), quarantined)
 
 
-def test_merge_by_date(spark, folder, tmp_path):
+def test_merge_by_date(spark, folder, runs):
     feeds = read_feeds(folder)
     stored = [row for _, row in sorted(feeds.stored[RANKINGS.name].items())]
     old = [row for row in stored if None not in competitor_and_date(row)]
@@ -64,9 +71,9 @@ def test_merge_by_date(spark, folder, tmp_path):
     for row in new:
         key = competitor_and_date(row)
         expected[key] = row | {"action": "replaced" if key in kept else "inserted"}
-    assert_rows(merges.merge_rankings_by_date(spark, folder, str(tmp_path)), expected.values())
+    assert_rows(runs[merges.merge_rankings_by_date], expected.values())
 
-    set_aside = Store(spark, str(tmp_path)).read(merges.SET_ASIDE)
+    set_aside = Store(spark, runs.output(merges.merge_rankings_by_date)).read(merges.SET_ASIDE)
     assert set_aside.count() == len(stored) + len(feeds.rows(RANKINGS.name)) - len(old) - len(new)
 
 
@@ -90,8 +97,8 @@ def expected_history(folder):
             yield (*competitor_values(row), version, *period, not following)
 
 
-def test_history(spark, folder):
-    assert_rows(merges.competitor_history(spark, folder), expected_history(folder))
+def test_history(folder, runs):
+    assert_rows(runs[merges.competitor_history], expected_history(folder))
 
 
 @pytest.mark.parametrize("rows_per_block", [2, 25])

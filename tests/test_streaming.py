@@ -17,6 +17,13 @@ from tests.support import assert_rows, at, tuples, write_table
 
 WEEK_1, WEEK_2, WEEK_3 = date(2025, 1, 6), date(2025, 1, 13), date(2025, 1, 20)
 
+JOBS_UNDER_TEST = [
+    replays.stream_append_rankings,
+    replays.stream_upsert_venues,
+    replays.stream_feed_health,
+    replays.stream_weekly_leaders,
+]
+
 
 class Deliveries:
     """Lands one file at a time and runs a job until it has taken it."""
@@ -50,24 +57,25 @@ def ranking_document(doc_id, day, **points):
     return doc_id, at(day), json.dumps({"rankings": lines})
 
 
-def test_appended_lines_and_their_ledger(spark, folder, tmp_path):
+def test_appended_lines_and_their_ledger(spark, folder, runs):
     batches = [b for b in read_feeds(folder).batches if b["table_name"] == "competitor_rankings"]
     expected = [row for batch in batches if not batch["invalid_rows"] for row in batch["rows"]]
-    assert_rows(replays.stream_append_rankings(spark, folder, str(tmp_path)), expected)
+    assert_rows(runs[replays.stream_append_rankings], expected)
 
-    ledger = Store(spark, str(tmp_path)).read(feeds.RANKING_LINES_LEDGER)
+    store = Store(spark, runs.output(replays.stream_append_rankings))
+    ledger = store.read(feeds.RANKING_LINES_LEDGER)
     refused = ledger.where("status IN ('failed', 'rejected')").select("doc_id")
     assert_rows(refused, [batch for batch in batches if batch["corrupt"] or batch["invalid_rows"]])
 
 
-def test_upserted_venues(spark, folder):
+def test_upserted_venues(folder, runs):
     model = read_feeds(folder)
     venues = model.stored["venues"] | {row["venue_id"]: row for row in model.valid_rows("venues")}
     expected = [row | {"source_doc_id": row["doc_id"]} for row in venues.values()]
-    assert_rows(replays.stream_upsert_venues(spark, folder), expected)
+    assert_rows(runs[replays.stream_upsert_venues], expected)
 
 
-def test_feed_health(spark, folder):
+def test_feed_health(folder, runs):
     days = defaultdict(Counter)
     for parent, child in read_feeds(folder).documents():
         rows = parent["row_count"] + child["row_count"]
@@ -79,10 +87,10 @@ def test_feed_health(spark, folder):
             invalid_rows=parent["invalid_rows"] + child["invalid_rows"],
         )
     expected = [{"feed": feed, "fetch_day": day, **counts} for (feed, day), counts in days.items()]
-    assert_rows(replays.stream_feed_health(spark, folder), expected)
+    assert_rows(runs[replays.stream_feed_health], expected)
 
 
-def test_weekly_leaders(spark, folder):
+def test_weekly_leaders(folder, runs):
     standings = defaultdict(dict)
     for row in read_feeds(folder).valid_rows("competitor_rankings"):
         if row["ranking_date"] and row["competitor_id"] is not None:
@@ -91,7 +99,7 @@ def test_weekly_leaders(spark, folder):
     for rows in standings.values():
         ordered = sorted(rows.values(), key=lambda row: (-row["points"], row["competitor_id"]))
         expected += [row | {"place": place} for place, row in enumerate(ordered[:10], start=1)]
-    assert_rows(replays.stream_weekly_leaders(spark, folder), expected)
+    assert_rows(runs[replays.stream_weekly_leaders], expected)
 
 
 def test_a_correction_promotes_someone_from_below_the_leaders(spark, tmp_path):
