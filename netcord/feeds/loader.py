@@ -11,11 +11,11 @@ from pyspark.sql.types import StructType
 
 from netcord.feeds.admission import assess_feed, feed_batches, sound_rows
 from netcord.feeds.items import distinct_documents
-from netcord.feeds.mapping import Feed
+from netcord.feeds.mapping import FEEDS, Feed
 from netcord.operators.ordered import split_into_blocks, with_sum_before
 from netcord.operators.selection import latest_per_key
 from netcord.schema import DOCUMENT_ORDER, SOURCE_ORDER, TableSpec
-from netcord.sources.store import Snapshot, Store, Transaction
+from netcord.sources.store import Store, Transaction
 from netcord.sources.tables import Tables
 from netcord.workspace import materialize
 
@@ -37,17 +37,23 @@ def create_tables(transaction: Transaction, feeds: Iterable[Feed]) -> None:
         transaction.create(ledger_name(feed), StructType.fromDDL(LEDGER_COLUMNS))
 
 
-def new_documents(snapshot: Snapshot, ledger: str, documents: DataFrame) -> DataFrame:
-    """The documents that a ledger does not list yet.
+def new_documents(documents: DataFrame, tables: Tables, ledger: str) -> DataFrame:
+    """The documents that a ledger does not list yet; all of them if it has never been written.
 
     Documents are numbered as they arrive, so the least id lets Parquet skip most of a long ledger.
     """
-    if not snapshot.paths(ledger):
+    if not tables.paths.get(ledger):
         return documents
-    done = snapshot.read(ledger).where(F.col("doc_id") >= documents.agg(F.min("doc_id")).scalar())
+    done = tables[ledger].where(F.col("doc_id") >= documents.agg(F.min("doc_id")).scalar())
     return distinct_documents(documents).join(done, "doc_id", "anti")
 
 
+def pending_feeds(tables: Tables) -> Tables:
+    """The feeds of a source, less the documents that have been loaded into its tables already."""
+    ledgers = {feed.name: ledger_name(feed) for feed in FEEDS}
+    return Tables(ledgers, lambda name: new_documents(tables[name], tables, ledgers[name]))
+
+
 def upsert_rows(transaction: Transaction, table: TableSpec, rows: DataFrame) -> None:
     """Replace or add whole rows by key. The last row in source order wins, whenever it arrives."""
     resolve = partial(latest_per_key, key=[table.key], order=SOURCE_ORDER)
@@ -112,15 +118,15 @@ class FeedLoad:
 
     def check(self) -> bool:
         """Assess every new batch before any table is written; say whether there are any."""
-        ledger = ledger_name(self.feed)
-        unseen = new_documents(self.transaction, ledger, self.documents)
+        ledger, stored = ledger_name(self.feed), Tables.in_snapshot(self.transaction)
+        unseen = new_documents(self.documents, stored, ledger)
         # Looking at the ids alone first saves reading the bodies of earlier runs again.
         first_id = unseen.agg(F.min("doc_id")).first()[0]
         if first_id is None:
             return False
         documents = unseen.where(F.col("doc_id") >= first_id)
         self._batches = materialize(feed_batches(documents, self.feed))
-        outcomes = assess_feed(self._batches, self.feed, Tables.in_snapshot(self.transaction))
+        outcomes = assess_feed(self._batches, self.feed, stored)
         self._outcomes = self.transaction.append(ledger, outcomes)
         return True
 

@@ -11,6 +11,11 @@ from collections.abc import Iterable
 # How the JSON values that count as empty read once cast to text, the empty string aside.
 _EMPTY_VALUES = "array('0', '0.0', '-0.0', 'false', '[]', '{}')"
 
+# JSON's name for each type that Spark reports for a parsed value, the numeric ones aside.
+_JSON_TYPES = """map(
+    'STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null', 'OBJECT', 'object', 'ARRAY', 'array'
+)"""
+
 _PLAIN_DECIMAL = r"r'^[+-]?[0-9]+(\.[0-9]+)?\z'"
 _ISO_DAY = "'^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}'"
 
@@ -48,10 +53,8 @@ def member_count(variant: str) -> str:
 
 def json_type(variant: str) -> str:
     """One of 'string', 'number', 'boolean', 'null', 'object' and 'array'."""
-    return f"""
-        element_at(
-            array('number', 'string', 'object', 'array', 'boolean', 'boolean', 'null'),
-            instr('"{{[tfn', left(to_json({variant}), 1)) + 1)"""
+    spark_type = f"substring_index(schema_of_variant({variant}), '<', 1)"
+    return f"coalesce(try_element_at({_JSON_TYPES}, {spark_type}), 'number')"
 
 
 def is_filled(text: str, variant: str) -> str:

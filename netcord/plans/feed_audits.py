@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from netcord.concurrency import map_concurrently
 from netcord.feeds.admission import assess_feed, feed_batches
 from netcord.feeds.items import count_items, distinct_documents
+from netcord.feeds.loader import pending_feeds
 from netcord.feeds.mapping import COMPETITION_FEED, COMPLEX_FEED, FEEDS, VENUE_ROWS, Feed
 from netcord.feeds.rows import feed_rows, valid_rows
 from netcord.functions.dates import utc_day
@@ -100,11 +101,11 @@ def check_feed_columns(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def batch_load_report(spark: SparkSession, source: Source) -> DataFrame:
-    """A dry run of the load: for each document and table, whether it would load, and why not."""
+    """A dry run of the load: per new document and table, whether it would load, and why not."""
     tables = open_tables(spark, source)
 
     def assess(feed: Feed) -> DataFrame:
-        batches = materialize(feed_batches(tables[feed.name], feed))
+        batches = materialize(feed_batches(pending_feeds(tables)[feed.name], feed))
         return assess_feed(batches, feed, tables).drop("fetched_at")
 
     return union_all(map_concurrently(spark, assess, FEEDS))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from netcord.concurrency import map_concurrently
 from netcord.feeds.admission import STATUSES
-from netcord.feeds.loader import FeedLoad, create_tables, ledger_name
+from netcord.feeds.loader import FeedLoad, create_tables, ledger_name, pending_feeds
 from netcord.feeds.mapping import COMPETITION_FEED, COMPLEX_FEED, FEEDS, RANKING_FEED, Feed
 from netcord.operators.selection import union_all
 from netcord.plans.rankings import current_leaders
@@ -91,7 +91,7 @@ def load_report(snapshot: Snapshot, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
 def load_all_feeds(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """The whole ingest run: merge the three feeds into the six tables and report on each table."""
     tables = open_tables(spark, source)
-    return load_feeds(spark, tables, _copy_for(spark, tables, FEEDS, output).root)
+    return load_feeds(spark, pending_feeds(tables), _copy_for(spark, tables, FEEDS, output).root)
 
 
 def load_competitions_feed(
@@ -140,7 +140,7 @@ def resume_stopped_load(
     """
     tables = open_tables(spark, source)
     store = _copy_for(spark, tables, [RANKING_FEED], output)
-    documents = tables[RANKING_FEED.name]
+    documents = pending_feeds(tables)[RANKING_FEED.name]
     boundary = datetime.fromisoformat(first_run_before).replace(tzinfo=timezone.utc)
 
     FeedLoad(store, RANKING_FEED, documents.where(F.col("fetched_at") < boundary)).run()
@@ -175,7 +175,7 @@ def _load_into_copy(
 ) -> Snapshot:
     tables = open_tables(spark, source)
     store = _copy_for(spark, tables, [feed], output)
-    FeedLoad(store, feed, tables[feed.name]).run()
+    FeedLoad(store, feed, pending_feeds(tables)[feed.name]).run()
     return store.snapshot()
 
 

@@ -34,8 +34,10 @@ def upsert_competitors(spark: SparkSession, source: Source, output: str | None =
     tables = open_tables(spark, source)
     store = working_copy(tables, [COMPETITORS], output_store(spark, output))
     before = store.read(COMPETITORS.name)
+    incoming = valid_rows(tables["ranking_feed"], COMPETITOR_ROWS)
+    winners = materialize(latest_per_key(incoming, [COMPETITORS.key], SOURCE_ORDER))
     with store.transaction() as transaction:
-        upsert_rows(transaction, COMPETITORS, valid_rows(tables["ranking_feed"], COMPETITOR_ROWS))
+        upsert_rows(transaction, COMPETITORS, winners)
 
     values = F.struct(COMPETITORS.value_names)
     action = (
@@ -45,7 +47,8 @@ def upsert_competitors(spark: SparkSession, source: Source, output: str | None =
         .otherwise("updated")
     )
     return (
-        store.read(COMPETITORS.name, COMPETITORS.schema_with_origin)
+        store.read(COMPETITORS.name, COMPETITORS.schema)
+        .join(winners.select("competitor_id", "doc_id"), "competitor_id", "left")
         .join(before.select("competitor_id", values.alias("before")), "competitor_id", "left")
         .select(*COMPETITORS.column_names, action.alias("action"))
     )

@@ -98,6 +98,8 @@ def career_summary(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     cards = (
         observations(tables["competitor_rankings"])
+        # Shuffling the rows is cheaper than shuffling partial medians, and no competitor has many.
+        .repartition("competitor_id")
         .groupBy("competitor_id")
         .agg(
             F.count("*").alias("dates_ranked"),

@@ -22,6 +22,7 @@ from netcord.operators.observations import IS_KEYED
 from netcord.operators.selection import latest_per_key, top_per_group
 from netcord.schema import SOURCE_ORDER, VENUES
 from netcord.sources.store import Transaction
+from netcord.sources.tables import Tables
 from netcord.streaming.sink import StoreSink
 from netcord.workspace import temporary_table
 
@@ -46,7 +47,7 @@ def append_ranking_lines(documents: DataFrame, root: str) -> DataStreamWriter:
     """
 
     def handle(transaction: Transaction, batch: DataFrame) -> None:
-        unseen = new_documents(transaction, RANKING_LINES_LEDGER, batch)
+        unseen = new_documents(batch, Tables.in_snapshot(transaction), RANKING_LINES_LEDGER)
         with temporary_table(batch_rows(unseen, RANKING_ROWS)) as rows:
             columns = transaction.schema(RANKING_LINES).names
             transaction.append(RANKING_LINES, sound_rows(rows, RANKING_ROWS).select(columns))
@@ -76,7 +77,7 @@ def monitor_health(documents: DataFrame, root: str, feed: Feed) -> DataStreamWri
     ledger = f"{health}_ledger"
 
     def handle(transaction: Transaction, batch: DataFrame) -> None:
-        unseen = new_documents(transaction, ledger, batch)
+        unseen = new_documents(batch, Tables.in_snapshot(transaction), ledger)
         outcomes = transaction.append(ledger, assess_batches(feed_batches(unseen, feed)))
         figures = transaction.read(health).unionByName(_document_health(outcomes, feed))
         counts = [F.sum(name).alias(name) for name in figures.columns[2:]]

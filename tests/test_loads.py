@@ -160,6 +160,17 @@ def test_a_late_document_appends_but_does_not_overwrite(spark, export, tmp_path)
     assert_rows(tables["competitor_rankings"].select("rank_id", "rank_pos"), [(1, 1), (2, 2)])
 
 
+def test_a_store_as_the_source_is_not_given_its_documents_again(spark, export, tmp_path):
+    old, new = document(1, {"rank": 1}), document(2, {"rank": 2})
+    loads.load_feeds(spark, export(ranking_feed=[old]), str(tmp_path), [RANKING_FEED])
+    arrived = open_tables(spark, export(ranking_feed=[old, new]))
+    feeds = {name: arrived[name] for name in FEED_NAMES}
+    source = open_tables(spark, str(tmp_path)).replacing(**feeds)
+    assert tuples(batch_load_report(spark, source).select("doc_id")) == [(2,), (2,)]
+    loaded = loads.load_rankings_feed(spark, source)
+    assert_rows(loaded.select("rank_id", "rank_pos"), [(1, 1), (2, 2)])
+
+
 def test_a_failing_feed_does_not_stop_the_others(spark, export, tmp_path):
     source = export(complex_feed=[document(1, {"id": "x1"})])
     # Made up for the test: a file that is no Parquet.

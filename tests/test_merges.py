@@ -37,11 +37,13 @@ def test_upsert(folder, runs):
     assert_rows(runs[merges.upsert_competitors], expected.values())
 
 
-def test_upserting_again_changes_nothing(spark, odd, tmp_path):
+def test_upserting_again_changes_nothing(spark, odd, empty, tmp_path):
     first = merges.upsert_competitors(spark, odd, str(tmp_path))
     second = merges.upsert_competitors(spark, odd, str(tmp_path))
     assert_rows(second.drop("action"), tuples(first.drop("action")))
     assert set(tuples(second.select("action"))) == {("unchanged",), ("untouched",)}
+    without_feed = merges.upsert_competitors(spark, empty, str(tmp_path))
+    assert set(tuples(without_feed.select("action"))) == {("untouched",)}
 
 
 def test_append_and_quarantine(spark, folder, runs):

@@ -74,6 +74,14 @@ def test_reports_compare_exactly_whatever_the_database_does(spark, odd):
         assert_rows(JOBS[name](spark, database.tables(spark)), tuples(expected))
 
 
+def test_a_database_table_can_be_rewritten_from_itself(spark, odd):
+    database = embedded_database()
+    exported = database.export(open_tables(spark, odd)[COMPETITIONS.name], COMPETITIONS)
+    rewritten = database.export(exported.where("parent_id IS NULL"), COMPETITIONS)
+    stored = read_table(odd, COMPETITIONS.name)
+    assert_rows(rewritten, [row for row in stored if row["parent_id"] is None])
+
+
 def test_an_export_starts_over_when_rows_were_inserted_twice(spark, odd, monkeypatch):
     write, repeats = Database._write, iter([True])
 
