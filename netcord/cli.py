@@ -17,6 +17,7 @@ from netcord.feeds.mapping import COMPLEX_FEED, FEEDS, RANKING_FEED
 from netcord.plans.loads import FeedLoadError, load_feeds
 from netcord.schema import FEED_NAMES, RANKINGS, schema_of
 from netcord.session import build_session
+from netcord.sources.database import Database
 from netcord.sources.feed_files import read_bundles, read_responses
 from netcord.sources.store import MissingTableError, Store
 from netcord.sources.tables import Tables, open_tables, run_sql
@@ -116,7 +117,10 @@ def _session(options: argparse.Namespace) -> SparkSession:
 
 
 def _source(spark: SparkSession, options: argparse.Namespace) -> Tables:
-    tables = open_tables(spark, options.source)
+    if options.source.startswith("jdbc:"):
+        tables = Database(options.source).tables(spark)
+    else:
+        tables = open_tables(spark, options.source)
     return tables.overlaid(_feeds(spark, options)) if options.feeds else tables
 
 
@@ -158,7 +162,7 @@ def _parser() -> argparse.ArgumentParser:
     result.add_argument("--save", metavar="FOLDER", help="write the whole result to a new folder")
     result.add_argument("--show", type=int, default=50, metavar="N", help="rows to print otherwise")
     query = argparse.ArgumentParser(add_help=False, parents=[result])
-    query.add_argument("--source", help="a store, or a folder of <table>.parquet", **location)
+    query.add_argument("--source", help="a store, an export or a JDBC URL", **location)
     query.add_argument("--feeds", metavar="FOLDER", help="take the feeds from here instead")
     query.add_argument("--format", **feed_format)
     query.add_argument("--set", dest="parameters", help="a parameter", **assignments)

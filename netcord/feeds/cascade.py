@@ -50,6 +50,7 @@ def unmet_needs(needs: DataFrame, supplies: DataFrame) -> DataFrame:
 
 
 def _replay_blocks(events: DataFrame) -> DataFrame:
+    """Go through each block's documents in order. An event with 0 uses supplies its key."""
     return (
         events.repartition("block")
         .sortWithinPartitions("block", *DOCUMENT_ORDER)

@@ -142,6 +142,7 @@ def subtree_totals(links: DataFrame) -> DataFrame:
         "0 AS height",
         "struct(id AS id, 0 AS distance) AS least",
     )
+    settled = []
     for exponent in count(1):
         span = GROWTH**exponent
         fills_span = F.col("height") == span - 1
@@ -157,11 +158,14 @@ def subtree_totals(links: DataFrame) -> DataFrame:
         )
         if not measured["filling"] or not measured["unfinished"]:
             break
+        # A row with nothing a whole span above or below it takes no part in later passes.
+        takes_part = fills_span | F.col("jump").isNotNull()
+        settled.append(state.where(~takes_part))
+        state = state.where(takes_part)
 
-    state = state.join(links, "id")
-    totals = state.where(~fills_span)
+    totals = union_all([*settled, state.where(~fills_span)]).join(links, "id")
     if measured["filling"]:
-        on_cycles = _cycle_totals(state.where(fills_span), trees=totals)
+        on_cycles = _cycle_totals(state.where(fills_span).join(links, "id"), trees=totals)
         totals = totals.select(on_cycles.columns).unionByName(on_cycles)
     return totals.selectExpr("id", "size - 1 AS descendants", "total - weight AS weight", "height")
 

@@ -70,6 +70,8 @@ def open_tables(spark: SparkSession, source: Source) -> Tables:
     """Open a store at its latest commit, or an export: a folder with one `<name>.parquet` each."""
     if isinstance(source, Tables):
         return source
+    if not source:
+        raise ValueError("The source location is not set")
     store = Store(spark, source)
     if store.exists():
         return Tables.in_snapshot(store.snapshot())

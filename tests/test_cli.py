@@ -2,8 +2,10 @@
 
 import pytest
 
-from netcord import Store
+from netcord import Store, open_tables
 from netcord.cli import main
+from netcord.schema import COMPETITORS
+from netcord.sources.database import Database
 from tests.support import assert_rows, at, tuples, write_table
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -20,6 +22,13 @@ def test_run_converts_parameters_and_saves_the_result(spark, odd, tmp_path):
     assert spark.read.parquet(saved).count() == 3
 
 
+def test_a_database_as_the_source(spark, odd, capsys):
+    url = "jdbc:derby:memory:command_line;create=true"
+    Database(url).export(open_tables(spark, odd)["competitors"], COMPETITORS)
+    assert main(["run", "total_competitors", "--source", url]) == 0
+    assert "|40 " in capsys.readouterr().out
+
+
 @pytest.mark.parametrize(
     "arguments, message",
     [
