@@ -23,6 +23,15 @@ def splittable(aggregate: DataFrame) -> DataFrame:
     return aggregate.hint("rebalance")
 
 
+def broadcast_if_few(lookup: DataFrame) -> DataFrame:
+    """Write a lookup table of narrow rows, and mark it for broadcast if they prove to be few.
+
+    Otherwise it joins through a shuffle, in which adaptive execution can split a hot key.
+    """
+    lookup = materialize(lookup)
+    return F.broadcast(lookup) if lookup.count() <= MAX_BROADCAST_KEYS else lookup
+
+
 def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """At least those rows that match one of `keys`, without a shuffle of `rows`.
 
