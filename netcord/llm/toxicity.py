@@ -1,12 +1,13 @@
 """Score toxicity by comparing a toxic and an ordinary Kneser-Ney model of word pairs.
 
-Each class takes a discount off the count of every pair. What a word's pairs lose is its
-continuation count, which is discounted in turn; what is lost there, in both classes together, makes
-one shared backoff distribution. The discount is the same share of either class's pairs, so an
-expression that is rare in both is about equally likely under both and adds no noise.
-
-Only counts that reach the discount can move the ratio of the two likelihoods. That bounds the model
-that tasks hold, although every labelled text is counted.
+Both orders use continuation counts: a word or a pair counts once for each different word that it
+has followed, so copies and boilerplate weigh no more than one text. Each class discounts these
+counts, and the discounted word counts of both classes make one shared backoff distribution.
+
+The discount grows with the other class's count. An expression that is rare, or common in both
+classes, is therefore left wholly to the shared counts and cannot move the likelihood ratio. That
+removes the noise of a class that happens to hold more of one language, and it bounds the model
+that tasks hold although every labelled text is counted.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -36,80 +38,101 @@ from netcord.llm.words import (
 from netcord.workspace import temporary_table
 
 CLASSES = ("ordinary", "toxic")
-COUNTING_CHUNK_BYTES = 6 << 20
-# Ratios are divided by a text's length plus this, so that a few words are not strong evidence.
+# Every text is taken to hold so many neutral words more, so that a few are not strong evidence.
 LENGTH_PRIOR = 50
 RATIO_DECIMALS = 3
+# The calibration's weights are penalised in units of this difference between ratios.
+RATIO_SCALE = 0.01
 
-# A key is a 32-bit context followed by a 32-bit word. Totals have _ANY in either place or both.
-_ANY, _START = 0, 1
+# A key is a 32-bit context and then a 32-bit word; with 0 in one place it stands for the other
+# alone. The least keys hold the sums of all word counts and of all pair counts.
+_ALL_WORDS, _ALL_PAIRS, _TEXT_START = range(3)
 _HALF = np.uint64(32)
 _WORD = np.uint64(0xFFFFFFFF)
+
+# The different words before a pair are counted in a bitmap whose bits are ever less likely to be
+# hit, so that 64 of them tell one word from two and a thousand from a million.
+_BIT_CHANCES = 0.2 * 0.8 ** np.arange(64)
+
 _PUNCTUATION_TO_SPACE = np.array(
     [ord(" ") if chr(byte) in string.punctuation else byte for byte in range(256)], np.uint8
 )
 _TYPOGRAPHIC_MARKS = "¡¿«»‹›“”„‘’‚–—…"
 
 
+class Discount(NamedTuple):
+    """A class's count loses its `base`, and its `slope` times the other class's count."""
+
+    base: np.ndarray
+    slope: np.ndarray
+
+    def kept(self, counts: np.ndarray) -> np.ndarray:
+        return np.maximum(counts - self.base[:, None] - self.slope[:, None] * counts[::-1], 0)
+
+    def may_keep(self) -> Column:
+        """Whether a row of counts keeps something, at least once a text is left out."""
+        ordinary, toxic = (
+            F.col(name) > base + slope * F.greatest(F.col(other) - 1, F.lit(0))
+            for name, other, base, slope in zip(CLASSES, CLASSES[::-1], *np.array(self).tolist())
+        )
+        return ordinary | toxic
+
+
 class KneserNeyPair:
-    """Both models, from the `counts` by (class, key) of all keys that reach a class's discount."""
+    """Both models, from `counts` by (class, key) of the totals and of all that a class keeps."""
 
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, discounts: np.ndarray):
-        self._index = pd.Index(keys)
-        self._discounts = discounts[:, None]
+    def __init__(self, keys: np.ndarray, counts: np.ndarray, words: Discount, pairs: Discount):
+        self._index, self._words, self._pairs = pd.Index(keys), words, pairs
         # An unknown key is found at -1, which this last column of zeros answers.
         self._counts = np.pad(counts.astype(float), [(0, 0), (0, 1)])
+        has_context, has_word = keys >> _HALF > 0, keys & _WORD > _TEXT_START
 
-        # What the discount takes from the pairs of each context, from those of each word, and all.
-        self._freed = self._counts.copy()
-        has_context, has_word = keys >> _HALF != _ANY, keys & _WORD != _ANY
-        pairs = keys[has_context & has_word]
-        for margin in (pairs & ~_WORD, pairs & _WORD, np.zeros_like(pairs)):
-            kept = self._kept(counts[:, has_context & has_word])
-            np.subtract.at(self._freed.T, self._index.get_indexer(margin), kept.T)
+        is_pair = has_context & has_word
+        contexts = self._index.get_indexer(keys[is_pair] & ~_WORD)
+        self._kept_after = np.zeros_like(self._counts)
+        np.add.at(self._kept_after.T, contexts, pairs.kept(counts[:, is_pair]).T)
 
-        words = np.flatnonzero(has_word & ~has_context)
-        self._continuations = self._freed[:, [self._index.get_loc(_ANY)]]
-        self._to_shared = self._continuations - self._kept(self._freed[:, words]).sum(1)[:, None]
+        self._word_totals = counts[:, keys == _ALL_WORDS]
+        kept_words = words.kept(counts[:, has_word & ~has_context])
+        self._to_shared = self._word_totals - kept_words.sum(axis=1, keepdims=True)
+        self.neutral_ratio = np.diff(np.log(self._to_shared / self._word_totals).ravel()).item()
 
     def log_ratio(self, chunk: pa.Array, counted_as: int | None = None) -> np.ndarray:
-        """Toxic minus ordinary log-likelihood per word pair; NaN for a text without words.
+        """Toxic minus ordinary log-likelihood per distinct pair; NaN for a text without words.
 
-        Texts that were `counted_as` a class are each scored as if they had been left out.
+        Texts that were `counted_as` a class are each scored with their own counts taken off.
         """
-        row, keys = _word_pairs(chunk)
-        ordinary, toxic = self.probabilities(row, keys, counted_as)
+        words, _, keys = _word_pairs(chunk)
+        first = ~words.seen_before(keys)
+        row = words.row[first]
+        ordinary, toxic = self.probabilities(row, keys[first], counted_as)
         lengths = np.bincount(row, minlength=len(chunk))
-        ratios = np.bincount(row, np.log(toxic / ordinary), len(chunk)) / (lengths + LENGTH_PRIOR)
-        return np.where(lengths > 0, ratios, np.nan)
+        sums = np.bincount(row, np.log(toxic / ordinary), len(chunk))
+        means = (sums + LENGTH_PRIOR * self.neutral_ratio) / (lengths + LENGTH_PRIOR)
+        return np.where(lengths > 0, means, np.nan)
 
     def probabilities(
         self, row: np.ndarray, keys: np.ndarray, counted_as: int | None = None
     ) -> np.ndarray:
         """P(word | context) by (class, pair).
 
-        A word under both discounts is given a shared count of 1. Its true count would be a factor
-        of both probabilities, and so cannot change their ratio.
+        A word of which neither class keeps anything is given a shared count of 1. Its true count
+        would be a factor of both backoff probabilities, and so cannot change their ratio.
         """
-        context = self._index.get_indexer(keys & ~_WORD)
-        word = self._index.get_indexer(keys & _WORD)
-        seen = self._counts.take(self._index.get_indexer(keys), axis=1)
-        total, freed = self._counts.take(context, axis=1), self._freed.take(context, axis=1)
-        continuations = self._freed.take(word, axis=1)
+        pair, context, word = map(self._index.get_indexer, (keys, keys & ~_WORD, keys & _WORD))
+        pair_counts, word_counts = self._counts.take(pair, axis=1), self._counts.take(word, axis=1)
         if counted_as is not None:
-            own_freed = 1 - np.minimum(self._kept(seen)[counted_as], 1)
-            seen[counted_as] -= 1
-            total[counted_as] -= _sum_in_text(row, context, np.ones(len(row)))
-            freed[counted_as] -= _sum_in_text(row, context, own_freed)
-            continuations[counted_as] -= _sum_in_text(row, word, own_freed)
-
-        kept = self._kept(continuations)
-        shared = np.maximum((continuations - kept).sum(axis=0), 1) / self._to_shared.sum()
-        backoff = (kept + self._to_shared * shared) / self._continuations
-        return np.divide(self._kept(seen) + freed * backoff, total, out=backoff, where=total > 0)
+            same_word, _ = pd.factorize(combine_hashes(row, word))
+            pair_counts[counted_as] -= pair >= 0
+            word_counts[counted_as] -= np.bincount(same_word)[same_word]
+            word_counts.clip(min=0, out=word_counts)
 
-    def _kept(self, counts: np.ndarray) -> np.ndarray:
-        return np.maximum(counts - self._discounts, 0)
+        kept = self._words.kept(word_counts)
+        shared = np.maximum((word_counts - kept).sum(axis=0), 1) / self._to_shared.sum()
+        backoff = (kept + self._to_shared * shared) / self._word_totals
+        after = np.maximum(self._counts.take(context, axis=1), 1)
+        freed = after - self._kept_after.take(context, axis=1)
+        return (self._pairs.kept(pair_counts) + freed * backoff) / after
 
 
 @dataclass(frozen=True)
@@ -134,35 +157,76 @@ class ToxicityScorer:
 
 
 def fit_toxicity_scorer(
-    examples: DataFrame, discount: float = 3.0, discount_share: float = 2e-6
+    examples: DataFrame, discount: float = 2.0, discount_share: float = 2e-6, contrast: float = 4.0
 ) -> ToxicityScorer:
     """Count all of `examples(text, toxic)`, and calibrate on their leave-one-out ratios.
 
-    The smaller class's discount is `discount`, or `discount_share` of its pairs if that is more.
-    A class's pairs, contexts and words each add up to its total, so the model holds at most
-    6 / `discount_share` counts whatever the size of the corpus.
+    The smaller class's discount starts at `discount`, or at `discount_share` of its pairs if that is
+    more, and the larger class's at the same share. So the model has at most 10 / `discount_share`
+    counts whatever the corpus. A class keeps only what it has beyond `contrast` times the other's
+    rate. Pairs, whose counts are estimates, get twice the discount and the contrast squared.
 
-    Words are compared without case and punctuation, and a pair counts once per text. Rows with a
-    null label or text teach nothing, repeated rows count again, and other columns are ignored.
+    Words are compared without case and punctuation. Rows with a null label or text teach nothing,
+    repeated texts add no counts, and other columns are ignored.
     """
     if discount < 1 or discount_share <= 0:
         raise ValueError("discount must be at least 1 and discount_share positive")
     labelled = examples.select("text", F.col("toxic").cast("boolean")).dropna()
-    counts = (
-        labelled.mapInArrow(_count_keys, "key long, ordinary long, toxic long")
+    is_total = F.col("key").isin(_ALL_WORDS, _ALL_PAIRS)
+    counts = _continuation_counts(labelled, discount)
+    with temporary_table(counts.where(is_total | (F.greatest(*CLASSES) > discount))) as counts:
+        totals = np.array(counts.where(is_total).orderBy("key").select(*CLASSES).take(2))
+        if not totals.size or not totals.all():
+            return ToxicityScorer(None)
+        base = totals[_ALL_PAIRS] * max(discount / totals[_ALL_PAIRS].min(), discount_share)
+        words, pairs = (
+            Discount(order * base, contrast**order * sums / sums[::-1])
+            for order, sums in enumerate(totals, start=1)
+        )
+        needed = _needed_counts(counts, words, pairs).union(counts.where(is_total)).toArrow()
+    keys, *by_class = (column.to_numpy() for column in needed.sort_by("key").columns)
+    models = KneserNeyPair(keys.view(np.uint64), np.stack(by_class), words, pairs)
+    return ToxicityScorer(models, *_calibrate(models, labelled))
+
+
+def _continuation_counts(labelled: DataFrame, least: float) -> DataFrame:
+    """(key, ordinary, toxic) for the totals, all words and contexts, and pairs counted over `least`."""
+    sizes = np.geomspace(1, 1e8, 1000)
+    expected_bits = (1 - (1 - _BIT_CHANCES) ** sizes[:, None]).sum(axis=1)
+    estimates = F.lit([0, *np.interp(range(1, 65), expected_bits, sizes).round().astype(int).tolist()])
+
+    def entry(key: Column | int, counts: list[Column]) -> Column:
+        return F.struct(F.lit(key), *counts).cast("struct<key: long, ordinary: int, toxic: int>")
+
+    key, counts = F.col("key"), [F.col(name) for name in CLASSES]
+    once = [F.least(count, F.lit(1)) for count in counts]
+    word = key.bitwiseAND(int(_WORD))
+    entries = F.array(
+        entry(F.when(F.greatest(*counts) > least, key), counts),
+        entry(key - word, counts),
+        entry(_ALL_PAIRS, counts),
+        entry(word, once),
+        entry(_ALL_WORDS, once),
+    )
+    return (
+        labelled.mapInArrow(_sketch_pairs, "key long, ordinary long, toxic long")
+        .groupBy("key")
+        .agg(*(estimates[F.bit_count(F.bit_or(name))].alias(name) for name in CLASSES))
+        .select(F.inline(entries))
+        .where(key.isNotNull())
         .groupBy("key")
         .agg(*(F.sum(name).alias(name) for name in CLASSES))
-        .where((F.greatest(*CLASSES) >= discount) | (F.col("key") == _ANY))
     )
-    with temporary_table(counts) as counts:
-        totals = np.array(counts.where(F.col("key") == _ANY).select(*CLASSES).first() or (0, 0))
-        if not totals.all():
-            return ToxicityScorer(None)
-        discounts = np.maximum(discount * (totals / totals.min()), discount_share * totals)
-        reaching = (F.col("ordinary") >= discounts[0]) | (F.col("toxic") >= discounts[1])
-        keys, *by_class = (column.to_numpy() for column in counts.where(reaching).toArrow().columns)
-    models = KneserNeyPair(keys.view(np.uint64), np.stack(by_class), discounts)
-    return ToxicityScorer(models, *_calibrate(models, labelled))
+
+
+def _needed_counts(counts: DataFrame, words: Discount, pairs: Discount) -> DataFrame:
+    """The words and pairs that a class may keep, and the context and word of each such pair."""
+    key, word = F.col("key"), F.col("key").bitwiseAND(int(_WORD))
+    kept = counts.where(word > _TEXT_START).where(
+        F.when(key == word, words.may_keep()).otherwise(pairs.may_keep())
+    )
+    keys = kept.select(F.explode(F.array(key, key - word, word)).alias("key")).where(key != 0)
+    return counts.join(keys.distinct(), "key", "semi")
 
 
 def _calibrate(models: KneserNeyPair, labelled: DataFrame) -> tuple[float, float]:
@@ -176,51 +240,44 @@ def _calibrate(models: KneserNeyPair, labelled: DataFrame) -> tuple[float, float
         .sort_by("ratio")
     )
     ratios, texts, toxic_share = (column.to_numpy() for column in histogram.columns)
-    mean = np.average(ratios, weights=texts)
-    spread = np.sqrt(np.average((ratios - mean) ** 2, weights=texts)) or 1.0
-    design = np.stack([np.ones(len(ratios)), (ratios - mean) / spread], axis=1)
+    design = np.stack([np.ones(len(ratios)), (ratios - models.neutral_ratio) / RATIO_SCALE], axis=1)
     row, column = np.indices(design.shape).reshape(2, -1)
     features = SparseRows(row, column, design.ravel(), design.shape)
     intercept, slope = fit_logistic(features, toxic_share, texts, penalty=0.1)
-    return intercept - slope * mean / spread, slope / spread
+    return intercept - slope * models.neutral_ratio / RATIO_SCALE, slope / RATIO_SCALE
 
 
-def _word_pairs(chunk: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """(text number, key) for the distinct pairs of each text."""
+def _word_pairs(chunk: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
+    """The words, and for each the code of the word before its context and the key of its pair."""
     data, offsets = to_bytes(pc.utf8_lower(chunk))
     words = Words(from_bytes(_PUNCTUATION_TO_SPACE[data], offsets, pa.large_string()))
     hashes = hash_strings(pc.utf8_trim(words.vocabulary, _TYPOGRAPHIC_MARKS))
-    codes = np.maximum(hashes >> _HALF, _START + 1)[words.index]
-    keys = words.previous(codes, _START) << _HALF | codes
-    first = ~words.seen_before(keys)
-    return words.row[first], keys[first]
-
-
-def _sum_in_text(row: np.ndarray, entry: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """For each pair, the sum of `values` over the pairs of its text with the same known entry."""
-    group, _ = pd.factorize(combine_hashes(row, entry))
-    return np.bincount(group, values)[group] * (entry >= 0)
+    codes = np.maximum(hashes >> _HALF, _TEXT_START + 1)[words.index]
+    contexts = words.previous(codes, _TEXT_START)
+    return words, words.previous(contexts, _TEXT_START), contexts << _HALF | codes
 
 
-def _by_class(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[int, pa.Array]]:
+def _by_class(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array]]:
     for batch in batches:
         for label, chosen in enumerate([pc.invert(batch["toxic"]), batch["toxic"]]):
-            for chunk in chunks(batch["text"].filter(chosen), size):
+            for chunk in chunks(batch["text"].filter(chosen)):
                 yield label, chunk
 
 
-def _count_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for label, chunk in _by_class(batches, COUNTING_CHUNK_BYTES):
-        _, pairs = _word_pairs(chunk)
-        for margin in (pairs, pairs & ~_WORD, pairs & _WORD, np.zeros_like(pairs)):
-            keys, counts = np.unique(margin, return_counts=True)
-            columns = [keys.view(np.int64), counts * (1 - label), counts * label]
-            yield pa.record_batch(columns, ["key", *CLASSES])
+def _sketch_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for label, chunk in _by_class(batches):
+        _, before, keys = _word_pairs(chunk)
+        draws = pd.util.hash_array(combine_hashes(keys, before)) / 2.0**64
+        bits = np.searchsorted(np.cumsum(_BIT_CHANCES[:-1]), draws)
+        entry, keys = pd.factorize(keys)
+        bitmaps = np.zeros((len(CLASSES), len(keys)), np.int64)
+        np.bitwise_or.at(bitmaps[label], entry, 1 << bits)
+        yield pa.record_batch([keys.view(np.int64), *bitmaps], ["key", *CLASSES])
 
 
 def _left_out_ratios(
     models: KneserNeyPair, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for label, chunk in _by_class(batches, COUNTING_CHUNK_BYTES // 4):
+    for label, chunk in _by_class(batches):
         ratios = models.log_ratio(chunk, counted_as=label)
         yield pa.record_batch({"ratio": ratios, "toxic": np.full(len(chunk), label)})
