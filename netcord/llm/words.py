@@ -90,13 +90,13 @@ class Words:
     """
 
     def __init__(self, chunk: pa.Array):
-        split = pc.utf8_split_whitespace(chunk)
-        pieces = split.flatten()
-        encoded = pieces.dictionary_encode()
-        real = pc.binary_length(pieces).to_numpy() > 0
+        # Arrow would find an empty word in an empty text, and beside white space at either end.
+        trimmed = pc.utf8_trim_whitespace(chunk)
+        split = pc.utf8_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
+        encoded = split.flatten().dictionary_encode()
         self.vocabulary = encoded.dictionary
-        self.index = encoded.indices.to_numpy()[real]
-        self.counts = np.diff(offsets_of(real)[split.offsets.to_numpy()])
+        self.index = encoded.indices.to_numpy()
+        self.counts = split.value_lengths().fill_null(0).to_numpy().astype(np.int64)
         self.row, self.position = enumerate_runs(self.counts)
 
     def hashes(self) -> np.ndarray:
