@@ -11,7 +11,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -29,8 +29,7 @@ _BLOCKS = _HEADINGS | frozenset(
 )
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INVISIBLE = frozenset(
-    """audio button canvas iframe noscript object script select style svg template textarea title
-    video""".split()
+    "audio button canvas iframe noscript object select svg template video".split()
 )
 _SURROUNDING = frozenset("aside dialog footer form menu nav".split())
 # Elements whose end tag may be left out before one of these siblings.
@@ -52,6 +51,19 @@ _SURROUNDING_NAMES = frozenset(
 )
 # A name with one of these words, like "has-sidebar", describes a layout and not the element.
 _LAYOUT_NAMES = frozenset("has layout no with without".split())
+
+# Whatever is left open runs to the end of the page, as in a browser, so no input is read twice.
+_MARKUP = re.compile(
+    r"""<(?: !-- (?: -?> | .*? (?: --!?> | \Z))
+           | (?P<raw> script | style | textarea | title) (?= [\s/>])
+             (?: [^>]*/> | .*? (?: </(?P=raw) (?= [\s/>]) [^>]* >? | \Z))
+           | (?P<end> /?) (?P<tag> [a-z] [^\s/>]*)
+             (?P<attributes> (?: [^>=]+ | =\s*+ "[^"]*" | =\s*+ '[^']*' | = )*+) >?
+           | [!?/] [^>]* >? )""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_OVERLONG_REFERENCE = re.compile(r"&#(?:0{8,}([0-9]{1,8})|([0-9]{16}))[0-9]*")
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -168,33 +180,42 @@ def _decided_around(labels: list[str], edge: str) -> Iterable[tuple[str, str]]:
     return zip(latest(labels), latest(reversed(labels))[-2::-1])
 
 
-class _BlockReader(HTMLParser):
+class _BlockReader:
     """Cuts a page's visible text into blocks at the tags that break a line."""
 
     def __init__(self):
-        super().__init__()
         self._open = [_Context()]
         self._open_tags = Counter()
         self._blocks, self._pieces, self._linked = [], [], 0
 
     def read(self, html: str) -> list[_Block]:
-        self.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
-        self.close()
+        # Python refuses to convert a number of thousands of digits.
+        html = _OVERLONG_REFERENCE.sub(r"&#\1\2", html.removeprefix("\N{BYTE ORDER MARK}"))
+        position = 0
+        for markup in _MARKUP.finditer(html):
+            self._text(html[position : markup.start()])
+            position = markup.end()
+            if markup["end"]:
+                self._close(markup["tag"].lower())
+            elif markup["tag"]:
+                self._start(markup["tag"].lower(), markup["attributes"])
+        self._text(html[position:])
         self._end_block()
         return self._blocks
 
-    def handle_starttag(self, tag, attrs):
+    def _start(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
             self._end_block()
             while tag in _ENDED_BY.get(self._open[-1].block, ()):
-                self.handle_endtag(self._open[-1].block)
+                self._close(self._open[-1].block)
         if tag == "br":
-            self.handle_data(" ")
-        elif tag not in _EMPTY:
-            self._open.append(_enter(self._open[-1], tag, dict(attrs)))
+            self._text(" ")
+        elif tag not in _EMPTY and not (tag in _INVISIBLE and attributes.endswith("/")):
+            values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
+            self._open.append(_enter(self._open[-1], tag, values))
             self._open_tags[tag] += 1
 
-    def handle_endtag(self, tag):
+    def _close(self, tag: str) -> None:
         if tag in _BLOCKS:
             self._end_block()
         while self._open_tags[tag]:
@@ -205,12 +226,11 @@ class _BlockReader(HTMLParser):
             if closed == tag:
                 break
 
-    def handle_data(self, data):
-        context = self._open[-1]
-        if not context.invisible:
-            self._pieces.append(data)
-            if context.link:
-                self._linked += len(" ".join(data.split()))
+    def _text(self, source: str) -> None:
+        if source and not self._open[-1].invisible:
+            self._pieces.append(unescape(source))
+            if self._open[-1].link:
+                self._linked += len(" ".join(self._pieces[-1].split()))
 
     def _end_block(self) -> None:
         if self._pieces:
@@ -219,7 +239,7 @@ class _BlockReader(HTMLParser):
             self._pieces, self._linked = [], 0
 
 
-def _enter(outer: _Context, tag: str, attributes: dict[str, str | None]) -> _Context:
+def _enter(outer: _Context, tag: str, attributes: dict[str, str]) -> _Context:
     _, block, region, surrounding, invisible, link = outer
     if tag in _BLOCKS:
         block = tag
@@ -233,14 +253,14 @@ def _enter(outer: _Context, tag: str, attributes: dict[str, str | None]) -> _Con
             region = _ARTICLE
     if tag in _INVISIBLE or "hidden" in attributes:
         invisible = True
-    elif "style" in attributes and _NOT_DISPLAYED.search(attributes["style"] or ""):
+    elif "style" in attributes and _NOT_DISPLAYED.search(attributes["style"]):
         invisible = True
     link = link or (tag == "a" and "href" in attributes)
     return _Context(tag, block, region, surrounding, invisible, link)
 
 
-def _named_surrounding(attributes: dict[str, str | None]) -> bool:
-    for name in " ".join(attributes.get(key) or "" for key in ("class", "id", "role")).split():
+def _named_surrounding(attributes: dict[str, str]) -> bool:
+    for name in " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split():
         parts = {part.lower() for part in _NAME_PARTS.findall(name)}
         if parts & _SURROUNDING_NAMES and not parts & _LAYOUT_NAMES:
             return True
