@@ -2,44 +2,65 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, RegexTokenizer, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netcord.functions.text import tidy
+from netcord.operators.joins import splittable
 from netcord.sources.tables import Source, open_tables
+from netcord.workspace import materialize, materialize_and_measure
 
-# The model knows this many of the commonest words, so its size does not grow with the catalogue.
-VOCABULARY = 2**18
-# Opens every name, so that there is a vocabulary even if all names are empty.
-_START_WORD = "_"
+# Every word is taken to occur so many times more, shared out among the types by their size.
+SMOOTHING = 4
 
 
 def infer_competition_type(spark: SparkSession, source: Source) -> DataFrame:
     """Predict every competition's type from the words of its name, by naive Bayes.
 
     Competitions whose id ends in 0 or 5 are held out of training, so that accuracy can be measured
-    on them. The prediction is null only if no other competition has a type.
+    on them. The prediction is null only if no other competition has a type. The model is a table
+    with a row for each word and type seen together, so it holds any number of either.
     """
     competitions = open_tables(spark, source)["competitions"].select(
         "competition_id",
         F.nullif(tidy("type"), F.lit("")).alias("known_type"),
         F.expr("right(competition_id, 1) IN ('0', '5') AS held_out"),
-        # The tokenizer lower-cases; going through upper case first also unites "ß" with "SS".
-        F.concat(F.lit(f"{_START_WORD} "), F.upper("competition_name")).alias("name"),
+        # Going through upper case first also unites "ß" with "SS".
+        F.expr(r"regexp_extract_all(lower(upper(competition_name)), r'(?U)\w+', 0) AS words"),
     )
     training = competitions.where("known_type IS NOT NULL AND NOT held_out")
-    if training.isEmpty():
-        predicted = competitions.withColumn("predicted_type", F.lit(None).cast("string"))
-    else:
-        labels = StringIndexer(inputCol="known_type", outputCol="label").fit(training)
-        stages = [
-            RegexTokenizer(inputCol="name", outputCol="words", pattern=r"(?U)\W+"),
-            CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY),
-            NaiveBayes(),
-            IndexToString(inputCol="prediction", outputCol="predicted_type", labels=labels.labels),
-        ]
-        predicted = Pipeline(stages=stages).fit(labels.transform(training)).transform(competitions)
-    return predicted.select("competition_id", "known_type", "held_out", "predicted_type")
+    training = training.selectExpr("known_type AS type", "words")
+    types, overall = materialize_and_measure(
+        training.groupBy("type").agg(
+            F.log(F.count("*")).alias("prior"), F.sum(F.size("words")).alias("size")
+        ),
+        size=F.sum("size"),
+        prior=F.max("prior"),
+        commonest=F.expr("min_by(type, struct(-prior, type))"),
+    )
+    # Relative to a word that a type has never had, which is as unlikely under every type.
+    weight = F.log1p(F.col("count") / F.col("size") * F.lit(overall["size"]) / SMOOTHING)
+    weights = materialize(
+        training.select("type", F.explode("words").alias("word"))
+        .groupBy("type", "word")
+        .count()
+        .join(types, "type")
+        .select("word", "type", "prior", weight.alias("weight"))
+    )
+    best = (
+        competitions.select("competition_id", F.explode("words").alias("word"))
+        .join(splittable(weights), "word")
+        .groupBy("competition_id", "type", "prior")
+        .agg(F.expr("round(-prior - sum(weight), 9) AS cost"))
+        .groupBy("competition_id")
+        .agg(F.min(F.struct("cost", "type")).alias("best"))
+    )
+    # Of the types that share no word with a name, only the commonest can win.
+    commonest = F.lit(overall["commonest"]).cast("string")
+    predicted = F.when(-F.col("best.cost") > F.lit(overall["prior"]), F.col("best.type"))
+    return competitions.join(best, "competition_id", "left").select(
+        "competition_id",
+        "known_type",
+        "held_out",
+        predicted.otherwise(commonest).alias("predicted_type"),
+    )
