@@ -18,13 +18,15 @@ from netcord.plans.loads import FeedLoadError, load_feeds
 from netcord.schema import FEED_NAMES, RANKINGS, schema_of
 from netcord.session import build_session
 from netcord.sources.database import Database
-from netcord.sources.feed_files import read_bundles, read_responses
+from netcord.sources.feed_files import follow_bundles, follow_responses, read_bundles, read_responses
 from netcord.sources.store import MissingTableError, Store
 from netcord.sources.tables import Tables, open_tables, run_sql
-from netcord.streaming import feeds, rankings
+from netcord.streaming import feeds, loading, rankings
 from netcord.streaming.landing import read_landing
 
 FEED_READERS = {"bundles": read_bundles, "responses": read_responses}
+FEED_FOLLOWERS = {"bundles": follow_bundles, "responses": follow_responses}
+LIVE_LOADS = {f"load_{feed.name}": feed for feed in FEEDS}
 
 
 def _track_country_figures(stream: DataFrame, root: str) -> DataStreamWriter:
@@ -40,6 +42,7 @@ STREAMS = {
     "track_current_standings": (RANKINGS.name, rankings.track_current_standings),
     "track_country_figures": (RANKINGS.name, _track_country_figures),
     **{f"monitor_{f.name}": (f.name, partial(feeds.monitor_health, feed=f)) for f in FEEDS},
+    **{name: (f.name, partial(loading.load_live, feed=f)) for name, f in LIVE_LOADS.items()},
 }
 
 
@@ -97,9 +100,18 @@ def _sql(options: argparse.Namespace) -> None:
 
 def _stream(options: argparse.Namespace) -> None:
     table, job = STREAMS[options.name]
-    stream = read_landing(_session(options), options.landing, schema_of(table), options.batch_bytes)
+    if options.format != "parquet" and table not in FEED_NAMES:
+        raise UsageError(f"{options.name} follows Parquet files only")
+    spark, landing, size = _session(options), options.landing, options.batch_bytes
+    if options.format == "parquet":
+        writer = job(read_landing(spark, landing, schema_of(table), size), options.store)
+    elif options.format == "responses" and options.name in LIVE_LOADS:
+        feed = LIVE_LOADS[options.name]
+        writer = loading.load_live_responses(spark, landing, options.store, feed, size)
+    else:
+        writer = job(FEED_FOLLOWERS[options.format](spark, landing, size), options.store)
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
-    job(stream, options.store).trigger(**trigger).start().awaitTermination()
+    writer.trigger(**trigger).start().awaitTermination()
 
 
 def _obsolete(options: argparse.Namespace) -> None:
@@ -191,7 +203,8 @@ def _parser() -> argparse.ArgumentParser:
 
     stream = add("stream", _stream, "keep a store's table current from landing files", session)
     stream.add_argument("name", choices=STREAMS)
-    stream.add_argument("--landing", help="where Parquet files appear", **location)
+    stream.add_argument("--landing", help="where files appear", **location)
+    stream.add_argument("--format", **feed_format)
     stream.add_argument("--store", help="holds the output and the progress", **location)
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, such as '1 minute'")
     stream.add_argument("--batch-bytes", type=int, metavar="N", help="input size of one batch")

@@ -8,51 +8,51 @@ be assessed at once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from netcord.feeds.cascade import unmet_needs
+from netcord.feeds.items import HEADER
 from netcord.feeds.mapping import Feed, TableMapping
-from netcord.feeds.rows import feed_rows
+from netcord.feeds.rows import rows_per_table
 from netcord.operators.selection import union_all
 from netcord.schema import DOCUMENT_ORDER
 from netcord.sources.tables import Tables
 
 STATUSES = ("loaded", "rejected", "skipped", "failed")
+# A document that may be valid but is too deep or too large to read. Every run tries it again.
+PENDING = "pending"
 
-_STATUS = """
-    CASE WHEN is_corrupt THEN 'failed'
+_STATUS = f"""
+    CASE WHEN is_corrupt IS NULL THEN '{PENDING}'
+         WHEN is_corrupt THEN 'failed'
          WHEN row_count = 0 THEN 'skipped'
          WHEN invalid_rows > 0 OR unknown_references > 0 THEN 'rejected'
          ELSE 'loaded' END"""
 
 
-def batch_rows(documents: DataFrame, mapping: TableMapping) -> DataFrame:
-    """A table's feed rows, each with the row_count and invalid_rows of its batch.
+def batch_rows(documents: DataFrame, *mappings: TableMapping) -> DataFrame:
+    """Feed rows of some tables, each with the row_count and invalid_rows of its batch.
 
-    An empty batch is one row with a null pos. The window needs no shuffle, as the rows are still
-    partitioned by doc_id from removing repeated documents.
+    An empty batch is one row with a null pos.
     """
-    batch = Window.partitionBy("doc_id")
-    return feed_rows(documents, mapping, keep_empty=True).select(
-        "table_name",
-        *DOCUMENT_ORDER,
-        "is_corrupt",
-        "pos",
-        *mapping.column_names,
-        F.count("pos").over(batch).alias("row_count"),
-        F.count(F.expr("IF(is_valid, NULL, pos)")).over(batch).alias("invalid_rows"),
+    counts = ["row_count", "invalid_rows"]
+    columns = dict.fromkeys(f"entry.{name}" for mapping in mappings for name in mapping.column_names)
+    return (
+        rows_per_table(documents, *mappings, keep_unreadable=True)
+        .selectExpr(
+            "*",
+            "bigint(size(entries)) AS row_count",
+            "bigint(size(array_remove(entries.is_valid, true))) AS invalid_rows",
+        )
+        .selectExpr(*HEADER, *counts, "posexplode_outer(entries) AS (pos, entry)")
+        .selectExpr(*HEADER, "pos", *columns, *counts)
     )
 
 
 def feed_batches(documents: DataFrame, feed: Feed) -> DataFrame:
-    """The `batch_rows` of both tables of a feed. Materialize them before assessing.
-
-    The tables share one shuffle of the documents, but each parses them itself. One projection for
-    both is no faster, as it compiles to a method too large for the JVM to optimize.
-    """
-    parent, child = (batch_rows(documents, mapping) for mapping in feed.mappings)
-    return parent.unionByName(child, allowMissingColumns=True)
+    """The `batch_rows` of both tables of a feed. Materialize them before assessing."""
+    return batch_rows(documents, *feed.mappings)
 
 
 def sound_rows(batches: DataFrame, mapping: TableMapping) -> DataFrame:
@@ -89,12 +89,12 @@ def assess_feed(batches: DataFrame, feed: Feed, stored: Tables) -> DataFrame:
 
     known = _known_since(stored[parent.name], sound_rows(batches, parent), parent.table.key)
     arrived = F.expr("key = known_key AND (since IS NULL OR since <= struct(fetched_at, doc_id))")
-    unmet = [_uses(rows, foreign_keys[parent.name]).join(known, arrived, "anti")]
+    unmet = [key_uses(rows, foreign_keys[parent.name]).join(known, arrived, "anti")]
 
     if child.name in foreign_keys:
         key = F.col(child.table.key).alias("key")
         needs = (
-            _uses(rows, foreign_keys[child.name])
+            key_uses(rows, foreign_keys[child.name])
             .join(rows.select(*DOCUMENT_ORDER, key), [*DOCUMENT_ORDER, "key"], "anti")
             .join(stored[child.name].select(key), "key", "anti")
         )
@@ -113,7 +113,7 @@ def _rows_of(batches: DataFrame, mapping: TableMapping) -> DataFrame:
     return batches.where((F.col("table_name") == mapping.name) & F.col("pos").isNotNull())
 
 
-def _uses(rows: DataFrame, foreign_key: str) -> DataFrame:
+def key_uses(rows: DataFrame, foreign_key: str) -> DataFrame:
     """(fetched_at, doc_id, key, uses): how often each document points at each key."""
     pointing = rows.where(F.col(foreign_key).isNotNull())
     grouped = pointing.groupBy(*DOCUMENT_ORDER, F.col(foreign_key).alias("key"))

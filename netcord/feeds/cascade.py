@@ -1,15 +1,17 @@
 """Settle batches whose rows point at rows of the same table.
 
-A rejected batch supplies no keys, so it can get a later batch rejected, and that one the next. Such
-a cascade is sequential by nature, and following it one join at a time would take as many passes as
-it is long. Instead the documents are cut into consecutive blocks that are replayed in parallel,
-each assuming the keys that earlier blocks supplied in the pass before. A cascade costs one pass per
-block boundary that it crosses, and a load that fits one block is settled at once.
+A batch that does not load supplies no keys, so it can hold back a later batch, and that one the
+next. Such a cascade is sequential by nature, and following it one join at a time would take as many
+passes as it is long. Instead the documents are cut into consecutive blocks that are replayed in
+parallel, and a block is replayed again only if what other blocks supply to it has changed.
+
+`needs` hold (fetched_at, doc_id, key, uses) and `supplies` (fetched_at, doc_id, key). A document
+loads, and its supplies count, only if all its needs are met.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections import Counter, defaultdict
 from itertools import groupby
 from operator import itemgetter
 
@@ -19,61 +21,111 @@ from pyspark.sql import functions as F
 
 from netcord.operators.joins import splittable
 from netcord.operators.ordered import split_into_blocks
+from netcord.operators.selection import union_all
 from netcord.schema import DOCUMENT_ORDER
 from netcord.workspace import materialize
 
 
 def unmet_needs(needs: DataFrame, supplies: DataFrame) -> DataFrame:
-    """(doc_id, uses) for each document with needs that no earlier, accepted document supplies.
-
-    `needs` holds (fetched_at, doc_id, key, uses) and `supplies` (fetched_at, doc_id, key). A
-    document is accepted, and its supplies count, only if all its needs are met.
-    """
-    wanted = supplies.join(splittable(needs.select("key").distinct()), "key", "semi")
-    events = materialize(needs.unionByName(wanted.withColumn("uses", F.lit(0))))
-    events, blocks = split_into_blocks(events, DOCUMENT_ORDER)
+    """(doc_id, uses) for each document with needs that no earlier document that loads supplies."""
+    events, blocks = _events(needs, supplies)
     if blocks <= 1:
         return _replay_blocks(events)
 
+    events = materialize(_without_sure_needs(events))
     needs, supplies = events.where("uses > 0"), events.where("uses = 0")
-    supplied_earlier = F.expr("key = supplied_key AND first_block < block")
-    accepted, rejected = supplies, 0
+    # Between passes only the keys that cross from one block to another are looked at.
+    assumed = materialize(_supplied_earlier(needs.select("block", "key").distinct(), supplies, "semi"))
+    suppliers = supplies.join(assumed, "key", "semi")
+    changed, outcomes = events, []
     while True:
-        firsts = accepted.groupBy("key").min("block").toDF("supplied_key", "first_block")
-        still_open = needs.join(splittable(firsts), supplied_earlier, "anti")
-        unmet = materialize(_replay_blocks(still_open.unionByName(supplies)))
-        rejected_before, rejected = rejected, unmet.count()
-        # Rejections only ever grow from pass to pass, so an equal count means an equal set.
-        if rejected == rejected_before:
-            return unmet
-        accepted = supplies.join(unmet, "doc_id", "anti")
+        met = assumed.withColumn("is_need", F.lit(True))
+        still_open = changed.withColumn("is_need", F.col("uses") > 0).join(met, met.columns, "anti")
+        outcomes.append(materialize(_replay_blocks(still_open)))
+        suppliers = materialize(suppliers.join(outcomes[-1], "doc_id", "anti"))
+        (stale,) = _supplied_earlier(assumed, suppliers, "anti").agg(F.collect_set("block")).first()
+        if not stale:
+            # Unmet needs only ever grow, so a document's last replay is its greatest.
+            return union_all(outcomes).groupBy("doc_id").agg(F.max("uses").alias("uses"))
+        assumed = materialize(_supplied_earlier(assumed, suppliers, "semi"))
+        changed = events.where(F.col("block").isin(stale))
 
 
-def _replay_blocks(events: DataFrame) -> DataFrame:
-    """Go through each block's documents in order. An event with 0 uses supplies its key."""
-    return (
-        events.repartition("block")
-        .sortWithinPartitions("block", *DOCUMENT_ORDER)
-        .select("block", "doc_id", "key", "uses")
-        .mapInArrow(_make_replay(), "doc_id bigint, uses bigint")
+def still_waiting(needs: DataFrame, supplies: DataFrame) -> DataFrame:
+    """(doc_id) of the documents that cannot load in any order, such as two that need each other."""
+    while True:
+        events, blocks = _events(needs, supplies)
+        waiting = materialize(events.groupBy("block").applyInArrow(_release, "doc_id bigint"))
+        if blocks <= 1:
+            return waiting
+        needs, supplies = events.where("uses > 0").drop("block"), events.where("uses = 0")
+        needs, loaded = needs.join(waiting, "doc_id", "semi"), supplies.join(waiting, "doc_id", "anti")
+        if needs.join(loaded, "key", "semi").isEmpty():
+            return waiting
+        needs = needs.join(loaded, "key", "anti")
+        supplies = supplies.join(waiting, "doc_id", "semi").drop("block")
+
+
+def _events(needs: DataFrame, supplies: DataFrame) -> tuple[DataFrame, int]:
+    """The needs and the supplies that they ask for, in blocks. A supply has 0 uses."""
+    wanted = supplies.join(splittable(needs.select("key").distinct()), "key", "semi")
+    events = materialize(needs.unionByName(wanted.withColumn("uses", F.lit(0))))
+    return split_into_blocks(events, DOCUMENT_ORDER)
+
+
+def _without_sure_needs(events: DataFrame) -> DataFrame:
+    """Leave out the needs that are met by an earlier document that needs nothing itself."""
+    needs, supplies = events.where("uses > 0"), events.where("uses = 0")
+    sure = (
+        supplies.join(needs, "doc_id", "anti")
+        .groupBy(F.col("key").alias("sure_key"))
+        .agg(F.min(F.struct(*DOCUMENT_ORDER)).alias("since"))
     )
+    is_met = F.expr("key = sure_key AND since < struct(fetched_at, doc_id)")
+    return needs.join(splittable(sure), is_met, "anti").unionByName(supplies)
+
+
+def _supplied_earlier(wanted: DataFrame, supplies: DataFrame, how: str) -> DataFrame:
+    """The (block, key) pairs that an earlier block supplies ('semi'), or that none does ('anti')."""
+    firsts = supplies.groupBy("key").min("block").toDF("supplied_key", "first_block")
+    return wanted.join(firsts, F.expr("key = supplied_key AND first_block < block"), how)
+
+
+def _replay_blocks(events: DataFrame) -> DataFrame:
+    return events.groupBy("block").applyInArrow(_replay, "doc_id bigint, uses bigint")
+
+
+def _replay(block: pa.Table) -> pa.Table:
+    """Go through a block's documents in order."""
+    known, unmet = set(), {}
+    in_order = block.sort_by([(name, "ascending") for name in DOCUMENT_ORDER])
+    for doc_id, document in groupby(_listed(in_order), itemgetter(0)):
+        keys = [(key, uses) for _, key, uses in document]
+        if missing := sum(uses for key, uses in keys if key not in known):
+            unmet[doc_id] = missing
+        else:
+            known.update(key for key, _ in keys)
+    return pa.table([pa.array(x, pa.int64()) for x in (unmet, unmet.values())], ["doc_id", "uses"])
+
+
+def _release(block: pa.Table) -> pa.Table:
+    """Load whichever of a block's documents is ready, until none is; return the others."""
+    lacking, needed_by, offers = Counter(), defaultdict(list), defaultdict(list)
+    for doc_id, key, uses in _listed(block):
+        if uses:
+            lacking[doc_id] += 1
+            needed_by[key].append(doc_id)
+        else:
+            offers[doc_id].append(key)
+    ready = [doc_id for doc_id in offers if doc_id not in lacking]
+    while ready:
+        for key in offers[ready.pop()]:
+            for doc_id in needed_by.pop(key, ()):
+                lacking[doc_id] -= 1
+                if not lacking[doc_id]:
+                    ready.append(doc_id)
+    return pa.table({"doc_id": pa.array(list(+lacking), pa.int64())})
 
 
-def _make_replay() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Build the task function as a closure, so that executors need not import this package."""
-
-    def replay(batches):
-        events = (event for batch in batches for event in zip(*batch.to_pydict().values()))
-        for _, block in groupby(events, itemgetter(0)):
-            known, unmet = set(), {}
-            for doc_id, document in groupby(block, itemgetter(1)):
-                keys = [(key, uses) for _, _, key, uses in document]
-                missing = sum(uses for key, uses in keys if key not in known)
-                if missing:
-                    unmet[doc_id] = missing
-                else:
-                    known.update(key for key, _ in keys)
-            if unmet:
-                yield pa.record_batch({"doc_id": list(unmet), "uses": list(unmet.values())})
-
-    return replay
+def _listed(events: pa.Table) -> zip:
+    return zip(*(events[name].to_pylist() for name in ("doc_id", "key", "uses")))

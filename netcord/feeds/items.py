@@ -2,42 +2,63 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from netcord.feeds.mapping import Feed, ItemSource, TableMapping
+from netcord.feeds.parsing import DOCUMENT_PATH, is_corrupt, parsed_body
 from netcord.functions.json_values import get, member_count
+from netcord.operators.joins import gather_if_few
 
-# Spark's parser stops after the first JSON value and ignores any text behind it. So a body is
-# parsed as `[<body>,<hash of body>]`, and is whole only if the hash is the next element.
-_SEALED_BODY = "try_parse_json(concat('[', body, ',', xxhash64(body), ']'))"
-_IS_ONE_OBJECT = rf"body RLIKE r'^\s*\{{' AND {get('sealed', '$[1]', 'bigint')} = xxhash64(body)"
-_DOCUMENT = "$[0]"
+HEADER = ["table_name", "doc_id", "fetched_at", "is_corrupt"]
 
+_UNREADABLE = "raise_error(concat('Document ', doc_id, ' is too deep or too large to read'))"
 
-def distinct_documents(documents: DataFrame) -> DataFrame:
-    """One row per doc_id. Rows that share an id are copies, so any of them will do."""
-    return documents.dropDuplicates(["doc_id"])
 
+def distinct_documents(documents: DataFrame) -> DataFrame:
+    """One row per doc_id. Rows that share an id are copies, so any of them will do.
 
-def extract_items(
-    documents: DataFrame, mapping: TableMapping, *, keep_empty: bool = False
+    Repeated ids are found from the ids alone, and unless they are too many to broadcast only their
+    bodies are shuffled.
+    """
+    repeated = gather_if_few(documents.groupBy("doc_id").count().where("count > 1").drop("count"))
+    if repeated is None:
+        return documents.dropDuplicates(["doc_id"])
+    one_of_each = documents.join(repeated, "doc_id", "semi").dropDuplicates(["doc_id"])
+    return documents.join(repeated, "doc_id", "anti").unionByName(one_of_each)
+
+
+def entries_per_table(
+    documents: DataFrame,
+    mappings: Sequence[TableMapping],
+    entries_of: Callable[[TableMapping], str],
+    keep_unreadable: bool = False,
 ) -> DataFrame:
-    """One row per item that a feed holds for a table. Repeated documents count once.
+    """The `HEADER` and an array of `entries` for each distinct document and each of its tables.
 
-    Columns: table_name, doc_id, fetched_at, is_corrupt, pos (from 0 within the document),
-    source_list (the top-level key that the item lies under), is_nested, container_id (the id of
-    the element that it is nested in) and item, a VARIANT. With `keep_empty`, a document without
-    items, corrupt or not, gives one row that is null from pos onwards.
+    A document is parsed once, however many tables it fills. One that may be valid but cannot be
+    read is an error, or with `keep_unreadable` has no entries and a null is_corrupt.
     """
-    unnest = "posexplode_outer" if keep_empty else "posexplode"
-    header = ["doc_id", "fetched_at", "is_corrupt"]
-    return (
-        _with_lists(distinct_documents(documents), mapping.sources)
-        .selectExpr(*header, f"{unnest}({_items_of(mapping)}) AS (pos, entry)")
-        .selectExpr(f"'{mapping.name}' AS table_name", *header, "pos", "entry.*")
-    )
+    tagged = ", ".join(f"struct('{m.name}' AS table_name, {entries_of(m)} AS entries)" for m in mappings)
+    sources = [source for mapping in mappings for source in mapping.sources]
+    parsed = _with_lists(distinct_documents(documents), sources, keep_unreadable)
+    return parsed.selectExpr(*HEADER[1:], f"inline(array({tagged}))")
+
+
+def unnest(per_table: DataFrame) -> DataFrame:
+    """One row per entry: the `HEADER`, pos (from 0 within document and table) and its fields."""
+    numbered = per_table.selectExpr(*HEADER, "posexplode(entries) AS (pos, entry)")
+    return numbered.selectExpr(*HEADER, "pos", "entry.*")
+
+
+def extract_items(documents: DataFrame, *mappings: TableMapping) -> DataFrame:
+    """One row per item that a feed holds for some of its tables. Repeated documents count once.
+
+    An item has source_list (the top-level key that it lies under), is_nested, container_id (the id
+    of the element that it is nested in) and item, a VARIANT.
+    """
+    return unnest(entries_per_table(documents, mappings, items_of))
 
 
 def count_items(documents: DataFrame, feed: Feed) -> DataFrame:
@@ -45,17 +66,26 @@ def count_items(documents: DataFrame, feed: Feed) -> DataFrame:
     return _with_lists(documents, feed.parent.sources + feed.child.sources).selectExpr(
         *documents.columns,
         "is_corrupt",
-        f"size({_items_of(feed.parent)}) AS parent_rows",
-        f"size({_items_of(feed.child)}) AS child_rows",
+        f"size({items_of(feed.parent)}) AS parent_rows",
+        f"size({items_of(feed.child)}) AS child_rows",
     )
 
 
-def _with_lists(documents: DataFrame, sources: Sequence[ItemSource]) -> DataFrame:
+def items_of(mapping: TableMapping) -> str:
+    """SQL for the array of a table's items in a parsed document."""
+    return " || ".join(_items_at(source) for source in mapping.sources)
+
+
+def _with_lists(
+    documents: DataFrame, sources: Sequence[ItemSource], keep_unreadable: bool = False
+) -> DataFrame:
     """Add is_corrupt, and one struct(name, elements) for each choice of top-level lists."""
     choices = dict.fromkeys(source.lists for source in sources)
+    corrupt = f"coalesce({is_corrupt('sealed')}, {'NULL' if keep_unreadable else _UNREADABLE})"
+    # As a projection, the parse would be copied into every filter and every branch of a union.
     return (
-        documents.selectExpr("*", f"{_SEALED_BODY} AS sealed")
-        .selectExpr("*", f"NOT coalesce({_IS_ONE_OBJECT}, false) AS is_corrupt")
+        documents.selectExpr("*", f"explode(array({parsed_body()})) AS sealed")
+        .selectExpr("*", f"{corrupt} AS is_corrupt")
         .selectExpr("*", *(f"{_first_list(names)} AS {_list_column(names)}" for names in choices))
     )
 
@@ -67,8 +97,8 @@ def _list_column(names: Sequence[str]) -> str:
 def _first_list(names: Sequence[str]) -> str:
     branches = []
     for name in names:
-        head = get("sealed", f"{_DOCUMENT}.{name}[0]")
-        elements = get("sealed", f"{_DOCUMENT}.{name}", "array<variant>")
+        head = get("sealed", f"{DOCUMENT_PATH}.{name}[0]")
+        elements = get("sealed", f"{DOCUMENT_PATH}.{name}", "array<variant>")
         branches.append(
             f"WHEN NOT is_corrupt AND {head} IS NOT NULL"
             f" THEN struct('{name}' AS name, {elements} AS elements)"
@@ -77,10 +107,6 @@ def _first_list(names: Sequence[str]) -> str:
     return f"CASE {' '.join(branches)} ELSE {nothing} END"
 
 
-def _items_of(mapping: TableMapping) -> str:
-    return " || ".join(_items_at(source) for source in mapping.sources)
-
-
 def _items_at(source: ItemSource) -> str:
     """An array of struct(source_list, is_nested, container_id, item); never null."""
     chosen = _list_column(source.lists)

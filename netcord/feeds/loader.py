@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import partial
+from operator import call
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from netcord.feeds.admission import assess_feed, feed_batches, sound_rows
-from netcord.feeds.items import distinct_documents
+from netcord.concurrency import map_concurrently
+from netcord.feeds.admission import PENDING, assess_feed, feed_batches, sound_rows
 from netcord.feeds.mapping import FEEDS, Feed
 from netcord.operators.ordered import split_into_blocks, with_sum_before
 from netcord.operators.selection import latest_per_key
-from netcord.schema import DOCUMENT_ORDER, SOURCE_ORDER, TableSpec
+from netcord.schema import DOCUMENT_ORDER, RANKINGS, SOURCE_ORDER, TableSpec
 from netcord.sources.store import Store, Transaction
 from netcord.sources.tables import Tables
 from netcord.workspace import materialize
@@ -33,19 +35,19 @@ def create_tables(transaction: Transaction, feeds: Iterable[Feed]) -> None:
     """Add the two tables and the ledger of each feed, leaving those that exist as they are."""
     for feed in feeds:
         for mapping in feed.mappings:
-            transaction.create(mapping.name, mapping.table.schema)
+            transaction.create(mapping.name, mapping.table.schema, mapping.table.layout)
         transaction.create(ledger_name(feed), StructType.fromDDL(LEDGER_COLUMNS))
 
 
 def new_documents(documents: DataFrame, tables: Tables, ledger: str) -> DataFrame:
-    """The documents that a ledger does not list yet; all of them if it has never been written.
+    """The documents that a ledger does not list yet, or only as pending.
 
     Documents are numbered as they arrive, so the least id lets Parquet skip most of a long ledger.
     """
-    if not tables.paths.get(ledger):
+    if ledger not in tables.names:
         return documents
     done = tables[ledger].where(F.col("doc_id") >= documents.agg(F.min("doc_id")).scalar())
-    return distinct_documents(documents).join(done, "doc_id", "anti")
+    return documents.join(done.where(F.col("status") != PENDING), "doc_id", "anti")
 
 
 def pending_feeds(tables: Tables) -> Tables:
@@ -70,10 +72,7 @@ def append_numbered(
     `index` from 0 within their document. Only the per-document counts are ever put in order.
     Returns the rows as written.
     """
-    # The greatest key is remembered with the write that it is in. The table is only scanned for it
-    # if that is no longer the latest write.
-    mark = f"greatest {table.key}"
-    latest_write, greatest = transaction.marks.get(mark, (None, None))
+    latest_write, greatest = transaction.marks.get(f"greatest {table.key}", (None, None))
     if latest_write != transaction.paths(table.name)[-1:]:
         greatest = _greatest(transaction.read(table.name), table.key, default=0)
 
@@ -82,53 +81,58 @@ def append_numbered(
     numbered = rows.join(offsets.select("doc_id", "rows_before"), "doc_id").withColumn(
         table.key, F.col("rows_before") + F.col("index") + (greatest + 1)
     )
-    written = transaction.append(table.name, numbered.select(table.schema_with_origin.names))
-    greatest = _greatest(written, table.key, default=greatest)
-    transaction.marks[mark] = [transaction.paths(table.name)[-1:], greatest]
+    transaction.append(table.name, numbered.select(table.schema_with_origin.names))
+    written = transaction.last_append(table.name)
+    _remember_greatest(transaction, table, _greatest(written, table.key, default=greatest))
     return written
 
 
+def _remember_greatest(transaction: Transaction, table: TableSpec, key: int) -> None:
+    """Note the greatest key with the latest write. Until another follows, no scan is needed."""
+    transaction.marks[f"greatest {table.key}"] = [transaction.paths(table.name)[-1:], key]
+
+
 def _greatest(rows: DataFrame, column: str, default: int) -> int:
     return rows.agg(F.coalesce(F.max(column), F.lit(default))).first()[0]
 
 
+class UnreadableDocumentsError(RuntimeError):
+    """Some documents are too deep or too large to read. They stay pending; the others are loaded."""
+
+
 class FeedLoad:
     """One run over the documents of a feed that the store's ledger does not list yet.
 
     `run` takes the steps in order. Both tables and the ledger become visible in one commit, so a
-    run that stops at any point leaves the store as it was, and the next run starts afresh.
+    run that stops at any point leaves the store as it was, and the next run starts afresh. A table
+    that the store lacks starts as a copy of the one in `base`, if that has it, and else empty.
     """
 
-    def __init__(self, store: Store, feed: Feed, documents: DataFrame):
+    def __init__(self, store: Store, feed: Feed, documents: DataFrame, base: Tables = Tables.of()):
         self.feed = feed
-        self.documents = documents
         self.transaction = store.transaction()
+        own = Tables.in_snapshot(self.transaction)
+        self._unseen = new_documents(documents, own, ledger_name(feed))
+        lacking = {mapping.name for mapping in feed.mappings} - own.names
+        self._uncopied = Tables(lacking & base.names, base.__getitem__)
         create_tables(self.transaction, [feed])
         self._batches: DataFrame | None = None
         self._outcomes: DataFrame | None = None
 
     def run(self) -> bool:
         """Load the new documents; say whether there were any."""
-        found_new = self.check()
+        found_new, unread = self.check(), []
         if found_new:
-            self.write_parent()
-            self.write_child()
+            *_, unread = self._together(self.write_parent, self.write_child, self._some_unread)
         self.transaction.commit()
+        if unread:
+            raise UnreadableDocumentsError(f"{self.feed.name} has unreadable documents: {unread}")
         return found_new
 
     def check(self) -> bool:
-        """Assess every new batch before any table is written; say whether there are any."""
-        ledger, stored = ledger_name(self.feed), Tables.in_snapshot(self.transaction)
-        unseen = new_documents(self.documents, stored, ledger)
-        # Looking at the ids alone first saves reading the bodies of earlier runs again.
-        first_id = unseen.agg(F.min("doc_id")).first()[0]
-        if first_id is None:
-            return False
-        documents = unseen.where(F.col("doc_id") >= first_id)
-        self._batches = materialize(feed_batches(documents, self.feed))
-        outcomes = assess_feed(self._batches, self.feed, stored)
-        self._outcomes = self.transaction.append(ledger, outcomes)
-        return True
+        """Assess every new batch before any of them is written; say whether there are any."""
+        copies = [partial(self._copy, m.table) for m in self.feed.mappings]
+        return self._together(self._assess, *copies)[0]
 
     def write_parent(self) -> None:
         parent = self.feed.parent
@@ -145,3 +149,30 @@ class FeedLoad:
             indexed = rows.withColumn("index", F.col("pos"))
             loaded = outcomes.where("status = 'loaded'")
             append_numbered(self.transaction, child.table, indexed, loaded)
+
+    def _assess(self) -> bool:
+        # Looking at the ids alone first saves reading the bodies of earlier runs again.
+        first_id = self._unseen.agg(F.min("doc_id")).first()[0]
+        if first_id is None:
+            return False
+        documents = self._unseen.where(F.col("doc_id") >= first_id)
+        self._batches = materialize(feed_batches(documents, self.feed))
+        ledger, stored = ledger_name(self.feed), Tables.in_snapshot(self.transaction)
+        outcomes = assess_feed(self._batches, self.feed, stored.overlaid(self._uncopied))
+        self.transaction.append(ledger, outcomes)
+        self._outcomes = self.transaction.last_append(ledger)
+        return True
+
+    def _copy(self, table: TableSpec) -> None:
+        if table.name in self._uncopied.names:
+            rows = self._uncopied[table.name].select(table.column_names)
+            self.transaction.append(table.name, rows)
+            if table is RANKINGS:
+                _remember_greatest(self.transaction, table, _greatest(rows, table.key, default=0))
+
+    def _some_unread(self) -> list[int]:
+        pending = self._outcomes.where(F.col("status") == PENDING).select("doc_id")
+        return sorted({row.doc_id for row in pending.take(20)})
+
+    def _together(self, *steps: Callable[[], Any]) -> list:
+        return map_concurrently(self.transaction.store.spark, call, steps)

@@ -1,4 +1,8 @@
-"""Turn raw feed items into typed rows and check them against the declared column rules."""
+"""Turn raw feed items into typed rows and check them against the declared column rules.
+
+A document's items are converted while they are still one array. So what concerns a whole document,
+such as its number of invalid rows, is known without grouping its rows again.
+"""
 
 from __future__ import annotations
 
@@ -6,49 +10,30 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from netcord.feeds.items import extract_items
+from netcord.feeds.items import entries_per_table, items_of, unnest
 from netcord.feeds.mapping import Spellings, TableMapping
 from netcord.functions import json_values
 from netcord.schema import SOURCE_ORDER, ColumnSpec
 
 
-def normalize_items(items: DataFrame, mapping: TableMapping) -> DataFrame:
-    """Replace `item` with the table's typed columns, `is_valid` and `problems`.
+def rows_per_table(
+    documents: DataFrame, *mappings: TableMapping, keep_unreadable: bool = False
+) -> DataFrame:
+    """The `entries_per_table` of a feed, each entry being a typed row.
 
-    `problems` lists a struct(column_name, rule) for each value that is 'unreadable' (no int or date
-    as required), 'missing' (null in a required column) or 'too_long'.
+    It has is_nested, container_id, the columns of all these tables, is_valid and `problems`. That
+    lists a struct(column_name, rule) for each value that is 'unreadable' (no int or date as
+    required), 'missing' (null in a required column) or 'too_long'.
     """
-    spellings = mapping.spellings
-    paths = [path for choices in spellings.values() for path in choices.paths]
-    field_names = ", ".join(dict.fromkeys(_text_at(path.split(".")[0]) for path in paths))
-    fields = json_values.text_fields("item", paths)
-    texts = [f"{_chosen_text(spellings[c.name])} AS raw_{c.name}" for c in mapping.columns]
-    values = [f"{_typed_value(c, spellings[c.name])} AS {c.name}" for c in mapping.columns]
-    rules = {column.name: _broken_rule(column) for column in mapping.columns}
-    findings = [f"struct('{name}' AS column_name, {rule} AS rule)" for name, rule in rules.items()]
-    problems = f"filter(array({', '.join(findings)}), finding -> finding.rule IS NOT NULL)"
-
-    # Two steps are one-row generators instead of projections, as Catalyst would otherwise copy
-    # their costly expressions into every later filter that uses them.
-    return (
-        items.selectExpr("*", f"inline_outer(array({fields})) AS ({field_names})")
-        .selectExpr("*", *texts)
-        .selectExpr("*", *values)
-        .selectExpr("*", f"explode(array(coalesce({', '.join(rules.values())}) IS NULL)) is_valid")
-        .selectExpr(
-            *(name for name in items.columns if name != "item"),
-            *mapping.column_names,
-            "is_valid",
-            f"IF(is_valid, array(), {problems}) AS problems",
-        )
+    types = {column.name: column.data_type for mapping in mappings for column in mapping.columns}
+    return entries_per_table(
+        documents, mappings, lambda mapping: _typed_rows(mapping, types), keep_unreadable
     )
 
 
-def feed_rows(
-    documents: DataFrame, mapping: TableMapping, *, keep_empty: bool = False
-) -> DataFrame:
-    """Every row, valid or not, that a feed holds for one table. Repeated documents count once."""
-    return normalize_items(extract_items(documents, mapping, keep_empty=keep_empty), mapping)
+def feed_rows(documents: DataFrame, *mappings: TableMapping) -> DataFrame:
+    """Every row, valid or not, that a feed holds for some tables. Repeated documents count once."""
+    return unnest(rows_per_table(documents, *mappings))
 
 
 def valid_rows(documents: DataFrame, mapping: TableMapping) -> DataFrame:
@@ -57,12 +42,44 @@ def valid_rows(documents: DataFrame, mapping: TableMapping) -> DataFrame:
     return rows.where("is_valid").select(*mapping.column_names, *SOURCE_ORDER)
 
 
+def _typed_rows(mapping: TableMapping, types: dict[str, str]) -> str:
+    """Each step makes a struct of its fields from `x`, the result of the step before."""
+    columns, spellings = mapping.columns, mapping.spellings
+    paths = [path for choices in spellings.values() for path in choices.paths]
+    nesting = ["is_nested", "container_id"]
+    rules = {column.name: _broken_rule(column) for column in columns}
+    findings = [f"struct('{name}' AS column_name, {rule} AS rule)" for name, rule in rules.items()]
+    problems = f"filter(array({', '.join(findings)}), finding -> finding.rule IS NOT NULL)"
+    texts = [f"{_chosen_text(spellings[c.name])} AS {c.name}" for c in columns]
+    values = [f"{_typed_value(c, spellings[c.name])} AS {c.name}" for c in columns]
+    widened = [
+        f"x.{name} AS {name}" if name in rules else f"CAST(NULL AS {data_type}) AS {name}"
+        for name, data_type in types.items()
+    ]
+    verdict = [*_carried("is_valid"), f"IF(x.is_valid, array(), {problems}) AS problems"]
+    steps = [
+        [*_carried(*nesting, "item"), f"{json_values.text_fields('x.item', paths)} AS fields"],
+        [*_carried(*nesting, "item", "fields"), *texts],
+        [*_carried(*nesting), "x AS raw", *values],
+        [*_carried(*nesting, "raw", *rules), f"isnull(coalesce({', '.join(rules.values())})) is_valid"],
+        [*_carried(*nesting), *widened, *verdict],
+    ]
+    rows = items_of(mapping)
+    for fields in steps:
+        rows = f"transform({rows}, x -> struct({', '.join(fields)}))"
+    return rows
+
+
+def _carried(*names: str) -> list[str]:
+    return [f"x.{name} AS {name}" for name in names]
+
+
 def _text_at(path: str) -> str:
-    return f"field_{path}"
+    return f"x.fields.{path}"
 
 
 def _variant_at(path: str) -> str:
-    return json_values.get("item", f"$.{path}")
+    return json_values.get("x.item", f"$.{path}")
 
 
 def _first_filled(paths: Sequence[str], results: Sequence[str], default: str | None) -> str:
@@ -84,7 +101,7 @@ def _chosen_text(spellings: Spellings) -> str:
 
 
 def _typed_value(column: ColumnSpec, spellings: Spellings) -> str:
-    text = f"raw_{column.name}"
+    text = f"x.{column.name}"
     if column.data_type == "int":
         variants = [_variant_at(path) for path in spellings.paths]
         return json_values.to_int(text, _first_filled(spellings.paths, variants, None))
@@ -94,12 +111,12 @@ def _typed_value(column: ColumnSpec, spellings: Spellings) -> str:
 
 
 def _broken_rule(column: ColumnSpec) -> str:
-    name = column.name
+    value, text = f"x.{column.name}", f"x.raw.{column.name}"
     branches = []
     if column.data_type != "string":
-        branches.append(f"WHEN {name} IS NULL AND raw_{name} IS NOT NULL THEN 'unreadable'")
+        branches.append(f"WHEN {value} IS NULL AND {text} IS NOT NULL THEN 'unreadable'")
     if column.required:
-        branches.append(f"WHEN {name} IS NULL THEN 'missing'")
+        branches.append(f"WHEN {value} IS NULL THEN 'missing'")
     if column.max_length:
-        branches.append(f"WHEN char_length({name}) > {column.max_length} THEN 'too_long'")
+        branches.append(f"WHEN char_length({value}) > {column.max_length} THEN 'too_long'")
     return f"CASE {' '.join(branches)} END"

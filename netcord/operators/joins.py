@@ -32,15 +32,21 @@ def broadcast_if_few(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if lookup.count() <= MAX_BROADCAST_KEYS else lookup
 
 
+def gather_if_few(keys: DataFrame) -> DataFrame | None:
+    """The keys ready for broadcast, or None if they prove to be too many for that."""
+    gathered = keys.limit(MAX_BROADCAST_KEYS + 1).toArrow()
+    if len(gathered) > MAX_BROADCAST_KEYS:
+        return None
+    return F.broadcast(keys.sparkSession.createDataFrame(gathered, keys.schema))
+
+
 def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """At least those rows that match one of `keys`, without a shuffle of `rows`.
 
     The others are dropped if the keys are few enough to broadcast, and kept otherwise.
     """
-    keys = materialize(keys.distinct())
-    if keys.count() > MAX_BROADCAST_KEYS:
-        return rows
-    return rows.join(F.broadcast(keys), keys.columns, "semi")
+    few = gather_if_few(keys.distinct())
+    return rows if few is None else rows.join(few, keys.columns, "semi")
 
 
 def first_matches(
@@ -48,11 +54,15 @@ def first_matches(
 ) -> DataFrame:
     """The first `k` rows of an inner join by ascending, non-null `order`, joining few of `rows`.
 
-    If a shortlist of leading rows has `k` matches, no row behind the last of them can matter. If it
-    has fewer, all rows are joined, so the result is exact either way.
+    If a shortlist of leading rows has `k` matches, no row behind the last of them can matter, and
+    that bound is pushed into the scan. If it has fewer, all rows are joined, so the result is exact
+    either way.
     """
-    position = F.struct(*order)
     shortlist = rows.orderBy(*order).limit(SHORTLIST_FACTOR * k).join(lookup, on)
-    bound = shortlist.select(F.when(F.count("*") >= k, F.max(position))).scalar()
-    candidates = rows.where(position <= F.coalesce(bound, position))
-    return candidates.join(lookup, on).orderBy(*order).limit(k)
+    matches, last = shortlist.agg(F.count("*"), F.max(F.struct(*order))).first()
+    if last and matches >= k:
+        within = F.col(order[-1]) <= last[-1]
+        for name, bound in reversed(list(zip(order[:-1], last))):
+            within = (F.col(name) <= bound) & ((F.col(name) < bound) | within)
+        rows = rows.where(within)
+    return rows.join(lookup, on).orderBy(*order).limit(k)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netcord.functions.numbers import exact_mean
+from netcord.operators.joins import prefilter
 from netcord.operators.observations import current_standings
 from netcord.operators.selection import top_with_ties
 from netcord.operators.totals import add_up_totals, totals_per_competitor
@@ -23,10 +24,13 @@ def country_total_points(
     spark: SparkSession, source: Source, name: str = "Croatia", code: str = "HRV"
 ) -> DataFrame:
     """All points ever recorded for competitors with a country's name or code, per such pair."""
-    totals = _competitor_totals(open_tables(spark, source))
-    nationals = totals.where((F.col("country") == name) | (F.col("country_code") == code))
+    tables = open_tables(spark, source)
+    is_national = (F.col("country") == name) | (F.col("country_code") == code)
+    nationals = tables["competitors"].where(is_national)
+    theirs = prefilter(tables["competitor_rankings"], nationals.select("competitor_id"))
+    totals = _competitor_totals(Tables.of(competitors=nationals, competitor_rankings=theirs))
     spelling = ["country", "country_code"]
-    return add_up_totals(nationals, spelling).select("total_points", *spelling)
+    return add_up_totals(totals, spelling).select("total_points", *spelling)
 
 
 def country_analysis(spark: SparkSession, source: Source) -> DataFrame:

@@ -14,12 +14,14 @@ from netcord.feeds.rows import feed_rows, valid_rows
 from netcord.functions.dates import utc_day
 from netcord.functions.json_values import json_type, members
 from netcord.operators.selection import latest_per_key, union_all
-from netcord.plans.normalized import all_items
+from netcord.plans.normalized import all_items, for_each_feed
 from netcord.schema import DOCUMENT_ORDER, SOURCE_ORDER, VENUES
 from netcord.sources.feed_files import read_bundles, write_bundles
 from netcord.sources.tables import Source, open_tables
 from netcord.workspace import materialize, new_folder
 
+_PLACE = ["table_name", "doc_id", "pos"]
+
 
 def read_feed_files(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Land the feeds as text in `<output>/<feed>`, read them back and describe every document."""
@@ -49,27 +51,32 @@ def describe_documents(documents: DataFrame, feed: Feed) -> DataFrame:
 
 
 def refetched_documents(spark: SparkSession, source: Source) -> DataFrame:
-    """Bodies that a feed holds under several doc_ids, each of which a load would apply anew.
+    """Bodies with feed rows that a feed holds under several doc_ids, so that a load repeats them.
 
-    Bodies are compared by their SHA-256 digest, so that only digests are shuffled.
+    `repeated_rows` counts the rows, for both tables, of all fetches after the first. Bodies are
+    compared by their SHA-256 digest, so that only digests are shuffled.
     """
-    tables = open_tables(spark, source)
-    fetches = union_all(
-        tables[feed.name]
-        .where("body IS NOT NULL")
-        .selectExpr(f"'{feed.name}' AS feed", *DOCUMENT_ORDER, "unhex(sha2(body, 256)) AS digest")
-        for feed in FEEDS
-    )
+
+    def fetches(documents: DataFrame, feed: Feed) -> DataFrame:
+        return count_items(documents, feed).selectExpr(
+            f"'{feed.name}' AS feed",
+            *DOCUMENT_ORDER,
+            "unhex(sha2(body, 256)) AS digest",
+            "parent_rows + child_rows AS feed_rows",
+        )
+
     return (
-        fetches.distinct()
+        for_each_feed(open_tables(spark, source), fetches)
+        .distinct()
         .groupBy("feed", "digest")
         .agg(
             F.min("doc_id").alias("first_doc_id"),
             F.count("*").alias("fetches"),
             utc_day(F.min("fetched_at")).alias("first_day"),
             utc_day(F.max("fetched_at")).alias("last_day"),
+            F.expr("sum(feed_rows) - max(feed_rows) AS repeated_rows"),
         )
-        .where("fetches > 1")
+        .where("repeated_rows > 0")
         .drop("digest")
     )
 
@@ -91,13 +98,11 @@ def feed_field_profile(spark: SparkSession, source: Source) -> DataFrame:
 def check_feed_columns(spark: SparkSession, source: Source) -> DataFrame:
     """Every feed value that is 'unreadable', 'missing' or 'too_long' for its stored column."""
     tables = open_tables(spark, source)
-    return union_all(
-        feed_rows(tables[feed.name], mapping)
-        .where("NOT is_valid")
-        .selectExpr("table_name", "doc_id", "pos", "inline_outer(problems)")
-        for feed in FEEDS
-        for mapping in feed.mappings
+    rows = for_each_feed(
+        tables,
+        lambda documents, feed: feed_rows(documents, *feed.mappings).select(*_PLACE, "problems"),
     )
+    return rows.selectExpr(*_PLACE, "inline(problems)")
 
 
 def batch_load_report(spark: SparkSession, source: Source) -> DataFrame:

@@ -18,9 +18,11 @@ from netcord.concurrency import map_concurrently
 from netcord.feeds.admission import STATUSES
 from netcord.feeds.loader import FeedLoad, create_tables, ledger_name, pending_feeds
 from netcord.feeds.mapping import COMPETITION_FEED, COMPLEX_FEED, FEEDS, RANKING_FEED, Feed
+from netcord.operators.observations import current_week
 from netcord.operators.selection import union_all
+from netcord.plans.competitions import competitions_in_category
 from netcord.plans.rankings import current_leaders
-from netcord.schema import RANKINGS
+from netcord.schema import RANKINGS, STORED_TABLES
 from netcord.sources.store import Snapshot, Store
 from netcord.sources.tables import Source, Tables, open_tables, output_store, working_copy
 
@@ -46,26 +48,7 @@ def load_feeds(
     """
     if not feed_source:
         raise ValueError("The feed location is not set")
-    store = Store(spark, store_root)
-    documents = open_tables(spark, feed_source)
-    with store.transaction() as transaction:
-        create_tables(transaction, FEEDS)
-
-    def attempt(feed: Feed) -> Exception | None:
-        try:
-            found_new = FeedLoad(store, feed, documents[feed.name]).run()
-        except Exception as error:
-            logger.exception("Loading %s failed; its tables are unchanged", feed.name)
-            return error
-        logger.info("%s: %s", feed.name, "loaded new documents" if found_new else "nothing new")
-        return None
-
-    outcomes = zip(feeds, map_concurrently(spark, attempt, feeds))
-    errors = {feed.name: error for feed, error in outcomes if error}
-    report = load_report(store.snapshot(), feeds)
-    if errors:
-        raise FeedLoadError(errors, report) from next(iter(errors.values()))
-    return report
+    return _load_and_report(Store(spark, store_root), open_tables(spark, feed_source), feeds)
 
 
 def load_report(snapshot: Snapshot, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
@@ -91,7 +74,48 @@ def load_report(snapshot: Snapshot, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
 def load_all_feeds(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """The whole ingest run: merge the three feeds into the six tables and report on each table."""
     tables = open_tables(spark, source)
-    return load_feeds(spark, pending_feeds(tables), _copy_for(spark, tables, FEEDS, output).root)
+    return _load_and_report(output_store(spark, output), pending_feeds(tables), FEEDS, tables)
+
+
+def lookups_after_loads(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    first_run_before: str = "2025-02-17",
+    category: str = "ITF Men",
+    code: str = "CHL",
+) -> DataFrame:
+    """Load the feeds in two runs, then answer the four lookups that the store is arranged for.
+
+    The first run takes the documents fetched before a day (UTC). The lookups are a category's
+    competitions, a country's venues, the latest week, and all rankings of that week's leaders.
+    """
+    base, store = open_tables(spark, source), output_store(spark, output)
+    feeds = pending_feeds(base)
+    earlier = Tables(feeds.names, lambda name: _fetched_before(feeds[name], first_run_before))
+    for documents in (earlier, feeds):
+        _load_side_by_side(store, documents, FEEDS, base)
+
+    tables = Tables.in_snapshot(store.snapshot())
+    rankings, names = tables[RANKINGS.name], tables["competitors"].select("competitor_id", "name")
+    leaders = current_leaders(tables, k=10).select("competitor_id")
+    week, history = current_week(rankings), rankings.join(leaders, "competitor_id", "semi")
+    ranking = ["string(rank_id)", "name", "points", "ranking_date"]
+    unranked = ["int(NULL)", "date(NULL)"]
+    lookups = {
+        "category": competitions_in_category(spark, tables, category).selectExpr(
+            "competition_id", "competition_name", *unranked
+        ),
+        "country": tables["venues"]
+        .where(F.col("country_code") == code)
+        .selectExpr("venue_id", "venue_name", *unranked),
+        "latest_week": week.join(names, "competitor_id", "left").selectExpr(ranking),
+        "leader_history": history.join(names, "competitor_id").selectExpr(ranking),
+    }
+    return union_all(
+        rows.select(F.lit(name), "*").toDF("lookup", "row_key", "name", "points", "ranking_date")
+        for name, rows in lookups.items()
+    )
 
 
 def load_competitions_feed(
@@ -139,11 +163,10 @@ def resume_stopped_load(
     new. Returns totals per ranking date, which equal those after one uninterrupted load.
     """
     tables = open_tables(spark, source)
-    store = _copy_for(spark, tables, [RANKING_FEED], output)
+    store = output_store(spark, output)
     documents = pending_feeds(tables)[RANKING_FEED.name]
-    boundary = datetime.fromisoformat(first_run_before).replace(tzinfo=timezone.utc)
 
-    FeedLoad(store, RANKING_FEED, documents.where(F.col("fetched_at") < boundary)).run()
+    FeedLoad(store, RANKING_FEED, _fetched_before(documents, first_run_before), tables).run()
     abandoned = FeedLoad(store, RANKING_FEED, documents)
     if abandoned.check():
         abandoned.write_parent()
@@ -162,20 +185,45 @@ def resume_stopped_load(
     )
 
 
-def _copy_for(
-    spark: SparkSession, tables: Tables, feeds: Sequence[Feed], output: str | None
-) -> Store:
-    """A copy of the feeds' tables. Those that the source lacks are left for the load to create."""
-    specs = [m.table for feed in feeds for m in feed.mappings if m.name in tables.names]
-    return working_copy(tables, specs, output_store(spark, output))
+def _fetched_before(documents: DataFrame, day: str) -> DataFrame:
+    boundary = datetime.fromisoformat(day).replace(tzinfo=timezone.utc)
+    return documents.where(F.col("fetched_at") < boundary)
+
+
+def _load_and_report(
+    store: Store, documents: Tables, feeds: Sequence[Feed], base: Tables = Tables.of()
+) -> DataFrame:
+    _load_side_by_side(store, documents, feeds, base)
+    return load_report(store.snapshot(), feeds)
+
+
+def _load_side_by_side(store: Store, documents: Tables, feeds: Sequence[Feed], base: Tables) -> None:
+    def attempt(feed: Feed) -> Exception | None:
+        try:
+            found_new = FeedLoad(store, feed, documents[feed.name], base).run()
+        except Exception as error:
+            logger.exception("Loading %s failed", feed.name)
+            return error
+        logger.info("%s: %s", feed.name, "loaded new documents" if found_new else "nothing new")
+        return None
+
+    outcomes = zip(feeds, map_concurrently(store.spark, attempt, feeds))
+    errors = {feed.name: error for feed, error in outcomes if error}
+    # The tables of a feed that failed, or was not asked for, are there all the same.
+    working_copy(base, [STORED_TABLES[name] for name in STORED_TABLES.keys() & base.names], store)
+    with store.transaction() as transaction:
+        create_tables(transaction, FEEDS)
+    if errors:
+        report = load_report(store.snapshot(), feeds)
+        raise FeedLoadError(errors, report) from next(iter(errors.values()))
 
 
 def _load_into_copy(
     spark: SparkSession, source: Source, feed: Feed, output: str | None
 ) -> Snapshot:
     tables = open_tables(spark, source)
-    store = _copy_for(spark, tables, [feed], output)
-    FeedLoad(store, feed, pending_feeds(tables)[feed.name]).run()
+    store = output_store(spark, output)
+    FeedLoad(store, feed, pending_feeds(tables)[feed.name], tables).run()
     return store.snapshot()
 
 

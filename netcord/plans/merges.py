@@ -5,24 +5,32 @@ Foreign keys are not checked. Each job leaves its source alone and writes to the
 
 from __future__ import annotations
 
+from functools import partial
+from operator import call
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from netcord.feeds.loader import append_numbered, upsert_rows
+from netcord.concurrency import map_concurrently
+from netcord.feeds.loader import append_numbered, new_documents, upsert_rows
 from netcord.feeds.mapping import COMPETITOR_ROWS, RANKING_ROWS
 from netcord.feeds.rows import feed_rows, valid_rows
 from netcord.operators.observations import IS_KEYED, OBSERVATION_KEY, observations
 from netcord.operators.selection import latest_per_key
 from netcord.operators.versions import version_history
 from netcord.schema import COMPETITORS, DOCUMENT_ORDER, RANKING_FIGURES, RANKINGS, SOURCE_ORDER
-from netcord.sources.tables import Source, open_tables, output_store, working_copy
-from netcord.workspace import materialize
+from netcord.sources.tables import Source, Tables, open_tables, output_store, working_copy
+from netcord.workspace import materialize, materialize_and_measure
 
 QUARANTINE = "ranking_quarantine"
+APPENDED_DOCUMENTS = "appended_documents"
 RANKINGS_BY_DATE = "rankings_by_date"
 SET_ASIDE = "rankings_set_aside"
 COMPETITOR_HISTORY = "competitor_history"
 
+# With the date first, a file holds few dates, and a merge rewrites those of the dates it touches.
+_BY_DATE = ["ranking_date", "competitor_id"]
+_MERGED_UP_TO = f"greatest rank_id in {RANKINGS_BY_DATE}"
 _REASON = "array_join(transform(problems, p -> concat(p.column_name, ': ', p.rule)), ', ')"
 
 
@@ -58,16 +66,25 @@ def append_rankings(spark: SparkSession, source: Source, output: str | None = No
     """Append valid ranking lines under consecutive new ids, and return them as written.
 
     Invalid lines go to the table `ranking_quarantine`, each with its reason, in the same commit.
+    `appended_documents` lists the documents taken, so that a rerun appends only new ones.
     """
-    tables = open_tables(spark, source)
-    store = working_copy(tables, [RANKINGS], output_store(spark, output))
-    lines = _ranking_lines(tables["ranking_feed"])
+    tables, store = open_tables(spark, source), output_store(spark, output)
+    stored = Tables.in_snapshot(store.snapshot())
+    unseen = new_documents(tables["ranking_feed"], stored, APPENDED_DOCUMENTS)
+    steps = [partial(_ranking_lines, unseen), partial(working_copy, tables, [RANKINGS], store)]
+    lines, _ = map_concurrently(spark, call, steps)
     valid = lines.where("is_valid")
     documents = valid.groupBy(DOCUMENT_ORDER).agg(F.count("*").alias("row_count"))
     index = F.row_number().over(Window.partitionBy("doc_id").orderBy("pos")) - 1
+    indexed = valid.withColumn("index", index)
     with store.transaction() as transaction:
-        transaction.append(QUARANTINE, lines.where("NOT is_valid").drop("is_valid"))
-        added = append_numbered(transaction, RANKINGS, valid.withColumn("index", index), documents)
+        taken = unseen.selectExpr("doc_id", "'taken' AS status").distinct()
+        steps = [
+            partial(append_numbered, transaction, RANKINGS, indexed, documents),
+            partial(transaction.append, QUARANTINE, lines.where("NOT is_valid").drop("is_valid")),
+            partial(transaction.append, APPENDED_DOCUMENTS, taken),
+        ]
+        added, *_ = map_concurrently(spark, call, steps)
     return added.select("rank_id", "doc_id", "pos", *RANKINGS.value_names)
 
 
@@ -76,8 +93,9 @@ def merge_rankings_by_date(
 ) -> DataFrame:
     """Merge the feed into `rankings_by_date`, which has one row per competitor and date.
 
-    The table starts from the stored rows loaded last. The last feed row in source order wins, so a
-    rerun changes no figure; `action` says whether this run 'inserted', 'replaced' or 'kept' a row.
+    The last feed row in source order wins, and without one the stored row loaded last. A rerun
+    folds in the rows stored since, and rewrites only the files in which a row changes. `action`
+    says whether the feed 'inserted' or 'replaced' a row, or 'kept' it.
     Invalid rows, and rows without a competitor or date, go to `rankings_set_aside`.
     """
     tables = open_tables(spark, source)
@@ -92,11 +110,25 @@ def merge_rankings_by_date(
     )
     store = output_store(spark, output)
     with store.transaction() as transaction:
-        is_rerun = RANKINGS_BY_DATE in transaction.tables
-        current = transaction.read(RANKINGS_BY_DATE) if is_rerun else observations(stored)
-        transaction.replace(RANKINGS_BY_DATE, _merge_by_date(current, lines.where(is_usable)))
+        transaction.create(RANKINGS_BY_DATE, RANKINGS.schema_with_origin.toNullable(), RANKINGS.layout)
+        merged = transaction.read(RANKINGS_BY_DATE)
+        if _MERGED_UP_TO in transaction.marks:
+            stored = stored.where(F.col("rank_id") > transaction.marks[_MERGED_UP_TO])
+        newer, measured = materialize_and_measure(
+            observations(stored).to(merged.schema), greatest=F.max("rank_id")
+        )
+        incoming = _against(merged.unionByName(newer), lines.where(is_usable).to(merged.schema))
+        changes = incoming.where("is_later").select(merged.columns).unionByName(newer)
+        resolve = partial(latest_per_key, key=_BY_DATE, order=[*SOURCE_ORDER, "rank_id"])
+        transaction.merge(RANKINGS_BY_DATE, changes, _BY_DATE, resolve)
         transaction.replace(SET_ASIDE, set_aside)
-    return store.read(RANKINGS_BY_DATE).drop(*SOURCE_ORDER)
+        if measured["greatest"] is not None:
+            transaction.marks[_MERGED_UP_TO] = measured["greatest"]
+    return (
+        store.read(RANKINGS_BY_DATE)
+        .join(incoming.select(*_BY_DATE, "action"), _BY_DATE, "left")
+        .selectExpr(*OBSERVATION_KEY, *RANKING_FIGURES, "coalesce(action, 'kept') AS action")
+    )
 
 
 def competitor_history(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -116,16 +148,17 @@ def competitor_history(spark: SparkSession, source: Source, output: str | None =
     return store.read(COMPETITOR_HISTORY)
 
 
-def _merge_by_date(current: DataFrame, lines: DataFrame) -> DataFrame:
-    lines = lines.select(*OBSERVATION_KEY, *SOURCE_ORDER, *RANKING_FIGURES)
-    incoming = latest_per_key(lines, OBSERVATION_KEY, SOURCE_ORDER)
-    # With its origin in front, the greater of two versions is the later one.
-    version = F.struct(*SOURCE_ORDER, *RANKING_FIGURES)
-    old = current.to(incoming.schema.toNullable()).select(*OBSERVATION_KEY, version.alias("old"))
-    new = incoming.select(*OBSERVATION_KEY, version.alias("new"))
-    action = F.expr("IF(new IS NULL, 'kept', IF(old IS NULL, 'inserted', 'replaced')) AS action")
-    merged = old.join(new, OBSERVATION_KEY, "full").withColumn("winner", F.greatest("old", "new"))
-    return merged.select(*OBSERVATION_KEY, "winner.*", action)
+def _against(current: DataFrame, lines: DataFrame) -> DataFrame:
+    """The last line of each competitor and date, its `action`, and if it `is_later` than the row."""
+    incoming, origin = latest_per_key(lines, _BY_DATE, SOURCE_ORDER), F.struct(*SOURCE_ORDER)
+    known = current.join(lines, _BY_DATE, "semi").groupBy(_BY_DATE).agg(F.max(origin).alias("known"))
+    is_new = F.isnull("known")
+    return materialize(
+        incoming.join(known, _BY_DATE, "left")
+        .withColumn("action", F.when(is_new, "inserted").otherwise("replaced"))
+        .withColumn("is_later", is_new | (origin > F.col("known")))
+        .drop("known")
+    )
 
 
 def _ranking_lines(documents: DataFrame) -> DataFrame:

@@ -6,8 +6,11 @@ each identified by its doc_id and its pos within the document.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
+from netcord.concurrency import map_concurrently
 from netcord.feeds import mapping
 from netcord.feeds.items import extract_items
 from netcord.feeds.rows import feed_rows
@@ -16,11 +19,15 @@ from netcord.operators.selection import union_all
 from netcord.sources.tables import Source, Tables, open_tables
 
 
+def for_each_feed(tables: Tables, read: Callable[[DataFrame, mapping.Feed], DataFrame]) -> DataFrame:
+    """All rows of `read(documents, feed)` for the three feeds, which are prepared side by side."""
+    spark = tables[mapping.RANKING_FEED.name].sparkSession
+    return union_all(map_concurrently(spark, lambda f: read(tables[f.name], f), mapping.FEEDS))
+
+
 def all_items(tables: Tables) -> DataFrame:
     """The raw items of the three feeds for all six tables."""
-    return union_all(
-        extract_items(tables[feed.name], table) for feed in mapping.FEEDS for table in feed.mappings
-    )
+    return for_each_feed(tables, lambda documents, feed: extract_items(documents, *feed.mappings))
 
 
 def flatten_feed_items(spark: SparkSession, source: Source) -> DataFrame:

@@ -6,12 +6,14 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from netcord.concurrency import map_concurrently
 from netcord.operators.selection import union_all
 from netcord.plans import competitions, countries, dashboard, rankings, venues
-from netcord.sources.store import Snapshot, Store
-from netcord.sources.tables import Source, Tables, open_tables, output_store
+from netcord.sources.editions import new_edition
+from netcord.sources.tables import Source, Tables, open_tables
+from netcord.workspace import new_folder
 
 Report = Callable[[SparkSession, Source], DataFrame]
 
@@ -60,44 +62,51 @@ DASHBOARD_LISTS: dict[str, Report] = {
 }
 
 
-def publish(tables: Tables, reports: Mapping[str, Report], store: Store) -> Snapshot:
-    """Write the reports side by side, and replace their earlier results all at once."""
-    spark = store.spark
-    with store.transaction() as transaction:
-        map_concurrently(
-            spark, lambda name: transaction.replace(name, reports[name](spark, tables)), reports
-        )
-    return store.snapshot()
+def publish(
+    spark: SparkSession, tables: Tables, reports: Mapping[str, Report], output: str | None
+) -> dict[str, DataFrame]:
+    """Write the reports side by side as plain Parquet in `<output>/<report>`, and read them back.
+
+    Earlier results are replaced only when all the new ones have been written.
+    """
+    output = new_folder(spark, "reports") if output is None else output
+    with new_edition(spark, output) as draft:
+
+        def write(name: str) -> StructType:
+            rows = reports[name](spark, tables)
+            rows.write.parquet(f"{draft}/{name}")
+            return rows.schema
+
+        schemas = zip(reports, map_concurrently(spark, write, reports))
+    return {name: spark.read.schema(schema).parquet(f"{output}/{name}") for name, schema in schemas}
 
 
 def publish_analysis_reports(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
-    """Write the twenty standard reports to the store at `output`; list their sizes and columns."""
-    store = output_store(spark, output)
-    published = publish(open_tables(spark, source), ANALYSIS_REPORTS, store)
+    """Write the twenty standard reports to folders in `output`; list their sizes and columns."""
+    published = publish(spark, open_tables(spark, source), ANALYSIS_REPORTS, output)
     return union_all(
-        published.read(name).agg(
+        rows.agg(
             F.lit(name).alias("report"),
             F.count("*").alias("row_count"),
-            F.lit(",".join(published.schema(name).fieldNames())).alias("column_names"),
+            F.lit(",".join(rows.columns)).alias("column_names"),
         )
-        for name in ANALYSIS_REPORTS
+        for name, rows in published.items()
     )
 
 
 def refresh_dashboard(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Write the ten dashboard datasets to the store at `output`.
+    """Write the ten dashboard datasets to folders in `output`.
 
     Returns (dataset, label, value) as read back: each tile's figure, each chart's bars and each
     list's row count.
     """
-    store = output_store(spark, output)
     datasets = DASHBOARD_TILES | DASHBOARD_CHARTS | DASHBOARD_LISTS
-    published = publish(open_tables(spark, source), datasets, store)
+    published = publish(spark, open_tables(spark, source), datasets, output)
 
     def figures(name: str) -> DataFrame:
-        rows = published.read(name)
+        rows = published[name]
         if name in DASHBOARD_CHARTS:
             label, value = rows[0], rows[1]
         else:

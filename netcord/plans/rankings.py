@@ -72,11 +72,10 @@ def search_competitors(
     standings = current_standings(tables["competitor_rankings"]).where(
         F.col("rank_pos").between(min_rank, max_rank) & (F.col("points") >= min_points)
     )
-    return (
-        standings.join(tables["competitors"], "competitor_id")
-        .where(fold("name").contains(fold(F.lit(fragment))))
-        .select("competitor_id", "name", "country", "rank_pos", "points")
-    )
+    # Catalyst does not move a filter that folds accents, so it is put before the join here.
+    found = tables["competitors"].where(fold("name").contains(fold(F.lit(fragment))))
+    named = standings.join(found, "competitor_id")
+    return named.select("competitor_id", "name", "country", "rank_pos", "points")
 
 
 def current_leaders(tables: Tables, k: int) -> DataFrame:

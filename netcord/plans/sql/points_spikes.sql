@@ -3,4 +3,4 @@ SELECT rank_id, competitor_id, ranking_date, points,
        lead(points) OVER career AS points_after
 FROM observations
 WINDOW career AS (PARTITION BY competitor_id ORDER BY ranking_date)
-QUALIFY points > 10 AND points > points_before::BIGINT * 10 AND points > points_after::BIGINT * 10
+QUALIFY points > 10 AND points > greatest(points_before, points_after)::BIGINT * 10

@@ -86,7 +86,8 @@ def repeated_ranking_audit(spark: SparkSession, source: Source) -> DataFrame:
 def points_spikes(spark: SparkSession, source: Source, factor: int = 10) -> DataFrame:
     """Observations with over `factor` times the points of both the one before and the one after.
 
-    Such rows are almost certainly typing errors, yet they top every list by points.
+    Such rows are almost certainly typing errors, yet they top every list by points. A competitor's
+    first and latest observations are judged by the one neighbour that they have.
     """
     return (
         observations(open_tables(spark, source)["competitor_rankings"])
@@ -97,7 +98,7 @@ def points_spikes(spark: SparkSession, source: Source, factor: int = 10) -> Data
             F.lag("points").over(career()).alias("points_before"),
             F.lead("points").over(career()).alias("points_after"),
         )
-        .dropna()
+        .dropna(how="all", subset=["points_before", "points_after"])
         .where(F.col("points") / factor > F.greatest("points_before", "points_after", F.lit(1)))
     )
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import types as T
 
@@ -38,12 +39,24 @@ class ColumnSpec:
         return T.StructField(self.name, _SPARK_TYPES[self.data_type], not self.required, metadata)
 
 
+class Layout(NamedTuple):
+    """Rows go into one folder per `partition_by` value, and every file is sorted by `sort_by`."""
+
+    sort_by: str | None = None
+    partition_by: str | None = None
+
+    @property
+    def lookup_columns(self) -> list[str]:
+        return [name for name in (self.partition_by, self.sort_by) if name]
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """A stored table. Its first column is the primary key."""
 
     name: str
     columns: tuple[ColumnSpec, ...]
+    layout: Layout = Layout()
 
     @property
     def key(self) -> str:
@@ -93,6 +106,7 @@ COMPETITIONS = TableSpec(
         ColumnSpec("gender", "string", 10),
         _foreign_key("category_id", "categories"),
     ),
+    Layout(sort_by="category_id"),
 )
 COMPLEXES = TableSpec(
     "complexes",
@@ -112,6 +126,7 @@ VENUES = TableSpec(
         ColumnSpec("timezone", "string", 100),
         _foreign_key("complex_id", "complexes"),
     ),
+    Layout(sort_by="country_code"),
 )
 COMPETITORS = TableSpec(
     "competitors",
@@ -134,6 +149,7 @@ RANKINGS = TableSpec(
         _foreign_key("competitor_id", "competitors"),
         ColumnSpec("ranking_date", "date", required=False),
     ),
+    Layout(sort_by="competitor_id", partition_by="ranking_date"),
 )
 
 # Parents come before the tables that point at them.

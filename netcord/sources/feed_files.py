@@ -2,41 +2,72 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from netcord.schema import FEED_SCHEMA
+from netcord.sources.filesystem import FileSystem
 
 _BUNDLE_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"}
+_BUNDLE_READING = _BUNDLE_OPTIONS | {"mode": "FAILFAST", "maxStringLen": 2**31 - 1}
+_RESPONSE_READING = {"recursiveFileLookup": True, "pathGlobFilter": "*.json"}
+_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def write_bundles(documents: DataFrame, folder: str) -> None:
+def write_bundles(documents: DataFrame, folder: str, *partition_by: str) -> None:
     """Add documents to a folder as UTF-8 JSON Lines, one {doc_id, fetched_at, body} per line.
 
     A body is kept as text, whether or not it is JSON, and reads back unchanged; a null body lands
     as empty text. Bundles keep billions of responses from becoming billions of files.
     """
-    landed = documents.select(FEED_SCHEMA.fieldNames()).fillna({"body": ""})
-    landed.write.mode("append").options(**_BUNDLE_OPTIONS).json(folder)
+    landed = documents.select(*FEED_SCHEMA.names, *partition_by).fillna({"body": ""})
+    landed.write.mode("append").partitionBy(*partition_by).options(**_BUNDLE_OPTIONS).json(folder)
 
 
 def read_bundles(spark: SparkSession, folder: str) -> DataFrame:
     """Read a feed from bundles. A corrupt body is just text, but a damaged line is an error."""
-    reader = spark.read.schema(FEED_SCHEMA).options(**_BUNDLE_OPTIONS)
-    return reader.options(mode="FAILFAST", maxStringLen=2**31 - 1).json(folder)
+    return spark.read.schema(FEED_SCHEMA).options(**_BUNDLE_READING).json(folder)
+
+
+def follow_bundles(spark: SparkSession, folder: str, max_bytes: int | None = None) -> DataFrame:
+    """`read_bundles` as a stream of the files that land."""
+    return landing_reader(spark, max_bytes).schema(FEED_SCHEMA).options(**_BUNDLE_READING).json(folder)
 
 
 def read_responses(spark: SparkSession, folder: str) -> DataFrame:
     """Read a feed from files named `<doc_id>.json` at any depth, each holding one raw response.
 
     A file's modification time is its fetched_at, and content that is not UTF-8 gives a null body.
-    Spark does not read files of zero bytes.
     """
-    files = (
-        spark.read.format("binaryFile")
-        .options(recursiveFileLookup=True, pathGlobFilter="*.json")
-        .load(folder)
+    files = spark.read.format("binaryFile").options(**_RESPONSE_READING).load(folder)
+    return _as_documents(files).unionByName(empty_responses(spark, folder))
+
+
+def follow_responses(spark: SparkSession, folder: str, max_bytes: int | None = None) -> DataFrame:
+    """`read_responses` as a stream of the files that land, all but the `empty_responses`."""
+    reader = landing_reader(spark, max_bytes).format("binaryFile").schema(_FILE_COLUMNS)
+    return _as_documents(reader.options(**_RESPONSE_READING).load(folder))
+
+
+def empty_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents of the files of zero bytes, which Spark lists but gives no row for."""
+    found = [file for file in FileSystem(spark, folder).empty_files(folder) if file[0].endswith(".json")]
+    listed = pa.table([[path for path, _ in found], [time for _, time in found]], ["path", "millis"])
+    files = spark.createDataFrame(listed, "path string, millis bigint")
+    return _as_documents(
+        files.selectExpr("path", "timestamp_millis(millis) AS modificationTime", "'' AS content")
     )
+
+
+def landing_reader(spark: SparkSession, max_bytes: int | None = None) -> DataStreamReader:
+    """Takes the files that appear at any depth of a folder, about `max_bytes` per batch."""
+    reader = spark.readStream.option("recursiveFileLookup", True)
+    return reader.option("maxBytesPerTrigger", max_bytes) if max_bytes else reader
+
+
+def _as_documents(files: DataFrame) -> DataFrame:
     number = F.regexp_extract("path", r"/(\d+)\.json$", 1).try_cast("bigint")
     misnamed = F.raise_error(F.concat(F.lit("Expected <doc_id>.json, found "), "path"))
     return files.select(

@@ -2,18 +2,11 @@
 
 from __future__ import annotations
 
-from urllib.parse import unquote, urlsplit
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
 
-def path_from_uri(uri: str) -> str:
-    """Turn an escaped file URI, as Spark reports them, into a qualified path."""
-    parts = urlsplit(uri)
-    authority = f"//{parts.netloc}" if parts.netloc else ""
-    return f"{parts.scheme}:{authority}{unquote(parts.path)}"
-
-
 class FileSystem:
     """The Hadoop file system that holds `location`. PySpark has no public wrapper for it."""
 
@@ -34,6 +27,17 @@ class FileSystem:
         entries = self._hadoop.listStatus(self._path(folder)) if self.exists(folder) else []
         return [entry.getPath().toString() for entry in entries]
 
+    def empty_files(self, folder: str) -> Iterator[tuple[str, int]]:
+        """(path, milliseconds when modified) at any depth, skipping hidden names as Spark does."""
+        for entry in self._hadoop.listStatus(self._path(folder)):
+            is_folder = entry.isDirectory()
+            if (is_folder or not entry.getLen()) and entry.getPath().getName()[0] not in "._":
+                path = entry.getPath().toString()
+                if is_folder:
+                    yield from self.empty_files(path)
+                else:
+                    yield path, entry.getModificationTime()
+
     def read_text(self, path: str) -> str:
         stream = self._hadoop.open(self._path(path))
         try:

@@ -2,41 +2,22 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from pyspark.sql import DataFrame
 
-from netcord.schema import COMPETITIONS, RANKINGS, VENUES, TableSpec
-from netcord.sources.tables import Tables
+from netcord.schema import Layout
 
 
-@dataclass(frozen=True)
-class Layout:
-    """Rows go into one folder per `partition_by` value, sorted by `sort_by` within it."""
+def gather_partitions(rows: DataFrame, layout: Layout) -> DataFrame:
+    """Bring each partition's rows together, so that it gets few files. A large one is split."""
+    return rows.hint("rebalance", layout.partition_by) if layout.partition_by else rows
 
-    table: TableSpec
-    sort_by: str
-    partition_by: str | None = None
 
-    @property
-    def lookup_columns(self) -> list[str]:
-        return [name for name in (self.partition_by, self.sort_by) if name]
-
-
-LOOKUP_LAYOUTS = (
-    Layout(COMPETITIONS, sort_by="category_id"),
-    Layout(VENUES, sort_by="country_code"),
-    Layout(RANKINGS, sort_by="competitor_id", partition_by="ranking_date"),
-)
-
-
-def write_layout(tables: Tables, layout: Layout, folder: str) -> None:
-    """Write `<folder>/<table>.parquet`, which must not exist yet.
+def write_arranged(rows: DataFrame, layout: Layout, folder: str) -> None:
+    """Write a new folder with every file in lookup order.
 
     Text columns are sorted, which lets Parquet's min/max statistics skip data; as folder names they
-    would lose the difference between null and ''. The table's key ends the range partitioning, so
-    a hot value is spread over several files.
+    would lose the difference between null and ''.
     """
-    rows = tables[layout.table.name]
-    arranged = rows.repartitionByRange(*layout.lookup_columns, layout.table.key)
-    arranged.sortWithinPartitions(layout.lookup_columns).write.parquet(
-        f"{folder}/{layout.table.name}.parquet", partitionBy=layout.partition_by
-    )
+    if layout.lookup_columns:
+        rows = rows.sortWithinPartitions(layout.lookup_columns)
+    rows.write.parquet(folder, partitionBy=layout.partition_by)

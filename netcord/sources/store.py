@@ -1,10 +1,10 @@
 """A folder of Parquet tables whose changes become visible together or not at all.
 
 Spark's overwrite mode deletes a table before it writes the new one, and an append shows up file by
-file. So every write here goes to a new folder, and a small numbered manifest then says which paths
-make up each table:
+file. So every write here goes to a new folder, and a small numbered manifest then says which writes
+make up each table, and which of their files have been replaced since:
 
-    <root>/<table>/<write id>/part-*.parquet
+    <root>/<table>/write=<id>/[<partition>/]part-*.parquet
     <root>/_manifests/<version>.json
 
 A job that stops before its manifest is in place has changed nothing. No file is ever modified or
@@ -21,15 +21,16 @@ from os import PathLike, fspath
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from netcord.sources.filesystem import FileSystem, path_from_uri
-from netcord.workspace import temporary_table
+from netcord.schema import Layout
+from netcord.sources.filesystem import FileSystem
+from netcord.sources.layout import gather_partitions, write_arranged
 
-# With no more files than this, rewriting them all is cheaper than finding those that change.
-FEW_FILES = 16
+# Named like a partition, the writes of a table read as one tree in which Spark prunes the others.
+_WRITE = "write"
 
 _COMMIT_LOCK = threading.Lock()
 
@@ -97,14 +98,15 @@ class Snapshot:
     def schema(self, name: str) -> StructType:
         return StructType.fromJson(self._entry(name)["schema"])
 
+    def layout(self, name: str) -> Layout:
+        return Layout(*self._entry(name)["layout"])
+
     def paths(self, name: str) -> list[str]:
-        # Paths inside the store are kept relative, so that the store can be moved.
-        paths = self._entry(name)["paths"]
-        return [path if ":/" in path else f"{self.store.root}/{path}" for path in paths]
+        return [self._folder(name, write) for write in self._entry(name)["writes"]]
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """Read a table. Columns of `schema` that a file lacks are null."""
-        return self._scan(self.paths(name), schema or self.schema(name))
+        return self._scan(name, self._entry(name)["writes"], schema or self.schema(name))
 
     def obsolete_folders(self) -> list[str]:
         """The tables' write folders that this state does not read: replaced or never committed.
@@ -112,7 +114,6 @@ class Snapshot:
         They can be deleted while no job is writing and no reader holds an earlier state.
         """
         used = {path for name in self.tables for path in self.paths(name)}
-        used |= {path.rpartition("/")[0] for path in used}
         files, root = self.store.files, self.store.root
         written = {path for name in self.tables for path in files.list_paths(f"{root}/{name}")}
         return sorted(written - used)
@@ -122,11 +123,22 @@ class Snapshot:
             raise MissingTableError(f"No table {name!r} in the store at {self.store.root}")
         return self.tables[name]
 
-    def _scan(self, paths: Sequence[str], schema: StructType) -> DataFrame:
+    def _folder(self, name: str, write: str) -> str:
+        return f"{self.store.root}/{name}/{_WRITE}={write}"
+
+    def _scan(self, name: str, writes: dict[str, list[str]], schema: StructType) -> DataFrame:
+        """The rows of some writes, each given with its replaced files."""
         spark = self.store.spark
-        if paths:
-            return spark.read.schema(schema).parquet(*paths)
-        return spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
+        if not writes:
+            return spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
+        rows = (
+            spark.read.schema(StructType([*schema, StructField(_WRITE, StringType())]))
+            .option("basePath", f"{self.store.root}/{name}")
+            .parquet(*(self._folder(name, write) for write in writes))
+        )
+        if replaced := [file for files in writes.values() for file in files]:
+            rows = rows.where(~_in_files(replaced))
+        return rows.select(schema.names)
 
 
 class Transaction(Snapshot):
@@ -147,20 +159,27 @@ class Transaction(Snapshot):
         if error is None:
             self.commit()
 
-    def create(self, name: str, schema: StructType, paths: Sequence[str] = ()) -> None:
-        """Add a table unless it exists. It starts with the Parquet data at `paths`, uncopied."""
-        if name not in self.tables:
-            self._point(name, schema, [FileSystem(self.store.spark, p).qualify(p) for p in paths])
+    def create(self, name: str, schema: StructType, layout: Layout = Layout()) -> None:
+        """Add an empty table unless it exists. Every later write keeps to its layout."""
+        entry = {"schema": schema.jsonValue(), "layout": list(layout), "writes": {}}
+        self.tables.setdefault(name, entry)
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        self._point(name, rows.schema, [self._write(name, rows)])
+        """Make the table hold just `rows`. It keeps its declared schema if their columns agree."""
+        self.create(name, rows.schema)
+        writes = self._write(name, gather_partitions(rows, self.layout(name)))
+        agrees = self.schema(name).simpleString() == rows.schema.simpleString()
+        self._point(name, self.schema(name) if agrees else rows.schema, writes)
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows without touching the table's files, and return them as written."""
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add rows without touching the table's files."""
         self.create(name, rows.schema)
-        folder = self._write(name, rows)
-        self._point(name, self._widened(name, rows), [*self.paths(name), folder])
-        return self._scan([folder], rows.schema)
+        writes = self._write(name, gather_partitions(rows, self.layout(name)))
+        self._point(name, self._widened(name, rows), self.tables[name]["writes"] | writes)
+
+    def last_append(self, name: str) -> DataFrame:
+        """The rows of the table's latest write."""
+        return self._scan(name, dict([*self._entry(name)["writes"].items()][-1:]), self.schema(name))
 
     def merge(
         self,
@@ -171,28 +190,26 @@ class Transaction(Snapshot):
     ) -> None:
         """Fold `changes` into a table; `resolve` reduces any set of rows to one row per key.
 
-        A table of many files keeps those that hold no changed key. The others are rewritten in key
-        order, so that changes to neighbouring keys, such as recent dates, go on touching few files.
+        Files that hold no changed key are kept. The others are rewritten by ranges of the key, so
+        that changes to neighbouring keys, such as recent dates, go on touching few files. `changes`
+        are read several times, so they should come from a written table.
         """
         self.create(name, changes.schema)
         schema = self._widened(name, changes)
-        stored = self.read(name, schema)
-        files = {path_from_uri(uri) for uri in stored.inputFiles()}
-        if len(files) <= FEW_FILES:
-            touched = files
-            folder = self._write(name, resolve(stored.unionByName(changes)))
-        else:
-            with temporary_table(resolve(changes)) as winners:
-                touched = _files_holding(stored, winners, key)
-                rows = self._scan(sorted(touched), schema).unionByName(winners)
-                folder = self._write(name, resolve(rows.repartitionByRange(*key)))
-        self._point(name, schema, [*sorted(files - touched), folder])
+        stored, before = self.read(name, schema), self.tables[name]["writes"]
+        hits = _files_holding(stored, changes, key) if before else []
+        rows = resolve(changes)
+        if touched := [file for write in hits for file in write.files]:
+            rows = stored.where(_in_files(touched)).unionByName(rows)
+        kept = {w.write: before[w.write] + sorted(w.files) for w in hits if not w.is_spent}
+        self._point(name, schema, kept | self._write(name, resolve(rows.repartitionByRange(*key))))
 
     def compact(self, name: str, last: int) -> None:
         """Rewrite a table's last so many appends as one, in evenly sized files."""
-        paths, schema = self.paths(name), self.schema(name)
-        folder = self._write(name, self._scan(paths[-last:], schema).hint("rebalance"))
-        self._point(name, schema, [*paths[:-last], folder])
+        writes, schema = list(self._entry(name)["writes"].items()), self.schema(name)
+        rows = self._scan(name, dict(writes[-last:]), schema).hint("rebalance")
+        compacted = self._write(name, gather_partitions(rows, self.layout(name)))
+        self._point(name, schema, dict(writes[:-last]) | compacted)
 
     def commit(self) -> None:
         """Publish all writes at once, on top of whatever was committed to other tables."""
@@ -217,21 +234,41 @@ class Transaction(Snapshot):
         further = [field for field in rows.schema.toNullable() if field.name not in schema.names]
         return StructType(schema.fields + further)
 
-    def _write(self, name: str, rows: DataFrame) -> str:
-        folder = f"{self.store.root}/{name}/{uuid4().hex}"
-        rows.write.parquet(folder)
-        return folder
+    def _write(self, name: str, rows: DataFrame) -> dict[str, list[str]]:
+        write = uuid4().hex
+        write_arranged(rows, self.layout(name), self._folder(name, write))
+        return {write: []}
 
-    def _point(self, name: str, schema: StructType, paths: Sequence[str]) -> None:
-        relative = [path.removeprefix(f"{self.store.root}/") for path in paths]
-        self.tables[name] = {"schema": schema.jsonValue(), "paths": relative}
+    def _point(self, name: str, schema: StructType, writes: dict[str, list[str]]) -> None:
+        self.tables[name] = self.tables[name] | {"schema": schema.jsonValue(), "writes": writes}
 
 
 def _changed(before: dict, after: dict) -> dict:
     return {name: value for name, value in after.items() if before.get(name) != value}
 
 
-def _files_holding(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> set[str]:
-    """The files of `stored` that share a key with `changes`. Only file names are collected."""
-    hits = stored.select(*key, "_metadata.file_path").join(changes, list(key), "semi")
-    return {path_from_uri(row.file_path) for row in hits.select("file_path").distinct().collect()}
+def _in_files(files: Sequence[str]) -> Column:
+    """Whether a row is from one of these files. Spark decides that before it opens any."""
+    return _file_name("_metadata.file_path").isin(files)
+
+
+def _file_name(path: str) -> Column:
+    """A file's name with that of its folder, which is unique in a table."""
+    return F.substring_index(path, "/", -2)
+
+
+def _files_holding(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> list[Row]:
+    """For each write with rows: its `files` that hold a changed key, and whether that is all."""
+    keys = changes.select(*key).distinct().withColumn("is_hit", F.lit(True))
+    return (
+        stored.select(*key, "_metadata.file_path")
+        .join(keys, list(key), "left")
+        .groupBy("file_path")
+        .agg((F.count("is_hit") > 0).alias("is_hit"))
+        .groupBy(F.regexp_extract("file_path", rf".*/{_WRITE}=(\w+)/", 1).alias("write"))
+        .agg(
+            F.collect_list(F.when(F.col("is_hit"), _file_name("file_path"))).alias("files"),
+            F.every("is_hit").alias("is_spent"),
+        )
+        .collect()
+    )

@@ -2,32 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+import threading
+from collections.abc import Callable, Iterable, Mapping
 from functools import cache
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from netcord.concurrency import map_concurrently
 from netcord.schema import FEED_NAMES, STORED_TABLES, TableSpec, schema_of
 from netcord.sources.store import MissingTableError, Snapshot, Store
 from netcord.workspace import new_folder
 
+_VIEW_LOCK = threading.Lock()
 
-class Tables:
-    """DataFrames by table name, each opened on first use: `tables["venues"]`.
 
-    `paths` says, where that is known, which Parquet data holds exactly a table's rows.
-    """
+class Tables:
+    """DataFrames by table name, each opened on first use: `tables["venues"]`."""
 
-    def __init__(
-        self,
-        names: Iterable[str],
-        read: Callable[[str], DataFrame],
-        paths: Mapping[str, Sequence[str]] | None = None,
-    ):
+    def __init__(self, names: Iterable[str], read: Callable[[str], DataFrame]):
         self.names = frozenset(names)
-        self.paths = paths or {}
         self._read = cache(read)
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -47,7 +42,7 @@ class Tables:
         def read(name: str) -> DataFrame:
             return snapshot.read(name, schema_of(name) if name in STORED_TABLES else None)
 
-        return cls(snapshot.tables, read, {name: snapshot.paths(name) for name in snapshot.tables})
+        return cls(snapshot.tables, read)
 
     def replacing(self, **frames: DataFrame) -> Tables:
         """The same bundle with some tables swapped or added, such as one year of the rankings."""
@@ -55,12 +50,8 @@ class Tables:
 
     def overlaid(self, other: Tables) -> Tables:
         """The tables of both bundles; where both have one, that of `other`."""
-        paths = {name: paths for name, paths in self.paths.items() if name not in other.names}
-        return Tables(
-            self.names | other.names,
-            lambda name: other[name] if name in other.names else self[name],
-            {**paths, **other.paths},
-        )
+        names = self.names | other.names
+        return Tables(names, lambda name: other[name] if name in other.names else self[name])
 
 
 Source = str | Tables
@@ -77,16 +68,16 @@ def open_tables(spark: SparkSession, source: Source) -> Tables:
         return Tables.in_snapshot(store.snapshot())
 
     candidates = {name: f"{store.root}/{name}.parquet" for name in (*STORED_TABLES, *FEED_NAMES)}
-    paths = {name: [path] for name, path in candidates.items() if store.files.exists(path)}
+    paths = {name: path for name, path in candidates.items() if store.files.exists(path)}
     if not paths:
         raise MissingTableError(f"Found neither a store nor any table at {source}")
 
     def read(name: str) -> DataFrame:
         # Spark puts the columns that an export is partitioned by last.
         schema = schema_of(name)
-        return spark.read.schema(schema).parquet(*paths[name]).selectExpr(schema.names)
+        return spark.read.schema(schema).parquet(paths[name]).selectExpr(schema.names)
 
-    return Tables(paths, read, paths)
+    return Tables(paths, read)
 
 
 def output_store(spark: SparkSession, root: str | None) -> Store:
@@ -95,28 +86,19 @@ def output_store(spark: SparkSession, root: str | None) -> Store:
 
 
 def working_copy(tables: Tables, specs: Iterable[TableSpec], store: Store) -> Store:
-    """Give `store` a copy of each of the tables that it lacks, and return it.
+    """Write into `store` each of the tables that it lacks, arranged for lookups, and return it.
 
-    A store never changes a file, so the copy of a table on disk shares its files and costs nothing.
-    It stays readable for as long as those files exist.
+    The copy stands by itself: nothing that happens to the source afterwards changes it.
     """
     with store.transaction() as transaction:
-        for spec in specs:
-            if spec.name in transaction.tables:
-                continue
-            rows = tables[spec.name].selectExpr(spec.column_names)
-            if spec.name in tables.paths and not _is_partitioned(rows):
-                transaction.create(spec.name, spec.schema, tables.paths[spec.name])
-            else:
-                transaction.create(spec.name, spec.schema)
-                transaction.append(spec.name, rows)
-    return store
 
+        def copy(spec: TableSpec) -> None:
+            transaction.create(spec.name, spec.schema, spec.layout)
+            transaction.append(spec.name, tables[spec.name].selectExpr(spec.column_names))
 
-def _is_partitioned(rows: DataFrame) -> bool:
-    """Whether a column lives in folder names, which Spark cannot read along with plain files."""
-    columns = rows.columns
-    return any(f"/{column}=" in uri for uri in rows.inputFiles() for column in columns)
+        lacking = [spec for spec in specs if spec.name not in transaction.tables]
+        map_concurrently(store.spark, copy, lacking)
+    return store
 
 
 def with_name_collation(tables: Tables, collation: str = "UNICODE_CI_AI") -> Tables:
@@ -141,6 +123,8 @@ def run_sql(
     `:name` markers are bound as values, so quotes or SQL words in a parameter are only data.
     """
     tables = open_tables(spark, source)
-    for name in tables.names:
-        tables[name].createOrReplaceTempView(name)
-    return spark.sql(statement, args=dict(parameters or {}))
+    # Views belong to the whole session, and a statement is bound to them as soon as it is parsed.
+    with _VIEW_LOCK:
+        for name in tables.names:
+            tables[name].createOrReplaceTempView(name)
+        return spark.sql(statement, args=dict(parameters or {}))

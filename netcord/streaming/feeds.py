@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from netcord.concurrency import map_concurrently
 from netcord.feeds.admission import assess_batches, batch_rows, feed_batches, sound_rows
 from netcord.feeds.loader import LEDGER_COLUMNS, new_documents, upsert_rows
 from netcord.feeds.mapping import RANKING_ROWS, VENUE_ROWS, Feed
@@ -21,10 +22,10 @@ from netcord.functions.dates import utc_day
 from netcord.operators.observations import IS_KEYED
 from netcord.operators.selection import latest_per_key, top_per_group
 from netcord.schema import SOURCE_ORDER, VENUES
-from netcord.sources.store import Transaction
+from netcord.sources.store import Store, Transaction
 from netcord.sources.tables import Tables
 from netcord.streaming.sink import StoreSink
-from netcord.workspace import temporary_table
+from netcord.workspace import materialize, materialize_and_measure
 
 RANKING_LINES = "ranking_lines"
 RANKING_LINES_LEDGER = "ranking_lines_ledger"
@@ -48,10 +49,10 @@ def append_ranking_lines(documents: DataFrame, root: str) -> DataStreamWriter:
 
     def handle(transaction: Transaction, batch: DataFrame) -> None:
         unseen = new_documents(batch, Tables.in_snapshot(transaction), RANKING_LINES_LEDGER)
-        with temporary_table(batch_rows(unseen, RANKING_ROWS)) as rows:
-            columns = transaction.schema(RANKING_LINES).names
-            transaction.append(RANKING_LINES, sound_rows(rows, RANKING_ROWS).select(columns))
-            transaction.append(RANKING_LINES_LEDGER, assess_batches(rows))
+        rows = materialize(batch_rows(unseen, RANKING_ROWS))
+        lines = sound_rows(rows, RANKING_ROWS).select(transaction.schema(RANKING_LINES).names)
+        appends = [(RANKING_LINES, lines), (RANKING_LINES_LEDGER, assess_batches(rows))]
+        map_concurrently(batch.sparkSession, lambda entry: transaction.append(*entry), appends)
 
     tables = {RANKING_LINES: _LINE_COLUMNS, RANKING_LINES_LEDGER: LEDGER_COLUMNS}
     sink = StoreSink(root, RANKING_LINES, handle, appends_to=list(tables))
@@ -62,9 +63,11 @@ def upsert_venues(documents: DataFrame, root: str) -> DataStreamWriter:
     """Merge valid venue rows into `venues`. A late document never overwrites a newer one's row."""
 
     def handle(transaction: Transaction, batch: DataFrame) -> None:
-        upsert_rows(transaction, VENUES, valid_rows(batch, VENUE_ROWS))
+        upsert_rows(transaction, VENUES, materialize(valid_rows(batch, VENUE_ROWS)))
 
-    return StoreSink(root, VENUES.name, handle).writer(documents, {VENUES.name: VENUES.schema})
+    with Store(documents.sparkSession, root).transaction() as transaction:
+        transaction.create(VENUES.name, VENUES.schema, VENUES.layout)
+    return StoreSink(root, VENUES.name, handle).writer(documents, {})
 
 
 def health_table(feed: Feed) -> str:
@@ -78,7 +81,8 @@ def monitor_health(documents: DataFrame, root: str, feed: Feed) -> DataStreamWri
 
     def handle(transaction: Transaction, batch: DataFrame) -> None:
         unseen = new_documents(batch, Tables.in_snapshot(transaction), ledger)
-        outcomes = transaction.append(ledger, assess_batches(feed_batches(unseen, feed)))
+        transaction.append(ledger, assess_batches(feed_batches(unseen, feed)))
+        outcomes = transaction.last_append(ledger)
         figures = transaction.read(health).unionByName(_document_health(outcomes, feed))
         counts = [F.sum(name).alias(name) for name in figures.columns[2:]]
         transaction.replace(health, figures.groupBy("feed", "fetch_day").agg(*counts))
@@ -114,14 +118,19 @@ def track_weekly_leaders(documents: DataFrame, root: str, k: int = 10) -> DataSt
 
     def handle(transaction: Transaction, batch: DataFrame) -> None:
         lines = valid_rows(batch, RANKING_ROWS).where(IS_KEYED)
-        with temporary_table(lines.select(*key, "points", "rank_pos", *SOURCE_ORDER)) as changes:
-            transaction.merge(WEEKLY_STANDINGS, changes, key, resolve)
-            # The calendar bounds this list, and as literals the dates let Parquet skip the others.
-            days = changes.agg(F.collect_set(F.unix_date("ranking_date"))).first()[0]
-        is_revised = F.col("ranking_date").isin([F.date_from_unix_date(F.lit(day)) for day in days])
-        standings = transaction.read(WEEKLY_STANDINGS).where(is_revised)
+        changes, span = materialize_and_measure(
+            lines.select(*key, "points", "rank_pos", *SOURCE_ORDER),
+            first=F.min(F.unix_date("ranking_date")),
+            last=F.max(F.unix_date("ranking_date")),
+        )
+        transaction.merge(WEEKLY_STANDINGS, changes, key, resolve)
+        # As literals, the first and last date let Parquet skip the files of all others.
+        bounds = (F.date_from_unix_date(F.lit(day)) for day in span.values())
+        dates = changes.select("ranking_date").distinct()
+        standings = transaction.read(WEEKLY_STANDINGS).where(F.col("ranking_date").between(*bounds))
+        standings = standings.join(dates, "ranking_date", "semi")
         revised = top_per_group(standings, ["ranking_date"], [F.desc("points"), "competitor_id"], k)
-        others = transaction.read(WEEKLY_LEADERS).where(~is_revised)
+        others = transaction.read(WEEKLY_LEADERS).join(dates, "ranking_date", "anti")
         transaction.replace(WEEKLY_LEADERS, others.unionByName(revised.select(others.columns)))
 
     sink = StoreSink(root, WEEKLY_LEADERS, handle)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from netcord.sources.feed_files import follow_bundles, landing_reader, write_bundles
 from netcord.sources.filesystem import FileSystem
 from netcord.workspace import new_folder
 
@@ -16,17 +17,15 @@ def read_landing(
     spark: SparkSession, folder: str, schema: StructType, max_bytes: int | None = None
 ) -> DataFrame:
     """Stream the Parquet files that appear at any depth of a folder, `max_bytes` per batch."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if max_bytes:
-        reader = reader.option("maxBytesPerTrigger", max_bytes)
-    return reader.parquet(folder)
+    return landing_reader(spark, max_bytes).schema(schema).parquet(folder)
 
 
-def deliver(rows: DataFrame, instalments: int) -> Iterator[DataFrame]:
+def deliver(rows: DataFrame, instalments: int, as_json: bool = False) -> Iterator[DataFrame]:
     """Land all rows in a new folder in instalments, yielding the stream over it after each.
 
     Rows are dealt out in turn, so the stream gets them out of order, and gets the copies of a
-    document in different batches. The folder is removed when the application ends.
+    document in different batches. They land as Parquet, or documents `as_json` in bundles. The
+    folder is removed when the application ends.
     """
     spark = rows.sparkSession
     root = new_folder(spark, "deliveries")
@@ -34,8 +33,12 @@ def deliver(rows: DataFrame, instalments: int) -> Iterator[DataFrame]:
     files.make_folder(f"{root}/landed")
     files.remove_at_exit(root)
     dealt = rows.withColumn("instalment", F.monotonically_increasing_id() % instalments)
-    dealt.write.partitionBy("instalment").parquet(f"{root}/waiting")
-    stream = read_landing(spark, f"{root}/landed", rows.schema)
+    if as_json:
+        write_bundles(dealt, f"{root}/waiting", "instalment")
+        stream = follow_bundles(spark, f"{root}/landed")
+    else:
+        dealt.write.partitionBy("instalment").parquet(f"{root}/waiting")
+        stream = read_landing(spark, f"{root}/landed", rows.schema)
     for number in range(instalments):
         waiting = f"{root}/waiting/instalment={number}"
         if files.exists(waiting):

@@ -39,18 +39,19 @@ def track_country_figures(
 ) -> DataStreamWriter:
     """Keep each country's ranking rows, points and latest date in `country_figures`.
 
-    The stream's state is one row of totals per competitor. Joining those to `competitors` instead
-    of the raw rows keeps a hot competitor out of the join, which a stream could not split.
+    A batch is totalled per competitor, which keeps a hot one out of the join with `competitors`,
+    and added to the stored country rows. So its cost does not grow with what came before it.
     """
 
-    def handle(transaction: Transaction, totals: DataFrame) -> None:
-        figures = add_up_totals(totals.join(competitors, "competitor_id"), ["country"])
+    def handle(transaction: Transaction, batch: DataFrame) -> None:
+        stored = transaction.read(COUNTRY_FIGURES).drop("avg_points")
+        added = totals_per_competitor(batch).join(competitors, "competitor_id")
+        figures = add_up_totals(stored.unionByName(added.select(stored.columns)), ["country"])
         figures = figures.withColumn("avg_points", F.expr("total_points / ranking_rows"))
         transaction.replace(COUNTRY_FIGURES, figures.to(transaction.schema(COUNTRY_FIGURES)))
 
     sink = StoreSink(root, COUNTRY_FIGURES, handle)
-    writer = sink.writer(totals_per_competitor(rankings), {COUNTRY_FIGURES: _COUNTRY_COLUMNS})
-    return writer.outputMode("complete")
+    return sink.writer(rankings, {COUNTRY_FIGURES: _COUNTRY_COLUMNS})
 
 
 def track_current_standings(rankings: DataFrame, root: str) -> DataStreamWriter:

@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from netcord.concurrency import map_concurrently
+from netcord.feeds.loader import ledger_name, pending_feeds
 from netcord.feeds.mapping import FEEDS, Feed
 from netcord.operators.selection import union_all
 from netcord.schema import VENUES
 from netcord.sources.tables import Source, open_tables, output_store, working_copy
-from netcord.streaming import feeds, rankings
+from netcord.streaming import feeds, loading, rankings
 from netcord.streaming.landing import deliver
 from netcord.streaming.sink import last_batch
 
@@ -27,17 +28,38 @@ INSTALMENTS = 3
 StreamingJob = Callable[[DataFrame, str], DataStreamWriter]
 
 
-def replay(rows: DataFrame, job: StreamingJob, table: str, root: str | None = None) -> DataFrame:
+def replay(
+    rows: DataFrame, job: StreamingJob, table: str, root: str | None = None, as_json: bool = False
+) -> DataFrame:
     """Stream all `rows` through `job(stream, root)`, and return the `table` that it maintains."""
     spark = rows.sparkSession
     store = output_store(spark, root)
     if last_batch(store.snapshot(), table) >= 0:
         raise ValueError(f"A stream has already written {table} in {store.root}")
-    for stream in deliver(rows, INSTALMENTS):
+    for stream in deliver(rows, INSTALMENTS, as_json):
         job(stream, store.root).trigger(availableNow=True).start().awaitTermination()
     return store.read(table)
 
 
+def stream_landed_feeds(
+    spark: SparkSession, source: Source, output: str | None = None
+) -> DataFrame:
+    """Land the feeds as JSON and follow them into a copy of the six tables, one stream per feed.
+
+    A batch waits until the rows that it points at have come. Returns each batch's status, its rows,
+    and how many of them stand in the table.
+    """
+    tables, store = open_tables(spark, source), output_store(spark, output)
+
+    def follow(feed: Feed) -> DataFrame:
+        working_copy(tables, [mapping.table for mapping in feed.mappings], store)
+        job = partial(loading.load_live, feed=feed)
+        replay(pending_feeds(tables)[feed.name], job, ledger_name(feed), store.root, as_json=True)
+        return loading.batch_statuses(store.snapshot(), feed)
+
+    return union_all(map_concurrently(spark, follow, FEEDS))
+
+
 def stream_append_rankings(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:

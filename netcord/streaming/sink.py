@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from netcord.sources.store import Snapshot, Store, Transaction
+from netcord.workspace import scratch_scope
 
 BATCHES_PER_COMPACTION = 100
 
@@ -33,17 +34,16 @@ class StoreSink:
     handle: Callable[[Transaction, DataFrame], None]
     appends_to: Sequence[str] = ()
 
-    def writer(self, stream: DataFrame, tables: Mapping[str, StructType | str]) -> DataStreamWriter:
+    def writer(self, stream: DataFrame, tables: Mapping[str, str]) -> DataStreamWriter:
         """Create the given tables if they are absent, and return a writer to start."""
         with Store(stream.sparkSession, self.root).transaction() as transaction:
-            for table, schema in tables.items():
-                is_ddl = isinstance(schema, str)
-                transaction.create(table, StructType.fromDDL(schema) if is_ddl else schema)
+            for table, columns in tables.items():
+                transaction.create(table, StructType.fromDDL(columns))
         checkpoint = f"{self.root}/_streams/{self.name}"
         return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(self.apply)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        with Store(batch.sparkSession, self.root).transaction() as transaction:
+        with scratch_scope(), Store(batch.sparkSession, self.root).transaction() as transaction:
             if number <= last_batch(transaction, self.name):
                 # Stateful operators only save their state once the batch has been read to its end.
                 batch.write.format("noop").mode("append").save()

@@ -5,7 +5,8 @@ from __future__ import annotations
 import re
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
 
@@ -15,6 +16,8 @@ from netcord.sources.filesystem import FileSystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may go without one."""
@@ -37,13 +40,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Write `rows` to the shared folder and read them back.
 
     This cuts lineage, and unlike a checkpoint it leaves later steps with column pruning and a true
-    size to choose joins by. The folder made here is removed when the application ends.
+    size to choose joins by. The folder made here is removed at the end of the enclosing
+    `scratch_scope`, or else of the application.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
-    written = _write_and_read(rows, folder)
-    FileSystem(spark, folder).remove_at_exit(folder)
-    return written
+    files, scope = FileSystem(spark, folder), _SCOPE.get()
+    if scope:
+        scope.callback(files.remove, folder)
+    rows.write.parquet(folder)
+    if not scope:
+        files.remove_at_exit(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def materialize_and_measure(
@@ -59,16 +67,15 @@ def materialize_and_measure(
 
 
 @contextmanager
-def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like `materialize`, but removing its folder after the block, as a long-lived stream must."""
-    spark = rows.sparkSession
-    folder = new_folder(spark, "step")
-    try:
-        yield _write_and_read(rows, folder)
-    finally:
-        FileSystem(spark, folder).remove(folder)
+def scratch_scope() -> Iterator[None]:
+    """Remove what this thread materializes in the block afterwards, as a long-lived stream must."""
+    with ExitStack() as scope:
+        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+        yield
 
 
-def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+@contextmanager
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` in a `scratch_scope` of its own."""
+    with scratch_scope():
+        yield materialize(rows)

@@ -58,8 +58,15 @@ def export(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def samples():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample(samples):
+    return str(samples / "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
 from functools import cache
+from typing import NamedTuple
 
 from netcord.schema import STORED_TABLES
 from tests.support import read_table
@@ -16,19 +17,60 @@ FEED_TABLES = {
     "ranking_feed": ("competitors", "competitor_rankings"),
 }
 
-# For each table, its feed columns in order: alternatives separated by "|", with JSON constants
-# after "=" and a length limit after ":".
-_COUNTRY = 'country.name|country_name|="" country.code|country_code|="UNK"'
+
+class Default(NamedTuple):
+    value: object
+
+
+class Prefix(NamedTuple):
+    path: str
+    length: int
+
+
+BLANK, ZERO = Default(""), Default(0)
+
+# Where each column of each table comes from, best first.
 ALTERNATIVES = {
-    "categories": 'id name|category_name|=""',
-    "competitions": """id|competition_id name|competition_name|="" parent_id
-        type|competition_type|="" gender|gender_type|="" category_id|category.id""",
-    "complexes": 'id name|complex_name|=""',
-    "venues": f"""id name|venue_name|="" city.name|city_name|="" {_COUNTRY} timezone|tz|=""
-        complex_id|complex.id""",
-    "competitors": f'id name|full_name|="" {_COUNTRY} abbreviation|abbr|name:10|=""',
-    "competitor_rankings": """rank movement|=0 points|=0 competitions_played|competitions|=0
-        competitor.id|competitor_id ranking_date|=null""",
+    "categories": {
+        "category_id": ["id"],
+        "category_name": ["name", "category_name", BLANK],
+    },
+    "competitions": {
+        "competition_id": ["id", "competition_id"],
+        "competition_name": ["name", "competition_name", BLANK],
+        "parent_id": ["parent_id"],
+        "type": ["type", "competition_type", BLANK],
+        "gender": ["gender", "gender_type", BLANK],
+        "category_id": ["category_id", "category.id"],
+    },
+    "complexes": {
+        "complex_id": ["id"],
+        "complex_name": ["name", "complex_name", BLANK],
+    },
+    "venues": {
+        "venue_id": ["id"],
+        "venue_name": ["name", "venue_name", BLANK],
+        "city_name": ["city.name", "city_name", BLANK],
+        "country_name": ["country.name", "country_name", BLANK],
+        "country_code": ["country.code", "country_code", Default("UNK")],
+        "timezone": ["timezone", "tz", BLANK],
+        "complex_id": ["complex_id", "complex.id"],
+    },
+    "competitors": {
+        "competitor_id": ["id"],
+        "name": ["name", "full_name", BLANK],
+        "country": ["country.name", "country_name", BLANK],
+        "country_code": ["country.code", "country_code", Default("UNK")],
+        "abbreviation": ["abbreviation", "abbr", Prefix("name", 10), BLANK],
+    },
+    "competitor_rankings": {
+        "rank_pos": ["rank"],
+        "movement": ["movement", ZERO],
+        "points": ["points", ZERO],
+        "competitions_played": ["competitions_played", "competitions", ZERO],
+        "competitor_id": ["competitor.id", "competitor_id"],
+        "ranking_date": ["ranking_date", Default(None)],
+    },
 }
 
 
@@ -77,11 +119,16 @@ def as_date(value):
 
 
 def choose(item, alternatives):
-    for alternative in alternatives.split("|"):
-        path, _, length = alternative.partition(":")
-        value = json.loads(path[1:]) if path.startswith("=") else follow(item, path)
+    for alternative in alternatives:
+        match alternative:
+            case Default(value):
+                return value
+            case Prefix(path, length):
+                value = as_text(follow(item, path) or "")[:length]
+            case path:
+                value = follow(item, path)
         if value:
-            return as_text(value)[: int(length)] if length else value
+            break
     return value
 
 
@@ -114,8 +161,8 @@ def items_of(content, table):
 def typed_row(item, table):
     columns = [column for column in STORED_TABLES[table].columns if column.name != "rank_id"]
     row = {"problems": {}}
-    for column, alternatives in zip(columns, ALTERNATIVES[table].split(), strict=True):
-        chosen = choose(item, alternatives)
+    for column in columns:
+        chosen = choose(item, ALTERNATIVES[table][column.name])
         value = {"string": as_text, "int": as_int, "date": as_date}[column.data_type](chosen)
         row[column.name] = value
         if value is None and chosen is not None:

@@ -11,7 +11,9 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from netcord import Store
 from netcord.schema import FEED_NAMES, STORED_TABLES, schema_of
+from netcord.streaming.landing import read_landing
 
 SCHEMAS = {name: schema_of(name) for name in (*STORED_TABLES, *FEED_NAMES)}
 
@@ -39,6 +41,30 @@ class Runs:
         return job(spark, source, **({"output": self.output(job)} if writes else {})).toArrow()
 
 
+class Deliveries:
+    """Lands one file at a time and runs a job until it has taken it."""
+
+    def __init__(self, spark, folder, table, job):
+        self.table, self.job, self.folder = table, job, folder
+        (folder / "landing").mkdir()
+        self.stream = read_landing(spark, str(folder / "landing"), schema_of(table))
+        self.store = Store(spark, str(folder / "store"))
+        self.count = 0
+
+    def land(self, *rows):
+        write_table(self.folder / "landing" / f"{self.count}.parquet", self.table, rows)
+        self.count += 1
+        self.run()
+
+    def run(self):
+        self.job(self.stream, self.store.root).trigger(availableNow=True).start().awaitTermination()
+
+    def forget_last_batch(self):
+        """As if the process had died after the store's commit and before Spark's own."""
+        for record in self.folder.glob(f"store/_streams/*/commits/*{self.count - 1}*"):
+            record.unlink()
+
+
 def write_table(path, name, rows):
     schema = to_arrow_schema(SCHEMAS[name])
     pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], schema), path)
@@ -84,3 +110,8 @@ def assert_rows(result, expected):
     )
     surplus, lacking = list(found - wanted), list(wanted - found)
     assert not surplus and not lacking, f"unexpected: {surplus[:5]}\nmissing: {lacking[:5]}"
+
+
+def files_read(rows):
+    """The files that the rows of a scan come from."""
+    return {path for (path,) in rows.select("_metadata.file_path").distinct().collect()}

@@ -65,7 +65,7 @@ def test_stream_takes_what_has_landed_and_leaves_obsolete_folders(spark, tmp_pat
     landing, store = tmp_path / "landing", Store(spark, str(tmp_path / "store"))
     landing.mkdir()
     for n in (1, 2):
-        body = f'{{"items": [{{"venues": [{{"id": "v{n}"}}]}}]}}'
+        body = f'{{"items": [{{"venues": [{{"id": "v1"}}, {{"id": "v{n}"}}]}}]}}'
         write_table(landing / f"{n}.parquet", "complex_feed", [(n, at(1), body)])
     follow = ["stream", "upsert_venues", "--landing", str(landing), "--store", store.root]
     assert main([*follow, "--batch-bytes", "1"]) == 0

@@ -1,18 +1,22 @@
 """Loading feeds batch by batch gives what applying the documents one after another gives."""
 
 import json
+import re
 from collections import Counter, defaultdict
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from netcord import Store, open_tables
-from netcord.feeds.loader import FeedLoad, ledger_name
+from netcord.feeds import cascade
+from netcord.feeds.loader import FeedLoad, UnreadableDocumentsError, ledger_name
 from netcord.feeds.mapping import RANKING_FEED
 from netcord.operators.ordered import ROWS_PER_BLOCK_SETTING
 from netcord.plans import loads
 from netcord.plans.feed_audits import batch_load_report
-from netcord.schema import FEED_NAMES, STORED_TABLES
+from netcord.plans.rankings import latest_top_points
+from netcord.schema import COMPETITIONS, FEED_NAMES, RANKINGS, STORED_TABLES, VENUES
 from tests.slow_feeds import read_feeds
 from tests.support import assert_rows, at, records, tuples, write_table
 
@@ -24,6 +28,7 @@ JOBS_UNDER_TEST = [
     loads.load_rankings_feed,
     loads.feed_to_leaderboard,
     loads.resume_stopped_load,
+    loads.lookups_after_loads,
 ]
 
 
@@ -96,6 +101,73 @@ def test_a_long_cascade_of_rejections(spark, export, settings, rows_per_block):
     assert_rows(loaded, [(n,) for n in range(900, 1000)])
 
 
+def test_a_cascade_replays_each_block_about_twice(spark, export, settings, monkeypatch):
+    settings({ROWS_PER_BLOCK_SETTING: 100})
+    replay, replayed = cascade._replay_blocks, Counter()
+
+    def counted(events):
+        replayed[blocks] += events.count()
+        return replay(events)
+
+    monkeypatch.setattr(cascade, "_replay_blocks", counted)
+    for blocks in (4, 12):
+        chain = [document(n, {"id": f"c{n}", "parent_id": f"c{n - 1}"}) for n in range(50 * blocks)]
+        report = batch_load_report(spark, export(competition_feed=chain))
+        assert report.where("status = 'rejected'").count() == len(chain)
+        assert replayed[blocks] <= 2 * 100 * blocks
+
+
+def test_lookups_after_two_loads(folder, runs):
+    competitions = with_parent(folder, "competitions", "categories", "category_id", "category_name")
+    rows = named_rankings(folder)
+    latest = max((row["ranking_date"] for row in rows if row["ranking_date"]), default="never")
+    leaders = {row["competitor_id"] for row in records(runs[loads.feed_to_leaderboard])}
+    expected = [
+        ("category", row["competition_id"], row["competition_name"], None, None)
+        for row in competitions
+        if row["category_name"] == "ITF Men"
+    ]
+    for row in read_feeds(folder).tables["venues"].values():
+        if row["country_code"] == "CHL":
+            expected.append(("country", row["venue_id"], row["venue_name"], None, None))
+    for row in rows:
+        figures = str(row["rank_id"]), row["name"], row["points"], row["ranking_date"]
+        if row["ranking_date"] == latest:
+            expected.append(("latest_week", *figures))
+        if row["competitor_id"] in leaders:
+            expected.append(("leader_history", *figures))
+    assert_rows(runs[loads.lookups_after_loads], expected)
+
+
+def test_loads_keep_the_lookup_layout(spark, folder, empty, runs, capsys):
+    root = runs.output(loads.lookups_after_loads)
+    for table in (COMPETITIONS, VENUES, RANKINGS):
+        for path in Path(root, table.name).glob("**/part-*.parquet"):
+            values = pq.ParquetFile(path).read()[table.layout.sort_by].drop_null().to_pylist()
+            assert values == sorted(values)
+    latest_top_points(spark, root).explain("formatted")
+    pruned = re.search(r"PartitionFilters: .*ranking_date#\d+ = Subquery", capsys.readouterr().out)
+    assert pruned or folder == empty
+
+
+def test_a_copy_outlives_changes_to_its_source(spark, export, tmp_path):
+    stored = [(1, 1, 0, 0, 0, None, None)]
+    source = export(competitor_rankings=stored, ranking_feed=[document(1, {"rank": 2})])
+    loads.load_all_feeds(spark, source, str(tmp_path))
+    write_table(Path(source, f"{RANKINGS.name}.parquet"), RANKINGS.name, [(2, 9, 0, 0, 0, "", None)])
+    assert_rows(Store(spark, tmp_path).read(RANKINGS.name)["rank_id", "rank_pos"], [(1, 1), (2, 2)])
+
+
+def test_an_unreadable_document_stays_pending_while_the_others_load(spark, export, tmp_path):
+    abyss = 2, at(1), '{"items": [{"rank": 2}], "extra": ' + "[" * 50_000 + "]" * 50_000 + "}"
+    source = export(ranking_feed=[document(1, {"rank": 1}), abyss])
+    store = Store(spark, str(tmp_path))
+    for _ in range(2):
+        with pytest.raises(UnreadableDocumentsError, match=r"\[2\]"):
+            FeedLoad(store, RANKING_FEED, open_tables(spark, source)["ranking_feed"]).run()
+        assert tuples(store.read(RANKINGS.name).select("rank_pos")) == [(1,)]
+
+
 def test_leaderboard_after_loading(folder, runs):
     rows = named_rankings(folder)
     latest = max((row["ranking_date"] for row in rows if row["ranking_date"]), default="never")

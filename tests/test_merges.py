@@ -1,6 +1,8 @@
 """The jobs that take a feed row by row."""
 
+import json
 from collections import defaultdict
+from datetime import date
 from itertools import groupby
 from operator import itemgetter
 
@@ -11,7 +13,7 @@ from netcord.operators.ordered import ROWS_PER_BLOCK_SETTING
 from netcord.plans import merges
 from netcord.schema import COMPETITORS, RANKINGS
 from tests.slow_feeds import read_feeds
-from tests.support import assert_rows, tuples
+from tests.support import assert_rows, at, files_read, tuples
 
 competitor_values = itemgetter(*COMPETITORS.column_names)
 competitor_and_date = itemgetter("competitor_id", "ranking_date")
@@ -63,6 +65,15 @@ def test_append_and_quarantine(spark, folder, runs):
     assert_rows(store.read(merges.QUARANTINE), quarantined)
 
 
+def test_appending_again_takes_only_new_documents(spark, export, tmp_path):
+    arrived = [(n, at(1), json.dumps({"items": [{"rank": n}, {"rank": "?"}]})) for n in (1, 2)]
+    for documents, expected in ((arrived[:1], [(1, 1)]), (arrived[:1], []), (arrived, [(2, 2)])):
+        added = merges.append_rankings(spark, export(ranking_feed=documents), str(tmp_path))
+        assert tuples(added.select("rank_id", "rank_pos")) == expected
+    store = Store(spark, str(tmp_path))
+    assert store.read(RANKINGS.name).count() == store.read(merges.QUARANTINE).count() == 2
+
+
 def test_merge_by_date(spark, folder, runs):
     feeds = read_feeds(folder)
     stored = [row for _, row in sorted(feeds.stored[RANKINGS.name].items())]
@@ -87,6 +98,22 @@ def test_merging_by_date_again_changes_no_figure(spark, odd, empty, tmp_path):
         assert {action for (action,) in tuples(again.select("action"))} == actions
 
 
+def test_merging_by_date_folds_in_new_stored_rows_and_spares_other_dates(spark, export, tmp_path):
+    old, recent = date(2024, 1, 1), date(2024, 1, 8)
+    line = {"rank": 1, "points": 7, "competitor_id": "c", "ranking_date": str(recent)}
+    feed = [(1, at(1), json.dumps({"items": [line]}))]
+    stored = [(1, 1, 0, 5, 0, "a", old), (2, 1, 0, 10, 0, "a", recent)]
+    grown = [(n, 1, 0, 99, 0, key, recent) for n, key in enumerate("abc", start=3)]
+    store, untouched = Store(spark, str(tmp_path)), []
+    for rows in (stored, stored + grown):
+        source = export(competitor_rankings=rows, ranking_feed=feed)
+        merged = merges.merge_rankings_by_date(spark, source, store.root)
+        untouched.append(files_read(store.read(merges.RANKINGS_BY_DATE).where("points = 5")))
+    assert_rows(merged["competitor_id", "points"], [("a", 5), ("a", 99), ("b", 99), ("c", 7)])
+    assert_rows(merged, tuples(merges.merge_rankings_by_date(spark, source)))
+    assert untouched[0] == untouched[1]
+
+
 def expected_history(folder):
     feeds = read_feeds(folder)
     sightings = defaultdict(list)

@@ -1,17 +1,21 @@
 """Properties of the physical plans that decide how reports behave on a large cluster."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pytest
 
-from netcord import Tables, open_tables
+from netcord import open_tables
 from netcord.catalog import JOBS
-from netcord.operators import joins
+from netcord.feeds.admission import feed_batches
+from netcord.feeds.mapping import RANKING_FEED
+from netcord.operators import hierarchy, joins
 from netcord.operators.observations import current_week
 from netcord.plans import competitions, countries, dashboard, normalized, rankings, trends, venues
 from netcord.plans.storage import write_lookup_layout
-from netcord.workspace import materialize, shared_folder
+from netcord.workspace import materialize, scratch_scope, shared_folder
 from tests.support import assert_rows, tuples
 
 REPORT_MODULES = (competitions, countries, dashboard, normalized, rankings, trends, venues)
@@ -51,6 +55,7 @@ def lopsided(spark, empty):
     )
     columns = {
         "competitions": ["key", "key", "hot", "''", "''", "hot"],
+        "categories": ["key", "key"],
         "complexes": ["key", "key"],
         "venues": ["key", "key", "''", "''", "''", "''", "hot"],
         "competitors": ["key", "key", "''", "''", "''"],
@@ -58,7 +63,7 @@ def lopsided(spark, empty):
     }
     stored = open_tables(spark, empty)
     frames = {name: rows.selectExpr(columns[name]).toDF(*stored[name].columns) for name in columns}
-    return Tables.of(**frames)
+    return stored.replacing(**frames)
 
 
 @pytest.mark.usefixtures("as_if_huge")
@@ -70,7 +75,15 @@ def test_no_python_no_cross_join_and_no_forced_broadcast(spark, odd, plan, name)
 @pytest.mark.usefixtures("as_if_huge")
 @pytest.mark.parametrize(
     "name",
-    ["competitors_with_rank", "latest_top_points", "parent_child_competitions", "venue_directory"],
+    [
+        "check_foreign_keys",
+        "competitors_with_rank",
+        "inherit_competition_category",
+        "latest_top_points",
+        "load_rankings_feed",
+        "parent_child_competitions",
+        "venue_directory",
+    ],
 )
 def test_a_hot_join_key_is_split(spark, lopsided, plan, name):
     result = JOBS[name](spark, lopsided)
@@ -78,6 +91,21 @@ def test_a_hot_join_key_is_split(spark, lopsided, plan, name):
     assert "skew=true" in plan(result, "simple")
 
 
+@pytest.mark.usefixtures("as_if_huge")
+@pytest.mark.parametrize("name", ["competition_roots", "competition_subtree_totals"])
+def test_a_hot_parent_is_split_while_climbing(spark, lopsided, plan, monkeypatch, name):
+    write, passes = hierarchy.materialize_and_measure, []
+
+    def watched(rows, **metrics):
+        rows.collect()
+        passes.append(plan(rows, "simple"))
+        return write(rows, **metrics)
+
+    monkeypatch.setattr(hierarchy, "materialize_and_measure", watched)
+    JOBS[name](spark, lopsided)
+    assert "skew=true" in passes[0]
+
+
 def test_filters_and_columns_reach_the_scan(spark, sample, plan):
     text = plan(rankings.top_ranked_competitors(spark, sample))
     assert "LessThanOrEqual(rank_pos,5)" in text
@@ -100,8 +128,37 @@ def test_streaks_are_the_same_without_that_filter(spark, odd, monkeypatch):
     assert_rows(trends.top_five_streaks(spark, odd), filtered)
 
 
-def test_filters_do_not_make_a_document_be_parsed_again(spark, sample, plan):
-    assert plan(JOBS["venue_change_log"](spark, sample)).count("parseJson") == 1
+def test_a_countrys_rankings_are_picked_before_they_are_totalled(spark, sample, plan):
+    text = plan(countries.country_total_points(spark, sample), "simple")
+    assert text.index("partial_sum(points") < text.index("LeftSemi")
+
+
+def test_the_leaderboards_bound_reaches_the_scan(spark, sample, plan):
+    assert "LessThanOrEqual(rank_pos," in plan(rankings.ranking_leaderboard(spark, sample))
+
+
+def test_a_search_filters_competitors_before_the_join(spark, sample, plan):
+    text = plan(rankings.search_competitors(spark, sample), "simple")
+    assert text.index("Join") < text.index("Contains")
+
+
+@pytest.mark.parametrize(
+    "name, feeds", [("venue_change_log", 1), ("flatten_feed_items", 3), ("check_feed_columns", 3)]
+)
+def test_a_feed_is_parsed_once(spark, sample, plan, name, feeds):
+    assert len(re.findall(r"parseJson\(concat\(\[, body", plan(JOBS[name](spark, sample)))) == feeds
+
+
+def test_only_repeated_bodies_are_shuffled(spark, sample, plan):
+    batches = feed_batches(open_tables(spark, sample)["ranking_feed"], RANKING_FEED)
+    (below_shuffle,) = plan(batches, "simple").split("Exchange hashpartitioning")[1:]
+    assert "LeftSemi" in below_shuffle and "LeftAnti" not in below_shuffle
+
+
+def test_feed_rows_are_the_same_if_repeated_ids_are_too_many(spark, odd, monkeypatch):
+    expected = tuples(normalized.normalize_rankings(spark, odd))
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
+    assert_rows(normalized.normalize_rankings(spark, odd), expected)
 
 
 def test_the_current_week_is_read_alone_from_the_lookup_layout(spark, odd, plan, tmp_path):
@@ -115,6 +172,14 @@ def test_intermediate_tables_go_to_the_configured_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
+def test_a_scope_removes_its_own_intermediate_tables_only(spark):
+    lasting = materialize(spark.range(1))
+    with scratch_scope():
+        passing = materialize(lasting)
+    exists = [Path(urlsplit(rows.inputFiles()[0]).path).exists() for rows in (lasting, passing)]
+    assert exists == [True, False]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -1,10 +1,11 @@
 """The order and the parameters of reports, which their SQL definitions do not cover."""
 
-from datetime import date
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date, timedelta
 
 import pytest
 
-from netcord import open_tables
+from netcord import Tables, open_tables
 from netcord.catalog import JOBS
 from netcord.operators.joins import SHORTLIST_FACTOR
 from netcord.plans import competitions, countries, rankings, venues
@@ -79,6 +80,14 @@ def test_a_search_folds_its_fragment_and_takes_it_literally(spark, export):
     assert (found("", min_rank=2, max_rank=3), found("", min_points=51)) == ("bc", "")
 
 
+def test_a_spike_in_the_latest_week_is_flagged(spark, export):
+    careers = {"latest": [100, 100, 100, 100_000], "middle": [5, 900, 5], "alone": [100_000]}
+    weeks = [(key, *week) for key, scores in careers.items() for week in enumerate(scores)]
+    rows = [(n, 1, 0, x, 0, key, MONDAY + timedelta(weeks=w)) for n, (key, w, x) in enumerate(weeks)]
+    spikes = JOBS["points_spikes"](spark, export(competitor_rankings=rows))
+    assert_rows(spikes["competitor_id", "points"], [("latest", 100_000), ("middle", 900)])
+
+
 def test_parameters_replace_the_defaults(spark, odd):
     stored = read_table(odd, "competitions")
     singles = [row for row in stored if row["type"] == "singles"]
@@ -107,3 +116,12 @@ def test_sql_parameters_are_only_data(spark, odd):
     assert competitions.run_parameterized_sql(spark, odd, fragment=attack).isEmpty()
     statement = "SELECT :text AS text, count(*) FROM venues WHERE length(venue_id) > :least"
     assert tuples(run_sql(spark, odd, statement, {"text": attack, "least": 2})) == [(attack, 30)]
+
+
+def test_concurrent_statements_read_their_own_sources(spark):
+    def answer(size):
+        source = Tables.of(venues=spark.range(size), complexes=spark.range(1))
+        return run_sql(spark, source, "SELECT count(*) FROM venues").first()[0]
+
+    with ThreadPoolExecutor(8) as pool:
+        assert list(pool.map(answer, range(24))) == list(range(24))

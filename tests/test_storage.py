@@ -2,22 +2,22 @@
 
 import os
 from datetime import datetime, timezone
-from pathlib import Path
 from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
-from netcord import Store, open_tables
+from netcord import open_tables
 from netcord.catalog import JOBS
 from netcord.feeds.mapping import COMPLEX_FEED
 from netcord.plans import publishing, storage
 from netcord.plans.feed_audits import describe_documents
-from netcord.schema import COMPETITIONS, RANKINGS, STORED_TABLES
+from netcord.schema import CATEGORIES, COMPETITIONS, RANKINGS, STORED_TABLES, VENUES
 from netcord.sources.database import Database
+from netcord.sources.editions import EARLIER_EDITIONS
 from netcord.sources.feed_files import read_bundles, read_responses, write_bundles
-from netcord.sources.layout import LOOKUP_LAYOUTS
 from netcord.sql_definitions import sql_definitions
 from tests.support import assert_rows, at, query_duckdb, read_table, records, tuples
 
@@ -43,9 +43,10 @@ def test_a_created_store_describes_itself(spark, folder, tmp_path):
 
 
 def test_lookup_layouts_keep_all_rows_in_lookup_order(spark, odd, tmp_path):
-    storage.write_lookup_layout(spark, odd, str(tmp_path))
-    for layout in LOOKUP_LAYOUTS:
-        name = layout.table.name
+    for _ in range(2):
+        storage.write_lookup_layout(spark, odd, str(tmp_path))
+    for table in (COMPETITIONS, VENUES, RANKINGS):
+        name, layout = table.name, table.layout
         assert_rows(open_tables(spark, str(tmp_path))[name], read_table(odd, name))
         for path in tmp_path.glob(f"{name}.parquet/**/part-*.parquet"):
             values = pq.ParquetFile(path).read()[layout.sort_by].drop_null().to_pylist()
@@ -65,6 +66,14 @@ def test_a_second_export_reads_back_intact(spark, odd, rows_per_connection):
         assert_rows(read_back, read_table(odd, name))
 
 
+def test_text_keys_are_shared_evenly_among_connections(spark, export):
+    rows = [(f"{first}{second}", "") for first in "abcd" for second in "vwxyz"] + [("z'\\", "")]
+    categories = open_tables(spark, export(categories=rows))["categories"]
+    read_back = embedded_database(rows_per_connection=7).export(categories, CATEGORIES)
+    assert_rows(read_back, rows)
+    assert_rows(read_back.groupBy(F.spark_partition_id()).count(), [(0, 7), (1, 7), (2, 7)])
+
+
 def test_reports_compare_exactly_whatever_the_database_does(spark, odd):
     database = embedded_database()
     for table in STORED_TABLES.values():
@@ -107,26 +116,27 @@ def test_bundles_keep_bodies_and_times(spark, odd, export, tmp_path):
 def test_one_response_per_file(spark, tmp_path):
     # Made up for the test: a response over several lines, an error page and a wrong encoding.
     files = {"1.json": b'{\n"items": [{}]\n}', "later/20.json": b"<html>", "3.json": b'{"\xe9": 1}'}
-    for name, content in files.items():
+    for name, content in (files | {"later/4.json": b"", "_SUCCESS": b"", "5.txt": b""}).items():
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_bytes(content)
         os.utime(tmp_path / name, (0, at(3).timestamp()))
     documents = read_responses(spark, str(tmp_path))
     assert {row["fetched_at"] for row in records(documents)} == {at(3)}
     statuses = describe_documents(documents, COMPLEX_FEED).select("doc_id", "status")
-    assert_rows(statuses, [(1, "ok"), (20, "corrupt"), (3, "corrupt")])
+    assert_rows(statuses, [(1, "ok"), (20, "corrupt"), (3, "corrupt"), (4, "corrupt")])
 
     (tmp_path / "notes.json").write_text("{}")
     with pytest.raises(PySparkException, match="notes.json"):
         read_responses(spark, str(tmp_path)).collect()
 
 
-def test_published_reports(spark, folder, tmp_path):
+def test_published_reports(spark, folder, odd, tmp_path):
+    publishing.publish_analysis_reports(spark, odd, str(tmp_path))
     summary = publishing.publish_analysis_reports(spark, folder, str(tmp_path))
     expected = []
     for name in publishing.ANALYSIS_REPORTS:
         rows = query_duckdb(folder, sql_definitions()[name])
-        assert_rows(spark.read.parquet(f"{tmp_path}/{name}/*"), tuples(rows))
+        assert_rows(spark.read.parquet(f"{tmp_path}/{name}"), tuples(rows))
         expected.append((name, rows.num_rows, ",".join(rows.column_names)))
     assert len(expected) == 20
     assert_rows(summary, expected)
@@ -136,5 +146,17 @@ def test_a_refresh_replaces_the_dashboard(spark, odd, empty, tmp_path):
     for source in (odd, empty):
         figures = publishing.refresh_dashboard(spark, source, str(tmp_path))
     assert_rows(figures, tuples(query_duckdb(empty, sql_definitions()["refresh_dashboard"])))
-    assert Store(spark, str(tmp_path)).read("venue_list").isEmpty()
-    assert len([path for path in Path(tmp_path).iterdir() if path.name != "_manifests"]) == 10
+    assert spark.read.parquet(f"{tmp_path}/venue_list").isEmpty()
+    (earlier,) = (tmp_path / EARLIER_EDITIONS).iterdir()
+    assert len(pq.read_table(earlier / "venue_list")) == len(read_table(odd, "venues"))
+    assert len(list(earlier.iterdir())) == len(list(tmp_path.iterdir())) - 1 == 10
+
+
+def test_a_failed_report_leaves_the_published_ones(spark, tmp_path):
+    publishing.publish(spark, None, {"a": lambda *_: spark.range(1)}, str(tmp_path))
+    failing = spark.range(1).selectExpr("int(raise_error('disk full')) AS id")
+    reports = {"a": lambda *_: spark.range(5), "b": lambda *_: failing}
+    with pytest.raises(PySparkException, match="disk full"):
+        publishing.publish(spark, None, reports, str(tmp_path))
+    assert [path.name for path in tmp_path.iterdir()] == ["a"]
+    assert spark.read.parquet(f"{tmp_path}/a").count() == 1

@@ -8,9 +8,9 @@ from pyspark.errors import PySparkException
 from netcord import Store, Tables, open_tables
 from netcord.operators.selection import latest_per_key
 from netcord.schema import CATEGORIES, VENUES
-from netcord.sources.store import FEW_FILES, ConcurrentWriteError, MissingTableError
+from netcord.sources.store import ConcurrentWriteError, MissingTableError
 from netcord.sources.tables import working_copy
-from tests.support import assert_rows, read_table, tuples
+from tests.support import assert_rows, files_read, read_table, tuples
 
 
 @pytest.fixture
@@ -76,18 +76,19 @@ def test_writers_clash_only_on_the_same_table(spark, store):
     assert [store.read(name).count() for name in "ab"] == [1, 1]
 
 
-def test_a_merge_rewrites_only_the_files_with_changed_keys(spark, store):
-    files = 2 * FEW_FILES
+@pytest.mark.parametrize("files", [3, 40])
+def test_a_merge_rewrites_only_the_files_with_changed_keys(spark, store, files):
     with store.transaction() as transaction:
         transaction.replace("t", spark.range(0, 10 * files, 1, files).selectExpr("id", "5 AS turn"))
-    before = set(store.read("t").inputFiles())
+    before = files_read(store.read("t"))
     changes = spark.sql("SELECT * FROM VALUES (3L, 6), (3L, 7), (25L, 4), (999L, 1) AS (id, turn)")
     resolve = partial(latest_per_key, key=["id"], order=["turn"])
     for batch in (changes, changes.where("id > 5000")):
         with store.transaction() as transaction:
             transaction.merge("t", batch, ["id"], resolve)
     assert_rows(store.read("t"), (dict.fromkeys(range(10 * files), 5) | {3: 7, 999: 1}).items())
-    assert len(before - set(store.read("t").inputFiles())) == 2
+    assert len(before - files_read(store.read("t"))) == 2
+    assert store.files.read_text(store.manifest_path(store.version())).count("part-") == 2
     assert store.snapshot().obsolete_folders() == []
 
 
@@ -110,12 +111,12 @@ def test_a_store_can_be_moved(spark, tmp_path):
     assert tuples(Store(spark, str(tmp_path / "new")).read("t")) == [(0,)]
 
 
-def test_a_working_copy_shares_files_on_disk_and_writes_other_frames(spark, odd, tmp_path):
+def test_a_working_copy_has_files_of_its_own_and_is_made_once(spark, odd, tmp_path):
     on_disk = open_tables(spark, odd)
     tables = on_disk.replacing(categories=on_disk["categories"].where("category_id = 'k3'"))
     store = working_copy(tables, [VENUES, CATEGORIES], Store(spark, str(tmp_path)))
     assert_rows(store.read("venues"), read_table(odd, "venues"))
-    assert not (tmp_path / "venues").exists()
+    assert all(str(tmp_path) in path for path in files_read(store.read("venues")))
 
     working_copy(Tables.of(categories=on_disk["categories"]), [CATEGORIES], store)
     assert tuples(store.read("categories")) == [("k3", "")]

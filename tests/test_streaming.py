@@ -9,11 +9,9 @@ import pytest
 
 from netcord import Store, open_tables
 from netcord.feeds.mapping import RANKING_FEED
-from netcord.schema import schema_of
 from netcord.streaming import feeds, rankings, replays, sink
-from netcord.streaming.landing import read_landing
 from tests.slow_feeds import read_feeds
-from tests.support import assert_rows, at, tuples, write_table
+from tests.support import Deliveries, assert_rows, at, tuples
 
 WEEK_1, WEEK_2, WEEK_3 = date(2025, 1, 6), date(2025, 1, 13), date(2025, 1, 20)
 
@@ -25,30 +23,6 @@ JOBS_UNDER_TEST = [
 ]
 
 
-class Deliveries:
-    """Lands one file at a time and runs a job until it has taken it."""
-
-    def __init__(self, spark, folder, table, job):
-        self.table, self.job, self.folder = table, job, folder
-        (folder / "landing").mkdir()
-        self.stream = read_landing(spark, str(folder / "landing"), schema_of(table))
-        self.store = Store(spark, str(folder / "store"))
-        self.count = 0
-
-    def land(self, *rows):
-        write_table(self.folder / "landing" / f"{self.count}.parquet", self.table, rows)
-        self.count += 1
-        self.run()
-
-    def run(self):
-        self.job(self.stream, self.store.root).trigger(availableNow=True).start().awaitTermination()
-
-    def forget_last_batch(self):
-        """As if the process had died after the store's commit and before Spark's own."""
-        for record in self.folder.glob(f"store/_streams/*/commits/*{self.count - 1}*"):
-            record.unlink()
-
-
 def ranking_document(doc_id, day, **points):
     lines = [
         {"rank": 1, "points": score, "competitor_id": key, "ranking_date": str(WEEK_1)}
@@ -153,6 +127,23 @@ def test_state_survives_a_replayed_batch(spark, export, tmp_path):
     assert tuples(job.store.read(rankings.COUNTRY_FIGURES)) == [("Chile", 2, 15, 7.5, 10, WEEK_2)]
 
 
+def test_a_batch_joins_only_its_own_totals(spark, export, tmp_path, monkeypatch):
+    total, sizes = rankings.totals_per_competitor, []
+
+    def measured(batch):
+        sizes.append(total(batch).count())
+        return total(batch)
+
+    monkeypatch.setattr(rankings, "totals_per_competitor", measured)
+    tables = open_tables(spark, export(competitors=[(key, "", "Chile", "", "") for key in "abc"]))
+    start = partial(rankings.track_country_figures, competitors=tables["competitors"])
+    job = Deliveries(spark, tmp_path, "competitor_rankings", start)
+    job.land(*((n, 1, 0, 10, 0, key, WEEK_1) for n, key in enumerate("abc")))
+    job.land((3, 1, 0, 2, 0, "a", WEEK_2))
+    assert sizes == [3, 1]
+    assert tuples(job.store.read(rankings.COUNTRY_FIGURES)) == [("Chile", 4, 32, 8.0, 10, WEEK_2)]
+
+
 def test_a_redelivery_is_recognised_after_compaction(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(sink, "BATCHES_PER_COMPACTION", 2)
     job = Deliveries(spark, tmp_path, "ranking_feed", feeds.append_ranking_lines)
