@@ -45,8 +45,8 @@ def test_probabilities_add_up_to_one():
         assert toxic[2] > 10 * ordinary[2] > 0
 
 
-def test_held_out_documents_are_classified(spark, sample):
-    folder = sample.replace("sf0.01", "sf0.1")
+def test_held_out_documents_are_classified(spark, samples):
+    folder = str(samples / "sf0.1")
     found = by_id(queries.toxicity_scores(spark, folder))
     assert all(0 <= r.score <= 1 and r.predicted == (r.score >= 0.5) for r in found.values())
     held_out = [row for row in read_table(folder, "labels") if found[row["doc_id"]].held_out]
