@@ -25,7 +25,7 @@ STRETCHES = 1024
 
 def mix_sources(
     docs: DataFrame,
-    target_entropy: float = 0.98,
+    target_entropy: float | None = None,
     max_epochs: float = 2.0,
     budget: int | None = None,
     tokens: Column | None = None,
@@ -78,40 +78,55 @@ def mix_sources(
 
 def temperature_weights(
     totals: DataFrame,
-    target_entropy: float = 0.98,
+    target_entropy: float | None = None,
     max_epochs: float = 2.0,
     budget: int | None = None,
 ) -> DataFrame:
     """(source, tokens, exponent, weight, budget) for those `totals(source, tokens)` with tokens.
 
     The exponent is lowered from 1 until the weights' entropy reaches `target_entropy`, as a share of
-    that of equal weights, or until a source would be read more than `max_epochs` times. The `budget`
-    of tokens defaults to as many as there are; one beyond `max_epochs` of them is an error.
+    that of equal weights, or until a source would be read more than `max_epochs` times. The default
+    target is three quarters of the way there from the corpus's own entropy. The `budget` of tokens
+    defaults to as many as there are; one beyond `max_epochs` of them is an error.
     """
-    if not 0 <= target_entropy <= 1:
+    if target_entropy is not None and not 0 <= target_entropy <= 1:
         raise ValueError("target_entropy must lie between 0 and 1")
     sources, corpus = materialize_and_measure(
         totals.select("source", "tokens").where(F.col("tokens") > 0),
         count=F.count("*"),
         tokens=F.coalesce(F.sum("tokens"), F.lit(0)),
+        entropy=_entropy(F.col("tokens")),
     )
     budget = corpus["tokens"] if budget is None else budget
     if 0 < corpus["tokens"] * max_epochs < budget:
         raise ValueError(f"A budget of {budget} tokens needs more than {max_epochs} epochs")
 
-    low, high, scale = 0.0, 1.0, float(corpus["tokens"])
-    for _ in range(BISECTION_JOBS if corpus["count"] > 1 else 0):
+    exponent, scale = 1.0, float(corpus["tokens"])
+    if corpus["count"] > 1:
+        most = log(corpus["count"])
+        if target_entropy is None:
+            target_entropy = (corpus["entropy"] / most + 3) / 4
+        limits = target_entropy * most, max_epochs / max(budget, 1)
+        exponent, scale = _bisect(sources, scale, *limits)
+    weight = F.pow("tokens", exponent) / scale
+    share = F.least(F.round(weight * budget), F.floor(F.col("tokens") * max_epochs)).cast("long")
+    return sources.withColumns({"exponent": F.lit(exponent), "weight": weight, "budget": share})
+
+
+def _bisect(
+    sources: DataFrame, tokens: float, max_entropy: float, max_epochs_per_token: float
+) -> tuple[float, float]:
+    """The least exponent within both limits, and the sum of the sources' tokens raised to it."""
+    low, high, scale = 0.0, 1.0, tokens
+    for _ in range(BISECTION_JOBS):
         outcomes = _try_exponents(sources, low, high)
         for _ in range(HALVINGS_PER_JOB):
             middle = outcomes[(low + high) / 2]
-            too_even = middle.entropy > target_entropy * log(corpus["count"])
-            if too_even or middle.epochs_per_token * budget > max_epochs:
+            if middle.entropy > max_entropy or middle.epochs_per_token > max_epochs_per_token:
                 low = middle.exponent
             else:
                 high, scale = middle.exponent, middle.scale
-    weight = F.pow("tokens", high) / scale
-    share = F.least(F.round(weight * budget), F.floor(F.col("tokens") * max_epochs)).cast("long")
-    return sources.withColumns({"exponent": F.lit(high), "weight": weight, "budget": share})
+    return high, scale
 
 
 def _try_exponents(sources: DataFrame, low: float, high: float) -> dict:
@@ -124,13 +139,18 @@ def _try_exponents(sources: DataFrame, low: float, high: float) -> dict:
         .groupBy("exponent")
         .agg(
             F.sum(raised).alias("scale"),
-            (F.log(F.sum(raised)) - F.sum(raised * F.log(raised)) / F.sum(raised)).alias("entropy"),
+            _entropy(raised).alias("entropy"),
             (F.max(raised / F.col("tokens")) / F.sum(raised)).alias("epochs_per_token"),
         )
     )
     return {row.exponent: row for row in outcomes.collect()}
 
 
+def _entropy(size: Column) -> Column:
+    """Of the rows' shares of their total size."""
+    return F.log(F.sum(size)) - F.sum(size * F.log(size)) / F.sum(size)
+
+
 def _turn(epoch: str, seed: int) -> Column:
     """When a block comes in a pass over its source, from 0 to 1."""
     return uniform(F.lit(seed), "source", epoch, "block")
