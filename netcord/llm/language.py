@@ -61,13 +61,13 @@ class LanguageIdentifier:
 def fit_language_identifier(
     examples: DataFrame, sample_rows: int = 20_000, units: int = 16, steps: int = 500, seed: int = 0
 ) -> LanguageIdentifier:
-    """Train on at most `sample_rows` of `examples(text, lang)`, about as many of each language.
+    """Train on at most `sample_rows` of `examples(doc_id, text, lang)`, as many of each language.
 
     A sampled row gives one excerpt from anywhere in its text, so the sample's bytes are bounded
     too. Rows without a language or a text teach nothing, and repeated rows count once. Other
     columns are ignored.
     """
-    labelled = examples.select("lang", "text").where(F.col("lang").isNotNull())
+    labelled = examples.select("doc_id", "lang", "text").where(F.col("lang").isNotNull())
     sample = _balanced_excerpts(labelled, sample_rows).sort_by("lang")
     languages, first, sizes = np.unique(
         sample["lang"].to_numpy(), return_index=True, return_counts=True
@@ -98,9 +98,10 @@ def _balanced_excerpts(labelled: DataFrame, limit: int) -> pa.Table:
         F.lit(list(counts)), F.lit([limit / len(counts) / rows for rows in counts.values()])
     )
     slack = F.greatest(F.length("text") - EXCERPT_CHARACTERS, F.lit(0))
-    start = 1 + (uniform("text") * (slack + 1)).cast("int")
-    sample = bounded_sample(labelled.where(F.col("text") != ""), shares[F.col("lang")], limit)
-    return sample.withColumn("text", F.substring("text", start, EXCERPT_CHARACTERS)).toArrow()
+    start = 1 + (uniform("text", "doc_id") * (slack + 1)).cast("int")
+    excerpt = F.substring("text", start, EXCERPT_CHARACTERS)
+    excerpts = labelled.where(F.col("text") != "").withColumn("text", excerpt)
+    return bounded_sample(excerpts, shares[F.col("lang")], limit).toArrow()
 
 
 def _windows(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

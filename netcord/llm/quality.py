@@ -141,9 +141,9 @@ def fit_quality_scorer(
     sample_rows: int = 10_000,
     sample_words: int = 2_000_000,
 ) -> QualityScorer:
-    """Fit the label model on the votes of all `docs(text)`, and the scorer on a sample of them.
+    """Fit the label model on the votes of all `docs(doc_id, text)`, and the scorer on a sample.
 
-    The sample has at most `sample_rows` distinct texts, and fewer if so many texts of average length
+    The sample has at most `sample_rows` distinct rows, and fewer if so many texts of average length
     would exceed `sample_words`. Texts without words teach nothing, and other columns are ignored.
     With nothing to learn from, every text that has words scores 0.5.
     """
@@ -160,7 +160,7 @@ def fit_quality_scorer(
     share = min(sample_rows / max(texts.sum(), 1), sample_words / max(words.sum(), 1))
     describe = text_function(_feature_lists, "column array<int>, value array<float>")
     sample = (
-        bounded_sample(docs.select("text").dropna(), float(share), sample_rows)
+        bounded_sample(docs.select("doc_id", "text"), float(share), sample_rows)
         .select(vote("text")["votes"].alias("votes"), describe("text").alias("features"))
         .select("votes", "features.*")
         .toArrow()
