@@ -46,10 +46,10 @@ class ByteTagger:
             rate = LEARNING_RATE * (1 - (step - 1) / steps)
             rate *= (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
             gradients = self.gradients(*next_batch())
-            for parameter, gradient, mean, square in zip(self.parameters, gradients, means, squares):
+            for weights, gradient, mean, square in zip(self.parameters, gradients, means, squares):
                 mean += 0.1 * (gradient - mean)
                 square += 0.01 * (gradient**2 - square)
-                parameter -= rate * mean / (np.sqrt(square) + 1e-7)
+                weights -= rate * mean / (np.sqrt(square) + 1e-7)
 
     def gradients(self, windows: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
         """Of the mean cross-entropy per byte, by backpropagation through time."""

@@ -211,7 +211,8 @@ class _BlockReader:
         if tag == "br":
             self._text(" ")
         elif tag not in _EMPTY and not (tag in _INVISIBLE and attributes.endswith("/")):
-            values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
+            pairs = _ATTRIBUTE.findall(attributes)
+            values = {name.lower(): value.strip("\"'") for name, value in pairs}
             self._open.append(_enter(self._open[-1], tag, values))
             self._open_tags[tag] += 1
 

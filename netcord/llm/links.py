@@ -26,7 +26,9 @@ def fold_copies(items: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     fingerprint = F.min(F.when(F.isnotnull("id"), F.col("fingerprint"))).alias("fingerprint")
     members = materialize(items.groupBy("id").agg(fingerprint, F.count("*").alias("n_rows")))
-    groups = members.groupBy("fingerprint").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    groups = members.groupBy("fingerprint").agg(
+        F.min("id").alias("id"), F.count("*").alias("copies")
+    )
     contents = items.groupBy("fingerprint").agg(F.first("content").alias("content"))
     distinct = groups.join(contents, "fingerprint")
     return members, materialize(distinct.select("fingerprint", "id", "copies", "content.*"))

@@ -34,10 +34,10 @@ def mix_sources(
 ) -> DataFrame:
     """The rows of `docs(doc_id, text, source)`, each as often as the mixture uses it.
 
-    See `temperature_weights` for the first three settings. `tokens` is a document's size, by default
-    its words. Every source comes within half a document of its budget. These columns are added,
-    replacing any of the same name: n_tokens, weight (of the source), epoch (the pass, from 0), block,
-    and position, by which to sort for a training order that spreads every source evenly.
+    See `temperature_weights` for the first three settings. `tokens` is a document's size, by
+    default its words. Every source comes within half a document of its budget. These columns are
+    added, replacing any of the same name: n_tokens, weight (of the source), epoch (the pass, from
+    0), block, and position, by which to sort for a training order that spreads every source evenly.
 
     One cut-off per source decides about each row where it lies, so texts are not shuffled unless
     the sources are too many to broadcast. Null is a source like any other. A null or empty text has
@@ -84,10 +84,10 @@ def temperature_weights(
 ) -> DataFrame:
     """(source, tokens, exponent, weight, budget) for those `totals(source, tokens)` with tokens.
 
-    The exponent is lowered from 1 until the weights' entropy reaches `target_entropy`, as a share of
-    that of equal weights, or until a source would be read more than `max_epochs` times. The default
-    target is three quarters of the way there from the corpus's own entropy. The `budget` of tokens
-    defaults to as many as there are; one beyond `max_epochs` of them is an error.
+    The exponent is lowered from 1 until the weights' entropy reaches `target_entropy`, as a share
+    of that of equal weights, or until a source would be read more than `max_epochs` times. The
+    default target is three quarters of the way there from the corpus's own entropy. The `budget` of
+    tokens defaults to as many as there are; one beyond `max_epochs` of them is an error.
     """
     if target_entropy is not None and not 0 <= target_entropy <= 1:
         raise ValueError("target_entropy must lie between 0 and 1")
@@ -166,7 +166,7 @@ def _in_blocks(rows: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
 
 
 def _cut_last_pass(sizes: DataFrame) -> DataFrame:
-    """(source, last_turn, last_draw): the block in which the budget ends, and the last row taken."""
+    """(source, last_turn, last_draw): the block where the budget ends, and the last row taken."""
     size = F.sum("n_tokens").alias("n_tokens")
     turns = sizes.groupBy("source", "rest", "turn").agg(size)
     stretches = turns.withColumn("block", F.floor(F.col("turn") * STRETCHES))

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +25,8 @@ EXPANDED_AT_ONCE = 8
 _NONE = -1
 _NODE = ["shard", "id", "vector"]
 _EDGES = (
-    "slot int, neighbours array<int>, fresh array<boolean>, links array<int>, fresh_links array<int>"
+    "slot int, neighbours array<int>, fresh array<boolean>, links array<int>,"
+    " fresh_links array<int>"
 )
 
 
@@ -131,7 +131,7 @@ def _improve(shard: pa.Table, offers: pa.Table, width: int) -> pa.Table:
         nodes = np.arange(first, min(first + NODES_AT_ONCE, len(shard)))
         own = bounds[first : nodes[-1] + 2]
         received = lists.take(by_origin[own[0] : own[-1]])
-        per_node = pa.ListArray.from_arrays(pc.take(received.offsets, own - own[0]), received.values)
+        per_node = pa.ListArray.from_arrays(received.offsets.take(own - own[0]), received.values)
         slots, usable = _distinct(np.hstack([before[nodes], to_matrix(per_node, fill=_NONE)]))
         scores = _products(points[nodes], points, slots, usable & (slots != nodes[:, None]))
         nearest = np.argsort(-scores, axis=1)[:, : before.shape[1]]

@@ -178,7 +178,9 @@ def build_index(
     fitted on at most `sample_rows` vectors. Queries may be as long as the vectors or `min_width`.
     """
     items = _usable(embeddings).select(
-        "id", vectors.fingerprint("vector").alias("fingerprint"), F.struct("vector").alias("content")
+        "id",
+        vectors.fingerprint("vector").alias("fingerprint"),
+        F.struct("vector").alias("content"),
     )
     members, distinct = fold_copies(items)
     count, width = distinct.agg(F.count("*"), F.max(F.size("vector"))).first()
@@ -199,7 +201,9 @@ def build_index(
     cells, cell_rows = sizes["cell"].to_numpy(), sizes["count"].to_numpy()
     first_shards = offsets_of(-(-cell_rows // shard_rows))
     layout = pa.table({"cell": cells, "first": first_shards[:-1], "shards": np.diff(first_shards)})
-    nodes = placed.join(F.broadcast(placed.sparkSession.createDataFrame(layout)), "cell").selectExpr(
+    # There is a row for each cell, and the sample bounds their number.
+    shards_of_cells = F.broadcast(placed.sparkSession.createDataFrame(layout))
+    nodes = placed.join(shards_of_cells, "cell").selectExpr(
         "first + pmod(xxhash64(id), shards) AS shard", "id", "vector"
     )
     named = members.withColumnRenamed("id", "vec_id").join(distinct, "fingerprint")

@@ -51,7 +51,9 @@ def pack_documents(
     return tokenized.mapInArrow(partial(_cut, part_starts, sequence_length), _PIECES)
 
 
-def assemble_sequences(pieces: DataFrame, sequence_length: int = 1024, pad_id: int = 0) -> DataFrame:
+def assemble_sequences(
+    pieces: DataFrame, sequence_length: int = 1024, pad_id: int = 0
+) -> DataFrame:
     """(sequence_id, n_tokens, boundaries, ids): the pieces joined, and padded to the full length.
 
     `boundaries` lists the offset and doc_id of each piece, from which a trainer masks attention.
@@ -95,7 +97,8 @@ def _cut(
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         parts, part_of = np.unique(batch["part"].to_numpy(), return_inverse=True)
-        begin = np.array([part_starts[part] for part in parts])[part_of] + batch["before"].to_numpy()
+        starts = np.array([part_starts[part] for part in parts])
+        begin = starts[part_of] + batch["before"].to_numpy()
         end = begin + batch["doc_tokens"].to_numpy()
         doc, piece = enumerate_runs((end - 1) // window - begin // window + 1)
         sequence = begin[doc] // window + piece

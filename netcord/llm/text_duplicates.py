@@ -77,8 +77,8 @@ def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
     repeated = affected.where("kept").select("doc_id")
     if not repeated.isEmpty():
         rows = docs.join(broadcast_if_few(repeated), "doc_id", "semi")
-        one_each = rows.groupBy("doc_id").agg(F.max_by(F.struct("*"), F.xxhash64("text")).alias("r"))
-        remaining = remaining.union(one_each.select("r.*"))
+        one = F.max_by(F.struct("*"), F.xxhash64("text")).alias("row")
+        remaining = remaining.union(rows.groupBy("doc_id").agg(one).select("row.*"))
     return remaining.select(*(F.col(f"`{name}`") for name in docs.columns))
 
 

@@ -161,9 +161,9 @@ def fit_toxicity_scorer(
 ) -> ToxicityScorer:
     """Count all of `examples(text, toxic)`, and calibrate on their leave-one-out ratios.
 
-    The smaller class's discount starts at `discount`, or at `discount_share` of its pairs if that is
-    more, and the larger class's at the same share. So the model has at most 10 / `discount_share`
-    counts whatever the corpus. A class keeps only what it has beyond `contrast` times the other's
+    The smaller class's discount starts at `discount`, or at `discount_share` of its pairs if that
+    is more, and the larger class's at the same share. So whatever the corpus, the model has at most
+    10 / `discount_share` counts. A class keeps only what it has beyond `contrast` times the other's
     rate. Pairs, whose counts are estimates, get twice the discount and the contrast squared.
 
     Words are compared without case and punctuation. Rows with a null label or text teach nothing,
@@ -190,10 +190,11 @@ def fit_toxicity_scorer(
 
 
 def _continuation_counts(labelled: DataFrame, least: float) -> DataFrame:
-    """(key, ordinary, toxic) for the totals, all words and contexts, and pairs counted over `least`."""
+    """(key, ordinary, toxic) for the totals, words and contexts, and pairs counted over `least`."""
     sizes = np.geomspace(1, 1e8, 1000)
     expected_bits = (1 - (1 - _BIT_CHANCES) ** sizes[:, None]).sum(axis=1)
-    estimates = F.lit([0, *np.interp(range(1, 65), expected_bits, sizes).round().astype(int).tolist()])
+    size_by_bits = np.interp(range(1, 65), expected_bits, sizes)
+    estimates = F.lit([0, *size_by_bits.round().astype(int).tolist()])
 
     def entry(key: Column | int, counts: list[Column]) -> Column:
         return F.struct(F.lit(key), *counts).cast("struct<key: long, ordinary: int, toxic: int>")

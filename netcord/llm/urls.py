@@ -102,7 +102,7 @@ def segment_names(names: DataFrame, word_counts: DataFrame) -> DataFrame:
     names = names.select("name").where(F.col("name") != "").distinct()
     known = (
         names.selectExpr("name", "explode(sequence(0, length(name) - 1)) AS start")
-        .withColumn("size", F.expr(f"explode(sequence(1, least({LONGEST_WORD}, len(name) - start)))"))
+        .selectExpr("*", f"explode(sequence(1, least({LONGEST_WORD}, len(name) - start))) AS size")
         # The first letter keeps a name in the result even if it holds no known word.
         .where(f"size >= {SHORTEST_WORD} OR start + size = 1")
         .withColumn("word", F.expr("substr(name, start + 1, size)"))

@@ -16,7 +16,8 @@ def prose(seed, words=120, syllables="ta ren mo li sun der ka vo pel ni"):
     """Sentences of invented words, a third of them English function words."""
     chance = random.Random(seed)
     vocabulary = ["".join(parts) for parts in product(syllables.split(), repeat=3)]
-    chosen = [chance.choice(chance.choice([_FUNCTION_WORDS, vocabulary, vocabulary])) for _ in range(words)]
+    pools = [_FUNCTION_WORDS, vocabulary, vocabulary]
+    chosen = [chance.choice(chance.choice(pools)) for _ in range(words)]
     sentences = [" ".join(chosen[at : at + 12]).capitalize() + "." for at in range(0, words, 12)]
     return " ".join(sentences)
 

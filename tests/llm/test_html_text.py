@@ -60,7 +60,7 @@ def test_references_white_space_and_inline_tags():
     assert extract(page) == "a&b <i> été next &amp; last"
 
 
-@pytest.mark.parametrize("tail", ['<a href="x', "<!-- note", "<script>a < b", "<a " * 100_000], ids=len)
+@pytest.mark.parametrize("tail", ['<a href="x', "<!-- x", "<script>a<b", "<a " * 99_999], ids=len)
 def test_a_page_that_is_cut_off_leaks_no_markup(tail):
     assert extract(f"<p title='a > b'>1 < 2<svg/> stays{tail}") == "1 < 2 stays"
 

@@ -58,7 +58,7 @@ def test_held_out_documents_are_identified(spark, sample):
 
 
 def test_odd_rows_and_whole_texts(documents):
-    examples = [(n, prose(n, 60, parts), lang) for n in range(20) for lang, parts in SYLLABLES.items()]
+    examples = [(n, prose(n, 60, SYLLABLES[lang]), lang) for n in range(20) for lang in SYLLABLES]
     examples += [examples[0], (None, None, "latin"), (50, "", "silent"), (51, "unlabelled", None)]
     identifier = fit_language_identifier(with_clashes(documents(examples), "count score"), steps=60)
 

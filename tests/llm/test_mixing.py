@@ -91,6 +91,7 @@ def test_no_tokens_give_no_rows(documents, rows):
 
 
 def test_the_sample_is_mixed_to_its_weights(spark, sample):
-    used = queries.source_mixing(spark, sample).groupBy("source", "weight").sum("n_tokens").collect()
+    mixture = queries.source_mixing(spark, sample)
+    used = mixture.groupBy("source", "weight").sum("n_tokens").collect()
     total = sum(tokens for _, _, tokens in used)
     assert [tokens / total for _, _, tokens in used] == pytest.approx([r.weight for r in used], 0.1)

@@ -57,7 +57,8 @@ def test_recall_with_shards_blocks_copies_and_unequal_lengths(spark, monkeypatch
 
 def test_clustered_queries_visit_few_cells(spark):
     random = np.random.default_rng(2)
-    vectors = np.repeat(random.normal(size=(60, 24)), 50, axis=0) + 0.1 * random.normal(size=(3000, 24))
+    centres = np.repeat(random.normal(size=(60, 24)), 50, axis=0)
+    vectors = centres + 0.1 * random.normal(size=centres.shape)
     embeddings = table(spark, vectors / np.linalg.norm(vectors, axis=1, keepdims=True))
     index = build_index(embeddings, shard_rows=300)
     trial = embeddings.where("vec_id % 20 = 0").selectExpr("vec_id query_id", "embedding query")

@@ -44,7 +44,7 @@ def test_odd_rows_and_whole_texts(documents):
     clean = [(n, prose(n)) for n in range(200)]
     junk = [(200 + n, SPOILERS[n % 3](prose(n))) for n in range(45)]
     junk_after_prose = prose(1, 2_000) + " " + SPOILERS[0](prose(2, 100_000))
-    odd = [(300, None), (301, ""), (302, " \n"), (303, junk_after_prose), (None, prose(7)), clean[0]]
+    odd = [*enumerate([None, "", " \n", junk_after_prose], start=300), (None, prose(7)), clean[0]]
     docs = with_clashes(documents(clean + junk + odd), "votes ballot features score")
     found = scores(fit_quality_scorer(docs), docs)
     assert {n for n, score in found.items() if score >= 0.5} == {*range(200), None}

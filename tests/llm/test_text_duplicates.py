@@ -63,10 +63,10 @@ def test_large_groups_chains_and_shared_passages_equal_brute_force(documents):
 @pytest.fixture
 def odd_documents(documents):
     long = prose(5, 150_000)
-    rows = [(1, None), (2, None), (3, ""), (4, " "), (5, "Two words"), (6, "two\n WORDS"), (7, "two")]
+    rows = list(enumerate([None, None, "", " ", "Two words", "two\n WORDS", "two"], start=1))
     rows += [(8, prose(8)), (8, prose(8)), (9, prose(8)), (None, prose(8)), (None, prose(8))]
     rows += [(-10, long), (11, edited(long, 50, 0)), (12, f"{long[:20_000]} {prose(6, 50_000)}")]
-    return with_clashes(documents(rows), "id digest sketch leader kept class_id r")
+    return with_clashes(documents(rows), "id digest sketch leader kept class_id row")
 
 
 def test_odd_rows(odd_documents):

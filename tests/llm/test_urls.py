@@ -29,7 +29,7 @@ def cost(words):
 
 
 def test_viterbi_finds_the_cheapest_split(spark):
-    names = ["freebets", "therest", "therenews", "xqzfreebetsabcd", "thefreenewsbet", "m", "unknown"]
+    names = "freebets therest therenews xqzfreebetsabcd thefreenewsbet m unknown".split()
     table = spark.createDataFrame([(name,) for name in [*names, "m", "", None]], "name string")
     counts = spark.createDataFrame(list(WORD_COUNTS.items()), "word string, count long")
     found = dict(segment_names(table, counts).collect())
@@ -70,7 +70,8 @@ def test_odd_rows(spark):
     long = "http://" + "ab" * 20_000 + ".org/" + "word/" * 20_000
     rows = [(1, long), (2, "http://1.2.3.4/5"), (2, "http://1.2.3.4/5"), (None, "http://a.org")]
     table = spark.createDataFrame(rows, "page_id long, url string")
-    found = judge_urls(with_clashes(table, "host path rule verdict wording"), seed_words=()).collect()
+    table = with_clashes(table, "host path rule verdict wording")
+    found = judge_urls(table, seed_words=()).collect()
     assert sorted(row.page_id or 0 for row in found) == [0, 1, 2, 2]
     assert {row.verdict for row in found} == {ALLOW}
 

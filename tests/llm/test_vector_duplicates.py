@@ -57,7 +57,8 @@ def test_recall_for_pairs_around_the_threshold(spark):
 def test_crowded_cells_and_copies_count_each_link_once(spark):
     random = np.random.default_rng(2)
     crowd = random.normal(size=16) + 0.13 * random.normal(size=(300, 16))
-    vectors = random.permutation(np.vstack([crowd, crowd[[0] * 200], random.normal(size=(200, 16))]))
+    others = random.normal(size=(200, 16))
+    vectors = random.permutation(np.vstack([crowd, crowd[[0] * 200], others]))
     rows = as_rows(vectors, (random.random(700) < 0.1).astype(int))
     embeddings = spark.createDataFrame(rows, EMBEDDING_COLUMNS)
     result = similar_vectors(embeddings, target_recall=1.0, block_rows=32)
