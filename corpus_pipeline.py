@@ -42,8 +42,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null is a source like any other, and a source without words is left out.
     """
-    wrapped = docs.select("doc_id", "text", "source", F.struct(docs.drop("text")["*"]).alias("rest"))
-    ordered = mix_sources(wrapped).orderBy("position", "doc_id")
+    rest = F.struct(docs.drop("text")["*"]).alias("rest")
+    mixture = mix_sources(docs.select("doc_id", "text", "source", rest))
+    ordered = mixture.orderBy("position", "doc_id")
     return ordered.select(*(c if c == "text" else F.col("rest")[c].alias(c) for c in docs.columns))
 
 
