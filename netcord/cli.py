@@ -18,7 +18,12 @@ from netcord.plans.loads import FeedLoadError, load_feeds
 from netcord.schema import FEED_NAMES, RANKINGS, schema_of
 from netcord.session import build_session
 from netcord.sources.database import Database
-from netcord.sources.feed_files import follow_bundles, follow_responses, read_bundles, read_responses
+from netcord.sources.feed_files import (
+    follow_bundles,
+    follow_responses,
+    read_bundles,
+    read_responses,
+)
 from netcord.sources.store import MissingTableError, Store
 from netcord.sources.tables import Tables, open_tables, run_sql
 from netcord.streaming import feeds, loading, rankings

@@ -37,7 +37,7 @@ def batch_rows(documents: DataFrame, *mappings: TableMapping) -> DataFrame:
     An empty batch is one row with a null pos.
     """
     counts = ["row_count", "invalid_rows"]
-    columns = dict.fromkeys(f"entry.{name}" for mapping in mappings for name in mapping.column_names)
+    columns = dict.fromkeys(f"entry.{name}" for m in mappings for name in m.column_names)
     return (
         rows_per_table(documents, *mappings, keep_unreadable=True)
         .selectExpr(

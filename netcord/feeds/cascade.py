@@ -35,7 +35,8 @@ def unmet_needs(needs: DataFrame, supplies: DataFrame) -> DataFrame:
     events = materialize(_without_sure_needs(events))
     needs, supplies = events.where("uses > 0"), events.where("uses = 0")
     # Between passes only the keys that cross from one block to another are looked at.
-    assumed = materialize(_supplied_earlier(needs.select("block", "key").distinct(), supplies, "semi"))
+    wanted = needs.select("block", "key").distinct()
+    assumed = materialize(_supplied_earlier(wanted, supplies, "semi"))
     suppliers = supplies.join(assumed, "key", "semi")
     changed, outcomes = events, []
     while True:
@@ -59,7 +60,8 @@ def still_waiting(needs: DataFrame, supplies: DataFrame) -> DataFrame:
         if blocks <= 1:
             return waiting
         needs, supplies = events.where("uses > 0").drop("block"), events.where("uses = 0")
-        needs, loaded = needs.join(waiting, "doc_id", "semi"), supplies.join(waiting, "doc_id", "anti")
+        needs = needs.join(waiting, "doc_id", "semi")
+        loaded = supplies.join(waiting, "doc_id", "anti")
         if needs.join(loaded, "key", "semi").isEmpty():
             return waiting
         needs = needs.join(loaded, "key", "anti")
@@ -86,7 +88,7 @@ def _without_sure_needs(events: DataFrame) -> DataFrame:
 
 
 def _supplied_earlier(wanted: DataFrame, supplies: DataFrame, how: str) -> DataFrame:
-    """The (block, key) pairs that an earlier block supplies ('semi'), or that none does ('anti')."""
+    """The (block, key) pairs that an earlier block supplies ('semi'), or none does ('anti')."""
     firsts = supplies.groupBy("key").min("block").toDF("supplied_key", "first_block")
     return wanted.join(firsts, F.expr("key = supplied_key AND first_block < block"), how)
 

@@ -40,10 +40,10 @@ def entries_per_table(
     A document is parsed once, however many tables it fills. One that may be valid but cannot be
     read is an error, or with `keep_unreadable` has no entries and a null is_corrupt.
     """
-    tagged = ", ".join(f"struct('{m.name}' AS table_name, {entries_of(m)} AS entries)" for m in mappings)
+    tagged = (f"struct('{m.name}' AS table_name, {entries_of(m)} AS entries)" for m in mappings)
     sources = [source for mapping in mappings for source in mapping.sources]
     parsed = _with_lists(distinct_documents(documents), sources, keep_unreadable)
-    return parsed.selectExpr(*HEADER[1:], f"inline(array({tagged}))")
+    return parsed.selectExpr(*HEADER[1:], f"inline(array({', '.join(tagged)}))")
 
 
 def unnest(per_table: DataFrame) -> DataFrame:

@@ -97,7 +97,7 @@ def _greatest(rows: DataFrame, column: str, default: int) -> int:
 
 
 class UnreadableDocumentsError(RuntimeError):
-    """Some documents are too deep or too large to read. They stay pending; the others are loaded."""
+    """Some documents are too deep or too large to read. They stay pending; the others loaded."""
 
 
 class FeedLoad:

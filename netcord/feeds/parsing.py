@@ -39,7 +39,8 @@ def parsed_body() -> str:
         'maxNestingDepth', '{MAX_DEPTH + 1}',
         'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"""
     thorough = f"from_json({_sealed(text)}, 'variant', {options})"
-    return f"coalesce(try_parse_json({_sealed('body')}), IF({_MAY_EXCEED_LIMITS}, {thorough}, NULL))"
+    quick = f"try_parse_json({_sealed('body')})"
+    return f"coalesce({quick}, IF({_MAY_EXCEED_LIMITS}, {thorough}, NULL))"
 
 
 def is_corrupt(parsed: str) -> str:

@@ -48,6 +48,7 @@ def _typed_rows(mapping: TableMapping, types: dict[str, str]) -> str:
     paths = [path for choices in spellings.values() for path in choices.paths]
     nesting = ["is_nested", "container_id"]
     rules = {column.name: _broken_rule(column) for column in columns}
+    first_broken = f"coalesce({', '.join(rules.values())})"
     findings = [f"struct('{name}' AS column_name, {rule} AS rule)" for name, rule in rules.items()]
     problems = f"filter(array({', '.join(findings)}), finding -> finding.rule IS NOT NULL)"
     texts = [f"{_chosen_text(spellings[c.name])} AS {c.name}" for c in columns]
@@ -61,7 +62,7 @@ def _typed_rows(mapping: TableMapping, types: dict[str, str]) -> str:
         [*_carried(*nesting, "item"), f"{json_values.text_fields('x.item', paths)} AS fields"],
         [*_carried(*nesting, "item", "fields"), *texts],
         [*_carried(*nesting), "x AS raw", *values],
-        [*_carried(*nesting, "raw", *rules), f"isnull(coalesce({', '.join(rules.values())})) is_valid"],
+        [*_carried(*nesting, "raw", *rules), f"{first_broken} IS NULL AS is_valid"],
         [*_carried(*nesting), *widened, *verdict],
     ]
     rows = items_of(mapping)

@@ -197,7 +197,9 @@ def _load_and_report(
     return load_report(store.snapshot(), feeds)
 
 
-def _load_side_by_side(store: Store, documents: Tables, feeds: Sequence[Feed], base: Tables) -> None:
+def _load_side_by_side(
+    store: Store, documents: Tables, feeds: Sequence[Feed], base: Tables
+) -> None:
     def attempt(feed: Feed) -> Exception | None:
         try:
             found_new = FeedLoad(store, feed, documents[feed.name], base).run()

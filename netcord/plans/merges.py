@@ -110,7 +110,8 @@ def merge_rankings_by_date(
     )
     store = output_store(spark, output)
     with store.transaction() as transaction:
-        transaction.create(RANKINGS_BY_DATE, RANKINGS.schema_with_origin.toNullable(), RANKINGS.layout)
+        schema = RANKINGS.schema_with_origin.toNullable()
+        transaction.create(RANKINGS_BY_DATE, schema, RANKINGS.layout)
         merged = transaction.read(RANKINGS_BY_DATE)
         if _MERGED_UP_TO in transaction.marks:
             stored = stored.where(F.col("rank_id") > transaction.marks[_MERGED_UP_TO])
@@ -149,9 +150,10 @@ def competitor_history(spark: SparkSession, source: Source, output: str | None =
 
 
 def _against(current: DataFrame, lines: DataFrame) -> DataFrame:
-    """The last line of each competitor and date, its `action`, and if it `is_later` than the row."""
+    """Each competitor's last line of a date, its `action`, and if it `is_later` than the row."""
     incoming, origin = latest_per_key(lines, _BY_DATE, SOURCE_ORDER), F.struct(*SOURCE_ORDER)
-    known = current.join(lines, _BY_DATE, "semi").groupBy(_BY_DATE).agg(F.max(origin).alias("known"))
+    concerned = current.join(lines, _BY_DATE, "semi")
+    known = concerned.groupBy(_BY_DATE).agg(F.max(origin).alias("known"))
     is_new = F.isnull("known")
     return materialize(
         incoming.join(known, _BY_DATE, "left")

@@ -19,7 +19,9 @@ from netcord.operators.selection import union_all
 from netcord.sources.tables import Source, Tables, open_tables
 
 
-def for_each_feed(tables: Tables, read: Callable[[DataFrame, mapping.Feed], DataFrame]) -> DataFrame:
+def for_each_feed(
+    tables: Tables, read: Callable[[DataFrame, mapping.Feed], DataFrame]
+) -> DataFrame:
     """All rows of `read(documents, feed)` for the three feeds, which are prepared side by side."""
     spark = tables[mapping.RANKING_FEED.name].sparkSession
     return union_all(map_concurrently(spark, lambda f: read(tables[f.name], f), mapping.FEEDS))

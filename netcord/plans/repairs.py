@@ -109,7 +109,8 @@ def date_undated_rankings(
         return joined.withColumn("ranking_date", F.coalesce("ranking_date", agreed))
 
     _write(spark, output, {RANKINGS.name: dated("left")})
-    return dated("inner").select("rank_id", "competitor_id", *neighbours.columns[1:], "ranking_date")
+    columns = ["rank_id", "competitor_id", "date_before", "date_after", "ranking_date"]
+    return dated("inner").select(columns)
 
 
 def quarantine_orphans(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -204,7 +205,8 @@ def standardize_countries(
 
 def _commonest(counted: DataFrame, group: str, value: str) -> DataFrame:
     """The value with the greatest total `count` in each group; of several, the least."""
-    totals = counted.dropna(subset=[group, value]).groupBy(group, value).agg(F.sum("count").alias("n"))
+    known = counted.dropna(subset=[group, value])
+    totals = known.groupBy(group, value).agg(F.sum("count").alias("n"))
     return totals.groupBy(group).agg(F.min_by(value, F.struct(-F.col("n"), value)))
 
 

@@ -33,7 +33,8 @@ def read_bundles(spark: SparkSession, folder: str) -> DataFrame:
 
 def follow_bundles(spark: SparkSession, folder: str, max_bytes: int | None = None) -> DataFrame:
     """`read_bundles` as a stream of the files that land."""
-    return landing_reader(spark, max_bytes).schema(FEED_SCHEMA).options(**_BUNDLE_READING).json(folder)
+    reader = landing_reader(spark, max_bytes).schema(FEED_SCHEMA)
+    return reader.options(**_BUNDLE_READING).json(folder)
 
 
 def read_responses(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,8 +54,9 @@ def follow_responses(spark: SparkSession, folder: str, max_bytes: int | None = N
 
 def empty_responses(spark: SparkSession, folder: str) -> DataFrame:
     """The documents of the files of zero bytes, which Spark lists but gives no row for."""
-    found = [file for file in FileSystem(spark, folder).empty_files(folder) if file[0].endswith(".json")]
-    listed = pa.table([[path for path, _ in found], [time for _, time in found]], ["path", "millis"])
+    found = FileSystem(spark, folder).empty_files(folder)
+    times = {path: time for path, time in found if path.endswith(".json")}
+    listed = pa.table({"path": list(times), "millis": list(times.values())})
     files = spark.createDataFrame(listed, "path string, millis bigint")
     return _as_documents(
         files.selectExpr("path", "timestamp_millis(millis) AS modificationTime", "'' AS content")

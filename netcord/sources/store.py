@@ -130,7 +130,8 @@ class Snapshot:
         """The rows of some writes, each given with its replaced files."""
         spark = self.store.spark
         if not writes:
-            return spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+            return spark.range(0).select(nulls)
         rows = (
             spark.read.schema(StructType([*schema, StructField(_WRITE, StringType())]))
             .option("basePath", f"{self.store.root}/{name}")
@@ -179,7 +180,8 @@ class Transaction(Snapshot):
 
     def last_append(self, name: str) -> DataFrame:
         """The rows of the table's latest write."""
-        return self._scan(name, dict([*self._entry(name)["writes"].items()][-1:]), self.schema(name))
+        writes = list(self._entry(name)["writes"].items())
+        return self._scan(name, dict(writes[-1:]), self.schema(name))
 
     def merge(
         self,

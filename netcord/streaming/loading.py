@@ -104,15 +104,17 @@ def _load(feed: Feed, transaction: Transaction, documents: DataFrame) -> None:
     if child.has_key:
         upsert_rows(transaction, child.table, released)
     else:
-        append_numbered(transaction, child.table, released.withColumn("index", F.col("pos")), loaded)
+        indexed = released.withColumn("index", F.col("pos"))
+        append_numbered(transaction, child.table, indexed, loaded)
 
     is_sound = (F.col("table_name") == child.name) & (F.col("status") == "loaded")
     outcomes = assess_batches(batches)
-    as_batches = {"table_name": F.lit(child.name), "is_corrupt": F.lit(False), "invalid_rows": F.lit(0)}
+    newly_held = outcomes.where(is_sound).join(held, "doc_id", "semi")
+    as_batch = [f"'{child.name}' AS table_name", "false AS is_corrupt", "0L AS invalid_rows"]
     entries = [
         outcomes.where(~is_sound),
-        outcomes.where(is_sound).join(held, "doc_id", "semi").withColumn("status", F.lit("waiting")),
-        assess_batches(loaded.withColumns(as_batches)),
+        newly_held.withColumn("status", F.lit("waiting")),
+        assess_batches(loaded.selectExpr("*", *as_batch)),
     ]
     transaction.append(ledger, union_all(entries))
 

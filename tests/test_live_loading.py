@@ -32,7 +32,7 @@ def load_when_ready(feeds):
     """Each batch with its status, after loading whichever can be loaded until none can."""
     known = {(name, key) for name, rows in feeds.stored.items() for key in rows}
     is_sound = [bool(batch["rows"]) and not batch["invalid_rows"] for batch in feeds.batches]
-    batches = [b | {"status": "waiting"} if sound else b for b, sound in zip(feeds.batches, is_sound)]
+    batches = [b | {"status": "waiting"} if ok else b for b, ok in zip(feeds.batches, is_sound)]
     while True:
         size = len(known)
         for batch in (batch for batch in batches if batch["status"] == "waiting"):
@@ -76,13 +76,13 @@ def test_a_waiting_batch_loads_once_when_its_competitor_comes(spark, tmp_path):
 
 
 @pytest.mark.parametrize("rows_per_block", [10_000, 250])
-def test_a_long_chain_loads_in_any_order_but_a_cycle_waits(spark, tmp_path, settings, rows_per_block):
+def test_a_chain_loads_in_any_order_but_a_cycle_waits(spark, tmp_path, settings, rows_per_block):
     settings({ROWS_PER_BLOCK_SETTING: rows_per_block})
     order = sorted(range(300), key=lambda n: random.Random(n).gauss(-n, 2))
     links = [(f"c{n}", f"c{n - 1}" if n else None) for n in order] + [("a", "b"), ("b", "a")]
     start = partial(loading.load_live, feed=COMPETITION_FEED)
     job = Deliveries(spark, tmp_path, "competition_feed", start)
-    job.land(*(document(n, {"id": key, "parent_id": above}) for n, (key, above) in enumerate(links)))
+    job.land(*(document(n, {"id": key, "parent_id": up}) for n, (key, up) in enumerate(links)))
     expected = dict.fromkeys(range(300), "loaded") | {300: "waiting", 301: "waiting"}
     assert statuses(job.store, COMPETITION_FEED) == expected
 

@@ -154,7 +154,8 @@ def test_a_copy_outlives_changes_to_its_source(spark, export, tmp_path):
     stored = [(1, 1, 0, 0, 0, None, None)]
     source = export(competitor_rankings=stored, ranking_feed=[document(1, {"rank": 2})])
     loads.load_all_feeds(spark, source, str(tmp_path))
-    write_table(Path(source, f"{RANKINGS.name}.parquet"), RANKINGS.name, [(2, 9, 0, 0, 0, "", None)])
+    exported_again = [(2, 9, 0, 0, 0, None, None)]
+    write_table(Path(source, f"{RANKINGS.name}.parquet"), RANKINGS.name, exported_again)
     assert_rows(Store(spark, tmp_path).read(RANKINGS.name)["rank_id", "rank_pos"], [(1, 1), (2, 2)])
 
 

@@ -83,7 +83,10 @@ def test_a_search_folds_its_fragment_and_takes_it_literally(spark, export):
 def test_a_spike_in_the_latest_week_is_flagged(spark, export):
     careers = {"latest": [100, 100, 100, 100_000], "middle": [5, 900, 5], "alone": [100_000]}
     weeks = [(key, *week) for key, scores in careers.items() for week in enumerate(scores)]
-    rows = [(n, 1, 0, x, 0, key, MONDAY + timedelta(weeks=w)) for n, (key, w, x) in enumerate(weeks)]
+    rows = [
+        (rank_id, 1, 0, points, 0, key, MONDAY + timedelta(weeks=week))
+        for rank_id, (key, week, points) in enumerate(weeks)
+    ]
     spikes = JOBS["points_spikes"](spark, export(competitor_rankings=rows))
     assert_rows(spikes["competitor_id", "points"], [("latest", 100_000), ("middle", 900)])
 
