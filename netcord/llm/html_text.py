@@ -133,7 +133,7 @@ def main_text(html: Column | str, rules: BlockRules = BlockRules()) -> Column:
 
     Character references are decoded, white space is collapsed, and blocks are joined in page order
     by one space. Broken markup is read as far as it goes. A page that is null or empty, or has no
-    main text, gives ''. Each row is handled by itself, without a shuffle.
+    main text, gives ''. Nothing is cut for length. No other column or row bears on the result.
     """
 
     def extract(chunk: pa.Array) -> pa.Array:
@@ -143,7 +143,7 @@ def main_text(html: Column | str, rules: BlockRules = BlockRules()) -> Column:
 
 
 def _promote_longest(blocks: Sequence[_Block], labels: list[str]) -> list[str]:
-    """On a page without clear prose, the longest undecided block is taken to be of the article."""
+    """On a page without clear prose, the first longest undecided block is taken for article."""
     undecided = [at for at, label in enumerate(labels) if label != _BAD]
     longest = max(undecided, key=lambda at: len(blocks[at].text), default=None)
     return [_GOOD if at == longest else label for at, label in enumerate(labels)]

@@ -32,8 +32,9 @@ class LanguageIdentifier:
     def identify(self, text: Column | str) -> Column:
         """A struct (lang, score): the likeliest language, and its mean probability over all bytes.
 
-        The whole text is read, in consecutive windows. A text that is null or has no letter is
-        'und' with score 0, as is every text if no language was learned.
+        The whole text is read, however long, in consecutive windows. A tie goes to the language
+        that sorts first. A text that is null or has no letter is 'und' with score 0, as is every
+        text if no language was learned. No other column or row bears on the result.
         """
         return text_function(self._identify, "lang string, score double")(text)
 

@@ -42,7 +42,8 @@ def mix_sources(
     One cut-off per source decides about each row where it lies, so texts are not shuffled unless
     the sources are too many to broadcast. Null is a source like any other. A null or empty text has
     no tokens and goes with its block, and a source without tokens is left out. Repeated rows all
-    count, and are taken or left together. No rows give no rows.
+    count, and are taken or left together. The rows of a block tie in position. No text is cut, and
+    no rows give no rows.
     """
     size = F.regexp_count("text", F.lit(r"\S+")) if tokens is None else tokens
     rows = docs.select(

@@ -38,8 +38,9 @@ def pack_documents(
     order. Prefix sums over one total per partition then place every document in the stream, and
     the second pass cuts. Tokens are never shuffled, so the stream follows the partitions of `docs`.
 
-    A null or empty text is `end_id` alone. Every row is packed, also with a null or repeated
-    doc_id. Other columns are ignored, and no rows give no pieces.
+    A null or empty text is `end_id` alone, and a long one spans as many sequences as it needs.
+    Every row is packed where it comes, also with a null or repeated doc_id. Other columns are
+    ignored, and no rows give no pieces.
     """
     if sequence_length < 1:
         raise ValueError("sequence_length must be positive")

@@ -127,7 +127,10 @@ class QualityScorer:
     label_model: LabelModel
 
     def score(self, text: Column | str) -> Column:
-        """The probability that the whole text is good; 0 if it is null or has no words."""
+        """The probability that the whole text is good; 0 if it is null or has no words.
+
+        No other column or row bears on it, so copies tie and share their fate.
+        """
         return text_function(self._score, "double")(text)
 
     def _score(self, chunk: pa.Array) -> pa.Array:

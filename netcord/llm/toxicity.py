@@ -147,7 +147,7 @@ class ToxicityScorer:
         """The probability that the whole text is toxic.
 
         It is 0 for a text that is null or has no words, and for every text if the examples did not
-        show both classes.
+        show both classes. No other column or row bears on it, so copies tie and share their fate.
         """
         return text_function(self._score, "double")(text) if self.models else F.lit(0.0)
 
