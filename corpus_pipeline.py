@@ -7,6 +7,8 @@ returns none; the operators' docstrings say more about odd rows.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from netcord.llm.mixing import mix_sources
 from netcord.llm.packing import pack_documents
 from netcord.llm.quality import fit_quality_scorer
 from netcord.llm.text_duplicates import drop_near_duplicates
+from netcord.session import build_session
 from netcord.workspace import materialize
 
 
@@ -71,3 +74,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed sequences.")
+    parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session(), options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
