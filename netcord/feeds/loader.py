@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from netcord.concurrency import map_concurrently
 from netcord.feeds.admission import PENDING, assess_feed, feed_batches, sound_rows
 from netcord.feeds.mapping import FEEDS, Feed
+from netcord.operators.joins import gather_if_few
 from netcord.operators.ordered import split_into_blocks, with_sum_before
 from netcord.operators.selection import latest_per_key
 from netcord.schema import DOCUMENT_ORDER, RANKINGS, SOURCE_ORDER, TableSpec
@@ -43,11 +44,14 @@ def new_documents(documents: DataFrame, tables: Tables, ledger: str) -> DataFram
     """The documents that a ledger does not list yet, or only as pending.
 
     Documents are numbered as they arrive, so the least id lets Parquet skip most of a long ledger.
+    If the rest is short enough to broadcast, no body is shuffled.
     """
     if ledger not in tables.names:
         return documents
-    done = tables[ledger].where(F.col("doc_id") >= documents.agg(F.min("doc_id")).scalar())
-    return documents.join(done.where(F.col("status") != PENDING), "doc_id", "anti")
+    recent = tables[ledger].where(F.col("doc_id") >= documents.agg(F.min("doc_id")).scalar())
+    done = recent.where(F.col("status") != PENDING).select("doc_id")
+    few = gather_if_few(done)
+    return documents.join(done if few is None else few, "doc_id", "anti")
 
 
 def pending_feeds(tables: Tables) -> Tables:
@@ -111,8 +115,9 @@ class FeedLoad:
     def __init__(self, store: Store, feed: Feed, documents: DataFrame, base: Tables = Tables.of()):
         self.feed = feed
         self.transaction = store.transaction()
+        self.documents = documents
         own = Tables.in_snapshot(self.transaction)
-        self._unseen = new_documents(documents, own, ledger_name(feed))
+        self._unseen = partial(new_documents, tables=own, ledger=ledger_name(feed))
         lacking = {mapping.name for mapping in feed.mappings} - own.names
         self._uncopied = Tables(lacking & base.names, base.__getitem__)
         create_tables(self.transaction, [feed])
@@ -152,10 +157,10 @@ class FeedLoad:
 
     def _assess(self) -> bool:
         # Looking at the ids alone first saves reading the bodies of earlier runs again.
-        first_id = self._unseen.agg(F.min("doc_id")).first()[0]
+        first_id = self._unseen(self.documents).agg(F.min("doc_id")).first()[0]
         if first_id is None:
             return False
-        documents = self._unseen.where(F.col("doc_id") >= first_id)
+        documents = self._unseen(self.documents.where(F.col("doc_id") >= first_id))
         self._batches = materialize(feed_batches(documents, self.feed))
         ledger, stored = ledger_name(self.feed), Tables.in_snapshot(self.transaction)
         outcomes = assess_feed(self._batches, self.feed, stored.overlaid(self._uncopied))
