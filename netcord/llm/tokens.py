@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
-from itertools import chain
+import string
+from collections.abc import Iterable
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -11,10 +13,9 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from netcord.llm.words import from_bytes, offsets_of, to_bytes
+from netcord.llm.words import from_bytes, to_bytes
 
 REMEMBERED_BYTES = 16 << 20
-WORDS_PER_CALL = 256
 
 # The bytes with which a white space character can begin in UTF-8.
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -24,9 +25,9 @@ _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 class Encoder:
     """Gives exactly the ids of `Tokenizer.encode(text, add_special_tokens=False)`.
 
-    A byte-level tokenizer never merges across the start of a word or a word's closing comma or
-    full stop, so texts are cut there and the ids of the parts remembered. Other tokenizers get
-    whole texts.
+    A byte-level tokenizer never merges across the start of a word or line, or a word with the
+    punctuation after it. So texts are cut there, and the ids of the parts are remembered. Other
+    tokenizers get whole texts.
     """
 
     def __init__(self, definition: str):
@@ -36,21 +37,34 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_words = _keeps_words_apart(self._tokenizer)
-        vocabulary = self._tokenizer.get_vocab()
-        self._token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary)))
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        marks = [ord(mark) for mark in string.punctuation if mark not in "".join(added)]
+        self._is_mark = np.isin(np.arange(256), marks)
         self._forget()
 
     def encode(self, chunk: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets at which each text's ids start."""
         if not self._by_words:
-            ids = [self._ids(text) for text in chunk.to_pylist()]
-            return np.fromiter(chain.from_iterable(ids), np.uint32), offsets_of(list(map(len, ids)))
+            ids = _id_lists(map(self._ids, chunk.to_pylist()))
+            return ids.values.to_numpy(), ids.offsets.to_numpy()
         data, text_offsets = to_bytes(chunk)
-        cuts = _word_offsets(data, text_offsets)
+        cuts = self._word_offsets(data, text_offsets)
         words = from_bytes(data, cuts, pa.large_string()).dictionary_encode()
         ids = self._look_up(words.dictionary).take(words.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)]
 
+    def _word_offsets(self, data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
+        cut = np.zeros(len(data) + 1, bool)
+        cut[text_offsets] = True
+        # Right before a word, a space joins it and a line break stands alone.
+        gaps = np.flatnonzero(((data == ord(" ")) | (data == ord("\n"))) & ~cut[1:])
+        gaps = gaps[~_MAY_BEGIN_SPACE[data[gaps + 1]]]
+        cut[gaps] = True
+        cut[gaps[data[gaps] == ord("\n")] + 1] = True
+        marks = np.flatnonzero(self._is_mark[data])
+        cut[marks[_IS_LETTER[data[marks - 1]]]] = True
+        return np.flatnonzero(cut)
+
     def _look_up(self, words: pa.Array) -> pa.Array:
         if self._known_words.nbytes > REMEMBERED_BYTES:
             self._forget()
@@ -62,50 +76,50 @@ class Encoder:
         return self._known_ids.take(found)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        listed = words.to_numpy(zero_copy_only=False).tolist()
-        calls = (listed[at : at + WORDS_PER_CALL] for at in range(0, len(listed), WORDS_PER_CALL))
-        ids = np.fromiter(chain.from_iterable(map(self._ids, calls)), np.uint32)
-        word_offsets = offsets_of(pc.binary_length(words).to_numpy())
-        first_tokens = np.searchsorted(offsets_of(self._token_bytes[ids]), word_offsets)
-        return pa.LargeListArray.from_arrays(first_tokens, ids)
-
-    def _ids(self, text: str | list[str]) -> list[int]:
-        (encoding,) = self._tokenizer.encode_batch_fast(
-            [text], is_pretokenized=isinstance(text, list), add_special_tokens=False
+        """A run of letters needs no more splitting, and goes straight to the tokenizer's model."""
+        data, offsets = to_bytes(words)
+        spelled = data.tobytes().decode("latin-1").translate(_byte_alphabet())
+        is_run = pc.match_substring_regex(words, r"^ ?\pL+$").to_numpy(zero_copy_only=False)
+        merge, offsets = self._tokenizer.model.tokenize, offsets.tolist()
+        return _id_lists(
+            [token.id for token in merge(spelled[offsets[n] : offsets[n + 1]])]
+            if run
+            else self._ids(words[n].as_py())
+            for n, run in enumerate(is_run.tolist())
         )
-        return encoding.ids
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
 
     def _forget(self) -> None:
         self._known_words = pa.array([], pa.large_string())
-        self._known_ids = pa.array([], pa.large_list(pa.uint32()))
+        self._known_ids = _id_lists([])
+
+
+def _id_lists(lists: Iterable[list[int]]) -> pa.Array:
+    ids, offsets = [], [0]
+    for more in lists:
+        ids += more
+        offsets.append(len(ids))
+    return pa.LargeListArray.from_arrays(np.array(offsets), np.array(ids, np.uint32))
+
+
+def _byte_alphabet() -> list[int]:
+    """How a byte-level vocabulary spells each byte: as itself if printable, else from U+0100 on."""
+    printable, spare = set(map(ord, ByteLevel.alphabet())), count(0x100)
+    return [byte if byte in printable else next(spare) for byte in range(256)]
 
 
 def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
     splitter = tokenizer.pre_tokenizer
-    affixes = ("continuing_subword_prefix", "end_of_word_suffix")
     return (
         isinstance(splitter, ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
         and tokenizer.normalizer is None
-        and not any(getattr(tokenizer.model, affix, None) for affix in affixes)
-        and all(tokenizer.token_to_id(byte) is not None for byte in ByteLevel.alphabet())
         and all(
-            token.content.isascii()
-            and not set(token.content) & set(" ,.")
-            and not (token.lstrip or token.rstrip or token.single_word)
+            token.content.split() == [token.content]
+            and not (token.content.isalpha() or token.lstrip or token.rstrip or token.single_word)
             for token in tokenizer.get_added_tokens_decoder().values()
         )
     )
-
-
-def _word_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """Cuts before the space that leads a word, before its comma or full stop, and between texts."""
-    cut = np.zeros(len(data) + 1, bool)
-    cut[:-2] = (data[:-1] == ord(" ")) & ~_MAY_BEGIN_SPACE[data[1:]]
-    # A text's last space leads no word, whatever the next text begins with.
-    cut[text_offsets - 1] = False
-    marks = np.flatnonzero((data == ord(",")) | (data == ord(".")))
-    cut[marks] = _IS_LETTER[data[marks - 1]]
-    cut[text_offsets] = True
-    return np.flatnonzero(cut)
