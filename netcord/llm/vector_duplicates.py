@@ -23,6 +23,8 @@ from netcord.workspace import materialize
 
 CALIBRATION_PAIRS = 4096
 
+_TILE = ["kind", "cell", "visitor_block", "resident_block"]
+
 
 @dataclass(frozen=True)
 class MultiIndex:
@@ -125,9 +127,11 @@ def similar_vectors(
             return vectors.to_lists(index.nearest_cells(vectors.directions(batch, width), visits))
 
         routed = materialize(distinct.drop("fingerprint").withColumn("route", route("vector")))
+        # Left to itself, Spark would find the rows grouped by cell already and split no cell.
         summaries = (
             _tiles(routed, block_rows)
-            .groupBy("kind", "cell", "visitor_block", "resident_block")
+            .repartition(*_TILE)
+            .groupBy(*_TILE)
             .applyInArrow(lambda tile: _verify(threshold, width, tile), LINK_SUMMARY)
         )
     return unfold_classes(members, distinct, summaries).selectExpr(
