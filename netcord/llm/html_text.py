@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from html import unescape
 from itertools import accumulate
@@ -46,11 +46,12 @@ _ENDED_BY = {
 _SURROUNDING_NAMES = frozenset(
     """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment
     comments complementary consent contentinfo cookie cookies dialog footer masthead menu modal nav
-    navbar navigation newsletter notice pagination popup promo related replies reply share sidebar
-    social sponsor sponsored subscribe""".split()
+    navbar navigation newsletter notice notices pagination popup promo related replies reply share
+    sidebar social sponsor sponsored subscribe""".split()
 )
-# A name with one of these words, like "has-sidebar", describes a layout and not the element.
-_LAYOUT_NAMES = frozenset("has layout no with without".split())
+_HEADER_NAMES = frozenset("header page-header site-header".split())
+# A name with one of these words, like "has-sidebar" or "tag-cookies", is not about the element.
+_QUALIFIERS = frozenset("category has layout no open tag with without".split())
 
 # Whatever is left open runs to the end of the page, as in a browser, so no input is read twice.
 _MARKUP = re.compile(
@@ -71,6 +72,14 @@ _UNMARKED, _MAIN, _ARTICLE = range(3)
 _GOOD, _BAD, _LIKELY, _SHORT = "good", "bad", "likely", "short"
 
 
+@dataclass
+class _Span:
+    """The numbers of the first block of an element and, once it is closed, of the next one."""
+
+    start: int
+    stop: int = -1
+
+
 class _Context(NamedTuple):
     """What an open element, with those around it, says about the text inside."""
 
@@ -80,6 +89,8 @@ class _Context(NamedTuple):
     surrounding: bool = False
     invisible: bool = False
     link: bool = False
+    span: _Span | None = None
+    parent: _Span | None = None
 
 
 class _Block(NamedTuple):
@@ -103,13 +114,20 @@ class BlockRules:
         """The main text of one page."""
         blocks = _BlockReader().read(html)
         marked = max((b.context.region for b in blocks if not b.context.surrounding), default=0)
-        if marked:
-            blocks = [b for b in blocks if b.context.region == marked and not b.context.surrounding]
         labels = [self._judge(block) for block in blocks]
-        if not marked and _GOOD not in labels:
-            labels = _promote_longest(blocks, labels)
-        keep = _follow_neighbours(blocks, labels, inside_article=bool(marked))
-        return " ".join(block.text for block, kept in zip(blocks, keep) if kept)
+        if marked:
+            inside = [block.context.region == marked for block in blocks]
+        else:
+            labels = labels if _GOOD in labels else _promote_longest(blocks, labels)
+            inside = _beside_good_blocks(blocks, labels)
+        # An advert within an article says nothing about its neighbours, so it is not one of them.
+        judged = [
+            (block, label, is_inside)
+            for block, label, is_inside in zip(blocks, labels, inside)
+            if not (block.context.surrounding if is_inside else marked)
+        ]
+        kept = _follow_neighbours(*zip(*judged), edge=_GOOD if marked else _BAD) if judged else ()
+        return " ".join(block.text for block in kept)
 
     def _judge(self, block: _Block) -> str:
         if block.context.surrounding:
@@ -149,31 +167,42 @@ def _promote_longest(blocks: Sequence[_Block], labels: list[str]) -> list[str]:
     return [_GOOD if at == longest else label for at, label in enumerate(labels)]
 
 
+def _beside_good_blocks(blocks: Sequence[_Block], labels: Sequence[str]) -> list[bool]:
+    """Whether each block lies in an element, below the body, that has a good block as a child."""
+    opened = [0] * (len(blocks) + 1)
+    for block, label in zip(blocks, labels):
+        if label == _GOOD and block.context.parent:
+            opened[block.context.parent.start] += 1
+            opened[block.context.parent.stop] -= 1
+    return [depth > 0 for depth in accumulate(opened[:-1])]
+
+
 def _follow_neighbours(
-    blocks: Sequence[_Block], labels: list[str], inside_article: bool
-) -> list[bool]:
+    blocks: Sequence[_Block], labels: Sequence[str], inside: Sequence[bool], edge: str
+) -> Iterator[_Block]:
     """Decide the likely blocks and then the short ones, from the decided blocks on either side.
 
-    The edges of a marked article count as good, and those of a page as bad. One good neighbour is
-    enough, except for short text that is neither in an article nor a paragraph or heading.
+    One good neighbour is enough `inside` the article, for a paragraph of the body, and for a
+    heading that it follows. Other short blocks need two.
     """
-    edge = _GOOD if inside_article else _BAD
     labels = [
-        (_GOOD if inside_article or _GOOD in around else _BAD) if label == _LIKELY else label
+        (_GOOD if edge == _GOOD or _GOOD in around else _BAD) if label == _LIKELY else label
         for label, around in zip(labels, _decided_around(labels, edge))
     ]
-    keep = []
-    for block, label, (before, after) in zip(blocks, labels, _decided_around(labels, edge)):
+    neighbours = _decided_around(labels, edge)
+    for block, label, is_inside, around in zip(blocks, labels, inside, neighbours):
+        tag, parent = block.context.block, block.context.parent
         if label != _SHORT:
-            keep.append(label == _GOOD)
-        elif inside_article or block.context.block == "p":
-            keep.append(_GOOD in (before, after))
+            is_kept = label == _GOOD
+        elif is_inside or (tag == "p" and not parent):
+            is_kept = _GOOD in around
         else:
-            keep.append(after == _GOOD and (before == _GOOD or block.context.block in _HEADINGS))
-    return keep
+            is_kept = around[1] == _GOOD and (around[0] == _GOOD or tag in _HEADINGS)
+        if is_kept:
+            yield block
 
 
-def _decided_around(labels: list[str], edge: str) -> Iterable[tuple[str, str]]:
+def _decided_around(labels: Sequence[str], edge: str) -> Iterable[tuple[str, str]]:
     def latest(in_order: Iterable[str]) -> list[str]:
         return list(accumulate(in_order, lambda a, b: b if b in (_GOOD, _BAD) else a, initial=edge))
 
@@ -213,18 +242,20 @@ class _BlockReader:
         elif tag not in _EMPTY and not (tag in _INVISIBLE and attributes.endswith("/")):
             pairs = _ATTRIBUTE.findall(attributes)
             values = {name.lower(): value.strip("\"'") for name, value in pairs}
-            self._open.append(_enter(self._open[-1], tag, values))
+            self._open.append(_enter(self._open[-1], tag, values, len(self._blocks)))
             self._open_tags[tag] += 1
 
     def _close(self, tag: str) -> None:
         if tag in _BLOCKS:
             self._end_block()
         while self._open_tags[tag]:
-            if self._open[-1].tag in _BLOCKS:
+            closed = self._open[-1]
+            if closed.tag in _BLOCKS:
                 self._end_block()
-            closed = self._open.pop().tag
-            self._open_tags[closed] -= 1
-            if closed == tag:
+                if closed.span:
+                    closed.span.stop = len(self._blocks)
+            self._open_tags[self._open.pop().tag] -= 1
+            if closed.tag == tag:
                 break
 
     def _text(self, source: str) -> None:
@@ -240,15 +271,19 @@ class _BlockReader:
             self._pieces, self._linked = [], 0
 
 
-def _enter(outer: _Context, tag: str, attributes: dict[str, str]) -> _Context:
-    _, block, region, surrounding, invisible, link = outer
-    if tag in _BLOCKS:
-        block = tag
+def _enter(outer: _Context, tag: str, attributes: dict[str, str], next_block: int) -> _Context:
+    _, block, region, surrounding, invisible, link, span, parent = outer
+    if tag in ("html", "body"):
+        block, span, parent = tag, None, None
+    elif tag in _BLOCKS:
+        block, span, parent = tag, _Span(next_block), span
+        names = " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split()
+        is_header = tag == "header" or not _HEADER_NAMES.isdisjoint(names)
         if tag == "main" or attributes.get("role") == "main":
             region, surrounding = max(region, _MAIN), False
-        elif tag in _SURROUNDING or (tag == "header" and region != _ARTICLE):
+        elif tag in _SURROUNDING or any(map(_names_surroundings, names)):
             surrounding = True
-        elif attributes and tag not in ("html", "body") and _named_surrounding(attributes):
+        elif is_header and region != _ARTICLE:
             surrounding = True
         elif tag == "article":
             region = _ARTICLE
@@ -257,12 +292,9 @@ def _enter(outer: _Context, tag: str, attributes: dict[str, str]) -> _Context:
     elif "style" in attributes and _NOT_DISPLAYED.search(attributes["style"]):
         invisible = True
     link = link or (tag == "a" and "href" in attributes)
-    return _Context(tag, block, region, surrounding, invisible, link)
+    return _Context(tag, block, region, surrounding, invisible, link, span, parent)
 
 
-def _named_surrounding(attributes: dict[str, str]) -> bool:
-    for name in " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split():
-        parts = {part.lower() for part in _NAME_PARTS.findall(name)}
-        if parts & _SURROUNDING_NAMES and not parts & _LAYOUT_NAMES:
-            return True
-    return False
+def _names_surroundings(name: str) -> bool:
+    parts = {part.lower() for part in _NAME_PARTS.findall(name)}
+    return bool(parts & _SURROUNDING_NAMES and not parts & _QUALIFIERS)

@@ -26,6 +26,12 @@ def test_an_unmarked_page_is_judged_by_its_blocks():
     assert extract(page) == f"Title {FIRST} Short. {SECOND} The end."
 
 
+def test_short_blocks_go_with_the_prose_that_shares_their_element():
+    page = f"""<div id=header><h1>Site</h1></div><div><p>Lead.<div class=ad>Buy</div><p>{FIRST}
+        <ol><li>One<li>Two</ol></div><div><p>All rights reserved.</div>"""
+    assert extract(page) == f"Lead. {FIRST} One Two"
+
+
 @pytest.mark.parametrize("container", ["article", "main", "div"])
 @pytest.mark.parametrize(
     "around",
