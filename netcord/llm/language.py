@@ -92,7 +92,9 @@ def fit_language_identifier(
 
 
 def _balanced_excerpts(labelled: DataFrame, limit: int) -> pa.Table:
-    counts = dict(labelled.groupBy("lang").count().collect())
+    counts = dict(labelled.groupBy("lang").count().take(limit + 1))
+    if len(counts) > limit:
+        raise ValueError(f"A sample of {limit} rows cannot show every language")
     if not counts:
         return labelled.limit(0).toArrow()
     shares = F.map_from_arrays(
