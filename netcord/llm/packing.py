@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import partial
 from itertools import accumulate
 from pathlib import Path
@@ -13,7 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from netcord.llm.tokens import Encoder
-from netcord.llm.words import chunks, enumerate_runs, from_bytes, offsets_of, to_bytes
+from netcord.llm.words import (
+    Batches,
+    chunks,
+    enumerate_runs,
+    from_bytes,
+    map_texts,
+    offsets_of,
+    to_bytes,
+)
 from netcord.workspace import materialize
 
 ID_TYPE = np.dtype("<u4")
@@ -46,10 +53,10 @@ def pack_documents(
         raise ValueError("sequence_length must be positive")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     texts = docs.select(F.col("doc_id").cast("long"), "text", F.spark_partition_id().alias("part"))
-    tokenized = materialize(texts.mapInArrow(partial(_tokenize, definition, end_id), _TOKENIZED))
+    tokenized = materialize(map_texts(texts, partial(_tokenize, definition, end_id), _TOKENIZED))
     totals = dict(sorted(tokenized.groupBy("part").sum("doc_tokens").collect()))
     part_starts = dict(zip(totals, accumulate(totals.values(), initial=0)))
-    return tokenized.mapInArrow(partial(_cut, part_starts, sequence_length), _PIECES)
+    return map_texts(tokenized, partial(_cut, part_starts, sequence_length), _PIECES)
 
 
 def assemble_sequences(
@@ -74,9 +81,7 @@ def assemble_sequences(
     )
 
 
-def _tokenize(
-    definition: str, end_id: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _tokenize(definition: str, end_id: int, batches: Batches) -> Batches:
     encoder, tokens_so_far = Encoder(definition), 0
     for batch in batches:
         keys = batch.select(["doc_id", "part"])
@@ -93,9 +98,7 @@ def _tokenize(
             keys, tokens_so_far = keys[len(chunk) :], tokens_so_far + len(ids)
 
 
-def _cut(
-    part_starts: dict[int, int], window: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _cut(part_starts: dict[int, int], window: int, batches: Batches) -> Batches:
     for batch in batches:
         parts, part_of = np.unique(batch["part"].to_numpy(), return_inverse=True)
         starts = np.array([part_starts[part] for part in parts])

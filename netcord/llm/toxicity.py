@@ -27,11 +27,13 @@ from pyspark.sql import functions as F
 
 from netcord.llm.logistic import SparseRows, fit_logistic, sigmoid
 from netcord.llm.words import (
+    Batches,
     Words,
     chunks,
     combine_hashes,
     from_bytes,
     hash_strings,
+    map_texts,
     text_function,
     to_bytes,
 )
@@ -210,7 +212,7 @@ def _continuation_counts(labelled: DataFrame, least: float) -> DataFrame:
         entry(_ALL_WORDS, once),
     )
     return (
-        labelled.mapInArrow(_sketch_pairs, "key long, ordinary long, toxic long")
+        map_texts(labelled, _sketch_pairs, "key long, ordinary long, toxic long")
         .groupBy("key")
         .agg(*(estimates[F.bit_count(F.bit_or(name))].alias(name) for name in CLASSES))
         .select(F.inline(entries))
@@ -233,7 +235,7 @@ def _needed_counts(counts: DataFrame, words: Discount, pairs: Discount) -> DataF
 def _calibrate(models: KneserNeyPair, labelled: DataFrame) -> tuple[float, float]:
     """Platt scaling on a histogram of the ratios, which has a few thousand bins at most."""
     histogram = (
-        labelled.mapInArrow(partial(_left_out_ratios, models), "ratio double, toxic long")
+        map_texts(labelled, partial(_left_out_ratios, models), "ratio double, toxic long")
         .where(~F.isnan("ratio"))
         .groupBy(F.round("ratio", RATIO_DECIMALS).alias("ratio"))
         .agg(F.count("*"), F.avg("toxic"))
@@ -258,14 +260,14 @@ def _word_pairs(chunk: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
     return words, words.previous(contexts, _TEXT_START), contexts << _HALF | codes
 
 
-def _by_class(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array]]:
+def _by_class(batches: Batches) -> Iterator[tuple[int, pa.Array]]:
     for batch in batches:
         for label, chosen in enumerate([pc.invert(batch["toxic"]), batch["toxic"]]):
             for chunk in chunks(batch["text"].filter(chosen)):
                 yield label, chunk
 
 
-def _sketch_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sketch_pairs(batches: Batches) -> Batches:
     for label, chunk in _by_class(batches):
         _, before, keys = _word_pairs(chunk)
         draws = pd.util.hash_array(combine_hashes(keys, before)) / 2.0**64
@@ -276,9 +278,7 @@ def _sketch_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch([keys.view(np.int64), *bitmaps], ["key", *CLASSES])
 
 
-def _left_out_ratios(
-    models: KneserNeyPair, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _left_out_ratios(models: KneserNeyPair, batches: Batches) -> Batches:
     for label, chunk in _by_class(batches):
         ratios = models.log_ratio(chunk, counted_as=label)
         yield pa.record_batch({"ratio": ratios, "toxic": np.full(len(chunk), label)})

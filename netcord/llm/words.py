@@ -9,10 +9,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CHUNK_BYTES = 2 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+Batches = Iterator[pa.RecordBatch]
 
 # The commonest function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
@@ -43,9 +46,27 @@ def text_function(
     def over_chunks(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(chunk) for chunk in chunks(texts)])
 
+    _send_small_batches(SparkSession.active())
     return F.arrow_udf(over_chunks, return_type)
 
 
+def map_texts(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """`mapInArrow` for rows that hold whole texts."""
+    _send_small_batches(rows.sparkSession)
+    return rows.mapInArrow(function, schema)
+
+
+def _send_small_batches(spark: SparkSession) -> None:
+    """Have Spark send about a chunk at a time, unless the session has chosen a size itself.
+
+    The default is made for narrow rows. Of texts it sends tens of megabytes, which every task holds
+    several times over outside the heap.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        # A batch ends with the text that crosses the limit, and should still be a single chunk.
+        spark.conf.set(BATCH_BYTES_SETTING, CHUNK_BYTES * 7 // 8)
+
+
 def to_bytes(chunk: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a chunk, and the offsets in them at which its texts start and end."""
     _, offsets, data = chunk.buffers()
