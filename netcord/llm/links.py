@@ -2,16 +2,21 @@
 
 Pairs never leave the task that verifies them. It reports, for each item, how many links it found
 and one item that they lead to, which is all that link counts and connected classes need.
+
+A crowd of near copies is verified in blocks, a pair of them at a time. Those of its items that lie
+within half the linking distance of one point form a core: by the triangle inequality they are all
+linked, so they are counted and not compared. A core's blocks get negative numbers.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from netcord.operators.components import connected_components
+from netcord.operators.joins import splittable
 from netcord.workspace import materialize
 
 LINK_SUMMARY = "id long, links long, anchor long"
@@ -52,6 +57,23 @@ def summarize_links(left: pa.Table, right: pa.Table, linked: np.ndarray) -> pa.T
     return pa.table({"id": ids, "links": links, "anchor": ids[anchor]}).filter(links > 0)
 
 
+def core_links(cores: DataFrame) -> DataFrame:
+    """`LINK_SUMMARY` rows that link all items of `cores(id, copies, core)` with the same core."""
+    totals = cores.groupBy("core").agg(F.sum("copies").alias("total"), F.min("id").alias("anchor"))
+    members = cores.join(splittable(totals), "core")
+    return members.selectExpr("id", "total - copies AS links", "anchor")
+
+
+def own_block(blocks: str) -> Column:
+    """An item's block: one of the `core_blocks` if it is `in_core`, and else one of `blocks`."""
+    return F.expr(f"IF(in_core, -1 - pmod(hash(id), core_blocks), pmod(hash(id), {blocks}))")
+
+
+def partner_blocks(blocks: str) -> Column:
+    """The blocks that an item has to meet: `blocks`, and the core's unless it is `in_core`."""
+    return F.expr(f"array_remove(sequence(IF(in_core, 0, -core_blocks), {blocks}), {blocks})")
+
+
 def unfold_classes(members: DataFrame, distinct: DataFrame, summaries: DataFrame) -> DataFrame:
     """(id, n_links, class_id, kept, n_rows) per member, from summaries that hold each link once."""
     summaries = materialize(summaries)

@@ -2,7 +2,7 @@
 
 Texts that agree in a band share a bucket, named after its least id, the leader. Buckets with one
 leader are verified together, so a text travels once for each of its few leaders and not once for
-each band or partner. A large group is cut into blocks, and each pair of blocks is one task's work.
+each band or partner. A group too large for one task is a crowd, handled as `links` describes.
 """
 
 from __future__ import annotations
@@ -19,7 +19,15 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from netcord.llm.links import LINK_SUMMARY, fold_copies, summarize_links, unfold_classes
+from netcord.llm.links import (
+    LINK_SUMMARY,
+    core_links,
+    fold_copies,
+    own_block,
+    partner_blocks,
+    summarize_links,
+    unfold_classes,
+)
 from netcord.llm.words import Words, combine_hashes, offsets_of, text_function
 from netcord.operators.joins import broadcast_if_few, prefilter, splittable
 from netcord.workspace import materialize
@@ -27,6 +35,8 @@ from netcord.workspace import materialize
 BLOCK_BYTES = 2 << 20
 NGRAMS_PER_PRODUCT = 4096
 
+_TILE = ["leader", "low", "high"]
+
 
 def similar_documents(
     docs: DataFrame,
@@ -35,6 +45,7 @@ def similar_documents(
     target_recall: float = 0.9999,
     max_hashes: int = 256,
     block_rows: int = 512,
+    count_links: bool = True,
 ) -> DataFrame:
     """(doc_id, n_links, class_id, kept, n_rows) for every doc_id of `docs(doc_id, text)`.
 
@@ -42,7 +53,8 @@ def similar_documents(
     similarity of `threshold` or more. Every candidate pair is verified on its full sets, and a pair
     right at the threshold is a candidate with probability `target_recall`. `n_links` counts the
     other documents linked directly, copies included. `class_id` is the least doc_id that links lead
-    to, and that document is the one `kept`.
+    to, and that document is the one `kept`. Without `count_links` that column is left out, which
+    spares comparing a crowd's texts with each other once they are linked to its leader.
 
     A text of fewer words is one n-gram. A null text, a text without words and a null doc_id link
     with nothing. The `n_rows` rows that share a doc_id are one document, represented by one of
@@ -53,17 +65,28 @@ def similar_documents(
         partial(_sketch, ngram, bands, rows), "fingerprint binary, buckets array<long>"
     )
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("digest"), "text")
-    content = F.struct("doc_id", "digest", F.octet_length("text").alias("bytes"), "sketch.buckets")
+    content = F.struct("doc_id", "digest", "sketch.buckets")
     items = texts.withColumn("sketch", sketch(F.when(F.isnotnull("doc_id"), F.col("text")))).select(
         F.col("doc_id").alias("id"), "sketch.fingerprint", content.alias("content")
     )
     members, distinct = fold_copies(materialize(items))
+    candidates = _with_texts(_with_leaders(distinct, bands), texts, block_rows)
+    crowds = broadcast_if_few(
+        _by_leader(candidates)
+        .groupBy("leader")
+        .agg(F.ceil(F.sum("weight")).alias("blocks"))
+        .where("blocks > 1")
+    )
+    cores = _cores(candidates, crowds, ngram, (1 + threshold) / 2 if count_links else threshold)
     summaries = (
-        _tiles(_with_leaders(distinct, bands), texts, block_rows)
-        .groupBy("leader", "low", "high")
+        _tiles(candidates, crowds, cores)
+        .repartition(*_TILE)
+        .groupBy(*_TILE)
         .applyInArrow(lambda tile: _verify(ngram, threshold, tile), LINK_SUMMARY)
+        .union(core_links(cores))
     )
-    return unfold_classes(members, distinct, summaries).withColumnRenamed("id", "doc_id")
+    classes = unfold_classes(members, distinct, summaries).withColumnRenamed("id", "doc_id")
+    return classes if count_links else classes.drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
@@ -71,7 +94,7 @@ def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
 
     Rows without a doc_id all stay.
     """
-    classes = similar_documents(docs, **settings).where(F.isnotnull("doc_id"))
+    classes = similar_documents(docs, count_links=False, **settings).where(F.isnotnull("doc_id"))
     affected = materialize(classes.where("NOT kept OR n_rows > 1").select("doc_id", "kept"))
     remaining = docs.join(broadcast_if_few(affected.select("doc_id")), "doc_id", "anti")
     repeated = affected.where("kept").select("doc_id")
@@ -149,37 +172,82 @@ def _with_leaders(distinct: DataFrame, bands: int) -> DataFrame:
     return materialize(distinct.drop("fingerprint", "buckets").join(led, "id"))
 
 
-def _tiles(candidates: DataFrame, texts: DataFrame, block_rows: int) -> DataFrame:
-    """Each candidate with its text, once for every pair of blocks (low, high) that it is in."""
+def _with_texts(candidates: DataFrame, texts: DataFrame, block_rows: int) -> DataFrame:
+    """Add each candidate's `text`, and its `weight`: the share of a block that it takes up."""
     locator = ["doc_id", "digest"]
-    joined = candidates.select(*locator, "bytes", F.explode("groups").alias("leader"))
-    weight = F.greatest(F.lit(1 / block_rows), F.least(F.col("bytes") / BLOCK_BYTES, F.lit(1.0)))
-    sizes = joined.groupBy("leader").agg(F.ceil(F.sum(weight)).alias("blocks"))
-    placements = materialize(
-        joined.join(splittable(sizes), "leader")
-        .groupBy(*locator)
-        .agg(F.collect_list(F.struct("leader", "blocks")).alias("placements"))
-        .join(candidates, locator)
+    needed = prefilter(texts, candidates.select("doc_id")).dropDuplicates(locator)
+    size = F.least(F.octet_length("text") / BLOCK_BYTES, F.lit(1.0))
+    weight = F.greatest(size, F.lit(1 / block_rows))
+    return materialize(needed.join(candidates, locator).drop(*locator).withColumn("weight", weight))
+
+
+def _by_leader(candidates: DataFrame) -> DataFrame:
+    return candidates.withColumn("leader", F.explode("groups"))
+
+
+def _cores(candidates: DataFrame, crowds: DataFrame, ngram: int, similarity: float) -> DataFrame:
+    """(id, copies, core) for the texts that are so similar to the least leader of their crowds."""
+    placed = (
+        _by_leader(candidates)
+        .join(crowds, "leader")
+        .groupBy("id")
+        .agg(F.min("leader").alias("core"), F.min_by("blocks", "leader").alias("blocks"))
+        .selectExpr("id", "core", "pmod(hash(id), blocks) AS block", "false AS is_centre")
+    )
+    centres = crowds.selectExpr("leader", "leader", "explode(sequence(0, blocks - 1))", "true")
+
+    def near_centre(block: pa.Table) -> pa.Table:
+        block = block.sort_by([("is_centre", "descending")])
+        centre, others = np.split(np.arange(len(block)), [1])
+        (to_centre,) = _jaccard(block["text"].combine_chunks(), centre, others, ngram)
+        return block[1:].select(["id", "copies", "core"]).filter(to_centre >= similarity)
+
+    return materialize(
+        candidates.select("id", "copies", "text")
+        .join(broadcast_if_few(placed.union(centres)), "id")
+        .groupBy("core", "block")
+        .applyInArrow(near_centre, "id long, copies long, core long")
+    )
+
+
+def _tiles(candidates: DataFrame, crowds: DataFrame, cores: DataFrame) -> DataFrame:
+    """Each candidate once for every leader and every pair of blocks (low, high) that it is in."""
+    rows = _by_leader(candidates.join(broadcast_if_few(cores.drop("copies")), "id", "left"))
+    largest = F.max(F.when(F.isnotnull("core"), F.struct("weight", "core")))
+    layouts = broadcast_if_few(
+        rows.join(crowds, "leader", "semi")
+        .groupBy("leader", "core")
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy("leader")
+        .agg(largest.alias("main"), F.sum("weight").alias("total"))
+        .selectExpr(
+            "leader",
+            "main.core AS main_core",
+            "ceil(main.weight) AS core_blocks",
+            "ceil(total - coalesce(main.weight, 0)) AS blocks",
+        )
     )
-    needed = prefilter(texts, placements.select("doc_id")).dropDuplicates(locator)
     return (
-        needed.join(placements, locator)
-        .select("id", "copies", "leaders", "text", F.inline("placements"))
-        .withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
-        .withColumn("other", F.expr("explode(sequence(0, blocks - 1))"))
+        rows.join(layouts, "leader", "left")
+        .fillna({"core_blocks": 0, "blocks": 1})
+        .withColumn("in_core", F.expr("coalesce(core = main_core, false)"))
+        .withColumn("block", own_block("blocks"))
+        .withColumn("other", F.explode(partner_blocks("blocks")))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .drop("blocks", "other")
+        .select(*_TILE, "block", "id", "copies", "core", "leaders", "text")
     )
 
 
 def _verify(ngram: int, threshold: float, tile: pa.Table) -> pa.Table:
     """Summarize the links between two blocks whose first shared bucket has this tile's leader."""
-    leader, low, high = (tile[name][0].as_py() for name in ("leader", "low", "high"))
+    leader, low, high = (tile[name][0].as_py() for name in _TILE)
     left, right = (np.flatnonzero(tile["block"].to_numpy() == block) for block in (low, high))
     leaders = pc.list_flatten(tile["leaders"]).to_numpy().reshape(len(tile), -1)
     agree = leaders[left, None] == leaders[None, right]
     first_leader = np.take_along_axis(leaders[left], agree.argmax(axis=2), axis=1)
     linked = agree.any(axis=2) & (first_leader == leader)
+    core = tile["core"].combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()
+    linked &= (core[left, None] != core[right]) | (core[right] < 0)
     if low == high:
         linked = np.triu(linked, 1)
     if linked.any():

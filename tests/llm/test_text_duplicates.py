@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from netcord.llm import queries
+from netcord.llm import queries, text_duplicates
 from netcord.llm.text_duplicates import choose_banding, drop_near_duplicates, similar_documents
 from tests.llm.support import by_id, classes_of, prose, with_clashes
 from tests.support import read_table
@@ -57,7 +57,23 @@ def test_large_groups_chains_and_shared_passages_equal_brute_force(documents):
     texts += ["a b c d e f g h", "a b c d e f g h i", "p q r s t u v", "p q r s t u v w"]
     random.Random(0).shuffle(texts)
     rows = list(enumerate(texts))
-    assert links_and_classes(similar_documents(documents(rows), block_rows=16)) == brute_force(rows)
+    expected = brute_force(rows)
+    assert links_and_classes(similar_documents(documents(rows), block_rows=16)) == expected
+    remaining = by_id(drop_near_duplicates(documents(rows), block_rows=16))
+    assert remaining.keys() == {least for _, least in expected.values()}
+
+
+def test_a_crowd_of_close_copies_is_counted_and_not_compared(documents, monkeypatch):
+    tiles, sizes = text_duplicates._tiles, []
+
+    def measured(*tables):
+        sizes.append(tiles(*tables).count())
+        return tiles(*tables)
+
+    monkeypatch.setattr(text_duplicates, "_tiles", measured)
+    docs = documents((n, f"{prose(1, 60)} number{n}") for n in range(3000))
+    assert set(links_and_classes(similar_documents(docs, block_rows=16)).values()) == {(2999, 0)}
+    assert sizes == [0]
 
 
 @pytest.fixture
