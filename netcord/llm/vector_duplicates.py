@@ -17,13 +17,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from netcord.llm import vectors
-from netcord.llm.links import LINK_SUMMARY, fold_copies, summarize_links, unfold_classes
-from netcord.operators.joins import splittable
+from netcord.llm.links import (
+    LINK_SUMMARY,
+    core_links,
+    fold_copies,
+    own_block,
+    partner_blocks,
+    summarize_links,
+    unfold_classes,
+)
+from netcord.operators.joins import broadcast_if_few, splittable
 from netcord.workspace import materialize
 
 CALIBRATION_PAIRS = 4096
 
-_TILE = ["kind", "cell", "visitor_block", "resident_block"]
+_TILE = ["kind", "cell", "blocks"]
 
 
 @dataclass(frozen=True)
@@ -34,9 +42,16 @@ class MultiIndex:
     back: np.ndarray
 
     @classmethod
-    def fit(cls, sample: np.ndarray, cells: float) -> MultiIndex:
-        halves = np.array_split(sample, 2, axis=1)
-        return cls(*(vectors.fit_codebook(half, ceil(sqrt(cells))) for half in halves))
+    def fit(cls, sample: np.ndarray, cells: float, threshold: float) -> MultiIndex:
+        """Centroids as near as linked vectors would only scatter a crowd, so one of them stays."""
+        codebooks = []
+        for half in np.array_split(sample, 2, axis=1):
+            rest, kept = vectors.fit_codebook(half, ceil(sqrt(cells))), []
+            while len(rest):
+                kept.append(rest[0])
+                rest = rest[((rest - rest[0]) ** 2).sum(axis=1) > 1 - threshold]
+            codebooks.append(np.array(kept))
+        return cls(*codebooks)
 
     @property
     def cells(self) -> int:
@@ -119,7 +134,7 @@ def similar_vectors(
     summaries = distinct.sparkSession.createDataFrame([], LINK_SUMMARY)
     if count:
         sample = vectors.sample_directions(distinct, count, width, sample_rows)
-        index = MultiIndex.fit(sample, largest / cell_rows)
+        index = MultiIndex.fit(sample, largest / cell_rows, threshold)
         visits = index.visits_for_recall(sample, threshold, target_recall)
 
         @F.arrow_udf("array<int>")
@@ -127,46 +142,80 @@ def similar_vectors(
             return vectors.to_lists(index.nearest_cells(vectors.directions(batch, width), visits))
 
         routed = materialize(distinct.drop("fingerprint").withColumn("route", route("vector")))
+        cores = _cores(routed, threshold, width, block_rows)
         # Left to itself, Spark would find the rows grouped by cell already and split no cell.
         summaries = (
-            _tiles(routed, block_rows)
+            _tiles(routed, cores, block_rows)
             .repartition(*_TILE)
             .groupBy(*_TILE)
             .applyInArrow(lambda tile: _verify(threshold, width, tile), LINK_SUMMARY)
+            .union(core_links(cores))
         )
     return unfold_classes(members, distinct, summaries).selectExpr(
         "id AS vec_id", "n_links", "class_id AS component_id", "kept"
     )
 
 
-def _tiles(routed: DataFrame, block_rows: int) -> DataFrame:
+def _cores(routed: DataFrame, threshold: float, width: int, block_rows: int) -> DataFrame:
+    """(id, copies, core) for a crowded cell's vectors within half the linking angle of its mean."""
+    residents = routed.withColumn("cell", F.col("route")[0])
+    crowds = broadcast_if_few(
+        residents.groupBy("kind", "cell")
+        .agg(F.min("id").alias("core"), F.count("*").alias("size"))
+        .where(F.col("size") > block_rows)
+    )
+
+    @F.arrow_udf("array<double>")
+    def unit(batch: pa.Array) -> pa.Array:
+        return vectors.to_lists(vectors.directions(batch, width))
+
+    crowded = residents.join(crowds, ["kind", "cell"])
+    crowded = materialize(crowded.select("id", "copies", "core", unit("vector").alias("unit")))
+    centres = (
+        crowded.select("core", F.posexplode("unit").alias("axis", "value"))
+        .groupBy("core", "axis")
+        .agg(F.sum("value").alias("value"))
+        .groupBy("core")
+        .agg(
+            F.array_sort(F.collect_list(F.struct("axis", "value")))["value"].alias("centre"),
+            F.sqrt(F.sum(F.col("value") ** 2)).alias("length"),
+        )
+    )
+    product = F.expr("aggregate(zip_with(unit, centre, (x, y) -> x * y), 0D, (sum, x) -> sum + x)")
+    # The margin keeps rounding from linking a pair that lies just below the threshold.
+    is_near = product > F.col("length") * (sqrt((1 + threshold) / 2) + 1e-9)
+    near = crowded.join(splittable(centres), "core").where(is_near)
+    return materialize(near.select("id", "copies", "core"))
+
+
+def _tiles(routed: DataFrame, cores: DataFrame, block_rows: int) -> DataFrame:
     """Bring every block of a cell's visitors together with every block of its residents.
 
     A vector is a visitor of every cell on its route, and a resident of the first.
     """
-    visits = routed.select("*", F.posexplode("route").alias("step", "cell"))
+    visits = (
+        routed.join(broadcast_if_few(cores.drop("copies")), "id", "left")
+        .select("*", F.posexplode("route").alias("step", "cell"))
+        .withColumn("in_core", F.expr("step = 0 AND core IS NOT NULL"))
+    )
+    roles = {"core": "in_core", "visitor": "NOT in_core", "resident": "NOT in_core AND step = 0"}
     sizes = visits.groupBy("kind", "cell").agg(
-        F.ceil(F.count("*") / block_rows).alias("visitor_blocks"),
-        F.ceil(F.count_if(F.col("step") == 0) / block_rows).alias("resident_blocks"),
+        *(F.expr(f"ceil(count_if({x}) / {block_rows}) {role}_blocks") for role, x in roles.items())
     )
-    tiles = """inline(array_union(
-        transform(sequence(0, resident_blocks - 1), n -> struct(as_visitor AS v, n AS r)),
-        IF(step = 0,
-           transform(sequence(0, visitor_blocks - 1), n -> struct(n AS v, as_resident AS r)),
-           array())
-    )) AS (visitor_block, resident_block)"""
+    at_home = F.col("step") == 0
+    guest, host = own_block("visitor_blocks"), own_block("resident_blocks")
+    visiting = F.transform(partner_blocks("resident_blocks"), lambda n: F.array(guest, n))
+    hosting = F.transform(partner_blocks("visitor_blocks"), lambda n: F.array(n, host))
+    pairs = F.when(at_home, F.array_union(visiting, hosting)).otherwise(visiting)
     return (
-        visits.join(splittable(sizes.where("resident_blocks > 0")), ["kind", "cell"])
-        .withColumn("as_visitor", F.pmod(F.xxhash64("id"), "visitor_blocks"))
-        .withColumn("as_resident", F.pmod(F.xxhash64("id"), "resident_blocks"))
-        .selectExpr("*", tiles)
-        .selectExpr(
+        visits.join(splittable(sizes), ["kind", "cell"])
+        .withColumn("blocks", F.explode(pairs))
+        .select(
             *routed.columns,
             "cell",
-            "visitor_block",
-            "resident_block",
-            "visitor_block = as_visitor AS visits",
-            "step = 0 AND resident_block = as_resident AS resides",
+            "blocks",
+            (guest == F.col("blocks")[0]).alias("visits"),
+            F.when(at_home, host == F.col("blocks")[1]).otherwise(False).alias("resides"),
         )
     )
 

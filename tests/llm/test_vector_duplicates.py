@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from netcord.llm import queries
+from netcord.llm import queries, vector_duplicates
 from netcord.llm.vector_duplicates import MultiIndex, similar_vectors
 from tests.llm.support import (
     EMBEDDING_COLUMNS,
@@ -65,6 +65,22 @@ def test_crowded_cells_and_copies_count_each_link_once(spark):
     assert links_and_components(result) == brute_force(rows)
 
 
+def test_a_crowd_of_close_copies_is_counted_and_not_compared(spark, monkeypatch):
+    tiles, sizes = vector_duplicates._tiles, []
+
+    def measured(*arguments):
+        sizes.append(tiles(*arguments).count())
+        return tiles(*arguments)
+
+    monkeypatch.setattr(vector_duplicates, "_tiles", measured)
+    random = np.random.default_rng(3)
+    crowd = random.normal(size=32) + 0.03 * random.normal(size=(3000, 32))
+    rows = as_rows(np.vstack([crowd, random.normal(size=(500, 32))]), np.zeros(3500, int))
+    result = similar_vectors(spark.createDataFrame(rows, EMBEDDING_COLUMNS), block_rows=32)
+    assert links_and_components(result) == brute_force(rows)
+    assert sizes[0] < 10 * len(rows)
+
+
 def test_odd_rows(spark):
     rows = [(n, vector, 0) for n, vector in enumerate(UNUSABLE_VECTORS * 2, start=100)]
     rows += [(1, [1.0, 2.0], 0), (1, [1.0, 2.0], 0), (2, [1e30, 2e30], 0), (3, [1.0, 2.0], 1)]
