@@ -18,19 +18,13 @@ from netcord.plans.loads import FeedLoadError, load_feeds
 from netcord.schema import FEED_NAMES, RANKINGS, schema_of
 from netcord.session import build_session
 from netcord.sources.database import Database
-from netcord.sources.feed_files import (
-    follow_bundles,
-    follow_responses,
-    read_bundles,
-    read_responses,
-)
+from netcord.sources.feed_files import follow_bundles, read_bundles, read_responses
 from netcord.sources.store import MissingTableError, Store
 from netcord.sources.tables import Tables, open_tables, run_sql
 from netcord.streaming import feeds, loading, rankings
 from netcord.streaming.landing import read_landing
 
 FEED_READERS = {"bundles": read_bundles, "responses": read_responses}
-FEED_FOLLOWERS = {"bundles": follow_bundles, "responses": follow_responses}
 LIVE_LOADS = {f"load_{feed.name}": feed for feed in FEEDS}
 
 
@@ -105,16 +99,16 @@ def _sql(options: argparse.Namespace) -> None:
 
 def _stream(options: argparse.Namespace) -> None:
     table, job = STREAMS[options.name]
-    if options.format != "parquet" and table not in FEED_NAMES:
-        raise UsageError(f"{options.name} follows Parquet files only")
     spark, landing, size = _session(options), options.landing, options.batch_bytes
     if options.format == "parquet":
         writer = job(read_landing(spark, landing, schema_of(table), size), options.store)
     elif options.format == "responses" and options.name in LIVE_LOADS:
         feed = LIVE_LOADS[options.name]
         writer = loading.load_live_responses(spark, landing, options.store, feed, size)
+    elif options.format == "bundles" and table in FEED_NAMES:
+        writer = job(follow_bundles(spark, landing, size), options.store)
     else:
-        writer = job(FEED_FOLLOWERS[options.format](spark, landing, size), options.store)
+        raise UsageError(f"{options.name} cannot follow {options.format}")
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
     writer.trigger(**trigger).start().awaitTermination()
 

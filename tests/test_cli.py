@@ -34,6 +34,7 @@ def test_a_database_as_the_source(spark, odd, capsys):
     [
         ("run latest_top_points --source x --set size=3", "no parameter size"),
         ("run latest_top_points --source x --set k=many", "whole number"),
+        ("stream upsert_venues --landing x --store y --format responses", "cannot follow"),
         ("load --feeds x", "--store"),
         ("load --feeds= --store x", "not set"),
     ],
