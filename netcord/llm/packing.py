@@ -24,6 +24,8 @@ from netcord.llm.words import (
 from netcord.workspace import materialize
 
 ID_TYPE = np.dtype("<u4")
+# Every chunk is matched against all the words that the encoder remembers, so chunks are large.
+ENCODING_BYTES = 3 << 20
 
 _TOKENIZED = "doc_id long, part int, before long, doc_tokens long, ids binary"
 _PIECES = (
@@ -85,7 +87,7 @@ def _tokenize(definition: str, end_id: int, batches: Batches) -> Batches:
     encoder, tokens_so_far = Encoder(definition), 0
     for batch in batches:
         keys = batch.select(["doc_id", "part"])
-        for chunk in chunks(batch["text"]):
+        for chunk in chunks(batch["text"], ENCODING_BYTES):
             ids, offsets = encoder.encode(chunk)
             ids = np.insert(ids, offsets[1:], end_id).astype(ID_TYPE, copy=False)
             offsets = offsets + np.arange(len(offsets))
@@ -96,6 +98,9 @@ def _tokenize(definition: str, end_id: int, batches: Batches) -> Batches:
                 .append_column("ids", _id_strings(ids, offsets))
             )
             keys, tokens_so_far = keys[len(chunk) :], tokens_so_far + len(ids)
+    # The worker lives on, and Arrow would keep the memory of the encoder's words for it.
+    del encoder
+    pa.default_memory_pool().release_unused()
 
 
 def _cut(part_starts: dict[int, int], window: int, batches: Batches) -> Batches:

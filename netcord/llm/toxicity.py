@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from netcord.llm.logistic import SparseRows, fit_logistic, sigmoid
 from netcord.llm.words import (
+    CHUNK_BYTES,
     Batches,
     Words,
     chunks,
@@ -40,6 +41,8 @@ from netcord.llm.words import (
 from netcord.workspace import temporary_table
 
 CLASSES = ("ordinary", "toxic")
+# Pairs are merged within a chunk of this size before they leave Python.
+COUNTING_BYTES = 2 << 20
 # Every text is taken to hold so many neutral words more, so that a few are not strong evidence.
 LENGTH_PRIOR = 50
 RATIO_DECIMALS = 3
@@ -260,15 +263,15 @@ def _word_pairs(chunk: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
     return words, words.previous(contexts, _TEXT_START), contexts << _HALF | codes
 
 
-def _by_class(batches: Batches) -> Iterator[tuple[int, pa.Array]]:
+def _by_class(batches: Batches, size: int = CHUNK_BYTES) -> Iterator[tuple[int, pa.Array]]:
     for batch in batches:
         for label, chosen in enumerate([pc.invert(batch["toxic"]), batch["toxic"]]):
-            for chunk in chunks(batch["text"].filter(chosen)):
+            for chunk in chunks(batch["text"].filter(chosen), size):
                 yield label, chunk
 
 
 def _sketch_pairs(batches: Batches) -> Batches:
-    for label, chunk in _by_class(batches):
+    for label, chunk in _by_class(batches, COUNTING_BYTES):
         _, before, keys = _word_pairs(chunk)
         draws = pd.util.hash_array(combine_hashes(keys, before)) / 2.0**64
         bits = np.searchsorted(np.cumsum(_BIT_CHANCES[:-1]), draws)

@@ -12,7 +12,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-CHUNK_BYTES = 2 << 20
+# The arrays made for a chunk take up to a hundred times its size.
+CHUNK_BYTES = 512 << 10
+BATCH_BYTES = 2_000_000
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Batches = Iterator[pa.RecordBatch]
@@ -57,14 +59,13 @@ def map_texts(rows: DataFrame, function: Callable[[Batches], Batches], schema: s
 
 
 def _send_small_batches(spark: SparkSession) -> None:
-    """Have Spark send about a chunk at a time, unless the session has chosen a size itself.
+    """Have Spark send a few chunks at a time, unless the session has chosen a size itself.
 
     The default is made for narrow rows. Of texts it sends tens of megabytes, which every task holds
     several times over outside the heap.
     """
     if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
-        # A batch ends with the text that crosses the limit, and should still be a single chunk.
-        spark.conf.set(BATCH_BYTES_SETTING, CHUNK_BYTES * 7 // 8)
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
 
 
 def to_bytes(chunk: pa.Array) -> tuple[np.ndarray, np.ndarray]:
