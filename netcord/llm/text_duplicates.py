@@ -28,7 +28,7 @@ from netcord.llm.links import (
     summarize_links,
     unfold_classes,
 )
-from netcord.llm.words import Words, combine_hashes, offsets_of, text_function
+from netcord.llm.words import Words, as_chunk, combine_hashes, offsets_of, text_function
 from netcord.operators.joins import broadcast_if_few, prefilter, splittable
 from netcord.workspace import materialize
 
@@ -258,7 +258,7 @@ def _verify(ngram: int, threshold: float, tile: pa.Table) -> pa.Table:
 
 def _jaccard(texts: pa.Array, left: np.ndarray, right: np.ndarray, ngram: int) -> np.ndarray:
     """Similarities of the `left` texts to the `right` ones, by products of incidence matrices."""
-    text, hashes = _ngrams(texts, ngram)
+    text, hashes = _ngrams(as_chunk(texts), ngram)
     entries = np.sort(pd.factorize(hashes)[0] * len(texts) + text)
     gram, text = np.divmod(entries[np.diff(entries, prepend=-1) > 0], len(texts))
     sizes = np.bincount(text, minlength=len(texts))

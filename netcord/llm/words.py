@@ -32,12 +32,23 @@ STOP_WORDS = frozenset(
 )
 
 
+def as_chunk(texts: pa.Array) -> pa.Array:
+    """Null becomes empty, and bytes that are not UTF-8, which Spark lets through, become U+FFFD."""
+    chunk = texts.cast(pa.large_string()).fill_null("")
+    try:
+        chunk.validate(full=True)
+    except pa.ArrowInvalid:
+        raw = chunk.cast(pa.large_binary()).to_pylist()
+        return pa.array([text.decode(errors="replace") for text in raw], pa.large_string())
+    return chunk
+
+
 def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[pa.Array]:
-    """Consecutive slices of whole texts, of about `size` bytes each. Null becomes empty."""
+    """Consecutive slices of whole texts, of about `size` bytes each."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
     cuts = np.flatnonzero(np.diff(ends // size)) + 1
     for start, stop in pairwise([0, *cuts, len(texts)]):
-        yield texts[start:stop].cast(pa.large_string()).fill_null("")
+        yield as_chunk(texts[start:stop])
 
 
 def text_function(

@@ -1,11 +1,12 @@
 """The array view of words agrees with Python's own splitting."""
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
-from netcord.llm.words import Words, chunks
+from netcord.llm.words import Words, chunks, text_function
 
 
 @hypothesis_settings(max_examples=300, deadline=None, database=None)
@@ -19,3 +20,10 @@ def test_chunks_hold_every_word_once(texts):
         hashes.update(zip(words.hashes(), spelled))
     assert found == [(text or "").split() for text in texts]
     assert sorted(hashes.values()) == sorted({word for text in found for word in text})
+
+
+def test_bytes_that_are_not_utf8_are_replaced(spark):
+    # Made up for the test: a text in the wrong encoding.
+    texts = spark.sql("SELECT CAST(X'434146E9' AS STRING) AS text")
+    lower = text_function(lambda chunk: pc.utf8_lower(chunk).cast(pa.string()), "string")
+    assert texts.select(lower("text")).first()[0] == "caf\N{REPLACEMENT CHARACTER}"
