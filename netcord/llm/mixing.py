@@ -63,8 +63,8 @@ def mix_sources(
             F.ceil(F.col("tokens") / block_tokens).alias("blocks"),
         )
     )
-    cuts = _cut_last_pass(_in_blocks(sizes, plan, seed))
-    placed = _in_blocks(rows, broadcast_if_few(plan.join(cuts, "source", "left")), seed)
+    cuts = broadcast_if_few(_cut_last_pass(_in_blocks(sizes, plan, seed)))
+    placed = _in_blocks(rows, plan, seed).join(cuts, "source", "left")
 
     in_last_pass = F.expr("turn < last_turn OR turn = last_turn AND draw <= last_draw")
     passes = F.col("whole_passes") + F.when(in_last_pass, 1).otherwise(0)
