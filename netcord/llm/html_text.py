@@ -43,15 +43,24 @@ _ENDED_BY = {
     "p": _BLOCKS,
 }
 # Words in a class, id or role that name what surrounds an article.
-_SURROUNDING_NAMES = frozenset(
-    """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies dialog footer masthead menu modal nav
-    navbar navigation newsletter notice notices pagination popup promo related replies reply share
-    sidebar social sponsor sponsored subscribe""".split()
+_ADVERT_NAMES = frozenset(
+    "ad ads advert advertisement advertising adverts promo sponsor sponsored".split()
+)
+_SURROUNDING_NAMES = _ADVERT_NAMES | frozenset(
+    """alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie
+    cookies dialog footer masthead menu modal nav navbar navigation newsletter notice notices
+    pagination popup related replies reply share sidebar social subscribe""".split()
 )
 _HEADER_NAMES = frozenset("header page-header site-header".split())
 # A name with one of these words, like "has-sidebar" or "tag-cookies", is not about the element.
 _QUALIFIERS = frozenset("category has layout no open tag with without".split())
+# Headings over readers' comments, in English, German, French and Spanish.
+_COMMENT_HEADING = re.compile(
+    r"""(?: \d+ \s | readers?'? \s | user \s | (?: add | leave | post) \s a \s)?
+        (?: comments? | reply | replies | kommentare? | commentaires? | comentarios?)
+        (?: \s? \( \d+ \))? :?""",
+    re.IGNORECASE | re.VERBOSE,
+)
 
 # Whatever is left open runs to the end of the page, as in a browser, so no input is read twice.
 _MARKUP = re.compile(
@@ -72,21 +81,26 @@ _UNMARKED, _MAIN, _ARTICLE = range(3)
 _GOOD, _BAD, _LIKELY, _SHORT = "good", "bad", "likely", "short"
 
 
-@dataclass
+@dataclass(eq=False)
 class _Span:
     """The numbers of the first block of an element and, once it is closed, of the next one."""
 
     start: int
     stop: int = -1
+    may_frame: bool = False
+    holds_surroundings: bool = False
 
 
 class _Context(NamedTuple):
-    """What an open element, with those around it, says about the text inside."""
+    """What an open element, with those around it, says about the text inside.
+
+    `surrounding` is the innermost element that sets the text apart from the article, if any.
+    """
 
     tag: str = ""
     block: str = ""
     region: int = _UNMARKED
-    surrounding: bool = False
+    surrounding: _Span | None = None
     invisible: bool = False
     link: bool = False
     span: _Span | None = None
@@ -98,6 +112,9 @@ class _Block(NamedTuple):
     link_density: float
     context: _Context
 
+    def set_apart_by(self, element: _Span | None) -> _Block:
+        return self._replace(context=self.context._replace(surrounding=element))
+
 
 @dataclass(frozen=True)
 class BlockRules:
@@ -112,7 +129,7 @@ class BlockRules:
 
     def extract(self, html: str) -> str:
         """The main text of one page."""
-        blocks = _BlockReader().read(html)
+        blocks = list(_set_comments_apart(self._unframe(_BlockReader().read(html))))
         marked = max((b.context.region for b in blocks if not b.context.surrounding), default=0)
         labels = [self._judge(block) for block in blocks]
         if marked:
@@ -129,6 +146,22 @@ class BlockRules:
         kept = _follow_neighbours(*zip(*judged), edge=_GOOD if marked else _BAD) if judged else ()
         return " ".join(block.text for block in kept)
 
+    def _unframe(self, blocks: list[_Block]) -> list[_Block]:
+        """Disregard a form, or a name like "content-sidebar-wrap", that frames the whole page.
+
+        A frame has a title, prose and surroundings of its own, and leaves no article outside.
+        """
+        prose = [b.context for b in blocks if b.context.region or len(b.text) >= self.short]
+        if not all(context.surrounding for context in prose):
+            return blocks
+        titled = {b.context.surrounding for b in blocks if b.context.block == "h1"}
+        frames = {
+            element
+            for element in titled & {context.surrounding for context in prose}
+            if element.may_frame and element.holds_surroundings
+        }
+        return [b.set_apart_by(None) if b.context.surrounding in frames else b for b in blocks]
+
     def _judge(self, block: _Block) -> str:
         if block.context.surrounding:
             return _BAD
@@ -160,6 +193,24 @@ def main_text(html: Column | str, rules: BlockRules = BlockRules()) -> Column:
     return text_function(extract, "string")(html)
 
 
+def _set_comments_apart(blocks: Sequence[_Block]) -> Iterator[_Block]:
+    """A heading like "3 comments" sets its section apart, as far as their common element goes.
+
+    The bare word does not do so amid the blocks of one element, where it names a topic.
+    """
+    heading = None
+    for at, block in enumerate(blocks):
+        tag, parent = block.context.block, block.context.parent
+        if heading and heading.parent and at == heading.parent.stop:
+            heading = None
+        if tag in _HEADINGS and not (heading and tag > heading.block):
+            amid = parent and at > 0 and parent is blocks[at - 1].context.parent
+            is_topic = tag == "h1" or (amid and block.text.isalpha())
+            opens_comments = not is_topic and _COMMENT_HEADING.fullmatch(block.text)
+            heading = block.context if opens_comments else None
+        yield block.set_apart_by(heading.span) if heading else block
+
+
 def _promote_longest(blocks: Sequence[_Block], labels: list[str]) -> list[str]:
     """On a page without clear prose, the first longest undecided block is taken for article."""
     undecided = [at for at, label in enumerate(labels) if label != _BAD]
@@ -280,13 +331,17 @@ def _enter(outer: _Context, tag: str, attributes: dict[str, str], next_block: in
         names = " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split()
         is_header = tag == "header" or not _HEADER_NAMES.isdisjoint(names)
         if tag == "main" or attributes.get("role") == "main":
-            region, surrounding = max(region, _MAIN), False
-        elif tag in _SURROUNDING or any(map(_names_surroundings, names)):
-            surrounding = True
-        elif is_header and region != _ARTICLE:
-            surrounding = True
+            region, surrounding = max(region, _MAIN), None
+        elif tag in _SURROUNDING or _is_named(names) or (is_header and region != _ARTICLE):
+            if surrounding:
+                surrounding.holds_surroundings = True
+            surrounding, span.may_frame = span, tag in ("div", "form") and not is_header
         elif tag == "article":
             region = _ARTICLE
+    elif "-" in tag:
+        invisible = invisible or _is_named([tag])
+    elif tag in ("ins", "span"):
+        invisible = invisible or _is_named(attributes.get("class", "").split(), _ADVERT_NAMES)
     if tag in _INVISIBLE or "hidden" in attributes:
         invisible = True
     elif "style" in attributes and _NOT_DISPLAYED.search(attributes["style"]):
@@ -295,6 +350,6 @@ def _enter(outer: _Context, tag: str, attributes: dict[str, str], next_block: in
     return _Context(tag, block, region, surrounding, invisible, link, span, parent)
 
 
-def _names_surroundings(name: str) -> bool:
-    parts = {part.lower() for part in _NAME_PARTS.findall(name)}
-    return bool(parts & _SURROUNDING_NAMES and not parts & _QUALIFIERS)
+def _is_named(names: Iterable[str], words: frozenset[str] = _SURROUNDING_NAMES) -> bool:
+    spelled = ({part.lower() for part in _NAME_PARTS.findall(name)} for name in names)
+    return any(parts & words and not parts & _QUALIFIERS for parts in spelled)

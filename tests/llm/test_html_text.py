@@ -43,6 +43,9 @@ def test_short_blocks_go_with_the_prose_that_shares_their_element():
         "<section id=comments><article><p>{}</p></article></section>",
         "<div class='box cookieNotice'><p>{}</p></div>",
         "<div class=ad-slot>{}</div>",
+        "<span class=sponsored>{}</span>",
+        "<cookie-banner><p>{}</p></cookie-banner>",
+        "<div><h3>Comments</h3><div><h4>Ann</h4><p>{}</p></div></div>",
         "<div hidden>{}</div>",
         "<div style='display: none'>{}</div>",
         "<script>let end = '</p>'; // {}</script>",
@@ -55,6 +58,38 @@ def test_prose_that_surrounds_an_article_is_dropped(container, around):
     assert extract(f"<header>{ASIDE}</header>{page}{other}") == f"{FIRST} {SECOND}"
 
 
+@pytest.mark.parametrize("frame", ["form id=page", "div class=content-sidebar-wrap"])
+@pytest.mark.parametrize("container", ["article", "div"])
+def test_an_element_that_frames_the_whole_page_hides_no_article(frame, container):
+    article = f"<{container}><h1>Title</h1><p>{FIRST}<p>{SECOND}</{container}>"
+    page = f"Skip<{frame}><header><h1>Site</h1>{MENU}</header>{article}<aside>{ASIDE}</aside>"
+    assert extract(page) == f"Title {FIRST} {SECOND}"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<form><h1>Sign in</h1><p>{}</form>",
+        "<header><h1>Site</h1><nav>Home</nav><p>{}</header>",
+        "<div class=masthead><h1>Site</h1><nav>Home</nav></div><footer>{}</footer>",
+    ],
+)
+def test_a_page_of_surroundings_alone_has_no_text(page):
+    assert extract(page.format(ASIDE)) == ""
+
+
+@pytest.mark.parametrize("heading", ["3 comments", "Kommentare (12)", "Leave a Reply"])
+@pytest.mark.parametrize("container", ["article", "div", "body"])
+def test_reader_comments_are_known_by_their_heading(heading, container):
+    page = f"<{container}><p>{FIRST}<p>The end.<h2>{heading}</h2><h3>Ann</h3><p>{ASIDE}"
+    assert extract(page) == f"{FIRST} The end."
+
+
+def test_a_section_about_comments_belongs_to_the_article():
+    page = f"<article><p>{FIRST}<h2>Comments</h2><p>{SECOND}<pre><span class=comment># note</span>"
+    assert extract(page) == f"{FIRST} Comments {SECOND} # note"
+
+
 def test_an_article_keeps_short_and_unusual_blocks_but_not_lists_of_links():
     page = f"""<p>{ASIDE}<article><header><h1><a href=/x>Title</a></h1></header><p>{KEYWORDS}
         <p>See <a href=/y>this page</a>.<p>Yes.</p>{MENU}</article>"""
