@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netcord.llm.html_text import main_text
+from netcord.llm.id_joins import listed_documents
 from netcord.llm.language import fit_language_identifier
 from netcord.llm.mixing import mix_sources
 from netcord.llm.neighbours import nearest_neighbours
@@ -18,7 +19,6 @@ from netcord.llm.text_duplicates import similar_documents
 from netcord.llm.toxicity import ToxicityScorer, fit_toxicity_scorer
 from netcord.llm.urls import ALLOW, BLOCK, Rule, judge_urls
 from netcord.llm.vector_duplicates import similar_vectors
-from netcord.operators.joins import broadcast_if_few
 
 TOKENIZER_NAME = "byte_bpe_50k.json"
 DECISION_THRESHOLD = 0.5
@@ -118,9 +118,9 @@ def with_checksums(pieces: DataFrame, *more: str) -> DataFrame:
 def learn_toxicity(spark: SparkSession, folder: str) -> ToxicityScorer:
     """Fit on the labelled documents that are not held out. Of conflicting labels, toxic wins."""
     labels = read_table(spark, folder, "labels").where((_fold() != 0) & F.isnotnull("toxic"))
-    labels = broadcast_if_few(labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
+    labels = labels.select("doc_id", F.col("toxic").cast("boolean"))
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return fit_toxicity_scorer(docs.join(labels, "doc_id"))
+    return fit_toxicity_scorer(listed_documents(docs, labels))
 
 
 def _fold() -> Column:

@@ -19,6 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from netcord.llm.id_joins import listed_documents, unlisted_documents
 from netcord.llm.links import (
     LINK_SUMMARY,
     core_links,
@@ -29,7 +30,7 @@ from netcord.llm.links import (
     unfold_classes,
 )
 from netcord.llm.words import Words, as_chunk, combine_hashes, offsets_of, text_function
-from netcord.operators.joins import broadcast_if_few, prefilter, splittable
+from netcord.operators.joins import broadcast_if_few, splittable
 from netcord.workspace import materialize
 
 BLOCK_BYTES = 2 << 20
@@ -96,13 +97,13 @@ def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
     """
     classes = similar_documents(docs, count_links=False, **settings).where(F.isnotnull("doc_id"))
     affected = materialize(classes.where("NOT kept OR n_rows > 1").select("doc_id", "kept"))
-    remaining = docs.join(broadcast_if_few(affected.select("doc_id")), "doc_id", "anti")
+    remaining = unlisted_documents(docs, affected)
     repeated = affected.where("kept").select("doc_id")
     if not repeated.isEmpty():
-        rows = docs.join(broadcast_if_few(repeated), "doc_id", "semi")
+        rows = listed_documents(docs, repeated)
         one = F.max_by(F.struct("*"), F.xxhash64("text")).alias("row")
         remaining = remaining.union(rows.groupBy("doc_id").agg(one).select("row.*"))
-    return remaining.select(*(F.col(f"`{name}`") for name in docs.columns))
+    return remaining
 
 
 def choose_banding(threshold: float, target_recall: float, max_hashes: int) -> tuple[int, int]:
@@ -175,7 +176,7 @@ def _with_leaders(distinct: DataFrame, bands: int) -> DataFrame:
 def _with_texts(candidates: DataFrame, texts: DataFrame, block_rows: int) -> DataFrame:
     """Add each candidate's `text`, and its `weight`: the share of a block that it takes up."""
     locator = ["doc_id", "digest"]
-    needed = prefilter(texts, candidates.select("doc_id")).dropDuplicates(locator)
+    needed = listed_documents(texts, candidates.select("doc_id")).dropDuplicates(locator)
     size = F.least(F.octet_length("text") / BLOCK_BYTES, F.lit(1.0))
     weight = F.greatest(size, F.lit(1 / block_rows))
     return materialize(needed.join(candidates, locator).drop(*locator).withColumn("weight", weight))
