@@ -28,8 +28,10 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the folder's labelled documents show to be toxic. Null and blank texts stay."""
-    scorer = queries.learn_toxicity(spark, sf_dir)
-    return docs.where(scorer.score("text") < queries.DECISION_THRESHOLD)
+    # Longer than any of the documents' column names, so that it replaces none of them.
+    score = "score" + "_" * max(map(len, docs.columns))
+    scored = queries.learn_toxicity(spark, sf_dir).with_score(docs, score)
+    return scored.where(F.col(score) < queries.DECISION_THRESHOLD).drop(score)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

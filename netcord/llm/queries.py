@@ -85,8 +85,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The probability that each document is toxic, learned from those that are not held out."""
-    score = learn_toxicity(spark, folder).score("text").alias("score")
-    scored = read_table(spark, folder, "documents").select("doc_id", _held_out(), score)
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    scored = learn_toxicity(spark, folder).with_score(docs).select("doc_id", _held_out(), "score")
     return scored.withColumn("predicted", (F.col("score") >= DECISION_THRESHOLD).cast("int"))
 
 

@@ -6,14 +6,17 @@ counts, and the discounted word counts of both classes make one shared backoff d
 
 The discount grows with the other class's count. An expression that is rare, or common in both
 classes, is therefore left wholly to the shared counts and cannot move the likelihood ratio. That
-removes the noise of a class that happens to hold more of one language, and it bounds the model
-that tasks hold although every labelled text is counted.
+removes the noise of a class that happens to hold more of one language.
+
+The counts are a table that grows with the examples. Tasks hold it whole only if it proves to be
+small. Otherwise each block of texts is joined to the counts it needs, and gets the same scores.
 """
 
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextvars import copy_context
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -22,8 +25,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from netcord.llm.logistic import SparseRows, fit_logistic, sigmoid
 from netcord.llm.words import (
@@ -38,11 +43,14 @@ from netcord.llm.words import (
     text_function,
     to_bytes,
 )
-from netcord.workspace import temporary_table
+from netcord.operators import joins
+from netcord.workspace import materialize, scratch_scope, temporary_table
 
 CLASSES = ("ordinary", "toxic")
 # Pairs are merged within a chunk of this size before they leave Python.
 COUNTING_BYTES = 2 << 20
+# Texts look up each of their keys once per block of this size, so a common word is no hot key.
+LOOKUP_BYTES = 2 << 20
 # Every text is taken to hold so many neutral words more, so that a few are not strong evidence.
 LENGTH_PRIOR = 50
 RATIO_DECIMALS = 3
@@ -54,6 +62,7 @@ RATIO_SCALE = 0.01
 _ALL_WORDS, _ALL_PAIRS, _TEXT_START = range(3)
 _HALF = np.uint64(32)
 _WORD = np.uint64(0xFFFFFFFF)
+_KEPT_AFTER = ("ordinary_kept", "toxic_kept")
 
 # The different words before a pair are counted in a bitmap whose bits are ever less likely to be
 # hit, so that 64 of them tell one word from two and a thousand from a million.
@@ -82,24 +91,43 @@ class Discount(NamedTuple):
         )
         return ordinary | toxic
 
+    def kept_sums(self) -> Iterator[Column]:
+        """What each class keeps of a group's counts. Whole numbers add up alike in any order."""
+        for name, other, base, slope in zip(CLASSES, CLASSES[::-1], *np.array(self).tolist()):
+            keeps = (F.col(name) - base - slope * F.col(other) > 0).cast("long")
+            own, others = F.sum(keeps * F.col(name)), F.sum(keeps * F.col(other))
+            yield own - base * F.sum(keeps) - slope * others
+
 
 class KneserNeyPair:
-    """Both models, from `counts` by (class, key) of the totals and of all that a class keeps."""
+    """Both models, from `counts` by (class, key) of the totals and of all that a class keeps.
+
+    The counts that some texts need will do for those texts, given `kept_after`: what the whole
+    model keeps after each context, and under the words' total what it keeps of all words.
+    """
 
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, words: Discount, pairs: Discount):
+    def __init__(
+        self,
+        keys: np.ndarray,
+        counts: np.ndarray,
+        words: Discount,
+        pairs: Discount,
+        kept_after: np.ndarray | None = None,
+    ):
         self._index, self._words, self._pairs = pd.Index(keys), words, pairs
         # An unknown key is found at -1, which this last column of zeros answers.
         self._counts = np.pad(counts.astype(float), [(0, 0), (0, 1)])
-        has_context, has_word = keys >> _HALF > 0, keys & _WORD > _TEXT_START
-
-        is_pair = has_context & has_word
-        contexts = self._index.get_indexer(keys[is_pair] & ~_WORD)
         self._kept_after = np.zeros_like(self._counts)
-        np.add.at(self._kept_after.T, contexts, pairs.kept(counts[:, is_pair]).T)
+        if kept_after is None:
+            has_word = keys & _WORD > _TEXT_START
+            kept = np.where(keys >> _HALF > 0, pairs.kept(counts), words.kept(counts))
+            contexts = self._index.get_indexer(keys[has_word] & ~_WORD)
+            np.add.at(self._kept_after.T, contexts, kept[:, has_word].T)
+        else:
+            self._kept_after[:, :-1] = kept_after
 
         self._word_totals = counts[:, keys == _ALL_WORDS]
-        kept_words = words.kept(counts[:, has_word & ~has_context])
-        self._to_shared = self._word_totals - kept_words.sum(axis=1, keepdims=True)
+        self._to_shared = self._word_totals - self._kept_after[:, :-1][:, keys == _ALL_WORDS]
         self.neutral_ratio = np.diff(np.log(self._to_shared / self._word_totals).ravel()).item()
 
     def log_ratio(self, chunk: pa.Array, counted_as: int | None = None) -> np.ndarray:
@@ -140,58 +168,108 @@ class KneserNeyPair:
         return (self._pairs.kept(pair_counts) + freed * backoff) / after
 
 
+@dataclass(frozen=True)
+class KneserNeyTable:
+    """Both models as a table of any size: a key, its counts, and what is kept after it."""
+
+    counts: DataFrame
+    words: Discount
+    pairs: Discount
+
+    @property
+    def neutral_ratio(self) -> float:
+        total = self.counts.where(F.col("key") == _ALL_WORDS).toArrow()
+        return _partial_models(total, self.words, self.pairs).neutral_ratio
+
+    def with_ratio(self, texts: DataFrame) -> DataFrame:
+        """Add the `KneserNeyPair.log_ratio` of each `text`, as `ratio`.
+
+        If there is a column `toxic`, it names the class that each text was counted as.
+        """
+        numbered = StructType([*texts.schema]).add("block", "long").toDDL()
+        # Written once, as blocks follow the order of the rows and both readers must agree on them.
+        blocks = materialize(map_texts(texts, _number_blocks, numbered))
+        wanted = map_texts(blocks.select("block", "text"), _wanted_keys, "block long, key long")
+        found = wanted.join(self.counts, "key")
+        return (
+            blocks.groupBy("block")
+            .cogroup(found.groupBy("block"))
+            .applyInArrow(
+                _block_ratios(self.words, self.pairs),
+                StructType([*texts.schema]).add("ratio", "double"),
+            )
+        )
+
+
 @dataclass(frozen=True)
 class ToxicityScorer:
     """The two models, and the line that turns their likelihood ratio into log-odds."""
 
-    models: KneserNeyPair | None
+    models: KneserNeyPair | KneserNeyTable | None
     intercept: float = 0.0
     slope: float = 0.0
 
-    def score(self, text: Column | str) -> Column:
-        """The probability that the whole text is toxic.
+    def with_score(self, rows: DataFrame, name: str = "score") -> DataFrame:
+        """Add the probability that each row's whole `text` is toxic, for models of any size.
 
         It is 0 for a text that is null or has no words, and for every text if the examples did not
         show both classes. No other column or row bears on it, so copies tie and share their fate.
         """
-        return text_function(self._score, "double")(text) if self.models else F.lit(0.0)
+        if not isinstance(self.models, KneserNeyTable):
+            return rows.withColumn(name, self.score("text"))
+        # Under plain names, the other columns cannot clash with those of the join.
+        plain = [c if c == "text" else f"_{at}" for at, c in enumerate(rows.columns)]
+        score = F.nanvl(1 / (1 + F.exp(-self.intercept - self.slope * F.col("ratio"))), F.lit(0.0))
+        columns = dict(zip(rows.columns, plain)) | {name: score}
+        return self.models.with_ratio(rows.toDF(*plain)).select(*columns.values()).toDF(*columns)
 
-    def _score(self, chunk: pa.Array) -> pa.Array:
-        log_odds = self.intercept + self.slope * self.models.log_ratio(chunk)
-        return pa.array(np.nan_to_num(sigmoid(log_odds)))
+    def score(self, text: Column | str) -> Column:
+        """The score of `with_score` as an expression, for models that need no join."""
+        if isinstance(self.models, KneserNeyTable):
+            raise ValueError("These models are a table that must be joined; use with_score")
+        if not self.models:
+            return F.lit(0.0)
+        scores = partial(_scores, self.models, self.intercept, self.slope)
+        return text_function(scores, "double")(text)
 
 
 def fit_toxicity_scorer(
-    examples: DataFrame, discount: float = 2.0, discount_share: float = 2e-6, contrast: float = 4.0
+    examples: DataFrame, discount: float = 2.0, *, contrast: float = 4.0
 ) -> ToxicityScorer:
     """Count all of `examples(text, toxic)`, and calibrate on their leave-one-out ratios.
 
-    The smaller class's discount starts at `discount`, or at `discount_share` of its pairs if that
-    is more, and the larger class's at the same share. So whatever the corpus, the model has at most
-    10 / `discount_share` counts. A class keeps only what it has beyond `contrast` times the other's
-    rate. Pairs, whose counts are estimates, get twice the discount and the contrast squared.
+    The smaller class's discount starts at `discount` whatever the size of the corpus, and the
+    larger class's at the same share of its pairs. A class keeps only what it has beyond `contrast`
+    times the other's rate. Pairs, whose counts are estimates, get twice the discount and the
+    contrast squared.
 
     Words are compared without case and punctuation. Rows with a null label or text teach nothing,
     repeated texts add no counts, and other columns are ignored.
     """
-    if discount < 1 or discount_share <= 0:
-        raise ValueError("discount must be at least 1 and discount_share positive")
+    if discount < 1:
+        raise ValueError("discount must be at least 1")
     labelled = examples.select("text", F.col("toxic").cast("boolean")).dropna()
     is_total = F.col("key").isin(_ALL_WORDS, _ALL_PAIRS)
-    counts = _continuation_counts(labelled, discount)
-    with temporary_table(counts.where(is_total | (F.greatest(*CLASSES) > discount))) as counts:
+    caller = copy_context()
+    with temporary_table(_continuation_counts(labelled, discount)) as counts:
         totals = np.array(counts.where(is_total).orderBy("key").select(*CLASSES).take(2))
         if not totals.size or not totals.all():
             return ToxicityScorer(None)
-        base = totals[_ALL_PAIRS] * max(discount / totals[_ALL_PAIRS].min(), discount_share)
+        base = totals[_ALL_PAIRS] / totals[_ALL_PAIRS].min() * discount
         words, pairs = (
             Discount(order * base, contrast**order * sums / sums[::-1])
             for order, sums in enumerate(totals, start=1)
         )
-        needed = _needed_counts(counts, words, pairs).union(counts.where(is_total)).toArrow()
-    keys, *by_class = (column.to_numpy() for column in needed.sort_by("key").columns)
-    models = KneserNeyPair(keys.view(np.uint64), np.stack(by_class), words, pairs)
-    return ToxicityScorer(models, *_calibrate(models, labelled))
+        needed = materialize(_needed_counts(counts, words, pairs).union(counts.where(is_total)))
+        if needed.count() <= joins.MAX_BROADCAST_KEYS:
+            keys, *by_class = (c.to_numpy() for c in needed.toArrow().sort_by("key").columns)
+            models = KneserNeyPair(keys.view(np.uint64), np.stack(by_class), words, pairs)
+        else:
+            # The scorer reads this table later, so it belongs to the caller's scratch scope.
+            table = caller.run(materialize, _with_kept_after(needed, words, pairs))
+            models = KneserNeyTable(table, words, pairs)
+    with scratch_scope():
+        return ToxicityScorer(models, *_calibrate(models, labelled))
 
 
 def _continuation_counts(labelled: DataFrame, least: float) -> DataFrame:
@@ -226,7 +304,10 @@ def _continuation_counts(labelled: DataFrame, least: float) -> DataFrame:
 
 
 def _needed_counts(counts: DataFrame, words: Discount, pairs: Discount) -> DataFrame:
-    """The words and pairs that a class may keep, and the context and word of each such pair."""
+    """The words and pairs that a class may keep, and the context and word of each such pair.
+
+    The discount takes all of any other count, so that a text scores the same with and without it.
+    """
     key, word = F.col("key"), F.col("key").bitwiseAND(int(_WORD))
     kept = counts.where(word > _TEXT_START).where(
         F.when(key == word, words.may_keep()).otherwise(pairs.may_keep())
@@ -235,22 +316,39 @@ def _needed_counts(counts: DataFrame, words: Discount, pairs: Discount) -> DataF
     return counts.join(keys.distinct(), "key", "semi")
 
 
-def _calibrate(models: KneserNeyPair, labelled: DataFrame) -> tuple[float, float]:
+def _with_kept_after(counts: DataFrame, words: Discount, pairs: Discount) -> DataFrame:
+    """Add what each class keeps after a context. That of a word alone is the key of their total."""
+    key, word = F.col("key"), F.col("key").bitwiseAND(int(_WORD))
+    of_words, of_pairs = (
+        counts.where((word > _TEXT_START) & chosen)
+        .groupBy(key - word)
+        .agg(*discount.kept_sums())
+        .toDF("key", *_KEPT_AFTER)
+        for chosen, discount in [(key == word, words), (key != word, pairs)]
+    )
+    return counts.join(of_words.union(of_pairs), "key", "left").fillna(0.0, _KEPT_AFTER)
+
+
+def _calibrate(models: KneserNeyPair | KneserNeyTable, labelled: DataFrame) -> tuple[float, float]:
     """Platt scaling on a histogram of the ratios, which has a few thousand bins at most."""
+    if isinstance(models, KneserNeyTable):
+        rated = models.with_ratio(labelled).select("ratio", F.col("toxic").cast("long"))
+    else:
+        rated = map_texts(labelled, partial(_left_out_ratios, models), "ratio double, toxic long")
     histogram = (
-        map_texts(labelled, partial(_left_out_ratios, models), "ratio double, toxic long")
-        .where(~F.isnan("ratio"))
+        rated.where(~F.isnan("ratio"))
         .groupBy(F.round("ratio", RATIO_DECIMALS).alias("ratio"))
         .agg(F.count("*"), F.avg("toxic"))
         .toArrow()
         .sort_by("ratio")
     )
     ratios, texts, toxic_share = (column.to_numpy() for column in histogram.columns)
-    design = np.stack([np.ones(len(ratios)), (ratios - models.neutral_ratio) / RATIO_SCALE], axis=1)
+    neutral = models.neutral_ratio
+    design = np.stack([np.ones(len(ratios)), (ratios - neutral) / RATIO_SCALE], axis=1)
     row, column = np.indices(design.shape).reshape(2, -1)
     features = SparseRows(row, column, design.ravel(), design.shape)
     intercept, slope = fit_logistic(features, toxic_share, texts, penalty=0.1)
-    return intercept - slope * models.neutral_ratio / RATIO_SCALE, slope / RATIO_SCALE
+    return intercept - slope * neutral / RATIO_SCALE, slope / RATIO_SCALE
 
 
 def _word_pairs(chunk: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
@@ -285,3 +383,55 @@ def _left_out_ratios(models: KneserNeyPair, batches: Batches) -> Batches:
     for label, chunk in _by_class(batches):
         ratios = models.log_ratio(chunk, counted_as=label)
         yield pa.record_batch({"ratio": ratios, "toxic": np.full(len(chunk), label)})
+
+
+def _scores(models: KneserNeyPair, intercept: float, slope: float, chunk: pa.Array) -> pa.Array:
+    return pa.array(np.nan_to_num(sigmoid(intercept + slope * models.log_ratio(chunk))))
+
+
+def _number_blocks(batches: Batches) -> Batches:
+    first_block, passed = TaskContext.get().partitionId() << 32, 0
+    for batch in batches:
+        # A row takes some room even without a text.
+        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy().astype(np.int64) + 64
+        blocks = first_block + (passed + np.cumsum(sizes)) // LOOKUP_BYTES
+        passed += sizes.sum()
+        yield batch.append_column("block", pa.array(blocks))
+
+
+def _wanted_keys(batches: Batches) -> Batches:
+    """The distinct pairs, contexts and words of each block in a batch, and the words' total."""
+    for batch in batches:
+        for block in batch["block"].unique():
+            texts = batch["text"].filter(pc.equal(batch["block"], block))
+            pairs = pd.unique(np.concatenate([_word_pairs(chunk)[2] for chunk in chunks(texts)]))
+            parts = [pairs, pairs & ~_WORD, pairs & _WORD, np.array([_ALL_WORDS], np.uint64)]
+            keys = pd.unique(np.concatenate(parts)).view(np.int64)
+            yield pa.record_batch({"block": pa.repeat(block, len(keys)), "key": keys})
+
+
+def _partial_models(found: pa.Table, words: Discount, pairs: Discount) -> KneserNeyPair:
+    # A block that lay across two batches has asked for some keys twice.
+    keys, first = np.unique(found["key"].to_numpy().view(np.uint64), return_index=True)
+    counts, kept_after = (
+        np.stack([found[name].to_numpy()[first] for name in names])
+        for names in (CLASSES, _KEPT_AFTER)
+    )
+    return KneserNeyPair(keys, counts, words, pairs, kept_after)
+
+
+def _block_ratios(words: Discount, pairs: Discount) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    def add_ratios(block, found):
+        models = _partial_models(found, words, pairs)
+        texts = block["text"].cast(pa.large_string()).combine_chunks()
+        classes = {None: np.ones(len(block), bool)}
+        if "toxic" in block.column_names:
+            toxic = block["toxic"].to_numpy()
+            classes = {0: ~toxic, 1: toxic}
+        ratios = np.empty(len(block))
+        for label, chosen in classes.items():
+            parts = [models.log_ratio(chunk, label) for chunk in chunks(texts.filter(chosen))]
+            ratios[chosen] = np.concatenate(parts)
+        return block.drop_columns("block").append_column("ratio", pa.array(ratios))
+
+    return add_ratios

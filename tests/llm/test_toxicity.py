@@ -1,13 +1,17 @@
 """The two models are distributions, and their ratio finds toxic texts that they have not seen."""
 
 import random
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from netcord.llm import queries
+import corpus_pipeline
+from netcord.llm import queries, toxicity
 from netcord.llm.toxicity import Discount, KneserNeyPair, fit_toxicity_scorer
-from tests.llm.support import by_id, prose, with_clashes
+from netcord.operators import joins
+from tests.llm.support import by_id, plan_of, prose, with_clashes
 from tests.support import read_table
 
 # These insults are made up for the test.
@@ -80,3 +84,50 @@ def test_a_toxic_pair_of_harmless_words(spark, documents):
 @pytest.mark.parametrize("rows", [[], [("fine words", 0)], [("fine words", 0), ("", 1)]])
 def test_without_both_classes_nothing_is_toxic(spark, documents, rows):
     assert scores(fit_toxicity_scorer(examples(spark, rows)), documents, ["any", None]) == [0, 0]
+
+
+def test_a_rare_insult_still_counts_among_millions_of_toxic_pairs(spark):
+    filler = "array_join(transform(sequence(1, 3000), n -> 'w' || pmod(hash(id, n), 2000)), ' ')"
+    many = spark.range(2000).selectExpr(f"{filler} AS text", "int(id % 2) AS toxic")
+    rare = examples(spark, [(f"w{n} {INSULTS[0]}", 1) for n in range(4)])
+    models = fit_toxicity_scorer(many.union(rare)).models
+    seen, unseen = models.log_ratio(pa.array([INSULTS[0], "unheard"], pa.large_string()))
+    assert seen > unseen + 0.01
+
+
+def test_the_counts_that_are_left_out_change_no_ratio(spark, monkeypatch):
+    rows = [(prose(n), 0) for n in range(200)]
+    rows += [(insulting(n, insults=[*INSULTS, "utter blatherskite"]), 1) for n in range(200, 260)]
+    texts = pa.array([text for text, _ in rows], pa.large_string())
+    found = fit_toxicity_scorer(examples(spark, rows)).models.log_ratio(texts)
+    count = toxicity._continuation_counts
+    monkeypatch.setattr(toxicity, "_continuation_counts", lambda labelled, _: count(labelled, 0))
+    monkeypatch.setattr(toxicity, "_needed_counts", lambda c, *_: c.where("key NOT IN (0, 1)"))
+    whole = fit_toxicity_scorer(examples(spark, rows)).models.log_ratio(texts)
+    assert found == pytest.approx(whole, abs=1e-12)
+
+
+def test_joined_counts_give_the_scores_of_gathered_ones(spark, documents, monkeypatch, settings):
+    rows = [(insulting(n, insults=["get up", "was lost"]), 0) for n in range(200)]
+    rows += [(insulting(n, insults=[*INSULTS, "get lost"]), 1) for n in range(200, 260)]
+    texts = [insulting(500), prose(501), insulting(502, 400_000), "get lost", "new", None, "", "?!"]
+    docs = documents([*enumerate(texts), (0, texts[0]), (None, texts[1])]).coalesce(2)
+    docs = with_clashes(docs, "key block ratio toxic _0")
+    gathered = fit_toxicity_scorer(examples(spark, rows)).with_score(docs)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 3)
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    joined = fit_toxicity_scorer(examples(spark, rows)).with_score(docs)
+    assert "Join" in plan_of(joined) and "Join" not in plan_of(gathered)
+    assert joined.dtypes == gathered.dtypes
+    found, expected = (sorted(scored.collect(), key=str) for scored in (joined, gathered))
+    assert [row[:-1] for row in found] == [row[:-1] for row in expected]
+    assert [row.score for row in found] == pytest.approx([row.score for row in expected], abs=1e-9)
+
+
+def test_the_same_documents_are_dropped_with_joined_counts(spark, sample, monkeypatch):
+    docs = with_clashes(queries.read_table(spark, sample, "documents"), "score toxic")
+    expected = Counter(corpus_pipeline.drop_toxic(spark, docs, sample).collect())
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 3)
+    assert Counter(corpus_pipeline.drop_toxic(spark, docs, sample).collect()) == expected
+    assert 0 < expected.total() < docs.count()
+    assert corpus_pipeline.drop_toxic(spark, docs.limit(0), sample).count() == 0
