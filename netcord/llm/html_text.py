@@ -2,7 +2,8 @@
 
 The first pass judges each block by itself, from its length and its densities of links and stop
 words. The second lets the blocks that stayed undecided follow their nearest decided neighbours.
-Where a page's markup says what is article and what surrounds it, the rules take its word.
+Both passes run over every page. What the markup names as surroundings is bad. An <article> or
+<main> element only speaks for undecided blocks in it, and never against a block outside.
 """
 
 from __future__ import annotations
@@ -94,7 +95,8 @@ class _Span:
 class _Context(NamedTuple):
     """What an open element, with those around it, says about the text inside.
 
-    `surrounding` is the innermost element that sets the text apart from the article, if any.
+    `surrounding` is the innermost element that sets the text apart from the article, if any, and
+    `marked` the innermost article or main element.
     """
 
     tag: str = ""
@@ -105,6 +107,7 @@ class _Context(NamedTuple):
     link: bool = False
     span: _Span | None = None
     parent: _Span | None = None
+    marked: _Span | None = None
 
 
 class _Block(NamedTuple):
@@ -130,20 +133,17 @@ class BlockRules:
     def extract(self, html: str) -> str:
         """The main text of one page."""
         blocks = list(_set_comments_apart(self._unframe(_BlockReader().read(html))))
-        marked = max((b.context.region for b in blocks if not b.context.surrounding), default=0)
         labels = [self._judge(block) for block in blocks]
-        if marked:
-            inside = [block.context.region == marked for block in blocks]
-        else:
-            labels = labels if _GOOD in labels else _promote_longest(blocks, labels)
-            inside = _beside_good_blocks(blocks, labels)
+        hinted = _hinted_by_markup(blocks, labels)
+        labels = _promote(blocks, labels, hinted)
+        inside = map(any, zip(hinted, _beside_good_blocks(blocks, labels)))
         # An advert within an article says nothing about its neighbours, so it is not one of them.
         judged = [
             (block, label, is_inside)
             for block, label, is_inside in zip(blocks, labels, inside)
-            if not (block.context.surrounding if is_inside else marked)
+            if not (block.context.surrounding and is_inside)
         ]
-        kept = _follow_neighbours(*zip(*judged), edge=_GOOD if marked else _BAD) if judged else ()
+        kept = _follow_neighbours(*zip(*judged)) if judged else ()
         return " ".join(block.text for block in kept)
 
     def _unframe(self, blocks: list[_Block]) -> list[_Block]:
@@ -211,40 +211,69 @@ def _set_comments_apart(blocks: Sequence[_Block]) -> Iterator[_Block]:
         yield block.set_apart_by(heading.span) if heading else block
 
 
-def _promote_longest(blocks: Sequence[_Block], labels: list[str]) -> list[str]:
-    """On a page without clear prose, the first longest undecided block is taken for article."""
-    undecided = [at for at, label in enumerate(labels) if label != _BAD]
-    longest = max(undecided, key=lambda at: len(blocks[at].text), default=None)
-    return [_GOOD if at == longest else label for at, label in enumerate(labels)]
+def _hinted_by_markup(blocks: Sequence[_Block], labels: Sequence[str]) -> list[bool]:
+    """Whether an article or main element speaks for each block.
+
+    One without good blocks does not if the page has its title and prose elsewhere: it is a teaser.
+    """
+    inside = _beside_good_blocks(blocks, labels)
+    has_titled_prose = any(
+        is_inside and label != _BAD and block.context.block == "h1"
+        for block, label, is_inside in zip(blocks, labels, inside)
+    )
+    return [
+        bool(block.context.marked) and (is_inside or not has_titled_prose)
+        for block, is_inside in zip(blocks, inside)
+    ]
+
+
+def _promote(blocks: Sequence[_Block], labels: Sequence[str], hinted: Sequence[bool]) -> list[str]:
+    """Take likely blocks for good in an article or main element.
+
+    If none of the hinted blocks is good then, the first longest undecided one is taken for article.
+    On a page without such blocks, the same goes for all of its blocks.
+    """
+    labels = [
+        _GOOD if label == _LIKELY and block.context.marked else label
+        for block, label in zip(blocks, labels)
+    ]
+    eligible = [at for at, label in enumerate(labels) if label != _BAD]
+    eligible = [at for at in eligible if hinted[at]] or eligible
+    if eligible and all(labels[at] != _GOOD for at in eligible):
+        labels[max(eligible, key=lambda at: len(blocks[at].text))] = _GOOD
+    return labels
 
 
 def _beside_good_blocks(blocks: Sequence[_Block], labels: Sequence[str]) -> list[bool]:
-    """Whether each block lies in an element, below the body, that has a good block as a child."""
+    """Whether each block lies in a good block's parent below the body, or in its marked element."""
     opened = [0] * (len(blocks) + 1)
     for block, label in zip(blocks, labels):
-        if label == _GOOD and block.context.parent:
-            opened[block.context.parent.start] += 1
-            opened[block.context.parent.stop] -= 1
+        if label == _GOOD:
+            for element in filter(None, (block.context.parent, block.context.marked)):
+                opened[element.start] += 1
+                opened[element.stop] -= 1
     return [depth > 0 for depth in accumulate(opened[:-1])]
 
 
 def _follow_neighbours(
-    blocks: Sequence[_Block], labels: Sequence[str], inside: Sequence[bool], edge: str
+    blocks: Sequence[_Block], labels: Sequence[str], inside: Sequence[bool]
 ) -> Iterator[_Block]:
     """Decide the likely blocks and then the short ones, from the decided blocks on either side.
 
     One good neighbour is enough `inside` the article, for a paragraph of the body, and for a
-    heading that it follows. Other short blocks need two.
+    heading that it follows. Other short blocks need two, and the title of a marked article none.
     """
     labels = [
-        (_GOOD if edge == _GOOD or _GOOD in around else _BAD) if label == _LIKELY else label
-        for label, around in zip(labels, _decided_around(labels, edge))
+        (_GOOD if _GOOD in around else _BAD) if label == _LIKELY else label
+        for label, around in zip(labels, _decided_around(labels))
     ]
-    neighbours = _decided_around(labels, edge)
+    neighbours = _decided_around(labels)
     for block, label, is_inside, around in zip(blocks, labels, inside, neighbours):
         tag, parent = block.context.block, block.context.parent
         if label != _SHORT:
             is_kept = label == _GOOD
+        elif is_inside and tag == "h1" and block.context.marked:
+            is_kept = True
         elif is_inside or (tag == "p" and not parent):
             is_kept = _GOOD in around
         else:
@@ -253,9 +282,9 @@ def _follow_neighbours(
             yield block
 
 
-def _decided_around(labels: Sequence[str], edge: str) -> Iterable[tuple[str, str]]:
+def _decided_around(labels: Sequence[str]) -> Iterable[tuple[str, str]]:
     def latest(in_order: Iterable[str]) -> list[str]:
-        return list(accumulate(in_order, lambda a, b: b if b in (_GOOD, _BAD) else a, initial=edge))
+        return list(accumulate(in_order, lambda a, b: b if b in (_GOOD, _BAD) else a, initial=_BAD))
 
     return zip(latest(labels), latest(reversed(labels))[-2::-1])
 
@@ -323,7 +352,7 @@ class _BlockReader:
 
 
 def _enter(outer: _Context, tag: str, attributes: dict[str, str], next_block: int) -> _Context:
-    _, block, region, surrounding, invisible, link, span, parent = outer
+    _, block, region, surrounding, invisible, link, span, parent, marked = outer
     if tag in ("html", "body"):
         block, span, parent = tag, None, None
     elif tag in _BLOCKS:
@@ -331,13 +360,13 @@ def _enter(outer: _Context, tag: str, attributes: dict[str, str], next_block: in
         names = " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split()
         is_header = tag == "header" or not _HEADER_NAMES.isdisjoint(names)
         if tag == "main" or attributes.get("role") == "main":
-            region, surrounding = max(region, _MAIN), None
+            region, surrounding, marked = max(region, _MAIN), None, span
         elif tag in _SURROUNDING or _is_named(names) or (is_header and region != _ARTICLE):
             if surrounding:
                 surrounding.holds_surroundings = True
             surrounding, span.may_frame = span, tag in ("div", "form") and not is_header
         elif tag == "article":
-            region = _ARTICLE
+            region, marked = _ARTICLE, span
     elif "-" in tag:
         invisible = invisible or _is_named([tag])
     elif tag in ("ins", "span"):
@@ -347,7 +376,7 @@ def _enter(outer: _Context, tag: str, attributes: dict[str, str], next_block: in
     elif "style" in attributes and _NOT_DISPLAYED.search(attributes["style"]):
         invisible = True
     link = link or (tag == "a" and "href" in attributes)
-    return _Context(tag, block, region, surrounding, invisible, link, span, parent)
+    return _Context(tag, block, region, surrounding, invisible, link, span, parent, marked)
 
 
 def _is_named(names: Iterable[str], words: frozenset[str] = _SURROUNDING_NAMES) -> bool:

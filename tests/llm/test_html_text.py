@@ -93,7 +93,34 @@ def test_a_section_about_comments_belongs_to_the_article():
 def test_an_article_keeps_short_and_unusual_blocks_but_not_lists_of_links():
     page = f"""<p>{ASIDE}<article><header><h1><a href=/x>Title</a></h1></header><p>{KEYWORDS}
         <p>See <a href=/y>this page</a>.<p>Yes.</p>{MENU}</article>"""
-    assert extract(page) == f"Title {KEYWORDS} See this page. Yes."
+    assert extract(page) == f"{ASIDE} Title {KEYWORDS} See this page. Yes."
+    assert extract(page.removeprefix(f"<p>{ASIDE}")) == f"Title {KEYWORDS} See this page. Yes."
+
+
+@pytest.mark.parametrize("container", ["main", "div", "article"])
+def test_a_teaser_card_does_not_displace_the_article(container):
+    teaser = "<article><h2><a href=/next>Next story</a></h2><p>Read on.</p></article>"
+    story = f"<{container}><h1>Title</h1><p>{FIRST}<p>{SECOND}<p>The end.</{container}>"
+    assert extract(story + teaser) == extract(teaser + MENU + story)
+    assert extract(story + teaser) == f"Title {FIRST} {SECOND} The end."
+
+
+@pytest.mark.parametrize("container", ["main", "article"])
+def test_prose_outside_the_marked_element_is_kept(container):
+    page = f"<div><p>{FIRST}</div><{container}><p>{SECOND}</{container}>{MENU}<div>{ASIDE}</div>"
+    assert extract(page) == f"{FIRST} {SECOND} {ASIDE}"
+
+
+def test_stop_words_decide_within_an_article_too():
+    sentence = "This is the last word on the matter, and it is as long as a list of keywords is."
+    page = f"<article><h1>Title</h1>{MENU}<p>{FIRST}</p>{MENU}<p>{{}}</article>"
+    assert extract(page.format(KEYWORDS)) == f"Title {FIRST}"
+    assert extract(page.format(sentence)) == f"Title {FIRST} {sentence}"
+
+
+def test_an_article_of_short_lines_is_kept_beside_other_prose():
+    page = f"<article><h1>Poem</h1><p>One line,<p>and another.</article>{MENU}<div>{ASIDE}</div>"
+    assert extract(page) == f"Poem One line, and another. {ASIDE}"
 
 
 def test_references_white_space_and_inline_tags():
