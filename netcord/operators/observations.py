@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from netcord.operators.partitioning import size_and_hot_keys, spread
 from netcord.schema import RANKING_FIGURES
 
 OBSERVATION_KEY = ["competitor_id", "ranking_date"]
@@ -26,6 +27,22 @@ def observations(rankings: DataFrame, figures: Sequence[str] = RANKING_FIGURES)
     return keyed.agg(day, F.max("rank_id").alias("rank_id"), *latest)
 
 
+def career_observations(rankings: DataFrame) -> DataFrame:
+    """The `observations` of a whole history, by competitor in tasks of a bounded size.
+
+    Nearly every row of a history is an observation, so reducing on the map side would hold a task's
+    whole input and save nothing. Only hot competitors are reduced there. Windows, groups and joins
+    by competitor need no further shuffle. `rankings` are read several times, so they should come
+    from a written table.
+    """
+    rows = rankings.where(IS_KEYED).select(*OBSERVATION_KEY, "rank_id", *RANKING_FIGURES)
+    size, hot = size_and_hot_keys(rows, "competitor_id")
+    if hot:
+        is_hot = F.col("competitor_id").isin(hot)
+        rows = rows.where(~is_hot).unionByName(observations(rows.where(is_hot)).drop("day"))
+    return observations(spread(rows, size, "competitor_id"))
+
+
 def latest_date(rankings: DataFrame) -> Column:
     """The greatest ranking_date as a scalar subquery, which can prune date partitions."""
     return rankings.select(F.max("ranking_date")).scalar()

@@ -15,7 +15,8 @@ from netcord.concurrency import map_concurrently
 from netcord.feeds.loader import append_numbered, new_documents, upsert_rows
 from netcord.feeds.mapping import COMPETITOR_ROWS, RANKING_ROWS
 from netcord.feeds.rows import feed_rows, valid_rows
-from netcord.operators.observations import IS_KEYED, OBSERVATION_KEY, observations
+from netcord.operators.joins import prefilter
+from netcord.operators.observations import IS_KEYED, OBSERVATION_KEY, career_observations
 from netcord.operators.selection import latest_per_key
 from netcord.operators.versions import version_history
 from netcord.schema import COMPETITORS, DOCUMENT_ORDER, RANKING_FIGURES, RANKINGS, SOURCE_ORDER
@@ -116,18 +117,21 @@ def merge_rankings_by_date(
         if _MERGED_UP_TO in transaction.marks:
             stored = stored.where(F.col("rank_id") > transaction.marks[_MERGED_UP_TO])
         newer, measured = materialize_and_measure(
-            observations(stored).to(merged.schema), greatest=F.max("rank_id")
+            career_observations(stored).to(merged.schema), greatest=F.max("rank_id")
         )
         incoming = _against(merged.unionByName(newer), lines.where(is_usable).to(merged.schema))
         changes = incoming.where("is_later").select(merged.columns).unionByName(newer)
         resolve = partial(latest_per_key, key=_BY_DATE, order=[*SOURCE_ORDER, "rank_id"])
-        transaction.merge(RANKINGS_BY_DATE, changes, _BY_DATE, resolve)
+        transaction.merge(RANKINGS_BY_DATE, changes, _BY_DATE, resolve, is_reduced=True)
         transaction.replace(SET_ASIDE, set_aside)
         if measured["greatest"] is not None:
             transaction.marks[_MERGED_UP_TO] = measured["greatest"]
+    # A feed row beats every stored row, so only rows that a feed wrote can have an action.
+    written = store.read(RANKINGS_BY_DATE)
     return (
-        store.read(RANKINGS_BY_DATE)
+        written.where("pos IS NOT NULL")
         .join(incoming.select(*_BY_DATE, "action"), _BY_DATE, "left")
+        .unionByName(written.where("pos IS NULL"), allowMissingColumns=True)
         .selectExpr(*OBSERVATION_KEY, *RANKING_FIGURES, "coalesce(action, 'kept') AS action")
     )
 
@@ -152,7 +156,7 @@ def competitor_history(spark: SparkSession, source: Source, output: str | None =
 def _against(current: DataFrame, lines: DataFrame) -> DataFrame:
     """Each competitor's last line of a date, its `action`, and if it `is_later` than the row."""
     incoming, origin = latest_per_key(lines, _BY_DATE, SOURCE_ORDER), F.struct(*SOURCE_ORDER)
-    concerned = current.join(lines, _BY_DATE, "semi")
+    concerned = prefilter(current, lines.select("ranking_date")).join(lines, _BY_DATE, "semi")
     known = concerned.groupBy(_BY_DATE).agg(F.max(origin).alias("known"))
     is_new = F.isnull("known")
     return materialize(

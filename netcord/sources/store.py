@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from netcord.operators.partitioning import spread
 from netcord.schema import Layout
 from netcord.sources.filesystem import FileSystem
 from netcord.sources.layout import gather_partitions, write_arranged
@@ -189,22 +190,26 @@ class Transaction(Snapshot):
         changes: DataFrame,
         key: Sequence[str],
         resolve: Callable[[DataFrame], DataFrame],
+        is_reduced: bool = False,
     ) -> None:
         """Fold `changes` into a table; `resolve` reduces any set of rows to one row per key.
 
         Files that hold no changed key are kept. The others are rewritten by ranges of the key, so
         that changes to neighbouring keys, such as recent dates, go on touching few files. `changes`
-        are read several times, so they should come from a written table.
+        are read several times, so they should come from a written table. `is_reduced` says that
+        they hold only a few rows per key, which spares them the shuffle that reduces hot keys.
         """
         self.create(name, changes.schema)
         schema = self._widened(name, changes)
         stored, before = self.read(name, schema), self.tables[name]["writes"]
         hits = _files_holding(stored, changes, key) if before else []
-        rows = resolve(changes)
+        rows = changes if is_reduced else resolve(changes)
         if touched := [file for write in hits for file in write.files]:
             rows = stored.where(_in_files(touched)).unionByName(rows)
         kept = {w.write: before[w.write] + sorted(w.files) for w in hits if not w.is_spent}
-        self._point(name, schema, kept | self._write(name, resolve(rows.repartitionByRange(*key))))
+        size = changes.count() + sum(write.touched_rows for write in hits)
+        merged = resolve(spread(rows, size, *key, by_range=True))
+        self._point(name, schema, kept | self._write(name, merged))
 
     def compact(self, name: str, last: int) -> None:
         """Rewrite a table's last so many appends as one, in evenly sized files."""
@@ -260,16 +265,17 @@ def _file_name(path: str) -> Column:
 
 
 def _files_holding(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> list[Row]:
-    """For each write with rows: its `files` that hold a changed key, and whether that is all."""
+    """For each write with rows: its `files` with a changed key, their rows, and if that is all."""
     keys = changes.select(*key).distinct().withColumn("is_hit", F.lit(True))
     return (
         stored.select(*key, "_metadata.file_path")
         .join(keys, list(key), "left")
         .groupBy("file_path")
-        .agg((F.count("is_hit") > 0).alias("is_hit"))
+        .agg((F.count("is_hit") > 0).alias("is_hit"), F.count("*").alias("size"))
         .groupBy(F.regexp_extract("file_path", rf".*/{_WRITE}=(\w+)/", 1).alias("write"))
         .agg(
             F.collect_list(F.when(F.col("is_hit"), _file_name("file_path"))).alias("files"),
+            F.expr("sum(IF(is_hit, size, 0)) AS touched_rows"),
             F.every("is_hit").alias("is_spent"),
         )
         .collect()
