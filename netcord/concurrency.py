@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -18,8 +19,11 @@ Result = TypeVar("Result")
 def map_concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """Run `job` on every item under the caller's job group, and raise the first failure."""
+    """Run `job` on every item in the caller's job group and scratch scope; raise any failure."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         # Wrapping once per item gives every thread its own copy of the local properties.
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
+            for item in items
+        ]
         return [future.result() for future in futures]

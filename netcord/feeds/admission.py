@@ -39,12 +39,8 @@ def batch_rows(documents: DataFrame, *mappings: TableMapping) -> DataFrame:
     counts = ["row_count", "invalid_rows"]
     columns = dict.fromkeys(f"entry.{name}" for m in mappings for name in m.column_names)
     return (
-        rows_per_table(documents, *mappings, keep_unreadable=True)
-        .selectExpr(
-            "*",
-            "bigint(size(entries)) AS row_count",
-            "bigint(size(array_remove(entries.is_valid, true))) AS invalid_rows",
-        )
+        rows_per_table(documents, *mappings, keep_unreadable=True, explained=False)
+        .selectExpr("*", "bigint(size(entries)) AS row_count")
         .selectExpr(*HEADER, *counts, "posexplode_outer(entries) AS (pos, entry)")
         .selectExpr(*HEADER, "pos", *columns, *counts)
     )

@@ -71,9 +71,12 @@ def count_items(documents: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def items_of(mapping: TableMapping) -> str:
-    """SQL for the array of a table's items in a parsed document."""
-    return " || ".join(_items_at(source) for source in mapping.sources)
+def items_of(mapping: TableMapping, *further: str, placed: bool = True) -> str:
+    """SQL for the array of a table's items in a parsed document.
+
+    Each is a struct of where it lies if `placed`, the `item`, and `further` fields made from that.
+    """
+    return " || ".join(_items_at(source, further, placed) for source in mapping.sources)
 
 
 def _with_lists(
@@ -107,14 +110,18 @@ def _first_list(names: Sequence[str]) -> str:
     return f"CASE {' '.join(branches)} ELSE {nothing} END"
 
 
-def _items_at(source: ItemSource) -> str:
-    """An array of struct(source_list, is_nested, container_id, item); never null."""
+def _items_at(source: ItemSource, further: Sequence[str], placed: bool) -> str:
+    """An array of struct([source_list, is_nested, container_id,] item, ...); never null."""
     chosen = _list_column(source.lists)
 
     def described(items: str, container_id: str | None = None) -> str:
-        return f"""transform({items}, item -> struct(
-            {chosen}.name AS source_list, {container_id is not None} AS is_nested,
-            CAST({container_id or "NULL"} AS STRING) AS container_id, item AS item))"""
+        place = [
+            f"{chosen}.name AS source_list",
+            f"{container_id is not None} AS is_nested",
+            f"CAST({container_id or 'NULL'} AS STRING) AS container_id",
+        ]
+        fields = [*(place if placed else []), "item AS item", *further]
+        return f"transform({items}, item -> struct({', '.join(fields)}))"
 
     if source.inner_list:
         inner = get("element", f"$.{source.inner_list}", "array<variant>")

@@ -16,6 +16,7 @@ _JSON_TYPES = """map(
     'STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null', 'OBJECT', 'object', 'ARRAY', 'array'
 )"""
 
+_SHORT_INTEGER = r"r'^-?[0-9]{1,9}\z'"
 _PLAIN_DECIMAL = r"r'^[+-]?[0-9]+(\.[0-9]+)?\z'"
 _ISO_DAY = "'^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}'"
 
@@ -48,7 +49,8 @@ def members(variant: str) -> str:
 
 def member_count(variant: str) -> str:
     """The number of an object's keys, or 0 for anything else."""
-    return f"greatest(size({members(variant)}), 0)"
+    # Read as empty structs, the values are not copied.
+    return f"greatest(size({get(variant, '$', 'map<string, struct< >>')}), 0)"
 
 
 def json_type(variant: str) -> str:
@@ -60,13 +62,16 @@ def json_type(variant: str) -> str:
 def is_filled(text: str, variant: str) -> str:
     """Whether a value is other than null, "", 0, false, [] and {}. The string "0" is filled."""
     is_string = f"schema_of_variant({variant}) = 'STRING'"
-    return f"({text} != '' AND (NOT array_contains({_EMPTY_VALUES}, {text}) OR {is_string}))"
+    # A null would not end the AND, and Spark would go on to look up the type of an absent value.
+    has_text = f"{text} IS NOT NULL AND {text} != ''"
+    return f"({has_text} AND (NOT array_contains({_EMPTY_VALUES}, {text}) OR {is_string}))"
 
 
 def to_int(text: str, variant: str) -> str:
     """A number or plain decimal string as an int, halves going away from zero; else null."""
     is_number = f"{text} RLIKE {_PLAIN_DECIMAL} OR schema_of_variant({variant}) = 'DOUBLE'"
-    return f"IF({is_number}, try_cast(try_cast({text} AS DECIMAL(10, 0)) AS INT), NULL)"
+    return f"""CASE WHEN {text} RLIKE {_SHORT_INTEGER} THEN try_cast({text} AS INT)
+        WHEN {is_number} THEN try_cast(try_cast({text} AS DECIMAL(10, 0)) AS INT) END"""
 
 
 def to_date(text: str) -> str:

@@ -16,9 +16,8 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The whole row with the greatest `order` for each key. Nulls in `order` sort first."""
-    others = [name for name in rows.columns if name not in key]
-    winner = F.max_by(F.struct(*others), F.struct(*order)).alias("winner")
-    return rows.groupBy(*key).agg(winner).select(*key, "winner.*").select(rows.columns)
+    recency = F.row_number().over(Window.partitionBy(*key).orderBy(*map(F.desc, order)))
+    return rows.withColumn("_recency", recency).where("_recency = 1").drop("_recency")
 
 
 def top_per_group(

@@ -8,11 +8,13 @@ an unknown reference, a stream cannot know that the row will never arrive. So th
 from __future__ import annotations
 
 from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from netcord.concurrency import map_concurrently
 from netcord.feeds.admission import assess_batches, feed_batches, key_uses, sound_rows
 from netcord.feeds.cascade import still_waiting
 from netcord.feeds.loader import (
@@ -60,7 +62,8 @@ def batch_statuses(snapshot: Snapshot, feed: Feed) -> DataFrame:
     standing = union_all(
         snapshot.read(mapping.name, mapping.table.schema_with_origin)
         .where("doc_id IS NOT NULL")
-        .selectExpr(f"'{mapping.name}' AS table_name", "doc_id")
+        .groupBy("doc_id")
+        .agg(F.lit(mapping.name).alias("table_name"), F.count("*").alias("standing"))
         for mapping in feed.mappings
     )
     return (
@@ -70,7 +73,7 @@ def batch_statuses(snapshot: Snapshot, feed: Feed) -> DataFrame:
         .agg(
             F.expr("IF(any(status = 'loaded'), 'loaded', max(status)) AS status"),
             F.max("row_count").alias("row_count"),
-            F.count_if(F.isnull("status")).alias("rows_standing"),
+            F.expr("coalesce(sum(standing), 0) AS rows_standing"),
         )
     )
 
@@ -89,7 +92,8 @@ def _writer(documents: DataFrame, root: str, feed: Feed, handle) -> DataStreamWr
 def _load(feed: Feed, transaction: Transaction, documents: DataFrame) -> None:
     parent, child = feed.mappings
     ledger, waiting = ledger_name(feed), waiting_table(child)
-    unseen = new_documents(documents, Tables.in_snapshot(transaction), ledger)
+    # Finding new and repeated ids takes several passes, each of which would decode every body.
+    unseen = new_documents(materialize(documents), Tables.in_snapshot(transaction), ledger)
     batches = materialize(feed_batches(unseen, feed))
     upsert_rows(transaction, parent.table, sound_rows(batches, parent))
 
@@ -98,14 +102,14 @@ def _load(feed: Feed, transaction: Transaction, documents: DataFrame) -> None:
     rows = arrived.unionByName(transaction.read(waiting))
     held = _held_back(rows, feed, Tables.in_snapshot(transaction))
     released = materialize(rows.join(held, "doc_id", "anti"))
-    transaction.replace(waiting, rows.join(held, "doc_id", "semi").hint("rebalance"))
+    held_rows = rows.join(held, "doc_id", "semi").hint("rebalance")
 
     loaded = released.where("pos = 0")
     if child.has_key:
-        upsert_rows(transaction, child.table, released)
+        write_child = partial(upsert_rows, transaction, child.table, released)
     else:
         indexed = released.withColumn("index", F.col("pos"))
-        append_numbered(transaction, child.table, indexed, loaded)
+        write_child = partial(append_numbered, transaction, child.table, indexed, loaded)
 
     is_sound = (F.col("table_name") == child.name) & (F.col("status") == "loaded")
     outcomes = assess_batches(batches)
@@ -116,7 +120,12 @@ def _load(feed: Feed, transaction: Transaction, documents: DataFrame) -> None:
         newly_held.withColumn("status", F.lit("waiting")),
         assess_batches(loaded.selectExpr("*", *as_batch)),
     ]
-    transaction.append(ledger, union_all(entries))
+    writes = [
+        write_child,
+        partial(transaction.replace, waiting, held_rows),
+        partial(transaction.append, ledger, union_all(entries)),
+    ]
+    map_concurrently(documents.sparkSession, call, writes)
 
 
 def _held_back(rows: DataFrame, feed: Feed, stored: Tables) -> DataFrame:

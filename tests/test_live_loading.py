@@ -4,15 +4,20 @@ import json
 import random
 from collections import Counter
 from functools import partial
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import pytest
+from pyspark.sql import functions as F
 
 from netcord import Store, open_tables
 from netcord.cli import main
+from netcord.concurrency import map_concurrently
 from netcord.feeds.mapping import COMPETITION_FEED, COMPLEX_FEED, RANKING_FEED
 from netcord.operators.ordered import ROWS_PER_BLOCK_SETTING
 from netcord.schema import RANKINGS, STORED_TABLES
 from netcord.streaming import loading, replays
+from netcord.workspace import materialize, scratch_scope
 from tests.slow_feeds import read_feeds
 from tests.support import Deliveries, assert_rows, at, tuples
 
@@ -95,3 +100,22 @@ def test_raw_responses_are_followed_with_their_empty_files(spark, tmp_path):
         (landing / name).write_text(body)
         assert main([*follow, "--format", "responses"]) == 0
     assert statuses(store, COMPLEX_FEED) == {1: "loaded", 2: "failed"}
+
+
+def test_a_landed_document_is_read_once(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+    is_counted = F.udf(lambda _: reads.add(1) or True, "boolean")
+
+    def follow(stream, root):
+        return loading.load_live(stream.where(is_counted("fetched_at")), root, RANKING_FEED)
+
+    job = Deliveries(spark, tmp_path, "ranking_feed", follow)
+    job.land(document(1, {"rank": 1}), document(2, {"rank": 2, "ranking_date": "soon"}))
+    assert statuses(job.store, RANKING_FEED) == {1: "loaded", 2: "rejected"}
+    assert reads.value == 2
+
+
+def test_a_batch_leaves_no_intermediate_table_of_its_concurrent_writes(spark):
+    with scratch_scope():
+        (written,) = map_concurrently(spark, materialize, [spark.range(1)])
+    assert not Path(urlsplit(written.inputFiles()[0]).path).exists()
