@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from netcord.operators.partitioning import is_large, size_and_hot_keys, spread
 from netcord.workspace import materialize
 
 SHORTLIST_FACTOR = 4
@@ -49,6 +50,23 @@ def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows if few is None else rows.join(few, keys.columns, "semi")
 
 
+def look_up(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """A left join to a table of narrow rows, one per key, whose tasks do not grow with `rows`.
+
+    Adaptive execution leaves a hot key to one task until it takes hundreds of megabytes compressed.
+    So among many rows those with a hot or null key are not shuffled, and their few matches come to
+    them. Both sides are read several times, so they should come from written tables.
+    """
+    if not is_large(rows.sparkSession, rows.count()):
+        return rows.join(lookup, key, "left")
+    if lookup.count() <= MAX_BROADCAST_KEYS:
+        return rows.join(F.broadcast(lookup), key, "left")
+    size, hot = size_and_hot_keys(rows, key)
+    stays = F.isnull(key) | F.col(key).isin(hot)
+    in_place = rows.where(stays).join(F.broadcast(lookup.where(F.col(key).isin(hot))), key, "left")
+    return spread(rows.where(~stays), size, key).join(lookup, key, "left").unionByName(in_place)
+
+
 def first_matches(
     rows: DataFrame, lookup: DataFrame, on: str, order: Sequence[str], k: int
 ) -> DataFrame:

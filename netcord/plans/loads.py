@@ -18,6 +18,7 @@ from netcord.concurrency import map_concurrently
 from netcord.feeds.admission import STATUSES
 from netcord.feeds.loader import FeedLoad, create_tables, ledger_name, pending_feeds
 from netcord.feeds.mapping import COMPETITION_FEED, COMPLEX_FEED, FEEDS, RANKING_FEED, Feed
+from netcord.operators.joins import look_up
 from netcord.operators.observations import current_week
 from netcord.operators.selection import union_all
 from netcord.plans.competitions import competitions_in_category
@@ -232,8 +233,7 @@ def _load_into_copy(
 def _child_table(snapshot: Snapshot, feed: Feed, *extra: str) -> DataFrame:
     """The feed's second table, with further columns from its origin or from its parent row."""
     parent, child = feed.parent.table, feed.child.table
-    return (
-        snapshot.read(child.name, child.schema_with_origin)
-        .join(snapshot.read(parent.name, parent.schema), parent.key, "left")
-        .selectExpr(*child.column_names, *extra)
-    )
+    rows = snapshot.read(child.name, child.schema_with_origin)
+    wanted = [name for name in parent.value_names if name in extra]
+    parents = snapshot.read(parent.name, parent.schema).select(parent.key, *wanted)
+    return look_up(rows, parents, parent.key).selectExpr(*child.column_names, *extra)

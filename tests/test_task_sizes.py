@@ -59,3 +59,17 @@ def test_a_merge_by_date_arranges_its_rows_in_one_shuffle(
     settings({ROWS_PER_TASK_SETTING: ROWS_PER_TASK})
     assert_rows(JOBS["merge_rankings_by_date"](spark, history), expected)
     assert len(planned) == 1 and planned[0] > 3 * cores
+
+
+@pytest.mark.parametrize("max_broadcast_keys", [0, 500_000])
+def test_a_load_gives_no_task_all_rows_of_a_hot_competitor(
+    spark, history, settings, monkeypatch, max_broadcast_keys
+):
+    rankings = history["competitor_rankings"]
+    named = rankings.join(history["competitors"], "competitor_id", "left")
+    monkeypatch.setattr("netcord.operators.joins.MAX_BROADCAST_KEYS", max_broadcast_keys)
+    settings({ROWS_PER_TASK_SETTING: ROWS_PER_TASK, "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    loaded = JOBS["load_rankings_feed"](spark, history)
+    assert_rows(loaded, tuples(named.select(*rankings.columns, "name", "country")))
+    placed = tuples(loaded.selectExpr("competitor_id", "name", "spark_partition_id()"))
+    assert len({task for competitor, _, task in placed if competitor == "hot"}) > 1
