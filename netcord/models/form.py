@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from netcord.functions.numbers import log_scale
-from netcord.operators.observations import OBSERVATION_KEY, career, observations
+from netcord.operators.observations import OBSERVATION_KEY, career, career_observations
+from netcord.operators.partitioning import in_bounded_splits
 from netcord.workspace import materialize_and_measure
 
 HORIZON_DAYS = 12 * 7
@@ -72,12 +73,13 @@ def ranking_history(rankings: DataFrame) -> History:
     }
     features = [f"CAST({formula} AS DOUBLE) AS {name}" for name, formula in FEATURES.items()]
     examples, measured = materialize_and_measure(
-        _with_past(observations(rankings).withColumns(outcomes)).selectExpr(
+        _with_past(career_observations(rankings).withColumns(outcomes)).selectExpr(
             *OBSERVATION_KEY, "day", "points", *outcomes, *features
         ),
         latest=F.max("day"),
     )
-    return History(examples, measured["latest"] or 0)
+    # Training caches a task's examples unpacked, at several times the size of its Parquet split.
+    return History(in_bounded_splits(examples), measured["latest"] or 0)
 
 
 def _with_past(observed: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Shuffles that get more tasks as a table grows, so that each task stays the same size.
+"""Shuffles and scans that get more tasks as a table grows, so that each task stays the same size.
 
 Adaptive execution merges small partitions, but for a window or an aggregate it never makes more
 than `spark.sql.shuffle.partitions`.
@@ -7,10 +7,13 @@ than `spark.sql.shuffle.partitions`.
 from __future__ import annotations
 
 from math import ceil
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from netcord.operators.selection import union_all
+
 ROWS_PER_TASK_SETTING = "spark.netcord.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 500_000
 # A key is hot if it alone would fill more than this share of a task.
@@ -41,3 +44,18 @@ def size_and_hot_keys(rows: DataFrame, key: str) -> tuple[int, list]:
     counts = rows.groupBy(key).count()
     size, hot = counts.agg(F.sum("count"), F.collect_list(F.when(is_hot, F.col(key)))).first()
     return size or 0, hot
+
+
+def in_bounded_splits(table: DataFrame) -> DataFrame:
+    """Read a table, as `materialize` returned it, in tasks of a bounded number of rows.
+
+    Spark splits files by their compressed size, but gives every scan about one task per core. So
+    dealing the files out to several scans makes smaller tasks without a shuffle.
+    """
+    spark, files = table.sparkSession, sorted(map(unquote, table.inputFiles()))
+    rows_per_scan = rows_per_task(spark) * spark.sparkContext.defaultParallelism
+    scans = min(len(files), ceil(table.count() / rows_per_scan))
+    if scans <= 1:
+        return table
+    reader = spark.read.schema(table.schema)
+    return union_all(reader.parquet(*files[n::scans]) for n in range(scans))

@@ -6,6 +6,7 @@ import pytest
 
 from netcord import open_tables
 from netcord.catalog import JOBS
+from netcord.models.form import ranking_history
 from netcord.operators.partitioning import ROWS_PER_TASK_SETTING
 from netcord.sources import store
 from tests.support import assert_rows, tuples
@@ -73,3 +74,15 @@ def test_a_load_gives_no_task_all_rows_of_a_hot_competitor(
     assert_rows(loaded, tuples(named.select(*rankings.columns, "name", "country")))
     placed = tuples(loaded.selectExpr("competitor_id", "name", "spark_partition_id()"))
     assert len({task for competitor, _, task in placed if competitor == "hot"}) > 1
+
+
+def test_training_tasks_follow_the_number_of_examples(spark, history, cores, settings):
+    def chances():
+        predicted = tuples(JOBS["predict_ranking_exit"](spark, history))
+        return {row[:-1]: row[-1] for row in predicted}
+
+    expected = chances()
+    settings({ROWS_PER_TASK_SETTING: ROWS_PER_TASK})
+    training = ranking_history(history["competitor_rankings"]).training
+    assert training.rdd.getNumPartitions() > cores and not shuffles(training)
+    assert chances() == pytest.approx(expected)
