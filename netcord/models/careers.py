@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netcord.functions.numbers import log_scale
-from netcord.operators.observations import observations
+from netcord.operators.observations import career_observations
 from netcord.sources.tables import Source, open_tables, output_store
 from netcord.workspace import materialize_and_measure
 
@@ -29,7 +29,7 @@ def cluster_careers(
     the store at `output`.
     """
     careers = (
-        observations(open_tables(spark, source)["competitor_rankings"])
+        career_observations(open_tables(spark, source)["competitor_rankings"])
         .groupBy("competitor_id")
         .agg(
             F.count("*").alias("dates_ranked"),

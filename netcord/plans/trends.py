@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 from netcord.functions.dates import week_start
 from netcord.functions.numbers import difference
 from netcord.operators.joins import prefilter
-from netcord.operators.observations import IS_KEYED, OBSERVATION_KEY, career, observations
+from netcord.operators.observations import (
+    IS_KEYED,
+    OBSERVATION_KEY,
+    career,
+    career_observations,
+    observations,
+)
 from netcord.operators.selection import top_per_group
 from netcord.sources.tables import Source, Tables, open_tables
 
@@ -97,9 +103,7 @@ def career_summary(spark: SparkSession, source: Source) -> DataFrame:
     """One career card per competitor: span, best rank, peak and median points, latest rank."""
     tables = open_tables(spark, source)
     cards = (
-        observations(tables["competitor_rankings"])
-        # Shuffling the rows is cheaper than shuffling partial medians, and no competitor has many.
-        .repartition("competitor_id")
+        career_observations(tables["competitor_rankings"])
         .groupBy("competitor_id")
         .agg(
             F.count("*").alias("dates_ranked"),
@@ -200,4 +204,5 @@ def yearly_top_climbers(spark: SparkSession, source: Source, k: int = 10) -> Dat
 
 
 def _named_observations(tables: Tables) -> DataFrame:
-    return observations(tables["competitor_rankings"]).join(tables["competitors"], "competitor_id")
+    observed = career_observations(tables["competitor_rankings"])
+    return observed.join(tables["competitors"], "competitor_id")

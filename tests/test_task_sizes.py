@@ -86,3 +86,15 @@ def test_training_tasks_follow_the_number_of_examples(spark, history, cores, set
     training = ranking_history(history["competitor_rankings"]).training
     assert training.rdd.getNumPartitions() > cores and not shuffles(training)
     assert chances() == pytest.approx(expected)
+
+
+def assert_bounded_tasks(spark, history, cores, settings, name):
+    expected = tuples(JOBS[name](spark, history))
+    settings({ROWS_PER_TASK_SETTING: ROWS_PER_TASK})
+    result = JOBS[name](spark, history)
+    assert shuffles(result)[0] == TASKS_PER_CORE * cores
+    assert_rows(result, expected)
+
+
+def test_career_cards_are_made_in_bounded_tasks(spark, history, cores, settings):
+    assert_bounded_tasks(spark, history, cores, settings, "career_summary")
