@@ -98,3 +98,13 @@ def assert_bounded_tasks(spark, history, cores, settings, name):
 
 def test_career_cards_are_made_in_bounded_tasks(spark, history, cores, settings):
     assert_bounded_tasks(spark, history, cores, settings, "career_summary")
+
+
+def test_forecast_examples_are_made_in_bounded_tasks(spark, history, cores, settings):
+    def forecasts():
+        return {row[:-1]: row[-1] for row in tuples(JOBS["forecast_points"](spark, history))}
+
+    expected = forecasts()
+    settings({ROWS_PER_TASK_SETTING: ROWS_PER_TASK})
+    assert len(ranking_history(history["competitor_rankings"]).examples.inputFiles()) > 3 * cores
+    assert forecasts() == pytest.approx(expected)
