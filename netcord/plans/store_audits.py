@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netcord.operators.observations import IS_KEYED, OBSERVATION_KEY, career, observations
+from netcord.operators.observations import IS_KEYED, OBSERVATION_KEY, career, career_observations
 from netcord.operators.profile import profile_columns, rows_where
 from netcord.operators.selection import union_all
 from netcord.schema import (
@@ -90,7 +90,7 @@ def points_spikes(spark: SparkSession, source: Source, factor: int = 10) -> Data
     first and latest observations are judged by the one neighbour that they have.
     """
     return (
-        observations(open_tables(spark, source)["competitor_rankings"])
+        career_observations(open_tables(spark, source)["competitor_rankings"])
         .select(
             "rank_id",
             *OBSERVATION_KEY,

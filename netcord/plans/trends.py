@@ -12,13 +12,7 @@ from pyspark.sql import functions as F
 from netcord.functions.dates import week_start
 from netcord.functions.numbers import difference
 from netcord.operators.joins import prefilter
-from netcord.operators.observations import (
-    IS_KEYED,
-    OBSERVATION_KEY,
-    career,
-    career_observations,
-    observations,
-)
+from netcord.operators.observations import IS_KEYED, OBSERVATION_KEY, career, career_observations
 from netcord.operators.selection import top_per_group
 from netcord.sources.tables import Source, Tables, open_tables
 
@@ -38,7 +32,7 @@ def rank_changes(spark: SparkSession, source: Source) -> DataFrame:
     }
     agrees = "IF(datediff(ranking_date, previous_date) = 7, movement = places_gained, NULL)"
     return (
-        observations(open_tables(spark, source)["competitor_rankings"])
+        career_observations(open_tables(spark, source)["competitor_rankings"])
         .withColumns(previous)
         .withColumn("movement_agrees", F.expr(agrees))
         .select(*OBSERVATION_KEY, "rank_pos", "movement", *previous, "movement_agrees")
@@ -49,7 +43,7 @@ def rolling_points_form(spark: SparkSession, source: Source, weeks: int = 12) ->
     """Mean points and best rank over the trailing weeks, and whether points are a career high."""
     recent = career().rangeBetween(1 - 7 * weeks, 0)
     earlier_peak = F.max("points").over(career().rowsBetween(Window.unboundedPreceding, -1))
-    return observations(open_tables(spark, source)["competitor_rankings"]).select(
+    return career_observations(open_tables(spark, source)["competitor_rankings"]).select(
         *OBSERVATION_KEY,
         "points",
         F.count("*").over(recent).alias("window_count"),

@@ -108,3 +108,8 @@ def test_forecast_examples_are_made_in_bounded_tasks(spark, history, cores, sett
     settings({ROWS_PER_TASK_SETTING: ROWS_PER_TASK})
     assert len(ranking_history(history["competitor_rankings"]).examples.inputFiles()) > 3 * cores
     assert forecasts() == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("name", ["rolling_points_form", "rank_changes", "points_spikes"])
+def test_career_windows_run_in_bounded_tasks(spark, history, cores, settings, name):
+    assert_bounded_tasks(spark, history, cores, settings, name)
