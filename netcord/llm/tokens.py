@@ -40,6 +40,9 @@ class Encoder:
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         marks = [ord(mark) for mark in string.punctuation if mark not in "".join(added)]
         self._is_mark = np.isin(np.arange(256), marks)
+        # White space before an added token is read like that at the end of a text, as one run.
+        self._extends_gap = _MAY_BEGIN_SPACE.copy()
+        self._extends_gap[[token.encode()[0] for token in added]] = True
         self._forget()
 
     def encode(self, chunk: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -58,7 +61,7 @@ class Encoder:
         cut[text_offsets] = True
         # Right before a word, a space joins it and a line break stands alone.
         gaps = np.flatnonzero(((data == ord(" ")) | (data == ord("\n"))) & ~cut[1:])
-        gaps = gaps[~_MAY_BEGIN_SPACE[data[gaps + 1]]]
+        gaps = gaps[~self._extends_gap[data[gaps + 1]]]
         cut[gaps] = True
         cut[gaps[data[gaps] == ord("\n")] + 1] = True
         marks = np.flatnonzero(self._is_mark[data])

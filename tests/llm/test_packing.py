@@ -54,6 +54,12 @@ def test_encoding_by_words_equals_encoding_whole_texts(encoder, ids_of, texts):
     assert encode(encoder, texts) == [ids_of(text) for text in texts]
 
 
+@pytest.mark.parametrize("gap", ["\n\n", "  ", " \n", "\n", " "])
+def test_white_space_before_an_added_token_stays_one_run(encoder, ids_of, gap):
+    text = f"end{gap}<|endoftext|>{gap}<b> start"
+    assert encode(encoder, [text]) == [ids_of(text)]
+
+
 def test_forgetting_words_changes_no_id(encoder, ids_of, monkeypatch):
     monkeypatch.setattr(tokens, "REMEMBERED_BYTES", 100)
     for seed in range(3):
