@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from netcord.operators.partitioning import size_and_hot_keys, spread
+from netcord.operators.partitioning import ready_to_spread, size_and_hot_keys, spread
 from netcord.schema import RANKING_FIGURES
 
 OBSERVATION_KEY = ["competitor_id", "ranking_date"]
@@ -40,7 +40,7 @@ def career_observations(rankings: DataFrame) -> DataFrame:
     if hot:
         is_hot = F.col("competitor_id").isin(hot)
         rows = rows.where(~is_hot).unionByName(observations(rows.where(is_hot)).drop("day"))
-    return observations(spread(rows, size, "competitor_id"))
+    return observations(spread(ready_to_spread(rows, size), size, "competitor_id"))
 
 
 def latest_date(rankings: DataFrame) -> Column:

@@ -13,11 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netcord.operators.selection import union_all
+from netcord.workspace import materialize
 
 ROWS_PER_TASK_SETTING = "spark.netcord.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 500_000
 # A key is hot if it alone would fill more than this share of a task.
 HOT_SHARE = 0.25
+# A task that only feeds a shuffle takes this many times the rows, or its blocks would be tiny.
+FEEDING_FACTOR = 4
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -38,6 +41,20 @@ def spread(rows: DataFrame, size: int, *key: str, by_range: bool = False) -> Dat
     return repartition(ceil(size / rows_per_task(spark)), *key)
 
 
+def ready_to_spread(rows: DataFrame, size: int) -> DataFrame:
+    """The same rows, about `size` of them, in tasks that can feed `spread` in bounded memory.
+
+    A task streams its rows into a few partitions, but for many it first sorts them all in memory,
+    and a well compressed split holds tens of millions. So rows that need many partitions are set
+    aside in small files, which takes no sort, and read from there.
+    """
+    spark = rows.sparkSession
+    most_streamed = int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    if not is_large(spark, size) or size <= most_streamed * rows_per_task(spark):
+        return rows
+    return in_bounded_splits(materialize(rows, rows_per_task(spark)), FEEDING_FACTOR)
+
+
 def size_and_hot_keys(rows: DataFrame, key: str) -> tuple[int, list]:
     """The number of rows, and the non-null keys that are hot: at most four for each task."""
     is_hot = F.col("count") > HOT_SHARE * rows_per_task(rows.sparkSession)
@@ -46,14 +63,14 @@ def size_and_hot_keys(rows: DataFrame, key: str) -> tuple[int, list]:
     return size or 0, hot
 
 
-def in_bounded_splits(table: DataFrame) -> DataFrame:
-    """Read a table, as `materialize` returned it, in tasks of a bounded number of rows.
+def in_bounded_splits(table: DataFrame, factor: int = 1) -> DataFrame:
+    """Read a table, as `materialize` returned it, in tasks of about `factor` times the usual rows.
 
     Spark splits files by their compressed size, but gives every scan about one task per core. So
     dealing the files out to several scans makes smaller tasks without a shuffle.
     """
     spark, files = table.sparkSession, sorted(map(unquote, table.inputFiles()))
-    rows_per_scan = rows_per_task(spark) * spark.sparkContext.defaultParallelism
+    rows_per_scan = factor * rows_per_task(spark) * spark.sparkContext.defaultParallelism
     scans = min(len(files), ceil(table.count() / rows_per_scan))
     if scans <= 1:
         return table

@@ -36,8 +36,8 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/netcord-{label}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write `rows` to the shared folder and read them back.
+def materialize(rows: DataFrame, rows_per_file: int | None = None) -> DataFrame:
+    """Write `rows` to the shared folder, at most `rows_per_file` to a file, and read them back.
 
     This cuts lineage, and unlike a checkpoint it leaves later steps with column pruning and a true
     size to choose joins by. The folder made here is removed at the end of the enclosing
@@ -48,7 +48,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     files, scope = FileSystem(spark, folder), _SCOPE.get()
     if scope:
         scope.callback(files.remove, folder)
-    rows.write.parquet(folder)
+    options = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
+    rows.write.options(**options).parquet(folder)
     if not scope:
         files.remove_at_exit(folder)
     return spark.read.schema(rows.schema).parquet(folder)

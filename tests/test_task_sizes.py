@@ -4,9 +4,10 @@ import re
 
 import pytest
 
-from netcord import open_tables
+from netcord import Tables, open_tables
 from netcord.catalog import JOBS
 from netcord.models.form import ranking_history
+from netcord.operators import observations
 from netcord.operators.partitioning import ROWS_PER_TASK_SETTING
 from netcord.sources import store
 from tests.support import assert_rows, tuples
@@ -110,6 +111,34 @@ def test_forecast_examples_are_made_in_bounded_tasks(spark, history, cores, sett
     assert forecasts() == pytest.approx(expected)
 
 
+def test_a_huge_split_feeds_the_forecasts_shuffle_in_small_tasks(spark, settings, monkeypatch):
+    rankings = spark.range(0, 21_000, 1, 1).selectExpr(
+        "id AS rank_id",
+        "1 AS rank_pos",
+        "0 AS movement",
+        "pmod(hash(id), 500) AS points",
+        "int(id % 7) AS competitions_played",
+        "IF(id % 97 = 0, NULL, IF(id < 1000, 'hot', string(id DIV 20))) AS competitor_id",
+        "date_add(DATE '2023-01-02', int(id % 19) * 28) AS ranking_date",
+    )
+    spread, fed = observations.spread, []
+
+    def forecasts():
+        result = JOBS["forecast_points"](spark, Tables.of(competitor_rankings=rankings))
+        return {row[:-1]: row[-1] for row in tuples(result)}
+
+    def watched(rows, *arguments):
+        tasks = rows.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+        fed.extend(size for _, size in tuples(tasks))
+        return spread(rows, *arguments)
+
+    expected = forecasts()
+    monkeypatch.setattr(observations, "spread", watched)
+    settings({ROWS_PER_TASK_SETTING: 100})
+    assert expected and forecasts() == pytest.approx(expected)
+    assert max(fed) <= 500
+
+
 @pytest.mark.parametrize("name", ["rolling_points_form", "rank_changes", "points_spikes"])
 def test_career_windows_run_in_bounded_tasks(spark, history, cores, settings, name):
     assert_bounded_tasks(spark, history, cores, settings, name)
